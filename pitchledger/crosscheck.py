@@ -28,6 +28,11 @@ def _body(name: str) -> str:
     return re.sub(r"\$\{(\w+)\}", lambda found: _body(found.group(1)), _texts()[name])
 
 
+def names() -> set[str]:
+    """The names of all statements: those of jobs, and of the steps that they share."""
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """One self-contained query over the source tables, registered as views under their names."""
     steps = ",\n".join(f"{step} AS (\n{_body(step)})" for step in [*_needed_by(name), name])

@@ -18,7 +18,7 @@ _INSTANT_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\
 
 def to_integer(text: Column) -> Column:
     """Read a number or a digit string as bigint, rounding fractions; anything else is null."""
-    return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("decimal(19,0)").try_cast("bigint"))
+    return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def to_instant(text: Column) -> Column:

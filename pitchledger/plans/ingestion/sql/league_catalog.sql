@@ -5,8 +5,8 @@ FROM (
     SELECT league_id,
         first(league_name ORDER BY landed_at DESC, load_id DESC, place) AS league_name,
         first(country ORDER BY landed_at DESC, load_id DESC, place) AS country,
-        min(try_cast(season AS BIGINT)) AS first_season,
-        max(try_cast(season AS BIGINT)) AS last_season,
+        min(try_cast(regexp_extract(season, '^-?\d+$') AS BIGINT)) AS first_season,
+        max(try_cast(regexp_extract(season, '^-?\d+$') AS BIGINT)) AS last_season,
         max(landed_at) AS last_listed_at
     FROM listed_leagues GROUP BY league_id
 )

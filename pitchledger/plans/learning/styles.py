@@ -27,8 +27,9 @@ def cluster_styles(current_standings: DataFrame, profiles: int = 5, seed: int =
         .where(F.col("played") >= _FEWEST_GAMES)
         .selectExpr(*TEAM_SEASON, *traits)
     )
-    if teams.isEmpty():
-        return teams.withColumn("cluster", F.lit(None).cast("bigint"))
+    varies = F.min(F.struct(*_TRAITS)) != F.max(F.struct(*_TRAITS))
+    if not teams.select(varies).first()[0]:
+        return teams.withColumn("cluster", F.lit(0).cast("bigint"))
     rows = teams.withColumn("traits", array_to_vector(F.array(*_TRAITS)))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(rows)
     scaled = scaler.transform(rows)
