@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.joins import lookup
-from pitchledger.operators.selection import split_by_group_size
+from pitchledger.operators.skew import split_by_group_size
 from pitchledger.sources.workspace import checkpoint
 
 Values = Column | np.ndarray

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.operators.joins import lookup
-from pitchledger.sources.workspace import checkpoint
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order; null counts as a key.
@@ -31,17 +28,3 @@ def at_group_maximum(
     best = first_per_key(measured, [*group, member], F.desc(measure), *ties)
     place = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(measure)))
     return best.withColumn("_place", place).where("_place = 1").drop("_place")
-
-
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and the others, or None if there are none.
-
-    ``rows`` is read more than once and should be checkpointed.
-    """
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-    if oversized.isEmpty():
-        return rows, None
-    oversized = checkpoint(oversized)
-    return lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")

@@ -1,22 +1,21 @@
-"""Window functions over a key's history that never put the whole history in one task.
+"""Window functions over each key's history that stay balanced when one key has most of the rows.
 
-A plain window sorts all rows of a key together, and a league that is polled all day long can own
-a large share of a table. Here each key's history is cut into slices of time that are processed
-in parallel. A second window then links the slices, seeing only a few rows of each, so that its
-size depends on the calendar and not on the amount of data.
+A plain window sorts all rows of a key in one task. For ordinary keys nothing is cheaper: any
+number of steps share one shuffle and one sort. But a league that is polled all day long can own a
+large share of a table. ``Timeline.run`` therefore gives such hot keys to a ``SlicedTimeline``,
+which has the same methods and results but spreads each key over many tasks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import HOUR, period_number
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.selection import first_per_key
+from pitchledger.operators.skew import hot_key_condition
 
 
 @dataclass(frozen=True)
@@ -28,16 +27,36 @@ class Timeline:
 
     keys: Sequence[str]
     time: str
-    ties: Sequence[str] = ()
-    slice_length: timedelta = HOUR
+    ties: Sequence[str]
+
+    def run(self, steps: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        """Evaluate ``steps(timeline, *inputs)``, for hot keys and the others each in their way.
+
+        The key columns of the inputs are read once more to find the hot keys, so the inputs
+        should be scans or checkpoints.
+        """
+        is_hot = hot_key_condition(union_all(rows.select(*self.keys) for rows in inputs), self.keys)
+        if is_hot is None:
+            return steps(self, *inputs)
+        sliced = SlicedTimeline(self.keys, self.time, self.ties)
+        ordinary = steps(self, *(rows.where(~is_hot) for rows in inputs))
+        return ordinary.unionByName(steps(sliced, *(rows.where(is_hot) for rows in inputs)))
+
+    def last_per_instant(self, rows: DataFrame) -> DataFrame:
+        """Of the rows that share a key and a time, only the last."""
+        return self._last_per(rows, [self.time])
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Of the rows that share a key, a time and the ``ties``, only one."""
+        return self._last_per(rows, [self.time, *self.ties])
 
     def with_previous(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add ``name``: the ``value`` of the row before, null for a key's first row."""
-        return self._look_back(rows, name, 1, F.lag(value).over, F.asc)
+        return self._with_neighbours(rows, name, F.lag(value).over, reach=-1)
 
     def with_next(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add ``name``: the ``value`` of the row after, null for a key's last row."""
-        return self._look_back(rows, name, 1, F.lag(value).over, F.desc)
+        return self._with_neighbours(rows, name, F.lead(value).over, reach=1)
 
     def with_recent(self, rows: DataFrame, name: str, value: str, count: int) -> DataFrame:
         """Add ``name``: an array of the ``value`` of up to ``count`` rows before, newest first."""
@@ -46,101 +65,108 @@ class Timeline:
             lags = (F.lag(value, back).over(window) for back in range(1, count + 1))
             return F.array_compact(F.array(*lags))
 
-        return self._look_back(rows, name, count, recent, F.asc)
+        return self._with_neighbours(rows, name, recent, reach=-count)
 
     def with_running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add one column per non-null amount: its sum over the key's rows up to this one."""
-        sliced = self._sliced(rows).withColumns(dict(amounts))
-        earlier = self._earlier_slices()
-        offsets = (
-            sliced.groupBy(*self.keys, "_slice")
-            .agg(*(F.sum(name).alias(name) for name in amounts))
-            .select(*self.keys, "_slice", *(F.sum(n).over(earlier).alias(f"_{n}") for n in amounts))
-        )
-        so_far = self._within_slice(F.asc).rowsBetween(Window.unboundedPreceding, 0)
-        totals = {n: F.sum(n).over(so_far) + F.coalesce(f"_{n}", F.lit(0)) for n in amounts}
+        so_far = self._ordered().rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: F.sum(one).over(so_far) for name, one in amounts.items()})
+
+    def join_as_of(self, probes: DataFrame, facts: DataFrame, probe_time: str) -> DataFrame:
+        """Add ``fact`` to ``probes``: the key's last fact strictly before ``probe_time``.
+
+        The timeline describes ``facts``, which have a non-null column ``fact``. Probes and facts
+        are merged in time order rather than paired, so the work is linear in their number.
+        """
+        asked = probes.withColumns({self.time: F.col(probe_time), "_is_fact": F.lit(False)})
+        events = self._events(asked, facts.withColumn("_is_fact", F.lit(True)))
+        merged = self._grouped().orderBy(self.time, "_is_fact", *self.ties)
+        known = F.last("fact", ignorenulls=True)
         return (
-            sliced.join(offsets, [*self.keys, "_slice"], "left")
-            .withColumns(totals)
-            .drop("_slice", *(f"_{name}" for name in amounts))
+            events.withColumn("fact", known.over(merged.rowsBetween(Window.unboundedPreceding, 0)))
+            .where("not _is_fact")
+            .select(*probes.columns, "fact")
         )
 
-    def join_as_of(
-        self, probes: DataFrame, probe_time: str, facts: DataFrame, name: str, value: Column
+    def _grouped(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys)
+
+    def _ordered(self) -> WindowSpec:
+        return self._grouped().orderBy(self.time, *self.ties)
+
+    def _last_per(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Comparing each row with the next one needs no other sort than the steps that follow."""
+        following = F.struct(*(F.lead(name).over(self._ordered()).alias(name) for name in columns))
+        marked = rows.withColumn("_is_last", following != F.struct(*columns))
+        return marked.where("_is_last").drop("_is_last")
+
+    def _with_neighbours(
+        self, rows: DataFrame, name: str, compute: Callable[[WindowSpec], Column], reach: int
     ) -> DataFrame:
-        """Add ``name`` to ``probes``: the ``value`` of the key's last fact strictly before them.
+        """Evaluate a window expression that looks ``reach`` rows ahead, or back if negative."""
+        return rows.withColumn(name, compute(self._ordered()))
 
-        The timeline describes ``facts``. Probes and facts are merged in time order rather than
-        paired, so the work is linear in their number.
-        """
-        instant = [*self.keys, self.time]
-        facts = first_per_key(
-            facts.where(all_present(*instant)), instant, *map(F.desc, [self.time, *self.ties])
-        )
-        facts = self._sliced(facts.select(*instant, F.struct(value.alias("value")).alias("_fact")))
-        asked = self._sliced(
-            probes.select(
-                *self.keys, F.col(probe_time).alias(self.time), F.struct("*").alias("_probe")
-            )
-        )
+    def _events(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
+        return union_all([probes, facts])
 
-        # Every slice with a probe opens with the last fact of the slices before it.
-        slice_key = [*self.keys, "_slice"]
-        marks = union_all([facts, asked.select(*slice_key, F.lit(True).alias("_asked"))])
-        openings = (
-            first_per_key(marks, [*slice_key, "_asked"], F.desc(self.time))
-            .withColumn("_fact", F.last("_fact", ignorenulls=True).over(self._earlier_slices()))
-            .where("_asked and _fact is not null")
-            .drop("_asked")
-        )
 
-        # An opening has no time and sorts first; a probe sorts before a fact of the same instant.
-        merged = (
-            Window.partitionBy(*slice_key)
-            .orderBy(F.asc_nulls_first(self.time), F.isnull("_probe"))
-            .rowsBetween(Window.unboundedPreceding, 0)
+class SlicedTimeline(Timeline):
+    """Cuts each key's history into hours, which are processed in parallel.
+
+    A second window then links the hours. It sees only a few rows of each, so its size depends on
+    the calendar and not on the amount of data.
+    """
+
+    def with_running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        sliced, earlier = self._sliced(rows), self._earlier_slices()
+        offsets = sliced.groupBy(*self.keys, "_slice").agg(
+            *(F.sum(F.sum(one)).over(earlier).alias(f"_{name}") for name, one in amounts.items())
         )
+        within = super().with_running_totals(sliced, amounts)
         return (
-            union_all([facts, openings, asked])
-            .withColumn("_fact", F.last("_fact", ignorenulls=True).over(merged))
-            .where("_probe is not null")
-            .select("_probe.*", F.col("_fact.value").alias(name))
+            within.join(offsets, [*self.keys, "_slice"], "left")
+            .withColumns({name: F.expr(f"{name} + coalesce(_{name}, 0)") for name in amounts})
+            .drop("_slice", *(f"_{name}" for name in amounts))
         )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", period_number(self.time, self.slice_length))
+        return rows.withColumn("_slice", period_number(self.time, HOUR))
 
-    def _within_slice(self, direction: Callable[[str], Column]) -> WindowSpec:
-        order = map(direction, [self.time, *self.ties])
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*order)
+    def _grouped(self) -> WindowSpec:
+        return Window.partitionBy("_slice", *self.keys)
 
     def _earlier_slices(self) -> WindowSpec:
-        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
-        return by_slice.rangeBetween(Window.unboundedPreceding, -1)
-
-    def _look_back(
-        self,
-        rows: DataFrame,
-        name: str,
-        depth: int,
-        compute: Callable[[WindowSpec], Column],
-        direction: Callable[[str], Column],
-    ) -> DataFrame:
-        """Evaluate a window expression that reaches at most ``depth`` rows back.
+        return super()._grouped().orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
 
-        Only the first ``depth`` rows of a slice need another slice, and only its last ``depth``
-        rows are needed by one. These edges alone are evaluated again, across slices.
-        """
-        within = self._within_slice(direction)
-        across = Window.partitionBy(*self.keys).orderBy(direction("_slice"), "_place")
+    def _last_per(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Repeats all fall into one slice, so they are removed before the shuffle."""
+        return first_per_key(rows, [*self.keys, *columns], *map(F.desc, self.ties))
+
+    def _with_neighbours(
+        self, rows: DataFrame, name: str, compute: Callable[[WindowSpec], Column], reach: int
+    ) -> DataFrame:
+        """Only rows near the edge of a slice need another slice, or are needed by one."""
+        within = self._ordered()
         marked = self._sliced(rows).withColumns(
             {
                 name: compute(within),
                 "_place": F.row_number().over(within),
-                "_closes": F.lead("_slice", depth).over(within).isNull(),
+                "_closes": F.lead("_slice", abs(reach)).over(within).isNull(),
             }
         )
-        opens = F.col("_place") <= depth
-        edges = marked.where(opens | F.col("_closes")).withColumn(name, compute(across))
-        whole = marked.where(~opens).unionByName(edges.where(opens))
+        opens, closes = F.col("_place") <= abs(reach), F.col("_closes")
+        across = super()._grouped().orderBy("_slice", "_place")
+        edges = marked.where(opens | closes).withColumn(name, compute(across))
+        looks_outside = closes if reach > 0 else opens
+        whole = marked.where(~looks_outside).unionByName(edges.where(looks_outside))
         return whole.drop("_slice", "_place", "_closes")
+
+    def _events(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
+        """Every slice with a probe also gets, ahead of all else, the last fact before the slice."""
+        events = self._sliced(union_all([probes, self.last_per_instant(facts)]))
+        last_fact = F.max_by("fact", F.when(F.col("_is_fact"), F.col(self.time)))
+        openings = events.groupBy(*self.keys, "_slice").agg(
+            F.last(last_fact, ignorenulls=True).over(self._earlier_slices()).alias("fact"),
+            F.expr("bool_or(not _is_fact) as _has_probe"),
+        )
+        return union_all([events, openings.where("_has_probe").withColumn("_is_fact", F.lit(True))])

@@ -18,8 +18,12 @@ from pitchledger.config import (
 )
 from pitchledger.functions.predicates import all_present
 from pitchledger.operators.selection import first_per_key
+from pitchledger.operators.timeline import Timeline
 from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
 
+TEAM_POLLS = Timeline(TEAM_SEASON, "snapshot_at", ties=["row_id"])
+FIXTURE_POLLS = Timeline(["fixture_id"], "snapshot_at", ties=["row_id"])
+
 
 def newest_poll_first() -> list[Column]:
     """The order of archived rows: newest poll first, the greatest ``row_id`` among its repeats."""

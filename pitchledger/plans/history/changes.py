@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from pitchledger.config import LEAGUE_SEASON, TEAM_SEASON
 from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import SECOND, micros, micros_between
-from pitchledger.operators.selection import at_group_maximum, first_per_key
+from pitchledger.operators.selection import at_group_maximum
 from pitchledger.operators.timeline import Timeline
-from pitchledger.plans.archive import identified_standings, polled_standings
-
-_TEAM_POLLS = Timeline(TEAM_SEASON, "snapshot_at")
-_FIXTURE_POLLS = Timeline(["fixture_id"], "snapshot_at")
+from pitchledger.plans.archive import FIXTURE_POLLS, TEAM_POLLS, identified_standings
 
 _TABLE_LINE = ("rank", "points", "played", "goals_diff")
 
@@ -28,11 +25,13 @@ _WATCHED = {
 
 def standing_versions(standing_rows: DataFrame) -> DataFrame:
     """One row per stretch of polls in which a team's line stayed the same, with its validity."""
-    lines = polled_standings(standing_rows).select(
-        *TEAM_SEASON, "snapshot_at", F.struct(*_TABLE_LINE).alias("line")
-    )
-    starts = _TEAM_POLLS.with_previous(lines, "previous", "line").where("not line <=> previous")
-    return _TEAM_POLLS.with_next(starts.drop("previous"), "valid_to", "snapshot_at").selectExpr(
+
+    def versions(polls: Timeline, rows: DataFrame) -> DataFrame:
+        lines = polls.last_per_instant(rows).withColumn("line", F.struct(*_TABLE_LINE))
+        starts = polls.with_previous(lines, "previous", "line").where("not line <=> previous")
+        return polls.with_next(starts, "valid_to", "snapshot_at")
+
+    return TEAM_POLLS.run(versions, identified_standings(standing_rows)).selectExpr(
         *TEAM_SEASON,
         "snapshot_at as valid_from",
         "valid_to",
@@ -43,17 +42,18 @@ def standing_versions(standing_rows: DataFrame) -> DataFrame:
 
 def fixture_changes(fixture_rows: DataFrame) -> DataFrame:
     """One row per poll that shows a fixture with another date, status or score than the last."""
-    identified = fixture_rows.where("fixture_id is not null")
-    polls = first_per_key(identified, ["fixture_id", "snapshot_at"], F.desc("row_id")).select(
-        "fixture_id", "snapshot_at", F.struct(*_WATCHED).alias("state")
-    )
+
+    def steps(polls: Timeline, rows: DataFrame) -> DataFrame:
+        states = polls.last_per_instant(rows).withColumn("state", F.struct(*_WATCHED))
+        return polls.with_previous(states, "previous", F.struct("snapshot_at", "state"))
+
     old_and_new = (
         F.col(f"{state}.{column}").alias(f"{age}_{name}")
         for column, name in _WATCHED.items()
         for age, state in (("old", "previous.state"), ("new", "state"))
     )
     return (
-        _FIXTURE_POLLS.with_previous(polls, "previous", F.struct("snapshot_at", "state"))
+        FIXTURE_POLLS.run(steps, fixture_rows.where("fixture_id is not null"))
         .where("state != previous.state")
         .select(
             "fixture_id",
@@ -66,12 +66,16 @@ def fixture_changes(fixture_rows: DataFrame) -> DataFrame:
 
 def rank_paths(standing_rows: DataFrame) -> DataFrame:
     """Each team's way through the table in a season, from its first game on."""
-    ranked = standing_rows.where("rank is not null and played > 0")
-    polls = polled_standings(ranked).select(*TEAM_SEASON, "snapshot_at", "rank")
+
+    def steps(polls: Timeline, rows: DataFrame) -> DataFrame:
+        poll = F.struct("snapshot_at", "rank")
+        return polls.with_previous(polls.last_per_instant(rows), "previous", poll)
+
+    ranked = identified_standings(standing_rows).where("rank is not null and played > 0")
     since_previous = micros_between("previous.snapshot_at", "snapshot_at")
     on_top = F.when(F.col("previous.rank") == 1, since_previous).otherwise(0)
     return (
-        _TEAM_POLLS.with_previous(polls, "previous", F.struct("snapshot_at", "rank"))
+        TEAM_POLLS.run(steps, ranked)
         .groupBy(*TEAM_SEASON)
         .agg(
             F.min_by("rank", "snapshot_at").alias("first_rank"),

@@ -40,23 +40,24 @@ def without_repeats(raw: DataFrame) -> DataFrame:
     Each comes with the number of ``copies`` that it stands for and their ``last_landed_at``.
     Only digests are sorted; the texts are fetched afterwards for the documents that stay.
     """
-    series = Timeline(LEAGUE_SEASON, "landed_at", ties=["load_id"])
-    digests = (
+
+    def numbered(series: Timeline, rows: DataFrame) -> DataFrame:
+        compared = series.with_previous(rows, "previous", "digest")
+        flagged = compared.withColumn("is_new", F.expr("not digest <=> previous"))
+        return series.with_running_totals(flagged, {"version": F.col("is_new").cast("int")})
+
+    digests = checkpoint(
         raw.select("load_id", "landed_at", envelope.parse("raw_data"))
         .select("*", *envelope.league_season(), envelope.fingerprint().alias("digest"))
         .drop(envelope.DOCUMENT)
         .where(all_present(*LEAGUE_SEASON))
     )
-    compared = checkpoint(
-        series.with_previous(digests, "previous", "digest").selectExpr(
-            "load_id", "landed_at", *LEAGUE_SEASON, "not digest <=> previous as is_new"
-        )
-    )
     versions = (
-        series.with_running_totals(compared, {"version": F.col("is_new").cast("int")})
+        Timeline(LEAGUE_SEASON, "landed_at", ties=["load_id"])
+        .run(numbered, digests)
         .groupBy(*LEAGUE_SEASON, "version")
         .agg(
-            F.max(F.when(F.col("is_new"), F.col("load_id"))).alias("load_id"),
+            F.expr("max(load_id) filter (where is_new) as load_id"),
             F.max("landed_at").alias("last_landed_at"),
             F.count("*").alias("copies"),
         )

@@ -1,22 +1,26 @@
 """Statistics over match results."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON
-from pitchledger.functions.times import DAY, utc_date
+from pitchledger.functions.times import utc_date
 from pitchledger.operators.ranking import rank_within
 from pitchledger.operators.timeline import Timeline
 from pitchledger.plans.archive import points_for, team_games
+from pitchledger.sources.workspace import checkpoint
 
-_TEAM_RESULTS = Timeline(["team_id"], "fixture_date", ties=["fixture_id"], slice_length=DAY)
+_TEAM_RESULTS = Timeline(["team_id"], "fixture_date", ties=["fixture_id"])
 
 # The kinds of run that are followed, each named by the outcome letters that keep it going.
 _RUN_KINDS = ("W", "D", "L", "WD")
 
 
-def _letter() -> Column:
-    return F.expr("if(goals_for > goals_against, 'W', if(goals_for = goals_against, 'D', 'L'))")
+def _lettered_games(results: DataFrame) -> DataFrame:
+    """``team_games`` with the outcome as a ``letter``, cheap to read more than once."""
+    letter = F.expr("if(goals_for > goals_against, 'W', if(goals_for = goals_against, 'D', 'L'))")
+    scores = checkpoint(results.drop(*LEAGUE_SEASON, "status_short", "outcome"))
+    return team_games(scores).withColumn("letter", letter)
 
 
 def with_points(results: DataFrame) -> DataFrame:
@@ -32,11 +36,13 @@ def with_points(results: DataFrame) -> DataFrame:
 def form_before_each(results: DataFrame, games: int = 5) -> DataFrame:
     """Each team's last ``games`` results, in any competition, going into each of its matches."""
     totals = ("points", "goals_for", "goals_against")
-    game = F.struct(_letter().alias("letter"), *totals, utc_date("fixture_date").alias("day"))
-    played = team_games(results).select(
-        "fixture_id", "team_id", "venue", "fixture_date", game.alias("game")
-    )
-    return _TEAM_RESULTS.with_recent(played, "recent", "game", games).selectExpr(
+    game = F.struct("letter", *totals, utc_date("fixture_date").alias("day"))
+    played = _lettered_games(results).withColumn("game", game)
+
+    def looking_back(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.with_recent(rows, "recent", "game", games)
+
+    return _TEAM_RESULTS.run(looking_back, played).selectExpr(
         "fixture_id",
         "team_id",
         "venue",
@@ -53,15 +59,16 @@ def streaks(results: DataFrame) -> DataFrame:
     The games of one run have all been preceded by the same number of games that break such a
     run, so a running count of those breaks serves as the run's id.
     """
-    played = team_games(results).select(
-        "team_id", "fixture_date", "fixture_id", _letter().alias("letter")
-    )
     breaks = {f"breaks_{k}": (~F.col("letter").isin(*k)).cast("int") for k in _RUN_KINDS}
     memberships = F.array(
         *(F.struct(F.lit(k).alias("kind"), F.col(f"breaks_{k}").alias("run")) for k in _RUN_KINDS)
     )
+
+    def counted(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.with_running_totals(rows, {**breaks, "number": F.lit(1)})
+
     runs = (
-        _TEAM_RESULTS.with_running_totals(played, {**breaks, "number": F.lit(1)})
+        _TEAM_RESULTS.run(counted, _lettered_games(results))
         .select("team_id", "letter", "number", F.inline(memberships))
         .where("contains(kind, letter)")
         .groupBy("team_id", "kind", "run")

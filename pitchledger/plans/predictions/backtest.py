@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON, STANDARD_FORMULA, TEAM_SEASON, Formula
 from pitchledger.operators.ranking import rank_within
 from pitchledger.operators.timeline import Timeline
-from pitchledger.plans.archive import team_games
+from pitchledger.plans.archive import TEAM_POLLS, identified_standings, team_games
 from pitchledger.plans.predictions.formula import (
     EDGE_COLUMNS,
     INDEX_OF_OUTCOME,
@@ -35,17 +35,23 @@ def before_kickoff(
     """``results`` with ``home`` and ``away``: each side's last standing polled before kick-off.
 
     ``line`` says what to keep of a standing, by default its ``standing_line`` and ``row_id``.
+    ``results`` is read more than once and should be checkpointed.
     """
     line = standing_line("row_id") if line is None else line
-    polls = Timeline(TEAM_SEASON, "snapshot_at", ties=["row_id"])
     sides = team_games(results).select(*results.columns, "venue", "team_id")
+    lines = identified_standings(standing_rows).select(
+        *TEAM_SEASON, "snapshot_at", "row_id", line.alias("fact")
+    )
+
+    def known_then(polls: Timeline, probes: DataFrame, facts: DataFrame) -> DataFrame:
+        return polls.join_as_of(probes, facts, probe_time="fixture_date")
+
+    host_first = Window.partitionBy("fixture_id").orderBy(F.desc("venue"))
     return (
-        polls.join_as_of(sides, "fixture_date", standing_rows, "line", line)
-        .groupBy("fixture_id")
-        .agg(
-            *(F.any_value(name).alias(name) for name in results.columns if name != "fixture_id"),
-            *(F.expr(f"any_value(line) filter (where venue = '{s}') as {s}") for s in SIDES),
-        )
+        TEAM_POLLS.run(known_then, sides, lines)
+        .withColumns({"home": F.col("fact"), "away": F.lead("fact").over(host_first)})
+        .where("venue = 'home'")
+        .select(*results.columns, *SIDES)
     )
 
 

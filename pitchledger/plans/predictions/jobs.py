@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.plans.archive import read_current_standings, read_newest_fixtures, read_results
 from pitchledger.plans.predictions import backtest, outlook
 from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
+from pitchledger.sources.workspace import checkpoint
 
 
 def _past_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.before_kickoff(
-        read_results(spark, data_dir), STANDING_ROWS.read(spark, data_dir)
+        checkpoint(read_results(spark, data_dir)), STANDING_ROWS.read(spark, data_dir)
     )
 
 

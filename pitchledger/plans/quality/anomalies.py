@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchledger.config import LEAGUE_SEASON, POINTS_FOR_DRAW, POINTS_FOR_WIN, TEAM_SEASON
 from pitchledger.operators.joins import lookup, union_all
 from pitchledger.operators.timeline import Timeline
-from pitchledger.plans.archive import polled_standings, team_games
+from pitchledger.plans.archive import TEAM_POLLS, identified_standings, team_games
 from pitchledger.sources.workspace import checkpoint
 
 _POLL = (*LEAGUE_SEASON, "snapshot_at")
@@ -39,18 +39,20 @@ _LEAST_SPREAD = 0.1
 
 def poll_changes(standing_rows: DataFrame, results: DataFrame) -> DataFrame:
     """One row per poll and measure, with its ``value``; null where no team has an earlier line."""
-    polls = polled_standings(standing_rows).select(*TEAM_SEASON, "snapshot_at", *_FIGURES)
-    games = team_games(results).groupBy(*TEAM_SEASON, F.col("fixture_date").alias("snapshot_at"))
-    events = union_all(
-        [polls.withColumn("games", F.lit(0)), games.agg(F.count("*").alias("games"))]
-    )
-    team = Timeline(TEAM_SEASON, "snapshot_at", ties=["games"])
-    lines = team.with_running_totals(checkpoint(events), {"known_games": F.col("games")})
     figures = (*_FIGURES, "known_games")
+
+    def steps(timeline: Timeline, polls: DataFrame, games: DataFrame) -> DataFrame:
+        events = union_all([timeline.last_per_instant(polls).withColumn("games", F.lit(0)), games])
+        counted = timeline.with_running_totals(events, {"known_games": F.col("games")})
+        return timeline.with_previous(counted.where("games = 0"), "previous", F.struct(*figures))
+
+    kickoffs = checkpoint(
+        team_games(results).selectExpr(*TEAM_SEASON, "fixture_date as snapshot_at", "1 as games")
+    )
     step = F.struct(*(F.expr(f"double({name}) - previous.{name} as {name}") for name in figures))
     averages = (F.expr(f"avg({measure}) as {name}") for name, measure in MEASURES.items())
     return (
-        team.with_previous(lines.where("games = 0"), "previous", F.struct(*figures))
+        TEAM_POLLS.run(steps, identified_standings(standing_rows), kickoffs)
         .withColumn("step", step)
         .groupBy(*_POLL)
         .agg(F.count("*").alias("teams"), *averages)

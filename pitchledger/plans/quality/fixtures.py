@@ -9,7 +9,7 @@ from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import micros, micros_between
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.timeline import Timeline
-from pitchledger.plans.archive import is_finished, is_pending, is_unplayed
+from pitchledger.plans.archive import FIXTURE_POLLS, is_finished, is_pending, is_unplayed
 from pitchledger.plans.warehouse.marts import unplayed_fixtures
 
 
@@ -84,39 +84,29 @@ def teams_missing_from_standings(fixture_rows: DataFrame, standing_rows: DataFra
 
 
 def corrected_scores(fixture_rows: DataFrame) -> DataFrame:
-    """The finished matches that were shown with more than one full-time score.
+    """The finished matches that were shown with more than one full-time score."""
 
-    Corrections are rare, so one aggregation finds the matches, and only their rows are ordered.
-    """
+    def corrections(polls: Timeline, rows: DataFrame) -> DataFrame:
+        compared = polls.with_previous(polls.without_copies(rows), "previous", "score")
+        return compared.where("score != previous")
+
+    score = F.expr("struct(fulltime_home_goals as home, fulltime_away_goals as away) as score")
     scored = fixture_rows.where(
         is_finished() & all_present("fixture_id", "fulltime_home_goals", "fulltime_away_goals")
-    ).selectExpr(
-        "fixture_id",
-        "snapshot_at",
-        "row_id",
-        "fulltime_home_goals as home",
-        "fulltime_away_goals as away",
-    )
-    corrected = (
-        scored.groupBy("fixture_id")
-        .agg(F.expr("min(home) != max(home) or min(away) != max(away) as corrected"))
-        .where("corrected")
-    )
-    rows = lookup(scored, corrected, ["fixture_id"], "left_semi").distinct()
-    polls = Timeline(["fixture_id"], "snapshot_at", ties=["row_id"])
+    ).select("fixture_id", "snapshot_at", "row_id", score)
     order = F.struct("snapshot_at", "row_id")
     return (
-        polls.with_previous(rows.withColumn("score", F.struct("home", "away")), "previous", "score")
+        FIXTURE_POLLS.run(corrections, scored)
         .groupBy("fixture_id")
         .agg(
-            F.count_distinct("home", "away").alias("scores_seen"),
-            F.min_by("score", order).alias("first"),
+            F.size(F.array_union(F.collect_set("previous"), F.collect_set("score"))).alias("seen"),
+            F.min_by("previous", order).alias("first"),
             F.max_by("score", order).alias("last"),
-            F.expr("max(if(score != previous, snapshot_at, null)) as last_changed_at"),
+            F.max("snapshot_at").alias("last_changed_at"),
         )
         .selectExpr(
             "fixture_id",
-            "scores_seen",
+            "bigint(seen) as scores_seen",
             "first.home as first_home",
             "first.away as first_away",
             "last.home as last_home",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.joins import lookup
-from pitchledger.operators.selection import split_by_group_size
+from pitchledger.operators.skew import split_by_group_size
 from pitchledger.plans.ratings.networks import network_ids
 from pitchledger.sources.workspace import checkpoint
 

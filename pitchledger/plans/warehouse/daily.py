@@ -48,7 +48,7 @@ class DailyRun:
 
     def load(self) -> None:
         """Load the snapshot files that no earlier run has loaded."""
-        load_new_files(self.loaders.values())
+        load_new_files(self.spark, self.loaders.values())
 
     def build(self, competition: str = FEATURED_COMPETITION) -> Build:
         """Rebuild and test the models over the existing and the loaded documents."""

@@ -1,28 +1,16 @@
 """Looking at how Spark runs a query."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+from pitchledger.session import temporary_settings
 
 
 def executed_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the plan that adaptive execution settled on."""
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         rows.collect()
         with redirect_stdout(StringIO()) as printed:
             rows.explain()

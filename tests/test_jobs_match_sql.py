@@ -4,6 +4,8 @@ import pytest
 
 from pitchledger import crosscheck
 from pitchledger.cli import all_jobs
+from pitchledger.operators.skew import HOT_KEY_ROWS_SETTING
+from pitchledger.session import temporary_settings
 from tests.comparison import assert_same_rows, query
 
 JOBS = {name: job for name, job in all_jobs().items() if name in crosscheck.names()}
@@ -23,6 +25,18 @@ SENSITIVE_TO_NO_ROWS = (
     "stream_live_table",
 )
 
+# The jobs that treat hot keys apart, each with a key size that some unruly keys reach.
+HOT_FROM = {
+    "compact_raw_snapshots": 8,
+    "standings_change_history": 12,
+    "fixture_change_feed": 4,
+    "rank_trends": 12,
+    "score_corrections": 3,
+    "rolling_form": 22,
+    "team_streaks": 22,
+    "prediction_backtest": 14,
+}
+
 
 def check(spark, name, data_dir):
     actual = JOBS[name](spark, data_dir).drop("loaded_at")
@@ -35,6 +49,12 @@ def test_on_realistic_and_unruly_tables(spark, name, sample_dir, unruly_dir):
     check(spark, name, unruly_dir)
 
 
+@pytest.mark.parametrize("name", HOT_FROM)
+def test_when_some_keys_count_as_hot(spark, name, unruly_dir):
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: str(HOT_FROM[name])}):
+        check(spark, name, unruly_dir)
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_NO_ROWS)
 def test_on_empty_tables(spark, name, empty_dir):
     check(spark, name, empty_dir)

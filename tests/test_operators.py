@@ -13,11 +13,15 @@ from pitchledger.operators.graph import connected_components
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.ranking import in_display_order
 from pitchledger.operators.selection import first_per_key
-from pitchledger.operators.timeline import Timeline
+from pitchledger.operators.timeline import SlicedTimeline, Timeline
+from pitchledger.session import temporary_settings
 from tests.builders import at, rows_of
-from tests.plans import executed_plan, settings
+from tests.plans import executed_plan
 
-TIMELINE = Timeline(["key"], "time", ties=["id"])
+
+@pytest.fixture(params=[Timeline, SlicedTimeline])
+def timeline(request):
+    return request.param(["key"], "time", ties=["id"])
 
 
 def events(spark, seed, count=400):
@@ -31,26 +35,26 @@ def events(spark, seed, count=400):
     return rows, spark.createDataFrame(rows, "key string, time timestamp, id bigint")
 
 
-def test_neighbours_and_running_totals_equal_a_plain_window(spark):
+def test_neighbours_and_running_totals_equal_a_plain_window(spark, timeline):
     _, rows = events(spark, seed=1)
     plain = Window.partitionBy("key").orderBy("time", "id")
     cases = [
-        (TIMELINE.with_previous(rows, "x", "id"), F.lag("id").over(plain)),
-        (TIMELINE.with_next(rows, "x", "id"), F.lead("id").over(plain)),
-        (TIMELINE.with_running_totals(rows, {"x": F.col("id")}), F.sum("id").over(plain)),
+        (timeline.with_previous(rows, "x", "id"), F.lag("id").over(plain)),
+        (timeline.with_next(rows, "x", "id"), F.lead("id").over(plain)),
+        (timeline.with_running_totals(rows, {"x": F.col("id")}), F.sum("id").over(plain)),
         (
-            TIMELINE.with_recent(rows, "x", "id", 5),
+            timeline.with_recent(rows, "x", "id", 5),
             F.reverse(F.collect_list("id").over(plain.rowsBetween(-5, -1))),
         ),
     ]
-    for sliced, expected in cases:
-        assert rows_of(sliced) == rows_of(rows.withColumn("x", expected))
+    for actual, expected in cases:
+        assert rows_of(actual) == rows_of(rows.withColumn("x", expected))
 
 
-def test_as_of_join_equals_a_search_through_all_facts(spark):
+def test_as_of_join_equals_a_search_through_all_facts(spark, timeline):
     facts, fact_rows = events(spark, seed=2, count=150)
     probes, probe_rows = events(spark, seed=3)
-    joined = TIMELINE.join_as_of(probe_rows, "time", fact_rows, "fact", F.col("id"))
+    joined = timeline.join_as_of(probe_rows, fact_rows.withColumn("fact", F.col("id")), "time")
 
     def last_before(key, time):
         earlier = [(when, n) for owner, when, n in facts if owner == key and when < time]
@@ -61,8 +65,10 @@ def test_as_of_join_equals_a_search_through_all_facts(spark):
 
 def test_one_key_with_a_long_history_is_spread_over_tasks(spark):
     rows = spark.range(80_000).selectExpr("'hot' as key", "timestamp_seconds(id * 9) as time", "id")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        linked = TIMELINE.with_previous(rows, "previous", "id")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        linked = Timeline(["key"], "time", ties=["id"]).run(
+            lambda timeline, part: timeline.with_previous(part, "previous", "id"), rows
+        )
         per_task = rows_of(linked.groupBy(F.spark_partition_id()).agg(F.count("previous")))
     assert sum(count for _, count in per_task) == 79_999
     assert max(count for _, count in per_task) < 20_000
@@ -83,7 +89,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
-    with settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         assert "skew=true" in executed_plan(lookup(rows, sizes, ["key"]))
 
 
@@ -111,7 +117,7 @@ def test_components_of_long_chains_that_no_task_sees_whole(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
     }
-    with settings(spark, spread):
+    with temporary_settings(spark, spread):
         found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), "a", "b")
     groups = (chain, ring, [hub, *spokes])
     assert dict(rows_of(found)) == {node: min(group) for group in groups for node in group}

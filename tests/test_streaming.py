@@ -86,7 +86,7 @@ def test_each_file_is_loaded_once_and_left_as_it_is(spark, tmp_path, out_dir):
         for name, text in new_files.items():
             Path(folder, f"{name}.json").write_text(text)
         loader = RawLoader(spark, str(tmp_path), "raw/standings", out_dir, files_per_batch=2)
-        load_new_files([loader], run)
+        load_new_files(spark, [loader], run)
         return loader
 
     assert rows_of(load(0).loaded()) == []
