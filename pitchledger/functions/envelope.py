@@ -1,8 +1,12 @@
 """Reading the JSON envelope in which the feed wraps every answer.
 
-``parse`` makes the column ``document``; every other function here reads from that column.
+``parse`` makes the column ``document``; the functions after it read from that column.
 """
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +22,22 @@ _NO_ERRORS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 _END_MARK = "pitchledger:end-of-document"
 
 
+def may_mention(text: Column | str, values: Collection[str]) -> Column:
+    """False only if the unparsed JSON ``text`` cannot hold any of ``values`` as a string or number.
+
+    Searching a text is far cheaper than parsing it, so this is a filter to apply first. JSON
+    spells a value either literally or with an escape for at least one of its characters.
+    """
+    units = "".join(values).encode("utf-16-be").hex(" ", 2).split()
+    escapes = {f"u{unit}" for unit in units}
+    if any(character in '"\\/' or character < " " for character in "".join(values)):
+        escapes.add("[^u]")
+    may_be_escaped = F.contains(text, F.lit("\\")) & F.regexp_like(
+        text, F.lit(rf"(?i)\\({'|'.join(sorted(escapes))})")
+    )
+    return reduce(or_, [*(F.contains(text, F.lit(value)) for value in values), may_be_escaped])
+
+
 def parse(text: Column | str) -> Column:
     """The parsed ``document``; null unless the text as a whole is one JSON object.
 

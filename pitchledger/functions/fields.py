@@ -11,13 +11,18 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS_PATTERN = r"^-?\d+\z"
+_DIGITS_PATTERN = r"^-?\d+\z"
 _NUMBER_PATTERN = r"^-?\d+(\.\d+(E-?\d{1,3})?)?\z"
 _INSTANT_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def to_integer(text: Column) -> Column:
-    """Read a number or a digit string as bigint, rounding fractions; anything else is null."""
+    """Read digits with an optional minus as bigint; anything else is null."""
+    return F.when(text.rlike(_DIGITS_PATTERN), text.try_cast("bigint"))
+
+
+def to_nearest_integer(text: Column) -> Column:
+    """Like ``to_integer``, but a fraction is rounded, halves away from zero."""
     return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
@@ -44,7 +49,7 @@ class Field:
         """``text`` as this column. With ``strict``, unreadable text is an error instead of null."""
         if self.type == "string":
             return text.alias(self.name)
-        value = to_integer(text) if self.type == "bigint" else to_instant(text)
+        value = to_nearest_integer(text) if self.type == "bigint" else to_instant(text)
         if strict:
             message = F.concat(F.lit(f"Cannot read {self.name} as {self.type}: "), text)
             value = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))

@@ -1,4 +1,4 @@
-"""Exact arithmetic. Doubles would round ties such as 1.005 the wrong way, so ratios are decimals."""
+"""Exact arithmetic. Ratios are decimals, because a double cannot hold a tie such as 1.005."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def ratio(numerator: Column, denominator: Column, places: int = 6) -> Column:
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    """Limit ``value`` to ``low..high``. Null stays null; bare ``greatest`` would make it a limit."""
+    """Limit ``value`` to ``low..high``. Null stays null, which bare ``greatest`` would skip."""
     return F.when(value.isNotNull(), F.greatest(F.lit(low), F.least(F.lit(high), value)))
 
 

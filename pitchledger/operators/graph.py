@@ -1,7 +1,7 @@
 """Connected components.
 
 Follows the alternating large-star and small-star method of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). Before each pass, every task also contracts the links that it
+in MapReduce and Beyond" (2014). Before each pass, every task also collapses the links that it
 holds, which usually leaves little for the shuffles to do.
 """
 
@@ -25,10 +25,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     ``left`` and ``right`` name bigint columns. Loops and edges with a null end are ignored.
     """
-    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
-    links = checkpoint(_contract_in_tasks(links.where("node != parent").distinct()))
+    links = edges.select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
+    links = checkpoint(_collapse_in_tasks(links.where("node != parent").distinct()))
     while not _only_stars(links):
-        links = checkpoint(_contract_in_tasks(_small_star(_large_star(links))))
+        links = checkpoint(_collapse_in_tasks(_small_star(_large_star(links))))
     roots = links.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -58,10 +58,10 @@ def _only_stars(links: DataFrame) -> bool:
     return uses.where("is_child = 1 and links > 1").isEmpty()
 
 
-def _contract_in_tasks(links: DataFrame) -> DataFrame:
+def _collapse_in_tasks(links: DataFrame) -> DataFrame:
     """Replace each bounded chunk of links by stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_AT_ONCE):
             table = pa.Table.from_batches(chunk)
             ends = np.concatenate([table["node"].to_numpy(), table["parent"].to_numpy()])
@@ -76,4 +76,4 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
             is_child = ids != ids[root]
             yield pa.record_batch({"node": ids[is_child], "parent": ids[root][is_child]})
 
-    return links.mapInArrow(contract, "node bigint, parent bigint")
+    return links.mapInArrow(collapse, "node bigint, parent bigint")

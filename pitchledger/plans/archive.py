@@ -24,6 +24,16 @@ from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
 TEAM_POLLS = Timeline(TEAM_SEASON, "snapshot_at", ties=["row_id"])
 FIXTURE_POLLS = Timeline(["fixture_id"], "snapshot_at", ties=["row_id"])
 
+MATCH_COLUMNS = (
+    *LEAGUE_SEASON,
+    "fixture_date",
+    "status_short",
+    "home_team_id",
+    "away_team_id",
+    "fulltime_home_goals",
+    "fulltime_away_goals",
+)
+
 
 def newest_poll_first() -> list[Column]:
     """The order of archived rows: newest poll first, the greatest ``row_id`` among its repeats."""
@@ -52,8 +62,8 @@ def is_league_match() -> Column:
 
 def is_result() -> Column:
     """Whether the fixture is a finished league match with a date and a full-time score."""
-    is_complete = "fixture_date is not null and fulltime_home_goals >= 0 and fulltime_away_goals >= 0"
-    return is_finished() & is_league_match() & F.expr(is_complete)
+    has_score = F.expr("fulltime_home_goals >= 0 and fulltime_away_goals >= 0")
+    return is_finished() & is_league_match() & F.isnotnull("fixture_date") & has_score
 
 
 def points_for(scored: str, conceded: str) -> Column:
@@ -103,31 +113,22 @@ def newest_fixtures(fixture_rows: DataFrame) -> DataFrame:
     return first_per_key(identified, ["fixture_id"], *newest_poll_first())
 
 
-def results(fixture_rows: DataFrame) -> DataFrame:
-    """One row per fixture whose newest row is a result, with the ``outcome`` after normal time.
-
-    An older row never stands in: a match that was later withdrawn has no result.
-    """
+def as_matches(fixtures: DataFrame) -> DataFrame:
+    """Who plays whom and when, with the score and ``outcome`` after normal time, if any."""
     outcome = (
         F.when(F.expr("fulltime_home_goals > fulltime_away_goals"), "HOME")
         .when(F.expr("fulltime_home_goals = fulltime_away_goals"), "DRAW")
-        .otherwise("AWAY")
-    )
-    return (
-        newest_fixtures(fixture_rows)
-        .where(is_result())
-        .select(
-            "fixture_id",
-            *LEAGUE_SEASON,
-            "fixture_date",
-            "status_short",
-            "home_team_id",
-            "away_team_id",
-            "fulltime_home_goals",
-            "fulltime_away_goals",
-            outcome.alias("outcome"),
-        )
+        .when(F.expr("fulltime_home_goals < fulltime_away_goals"), "AWAY")
     )
+    return fixtures.select("fixture_id", *MATCH_COLUMNS, outcome.alias("outcome"))
+
+
+def results(fixture_rows: DataFrame) -> DataFrame:
+    """One match per fixture whose newest row is a result.
+
+    An older row never stands in: a match that was later withdrawn has no result.
+    """
+    return as_matches(newest_fixtures(fixture_rows).where(is_result()))
 
 
 def team_games(fixtures: DataFrame) -> DataFrame:

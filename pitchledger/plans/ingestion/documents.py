@@ -45,8 +45,8 @@ def gate(raw: DataFrame, fail_on_reject: bool = False) -> DataFrame:
     if not fail_on_reject:
         return judged
     stop = F.raise_error(F.format_string("Document %s is rejected: %s", "file_path", "verdict"))
-    verdict = F.col("verdict")
-    return judged.withColumn("verdict", F.when(verdict == envelope.ACCEPTED, verdict).otherwise(stop))
+    is_accepted = F.col("verdict") == envelope.ACCEPTED
+    return judged.withColumn("verdict", F.when(is_accepted, envelope.ACCEPTED).otherwise(stop))
 
 
 def name_parts(raw: DataFrame) -> DataFrame:

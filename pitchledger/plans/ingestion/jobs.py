@@ -4,8 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.plans.ingestion import documents, drift, series, targets
-from pitchledger.plans.ingestion.landing import LandingZone
+from pitchledger.plans.ingestion import documents, drift, landing, series, targets
 from pitchledger.sources.catalog import (
     API_RESPONSES,
     INGEST_TARGETS,
@@ -28,7 +27,7 @@ def _resolve_and_report(spark: SparkSession, data_dir: str, out_dir: str | None)
     )
     failed, example = resolved.selectExpr("count(failure)", "min(failure)").first()
     if failed:
-        logger.warning("%d unresolved targets are listed in %s. One: %s", failed, table.path, example)
+        logger.warning("%d unresolved targets in %s, such as: %s", failed, table.path, example)
     return resolved
 
 
@@ -55,11 +54,19 @@ def league_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the valid responses as snapshot files, and tell what became of every response."""
-    zone = LandingZone(spark, f"{output_folder(spark, out_dir)}/landing")
+    zone = landing.LandingZone(spark, f"{output_folder(spark, out_dir)}/landing")
     receipts = zone.land(API_RESPONSES.read(spark, data_dir), INGEST_TARGETS.read(spark, data_dir))
     return receipts.select("response_id", "outcome", "file_path")
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the planned requests that got no valid response, as input for a second attempt."""
+    wanted = INGEST_TARGETS.read(spark, data_dir)
+    resolved = targets.resolve_targets(wanted, RAW_LEAGUES.read(spark, data_dir))
+    checked = landing.check_responses(API_RESPONSES.read(spark, data_dir), wanted)
+    return landing.unanswered(targets.plan_requests(resolved), checked)
+
+
 def scan_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the envelope header of every raw document."""
     return documents.headers(read_datasets(spark, data_dir, "standings", "fixtures", "leagues"))
@@ -104,3 +111,8 @@ def envelope_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which no good snapshot arrived for a league season."""
     return series.delivery_gaps(read_datasets(spark, data_dir, "standings", "fixtures"))
+
+
+def incomplete_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the answers that came in several pages of which not all were fetched."""
+    return series.missing_pages(read_datasets(spark, data_dir, "standings", "fixtures"))

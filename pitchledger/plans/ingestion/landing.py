@@ -38,8 +38,39 @@ def check_responses(
     )
     path = F.when(rejection.isNull(), snapshot_path(folder, F.col("fetched_at"), name))
     judged = responses.select("*", envelope.parse("body")).withColumn("verdict", envelope.verdict())
-    return lookup(judged, targets.select("target_id", "league_name", "season"), ["target_id"]).select(
-        "response_id", "fetched_at", rejection.alias("rejection"), path.alias("file_path")
+    requested = targets.select("target_id", "league_name", "season")
+    return lookup(judged, requested, ["target_id"]).select(
+        *responses.drop("body").columns, rejection.alias("rejection"), path.alias("file_path")
+    )
+
+
+def unanswered(requests: DataFrame, checked: DataFrame) -> DataFrame:
+    """The planned ``requests`` without any valid response, and whether to send them again.
+
+    That is worth it unless the last answer was a refusal: an error reported by the feed, or a
+    client error other than being asked to slow down.
+    """
+    request = ["target_id", "endpoint"]
+    last = F.max_by(F.struct("rejection", "http_status"), F.struct("fetched_at", "response_id"))
+    attempts = checked.groupBy(*request).agg(
+        F.count("*").alias("attempts"),
+        F.bool_or(F.isnull("rejection")).alias("is_answered"),
+        last.alias("last"),
+    )
+    is_refused = F.expr("""last.rejection = 'api_error'
+        or last.http_status between 400 and 499 and last.http_status not in (408, 429)""")
+    return (
+        requests.join(attempts, request, "left")
+        .where("is_answered is not true")
+        .select(
+            *request,
+            "league_id",
+            "season",
+            F.coalesce("attempts", F.lit(0)).alias("attempts"),
+            F.col("last.rejection").alias("last_outcome"),
+            F.col("last.http_status").alias("last_status"),
+            (~is_refused.eqNullSafe(True)).alias("worth_retrying"),
+        )
     )
 
 
@@ -82,9 +113,9 @@ class LandingZone:
         Receipts are committed before any file is written and are never revised. A run that is
         repeated after a stop thus makes the same decisions and only fills in the missing files.
         """
-        unseen = responses.join(self.receipts.read(), "response_id", "left_anti")
-        checked = checkpoint(check_responses(unseen, targets, feeds))
-        self.receipts.append(assign_names(checked, self.landed()))
+        checked = check_responses(responses, targets, feeds)
+        unseen = checkpoint(checked.join(self.receipts.read(), "response_id", "left_anti"))
+        self.receipts.append(assign_names(unseen, self.landed()))
 
         receipts = self.receipts.read()
         decided = responses.join(receipts.drop("fetched_at"), "response_id")

@@ -5,22 +5,47 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON
 from pitchledger.functions import envelope
+from pitchledger.functions.fields import to_integer
 from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import utc_date
 from pitchledger.operators.timeline import Timeline
 from pitchledger.sources.workspace import checkpoint
 
 
-def delivery_gaps(raw: DataFrame) -> DataFrame:
-    """Each run of UTC days without an accepted document that lies between two days with one."""
-    series = ["dataset", *LEAGUE_SEASON]
-    days = (
+def _deliveries(raw: DataFrame) -> DataFrame:
+    """The accepted documents that name their league season, with their UTC day and their page."""
+    return (
         raw.select("dataset", "landed_at", envelope.parse("raw_data"))
         .where(envelope.verdict() == envelope.ACCEPTED)
-        .select("dataset", *envelope.league_season(), utc_date("landed_at").alias("day"))
+        .select(
+            "dataset",
+            *envelope.league_season(),
+            utc_date("landed_at").alias("day"),
+            to_integer(envelope.value("paging.current")).alias("page"),
+            to_integer(envelope.value("paging.total")).alias("pages"),
+        )
         .where(all_present(*LEAGUE_SEASON))
-        .distinct()
     )
+
+
+def missing_pages(raw: DataFrame) -> DataFrame:
+    """The days on which the feed announced more pages for a league season than were stored."""
+    return (
+        _deliveries(raw)
+        .where("pages > 1")
+        .groupBy("dataset", *LEAGUE_SEASON, "day")
+        .agg(
+            F.max("pages").alias("pages_announced"),
+            F.expr("count(distinct if(page between 1 and pages, page, null)) as pages_stored"),
+        )
+        .where("pages_stored < pages_announced")
+    )
+
+
+def delivery_gaps(raw: DataFrame) -> DataFrame:
+    """Each run of UTC days without an accepted document that lies between two days with one."""
+    series = ["dataset", *LEAGUE_SEASON]
+    days = _deliveries(raw).select(*series, "day").distinct()
     previous_day = F.lag("day").over(Window.partitionBy(*series).orderBy("day"))
     return (
         days.withColumn("previous_day", previous_day)

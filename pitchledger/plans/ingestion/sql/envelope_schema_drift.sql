@@ -5,7 +5,8 @@ WITH RECURSIVE nodes(dataset, load_id, landed_at, path, node) AS (
     UNION ALL
     SELECT dataset, load_id, landed_at,
         path || coalesce('.' || unnest(json_keys(node)), '[]'),
-        unnest(if(json_type(node) = 'OBJECT', json_extract(node, '$.*'), json_extract(node, '$[*]')))
+        unnest(if(json_type(node) = 'OBJECT',
+            json_extract(node, '$.*'), json_extract(node, '$[*]')))
     FROM nodes WHERE json_type(node) IN ('OBJECT', 'ARRAY')
 )
 SELECT dataset, substr(path, 2) AS path,

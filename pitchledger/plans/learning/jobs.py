@@ -3,18 +3,31 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from pitchledger.plans.archive import read_current_standings, read_results
+from pyspark.sql import functions as F
+
+from pitchledger.config import LEAGUE_SEASON
+from pitchledger.plans.archive import (
+    as_matches,
+    is_league_match,
+    is_pending,
+    is_result,
+    read_current_standings,
+    read_newest_fixtures,
+    read_results,
+)
 from pitchledger.plans.learning import calibration, matches, seasons, styles
 from pitchledger.plans.predictions.jobs import prediction_backtest
+from pitchledger.plans.predictions.outlook import PAIRING
 from pitchledger.sources.catalog import STANDING_ROWS
 
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 
-def _described_matches(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
+def _results_split_at(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
     return matches.describe_matches(
-        read_results(spark, data_dir), STANDING_ROWS.read(spark, data_dir), cutoff
+        read_results(spark, data_dir),
+        STANDING_ROWS.read(spark, data_dir),
+        trains=F.col("fixture_date") < cutoff,
     )
 
 
@@ -22,14 +35,35 @@ def outcome_probability_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn home, draw and away probabilities, and give them for the results from ``cutoff`` on."""
-    return matches.outcome_probabilities(_described_matches(spark, data_dir, cutoff))
+    scored = matches.with_outcome_probabilities(_results_split_at(spark, data_dir, cutoff))
+    held_out = scored.where("not is_training")
+    return held_out.select("fixture_id", "outcome", *matches.PROBABILITY_COLUMNS)
 
 
 def expected_goals_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn each side's expected goals, and give them for the results from ``cutoff`` on."""
-    return matches.expected_goals(_described_matches(spark, data_dir, cutoff))
+    scored = matches.with_expected_goals(_results_split_at(spark, data_dir, cutoff))
+    return scored.where("not is_training").selectExpr(
+        "fixture_id",
+        "fulltime_home_goals as home_goals",
+        "fulltime_away_goals as away_goals",
+        *matches.GOAL_COLUMNS,
+    )
+
+
+def upcoming_match_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all results, and give probabilities and expected goals for pending fixtures."""
+    is_scheduled = is_pending() & is_league_match() & F.isnotnull("fixture_date")
+    fixtures = as_matches(read_newest_fixtures(spark, data_dir).where(is_result() | is_scheduled))
+    described = matches.describe_matches(
+        fixtures, STANDING_ROWS.read(spark, data_dir), trains=~is_pending()
+    )
+    scored = matches.with_expected_goals(matches.with_outcome_probabilities(described))
+    return scored.where("not is_training").select(
+        *LEAGUE_SEASON, *PAIRING, *matches.PROBABILITY_COLUMNS, *matches.GOAL_COLUMNS
+    )
 
 
 def final_points_forecast(

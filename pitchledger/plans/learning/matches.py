@@ -1,11 +1,9 @@
-"""Models of a single match, learnt from the results before a cutoff and applied to those after.
+"""Models of a single match: its outcome and each side's goals.
 
-A match is described only by standings polled before its kick-off and by results of an earlier
-calendar year that precede the cutoff, so no prediction can see its own result or a later one.
+A match is described only by standings polled before its kick-off and by training results of the
+calendar year before, so no prediction can see its own result or a later one.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -21,6 +19,8 @@ from pitchledger.plans.predictions.formula import INDEX_OF_OUTCOME, SIDES
 from pitchledger.sources.workspace import checkpoint
 
 OUTCOMES = tuple(INDEX_OF_OUTCOME)
+PROBABILITY_COLUMNS = ("p_home", "p_draw", "p_away")
+GOAL_COLUMNS = ("expected_home", "expected_away")
 
 # What an ordinary team gets per game. Records are measured from here, so that 0 means "unknown".
 ORDINARY_RATES = {"points": 1.37, "goals_for": 1.35, "goals_against": 1.35}
@@ -45,23 +45,22 @@ def _record_features(record: str) -> Column:
     return F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in limited))
 
 
-def describe_matches(results: DataFrame, standing_rows: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each result with ``is_training`` and an array of features for each side.
+def describe_matches(fixtures: DataFrame, standing_rows: DataFrame, trains: Column) -> DataFrame:
+    """``fixtures`` with an array of features for each side; ``trains`` selects those to learn from.
 
     The features are the side's record in the league so far, and that of its previous year.
     """
     year = F.year(utc_date("fixture_date"))
-    results = checkpoint(results.withColumn("is_training", F.col("fixture_date") < cutoff))
+    fixtures = checkpoint(fixtures.withColumn("is_training", trains))
     totals = (F.sum(name).alias(name) for name in ORDINARY_RATES)
     years = (
-        team_games(results.where("is_training"))
+        team_games(fixtures.where("is_training"))
         .groupBy("team_id", year.alias("year"))
         .agg(F.struct(F.count("*").alias("played"), *totals).alias("record"))
         .select("team_id", "year", _record_features("record").alias("last_year"))
     )
-    matches = before_kickoff(
-        results, standing_rows, F.struct("played", *ORDINARY_RATES)
-    ).withColumn("previous_year", F.least(year, F.lit(cutoff.astimezone(UTC).year)) - 1)
+    matches = before_kickoff(fixtures, standing_rows, F.struct("played", *ORDINARY_RATES))
+    matches = matches.withColumn("previous_year", year - 1)
     unknown = F.array_repeat(F.lit(0.0), len(ORDINARY_RATES))
     for side in SIDES:
         features = F.concat(_record_features(side), F.coalesce("last_year", unknown))
@@ -70,54 +69,45 @@ def describe_matches(results: DataFrame, standing_rows: DataFrame, cutoff: datet
     return checkpoint(matches)
 
 
-def outcome_probabilities(matches: DataFrame) -> DataFrame:
-    """Home, draw and away probabilities by multinomial logistic regression."""
-    rows = matches.select(
-        "fixture_id",
-        "outcome",
-        "is_training",
-        array_to_vector(F.concat(*SIDES)).alias("features"),
-        (F.array_position(F.lit(list(OUTCOMES)), F.col("outcome")) - 1).alias("label"),
-    ).withMetadata("label", {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}})
-    training, later = rows.where("is_training"), rows.where("not is_training")
+def with_outcome_probabilities(matches: DataFrame) -> DataFrame:
+    """Add ``p_home``, ``p_draw`` and ``p_away``, by multinomial logistic regression."""
+    rows = matches.withColumn("features", array_to_vector(F.concat(*SIDES)))
+    label = F.array_position(F.lit(list(OUTCOMES)), F.col("outcome")) - 1
+    classes = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
+    training = rows.where("is_training").select("features", label.alias("label", metadata=classes))
     if training.isEmpty():
-        scored = later.withColumn("p", F.array_repeat(F.lit(1 / len(OUTCOMES)), len(OUTCOMES)))
+        scored = rows.withColumn("p", F.array_repeat(F.lit(1 / len(OUTCOMES)), len(OUTCOMES)))
     else:
         model = LogisticRegression(family="multinomial", regParam=RIDGE, tol=1e-5).fit(training)
-        scored = model.transform(later).withColumn("p", vector_to_array(F.col("probability")))
+        scored = model.transform(rows).withColumn("p", vector_to_array(F.col("probability")))
     # No outcome of a match is ever impossible.
     kept = 1 - len(OUTCOMES) * _LEAST_PROBABILITY
     probabilities = (
-        (F.col("p")[index] * kept + _LEAST_PROBABILITY).alias(f"p_{outcome.lower()}")
-        for index, outcome in enumerate(OUTCOMES)
+        (F.col("p")[index] * kept + _LEAST_PROBABILITY).alias(name)
+        for index, name in enumerate(PROBABILITY_COLUMNS)
     )
-    return scored.select("fixture_id", "outcome", *probabilities)
+    return scored.select(*matches.columns, *probabilities)
 
 
-def expected_goals(matches: DataFrame) -> DataFrame:
-    """Each side's expected goals by one Poisson regression that serves both venues."""
+def with_expected_goals(matches: DataFrame) -> DataFrame:
+    """Add ``expected_home`` and ``expected_away``, by one Poisson regression for both venues."""
     features = {
         "home": array_to_vector(F.concat("home", "away", F.lit([1.0]))),
         "away": array_to_vector(F.concat("away", "home", F.lit([0.0]))),
     }
     examples = (
-        F.struct(vector.alias("features"), F.col(f"fulltime_{side}_goals").alias("label"))
+        F.struct(
+            vector.alias("features"),
+            F.least(f"fulltime_{side}_goals", F.lit(_GOAL_LIMITS[1])).alias("label"),
+        )
         for side, vector in features.items()
     )
     training = matches.where("is_training").select(F.inline(F.array(*examples)))
-    later = matches.where("not is_training")
     if training.where("label > 0").isEmpty():
-        ordinary = F.lit(ORDINARY_RATES["goals_for"])
-        later = later.withColumns({f"expected_{side}": ordinary for side in SIDES})
-    else:
-        regression = GeneralizedLinearRegression(family="poisson", regParam=RIDGE, tol=1e-3)
-        model = regression.fit(training)
-        for side, vector in features.items():
-            later = model.transform(
-                later.withColumn("features", vector), {model.predictionCol: f"expected_{side}"}
-            )
-    return later.select(
-        "fixture_id",
-        *(F.col(f"fulltime_{side}_goals").alias(f"{side}_goals") for side in SIDES),
-        *(clamp(F.col(f"expected_{s}"), *_GOAL_LIMITS).alias(f"expected_{s}") for s in SIDES),
-    )
+        return matches.withColumns(dict.fromkeys(GOAL_COLUMNS, F.lit(ORDINARY_RATES["goals_for"])))
+    model = GeneralizedLinearRegression(family="poisson", regParam=RIDGE, tol=1e-3).fit(training)
+    for name, vector in zip(GOAL_COLUMNS, features.values(), strict=True):
+        expected = clamp(F.col("prediction"), *_GOAL_LIMITS).alias(name)
+        scored = model.transform(matches.withColumn("features", vector))
+        matches = scored.select(*matches.columns, expected)
+    return matches

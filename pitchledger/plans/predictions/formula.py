@@ -19,6 +19,9 @@ SIDES = ("home", "away")
 INDEX_OF_OUTCOME = {"HOME": "home_win_index", "DRAW": "draw_index", "AWAY": "away_win_index"}
 PREDICTION_COLUMNS = (*INDEX_OF_OUTCOME.values(), "suggested_pick")
 
+VENUE_RECORDS = tuple(f"{side}_{count}" for side in SIDES for count in ("wins", "draws", "losses"))
+LINE_FIGURES = ("points", "goals_diff", "played", *VENUE_RECORDS)
+
 # The three things on which the teams are compared: the host's column and the visitor's.
 _COMPARISONS = {
     "ppg_edge": ("home_points_per_game", "away_points_per_game"),
@@ -28,14 +31,13 @@ _COMPARISONS = {
 EDGE_COLUMNS = tuple(_COMPARISONS)
 FEATURE_COLUMNS = tuple(name for pair in _COMPARISONS.values() for name in pair)
 
-# Narrow enough that no product below exceeds 38 digits, where Spark would start to round.
+# Narrow enough that no product below exceeds 38 digits, where Spark would drop places.
 _BIAS_TYPE = "decimal(28,10)"
 
 
 def standing_line(*extra: str) -> Column:
     """The figures of a standing that the formula reads, and any ``extra`` ones, as a struct."""
-    records = (f"{side}_{count}" for side in SIDES for count in ("wins", "draws", "losses"))
-    return F.struct("points", "goals_diff", "played", *records, *extra)
+    return F.struct(*LINE_FIGURES, *extra)
 
 
 def with_sides(fixtures: DataFrame, lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -76,9 +78,7 @@ def home_bias(weights: Sequence[Column | int | Decimal]) -> Column:
     return sum(weighted, F.lit(50))
 
 
-def with_indices(
-    rows: DataFrame, bias: Column, formula: Formula = STANDARD_FORMULA
-) -> DataFrame:
+def with_indices(rows: DataFrame, bias: Column, formula: Formula = STANDARD_FORMULA) -> DataFrame:
     """Add the three indices and ``suggested_pick`` for the host's ``bias``.
 
     The draw shrinks as the teams grow apart, the host gets its share of what is left, and the

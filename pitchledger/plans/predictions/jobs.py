@@ -28,6 +28,11 @@ def current_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def team_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each team's chances at home and away against an average rival of its league."""
+    return outlook.against_average_rival(read_current_standings(spark, data_dir))
+
+
 def projected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each league table over its pending fixtures."""
     return outlook.project_tables(

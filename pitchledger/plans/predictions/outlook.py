@@ -1,6 +1,6 @@
 """The formula applied to matches that are still to come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.config import (
@@ -14,9 +14,16 @@ from pitchledger.config import (
 from pitchledger.functions.numbers import ratio
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.ranking import rank_within
-from pitchledger.plans.archive import is_pending, is_result, latest_per_team, team_games
+from pitchledger.plans.archive import (
+    MATCH_COLUMNS,
+    is_pending,
+    is_result,
+    latest_per_team,
+    team_games,
+)
 from pitchledger.plans.predictions.formula import (
     FEATURE_COLUMNS,
+    LINE_FIGURES,
     PREDICTION_COLUMNS,
     index_sum,
     predict,
@@ -77,20 +84,39 @@ def pending_predictions(
     )
 
 
+def against_average_rival(
+    current_standings: DataFrame, formula: Formula = STANDARD_FORMULA
+) -> DataFrame:
+    """Each team's indices at either venue against the pooled record of its league's other teams.
+
+    This sums up a team's chances in two rows, where listing its pairings would grow with the
+    square of the league. ``predict_within_league`` scores any single pairing on demand.
+    """
+    league = Window.partitionBy(*LEAGUE_SEASON)
+
+    def of_the_others(name: str) -> Column:
+        is_known = F.count(name).over(league) > F.isnotnull(name).cast("int")
+        return F.when(is_known, F.sum(name).over(league) - F.coalesce(name, F.lit(0))).alias(name)
+
+    rival = F.struct(*map(of_the_others, LINE_FIGURES)).alias("rival")
+    teams = current_standings.select(*TEAM_SEASON, standing_line().alias("own"), rival)
+    pairs = teams.selectExpr(
+        *TEAM_SEASON, "stack(2, 'home', own, rival, 'away', rival, own) as (venue, home, away)"
+    )
+    return predict(pairs, formula).selectExpr(
+        *TEAM_SEASON,
+        "venue",
+        "if(venue = 'home', home_win_index, away_win_index) as win_index",
+        "draw_index",
+        "if(venue = 'home', away_win_index, home_win_index) as loss_index",
+    )
+
+
 def project_tables(
     newest_fixtures: DataFrame, current_standings: DataFrame, formula: Formula = STANDARD_FORMULA
 ) -> DataFrame:
     """The points from each team's results plus those expected from its pending fixtures."""
-    fixtures = checkpoint(
-        newest_fixtures.where(is_result() | is_pending()).select(
-            *LEAGUE_SEASON,
-            "status_short",
-            "home_team_id",
-            "away_team_id",
-            "fulltime_home_goals",
-            "fulltime_away_goals",
-        )
-    )
+    fixtures = checkpoint(newest_fixtures.where(is_result() | is_pending()).select(*MATCH_COLUMNS))
     earned = team_games(fixtures.where(~is_pending())).select(*TEAM_SEASON, "points")
 
     pending = fixtures.where(is_pending()).where("not home_team_id <=> away_team_id")

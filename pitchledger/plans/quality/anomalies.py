@@ -20,9 +20,12 @@ _POLL = (*LEAGUE_SEASON, "snapshot_at")
 _FIGURES = ("played", "points", "wins", "draws", "goals_for", "goals_against", "rank")
 
 # What is measured on the step from a team's previous line to its new one. Each is averaged over
-# the teams of the poll; "known_games" counts the results that had kicked off.
+# the teams of the poll. "known_games" counts the results that had kicked off; a table that
+# drifts away from that count is unusual, one that catches up with it is not.
 MEASURES = {
-    "unexplained_games": "abs(step.played - step.known_games)",
+    "unexplained_games": (
+        "greatest(abs(played - known_games) - abs(previous.played - previous.known_games), 0)"
+    ),
     "unearned_points": (
         f"abs(step.points - {POINTS_FOR_WIN} * step.wins - {POINTS_FOR_DRAW} * step.draws)"
     ),
@@ -38,7 +41,7 @@ _LEAST_SPREAD = 0.1
 
 
 def poll_changes(standing_rows: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per poll and measure, with its ``value``; null where no team has an earlier line."""
+    """One row per poll and measure, with its ``value``, or null where it cannot be taken."""
     figures = (*_FIGURES, "known_games")
 
     def steps(timeline: Timeline, polls: DataFrame, games: DataFrame) -> DataFrame:

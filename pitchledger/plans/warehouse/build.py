@@ -69,11 +69,15 @@ class Build:
 
 
 class Warehouse:
-    """A folder that holds the marts and the report of their last build."""
+    """A ``folder`` with the marts and the reports of their builds.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a catalog ``database``, other sessions and tools find each mart there under its name.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.database = database
 
     def table(self, name: str) -> Table:
         """The stored table of that name."""
@@ -81,8 +85,15 @@ class Warehouse:
 
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart whole and offer it to SQL by name. If this fails, the old mart stays."""
-        stored = self.table(name).replace(rows)
+        table = self.table(name)
+        stored = table.replace(rows)
         stored.createOrReplaceTempView(name)
+        if self.database:
+            [location] = table.current_folders()
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{_quoted(name)} "
+                f"AS SELECT * FROM parquet.{_quoted(location)}"
+            )
         return stored
 
     def build(
@@ -117,7 +128,7 @@ class Warehouse:
         return Build(summary, tests)
 
     def run_tests(self, models: Mapping[str, DataFrame]) -> DataTestReport:
-        """Run every test declared for ``models``, add the results to ``test_results``, log failures."""
+        """Run all tests of ``models``, add the results to ``test_results``, and log failures."""
         runs = {name: run_column_tests(rows, MODEL_TESTS[name]) for name, rows in models.items()}
         stamped = union_labelled("model", runs).withColumn("tested_at", F.current_timestamp())
         results = self.table("test_results").append(stamped).drop("tested_at")
@@ -134,3 +145,7 @@ def _size(model: DataFrame, layer: str, materialized: str) -> DataFrame:
         F.count("*").alias("row_count"),
         F.lit(len(model.columns)).cast("bigint").alias("column_count"),
     )
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

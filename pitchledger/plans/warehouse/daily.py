@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import FEATURED_COMPETITION, FEEDS, FIXTURES_FEED, STANDINGS_FEED, Feed
 from pitchledger.functions.names import SNAPSHOT_ROOT
+from pitchledger.operators.joins import union_all
 from pitchledger.plans.ingestion.landing import LandingZone
 from pitchledger.plans.warehouse.build import Build, Warehouse
 from pitchledger.sources.catalog import API_RESPONSES, INGEST_TARGETS, RAW_DATASETS
@@ -18,20 +19,14 @@ from pitchledger.streaming.loader import RawLoader, load_new_files
 class DailyRun:
     """The stages of a day's work on the sources in ``data_dir``, with all state in ``folder``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, database: str | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.folder = folder
         self.zone = LandingZone(spark, f"{folder}/landing")
-        self.loaders = {
-            feed: RawLoader(
-                spark,
-                root=self.zone.root,
-                folder=f"{SNAPSHOT_ROOT}/{feed.folder}",
-                target=f"{folder}/loaded_{feed.endpoint}",
-            )
-            for feed in FEEDS
-        }
-        self.warehouse = Warehouse(spark, folder)
+        self.warehouse = Warehouse(spark, folder, database)
 
     def run(self, competition: str = FEATURED_COMPETITION) -> Build:
         """Run all stages in order."""
@@ -48,7 +43,7 @@ class DailyRun:
 
     def load(self) -> None:
         """Load the snapshot files that no earlier run has loaded."""
-        load_new_files(self.spark, self.loaders.values())
+        load_new_files(self.spark, map(self.loader, FEEDS))
 
     def build(self, competition: str = FEATURED_COMPETITION) -> Build:
         """Rebuild and test the models over the existing and the loaded documents."""
@@ -56,18 +51,25 @@ class DailyRun:
             self.documents(STANDINGS_FEED), self.documents(FIXTURES_FEED), competition
         )
 
+    def loader(self, feed: Feed) -> RawLoader:
+        """The loader of the feed's snapshots. Each takes the id and fetch time of its response."""
+        return RawLoader(
+            self.spark,
+            root=self.zone.root,
+            folder=f"{SNAPSHOT_ROOT}/{feed.folder}",
+            target=f"{self.folder}/loaded_{feed.folder}",
+            receipts=self.zone.landed().selectExpr(
+                "file_path", "response_id as load_id", "fetched_at as landed_at"
+            ),
+        )
+
     def documents(self, feed: Feed) -> DataFrame:
         """The feed's existing raw documents together with those that daily runs have loaded.
 
         The two have unrelated ids, so ``load_id`` becomes a pair that sorts the loaded ones last.
         """
         existing = RAW_DATASETS[feed.endpoint].read(self.spark, self.data_dir)
-        loaded = self.loaders[feed].loaded().join(self.zone.landed(), "file_path")
-        return _documents(existing, False, "load_id", "landed_at").unionByName(
-            _documents(loaded, True, "response_id", "fetched_at")
+        return union_all(
+            rows.withColumn("load_id", F.struct(F.lit(era).alias("era"), "load_id"))
+            for era, rows in enumerate([existing, self.loader(feed).loaded()])
         )
-
-
-def _documents(rows: DataFrame, is_added: bool, identifier: str, landed_at: str) -> DataFrame:
-    load_id = F.struct(F.lit(is_added).alias("is_added"), F.col(identifier).alias("id"))
-    return rows.select(load_id.alias("load_id"), F.col(landed_at).alias("landed_at"), "raw_data")

@@ -1,9 +1,26 @@
-"""Subsets of the archive for other consumers."""
+"""Rows for the archive, and subsets of it for other consumers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.config import COMPLETED_FILTER
+from pitchledger.functions import envelope
+from pitchledger.plans.warehouse.staging import StagingModel
+
+
+def archive_rows(model: StagingModel, raw: DataFrame) -> DataFrame:
+    """The rows of the accepted documents in ``raw``, in the layout of the archive.
+
+    ``row_id`` is derived from the load and the place in its list, so rows that are archived twice
+    are exact copies of each other.
+    """
+    parsed = raw.select("*", envelope.parse("raw_data"))
+    return model.flatten_parsed(parsed.where(envelope.verdict() == envelope.ACCEPTED)).select(
+        F.xxhash64("load_id", "position").alias("row_id"),
+        F.col("landed_at").alias("snapshot_at"),
+        "loaded_at",
+        *model.columns,
+    )
 
 
 def fixtures_with_status(

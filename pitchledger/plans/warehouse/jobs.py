@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.config import COMPLETED_FILTER, FEATURED_COMPETITION, LEAGUE_SEASON
+from pitchledger.config import (
+    COMPLETED_FILTER,
+    FEATURED_COMPETITION,
+    LEAGUE_SEASON,
+    UNPLAYED_STATUSES,
+)
+from pitchledger.functions import envelope
 from pitchledger.operators.assertions import Range, check_ranges
 from pitchledger.plans.predictions.formula import INDEX_OF_OUTCOME, index_sum
 from pitchledger.plans.warehouse import dashboard, extracts, incremental, marts, staging
@@ -17,22 +23,28 @@ from pitchledger.sources.tables import KeyedTable, Table
 from pitchledger.sources.workspace import output_folder
 
 
-def _warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
-    return Warehouse(spark, output_folder(spark, out_dir))
+def _warehouse(spark: SparkSession, out_dir: str | None, database: str | None = None) -> Warehouse:
+    return Warehouse(spark, output_folder(spark, out_dir), database)
+
+
+def _mentioning(raw: DataFrame, *values: str) -> DataFrame:
+    """Saves parsing the documents in which a later filter on ``values`` would keep nothing."""
+    return raw.where(envelope.may_mention("raw_data", values))
 
 
 def _build_team_performance(
     warehouse: Warehouse, data_dir: str, competition: str = FEATURED_COMPETITION
 ) -> DataFrame:
-    raw = marts.documents_naming(RAW_STANDINGS.read(warehouse.spark, data_dir), competition)
-    mart = marts.team_performance(STANDINGS.flatten(raw), competition)
+    raw = RAW_STANDINGS.read(warehouse.spark, data_dir)
+    mart = marts.team_performance(STANDINGS.flatten(_mentioning(raw, competition)), competition)
     return warehouse.publish_mart(marts.TEAM_PERFORMANCE, mart)
 
 
 def _build_match_prediction(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    raw_fixtures = RAW_FIXTURES.read(warehouse.spark, data_dir)
     mart = marts.match_prediction(
         STANDINGS.flatten(RAW_STANDINGS.read(warehouse.spark, data_dir)),
-        FIXTURES.flatten(RAW_FIXTURES.read(warehouse.spark, data_dir)),
+        FIXTURES.flatten(_mentioning(raw_fixtures, *UNPLAYED_STATUSES)),
     )
     return warehouse.publish_mart(marts.MATCH_PREDICTION, mart)
 
@@ -50,12 +62,10 @@ def _stored_mart(spark: SparkSession, data_dir: str, out_dir: str | None, name:
     return table.read() if table.exists() else _MART_BUILDERS[name](warehouse, data_dir)
 
 
-def _build_all(
-    spark: SparkSession, data_dir: str, out_dir: str | None, competition: str, strict: bool
-) -> Build:
-    return _warehouse(spark, out_dir).build(
-        RAW_STANDINGS.read(spark, data_dir),
-        RAW_FIXTURES.read(spark, data_dir),
+def _build_all(warehouse: Warehouse, data_dir: str, competition: str, strict: bool) -> Build:
+    return warehouse.build(
+        RAW_STANDINGS.read(warehouse.spark, data_dir),
+        RAW_FIXTURES.read(warehouse.spark, data_dir),
         competition,
         strict=strict,
     )
@@ -73,7 +83,7 @@ def stg_fixtures(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 def stg_standings_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all groups of the standings, which cups need and ``stg_standings`` leaves out."""
-    return staging.flatten_all_groups(RAW_STANDINGS.read(spark, data_dir))
+    return staging.flatten_all_groups(RAW_STANDINGS.read(spark, data_dir)).drop("landed_at")
 
 
 def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +116,27 @@ def mart_match_prediction(
     return mart
 
 
+def mart_group_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the mart with the newest table of every group, so that cups are shown whole."""
+    fields = [staging.GROUP_NAME, *STANDINGS.element_fields]
+    all_groups = staging.flatten_all_groups(RAW_STANDINGS.read(spark, data_dir), fields)
+    mart = marts.group_tables(all_groups)
+    return _warehouse(spark, out_dir).publish_mart(marts.GROUP_TABLES, mart)
+
+
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     competition: str = FEATURED_COMPETITION,
     strict: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
-    """Build and test all four models, and return the size of each."""
-    return _build_all(spark, data_dir, out_dir, competition, strict).summary
+    """Build and test both staging views and both marts, and return the size of each.
+
+    With a catalog ``database``, the marts are also published there for other tools to query.
+    """
+    return _build_all(_warehouse(spark, out_dir, database), data_dir, competition, strict).summary
 
 
 def model_tests(
@@ -128,7 +150,7 @@ def model_tests(
 
     With ``must_pass``, any failure raises ``DataTestError`` once all tests have run.
     """
-    report = _build_all(spark, data_dir, out_dir, competition, strict=False).tests
+    report = _build_all(_warehouse(spark, out_dir), data_dir, competition, strict=False).tests
     if must_pass:
         report.raise_if_failed()
     return report.results
@@ -140,12 +162,13 @@ def daily_run(
     out_dir: str | None = None,
     competition: str = FEATURED_COMPETITION,
     must_pass: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Land and load the day's responses, rebuild and test the models, return the predictions.
 
     Give the same ``out_dir`` every day, and again to resume a run that stopped.
     """
-    day = DailyRun(spark, data_dir, output_folder(spark, out_dir))
+    day = DailyRun(spark, data_dir, output_folder(spark, out_dir), database)
     report = day.run(competition).tests
     if must_pass:
         report.raise_if_failed()
@@ -209,6 +232,16 @@ def dashboard_predictions_from_day(
     return dashboard_upcoming_predictions(spark, data_dir, out_dir, today=day)
 
 
+def archive_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn raw standings into rows for ``standing_rows``, the archive that the analyses read."""
+    return extracts.archive_rows(STANDINGS, RAW_STANDINGS.read(spark, data_dir))
+
+
+def archive_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn raw fixtures into rows for ``fixture_rows``, the archive that the analyses read."""
+    return extracts.archive_rows(FIXTURES, RAW_FIXTURES.read(spark, data_dir))
+
+
 def completed_fixtures_extract(
     spark: SparkSession,
     data_dir: str,
@@ -250,5 +283,6 @@ def backfill_season(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/fixture_history", LEAGUE_SEASON)
     if not table.exists():
         incremental.seed_staged_fixtures(table, FIXTURE_ROWS.read(spark, data_dir))
-    incremental.backfill(table, FIXTURES.flatten(RAW_FIXTURES.read(spark, data_dir)), season)
+    raw = _mentioning(RAW_FIXTURES.read(spark, data_dir), season)
+    incremental.backfill(table, FIXTURES.flatten(raw), season)
     return incremental.league_season_sizes(table.read())

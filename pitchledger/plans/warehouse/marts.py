@@ -1,17 +1,24 @@
-"""The two marts, as functions of the staged rows."""
+"""The marts, as functions of the staged rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.config import FEATURED_COMPETITION, STANDARD_FORMULA, UNPLAYED_STATUSES, Formula
+from pitchledger.config import (
+    FEATURED_COMPETITION,
+    LEAGUE_SEASON,
+    STANDARD_FORMULA,
+    UNPLAYED_STATUSES,
+    Formula,
+)
 from pitchledger.functions.numbers import points_per_game
 from pitchledger.operators.selection import at_group_maximum
-from pitchledger.plans.archive import latest_per_team
+from pitchledger.plans.archive import identified_standings, latest_per_team
 from pitchledger.plans.predictions.formula import (
     FEATURE_COLUMNS,
     PREDICTION_COLUMNS,
+    VENUE_RECORDS,
     predict,
     standing_line,
     with_sides,
@@ -21,6 +28,7 @@ from pitchledger.sources.workspace import checkpoint
 
 TEAM_PERFORMANCE = "mart_team_performance"
 MATCH_PREDICTION = "mart_match_prediction"
+GROUP_TABLES = "mart_group_tables"
 
 # What makes a row of the prediction mart. A fixture that is moved or renamed gets a second one.
 FIXTURE_IDENTITY = (
@@ -36,16 +44,6 @@ FIXTURE_IDENTITY = (
 _TEAM = ("season", "country", "competition_name", "team_id", "team_name")
 _RECORD = ("rank", "points", "played", "wins", "draws", "losses")
 _GOALS = ("goals_for", "goals_against", "goals_diff")
-_VENUES = ("home_wins", "home_draws", "home_losses", "away_wins", "away_draws", "away_losses")
-
-
-def documents_naming(raw: DataFrame, competition: str) -> DataFrame:
-    """Leave out, without parsing them, the documents that cannot hold the competition's name.
-
-    JSON text spells a string either literally or with a backslash escape, so nothing is lost.
-    """
-    text = F.col("raw_data")
-    return raw.where(text.contains(competition) | text.contains("\\"))
 
 
 def team_performance(standings: DataFrame, competition: str = FEATURED_COMPETITION) -> DataFrame:
@@ -58,10 +56,31 @@ def team_performance(standings: DataFrame, competition: str = FEATURED_COMPETITI
         own, ["competition_name"], "team_id", "updated_at", *newest_document_first()
     )
     return table.select(
-        *_TEAM, *_RECORD, *_GOALS, *_VENUES, "form", points_per_game(), "updated_at"
+        *_TEAM, *_RECORD, *_GOALS, *VENUE_RECORDS, "form", points_per_game(), "updated_at"
     ).withColumn("loaded_at", F.current_timestamp())
 
 
+def group_tables(all_groups: DataFrame) -> DataFrame:
+    """The tables of all groups of every league season, from its newest document that has any."""
+    rows = identified_standings(all_groups).withColumns(
+        {
+            "recency": F.struct("landed_at", "load_id"),
+            "seat": F.struct("response_index", "group_index", "team_id"),
+        }
+    )
+    return at_group_maximum(rows, LEAGUE_SEASON, "seat", "recency", "position").select(
+        *LEAGUE_SEASON,
+        "competition_name",
+        "group_name",
+        "seat.*",
+        "team_name",
+        *_RECORD,
+        *_GOALS,
+        points_per_game(),
+        "landed_at",
+    )
+
+
 def unplayed_fixtures(
     fixtures: DataFrame,
     identity: Sequence[str] = FIXTURE_IDENTITY,

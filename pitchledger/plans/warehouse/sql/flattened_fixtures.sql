@@ -1,6 +1,7 @@
 -- Fragment: the typed rows of the fixtures documents in "documents", with their origin.
 SELECT load_id, landed_at, position, league_id, season, status_short, COLUMNS('_name$'),
-    try_cast(regexp_extract(COLUMNS('^fixture_id$|_team_id$|_goals$'), '^-?\d+(\.\d+)?$') AS BIGINT),
+    try_cast(regexp_extract(COLUMNS('^fixture_id$|_team_id$|_goals$'), '^-?\d+(\.\d+)?$')
+        AS BIGINT),
     try_cast(regexp_extract(fixture_date, '^\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)$') AS TIMESTAMPTZ)
         AS fixture_date
 FROM (

@@ -4,7 +4,7 @@ Staging is faithful, not clean. Repeats stay, a null element gives a row of null
 that report errors are read like any other.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON
 from pitchledger.functions import envelope
-from pitchledger.functions.fields import DIGITS_PATTERN, Field, struct_type, to_instant, to_integer
+from pitchledger.functions.fields import (
+    Field,
+    struct_type,
+    to_instant,
+    to_integer,
+    to_nearest_integer,
+)
 from pitchledger.operators.joins import union_labelled
 
+_ORIGIN = ("load_id", "landed_at", "loaded_at")
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -31,17 +39,16 @@ class StagingModel:
         return [*LEAGUE_SEASON, *(f.name for f in self.document_fields + self.element_fields)]
 
     def flatten(self, raw: DataFrame, strict: bool = False) -> DataFrame:
-        """The staged rows of ``raw``, with ``load_id``, ``landed_at`` and list ``position``.
+        """The staged rows of ``raw``, with their document's id and times and their ``position``.
 
         An unreadable value becomes null, or with ``strict`` stops the query that reads it.
         """
-        parsed = raw.select("load_id", "landed_at", envelope.parse("raw_data"))
-        return self.flatten_parsed(parsed, strict)
+        return self.flatten_parsed(raw.select(*_ORIGIN, envelope.parse("raw_data")), strict)
 
     def flatten_parsed(self, parsed: DataFrame, strict: bool = False) -> DataFrame:
         """Like ``flatten``, for rows that already have their ``document``."""
         per_document = [f.typed(envelope.value(f.path), strict) for f in self.document_fields]
-        kept = ["load_id", "landed_at", *LEAGUE_SEASON, *(f.name for f in self.document_fields)]
+        kept = [*_ORIGIN, *LEAGUE_SEASON, *(f.name for f in self.document_fields)]
         return (
             parsed.select("*", *envelope.league_season(), *per_document)
             .select(*kept, self._elements(self.element_fields, "string"))
@@ -56,37 +63,29 @@ class StagingModel:
     def unreadable_values(self, raw: DataFrame) -> DataFrame:
         """Every value of a list element that is present, but not of its column's type."""
         fields = [field for field in self.element_fields if field.type != "string"]
-        leaves = F.array(
-            *(
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    F.lit(field.type).alias("type"),
-                    field.source("element").alias("leaf"),
-                )
-                for field in fields
-            )
-        )
+        failures = [_unreadable_text(field).alias(field.name) for field in fields]
         return (
             raw.select("load_id", envelope.parse("raw_data"))
             .select("load_id", self._elements(fields, "variant"))
-            .select("load_id", "position", F.inline(leaves))
-            .withColumn("raw_value", F.col("leaf").cast("string"))
-            .where(F.isnotnull("raw_value") & ~_is_readable())
-            .select("load_id", "position", "column_name", "raw_value")
-            .withColumn("position", F.col("position").cast("bigint"))
+            .select("load_id", F.col("position").cast("bigint"), *failures)
+            .unpivot(["load_id", "position"], None, "column_name", "raw_value")
+            .where("raw_value is not null")
         )
 
-    def _elements(self, fields: Iterable[Field], leaf: str) -> Column:
+    def _elements(self, fields: Sequence[Field], leaf: str) -> Column:
         elements = envelope.value(self.list_path, f"array<{struct_type(fields, leaf)}>")
         return F.posexplode(elements).alias("position", "element")
 
 
-def _is_readable() -> Column:
-    text = F.col("raw_value")
-    is_integer = to_integer(text).isNotNull() & (
-        text.rlike(DIGITS_PATTERN) | (F.schema_of_variant("leaf") != "STRING")
-    )
-    return F.when(F.col("type") == "bigint", is_integer).otherwise(to_instant(text).isNotNull())
+def _unreadable_text(field: Field) -> Column:
+    """The field's value as text if it is unreadable. Only a JSON number may have a fraction."""
+    leaf = field.source("element")
+    text = leaf.cast("string")
+    if field.type == "bigint":
+        value = F.coalesce(to_integer(text), to_nearest_integer(F.to_json(leaf)))
+    else:
+        value = to_instant(text)
+    return F.when(value.isNull(), text)
 
 
 # The staging columns, and where the feed keeps their values.
@@ -140,8 +139,9 @@ FIXTURES = StagingModel(
     ),
 )
 
-_GROUP_FIELDS = (
-    Field("group_name", "group", "string"),
+GROUP_NAME = Field("group_name", "group", "string")
+GROUP_FIELDS = (
+    GROUP_NAME,
     Field("team_id", "team.id", "bigint"),
     Field("rank", "rank", "bigint"),
     Field("points", "points", "bigint"),
@@ -157,24 +157,28 @@ def newest_document_first() -> list[Column]:
     return [F.desc("landed_at"), F.desc("load_id"), F.asc("position")]
 
 
-def flatten_all_groups(raw_standings: DataFrame) -> DataFrame:
+def flatten_all_groups(
+    raw_standings: DataFrame, fields: Sequence[Field] = GROUP_FIELDS
+) -> DataFrame:
     """The rows of every group in every response. ``STANDINGS`` reads only the first of each."""
-    groups = f"array<array<{struct_type(_GROUP_FIELDS)}>>"
-    responses = f"array<struct<league: struct<name: string, standings: {groups}>>>"
-    indexes = ["response_index", "group_index", "position"]
+    groups = f"array<array<{struct_type(fields)}>>"
+    answers = envelope.value(
+        "response", f"array<struct<league: struct<name: string, standings: {groups}>>>"
+    )
     return (
-        raw_standings.select("load_id", envelope.parse("raw_data"))
+        raw_standings.select("load_id", "landed_at", envelope.parse("raw_data"))
         .select("*", *envelope.league_season())
-        .select("*", F.posexplode(envelope.value("response", responses)).alias(indexes[0], "answer"))
+        .select("*", F.posexplode(answers).alias("response_index", "answer"))
         .withColumn("competition_name", F.col("answer.league.name"))
-        .select("*", F.posexplode("answer.league.standings").alias(indexes[1], "members"))
-        .select("*", F.posexplode("members").alias(indexes[2], "element"))
+        .select("*", F.posexplode("answer.league.standings").alias("group_index", "members"))
+        .select("*", F.posexplode("members").alias("position", "element"))
         .select(
             "load_id",
-            *(F.col(index).cast("bigint") for index in indexes),
+            "landed_at",
+            *(F.col(n).cast("bigint") for n in ("response_index", "group_index", "position")),
             *LEAGUE_SEASON,
             "competition_name",
-            *(field.read("element") for field in _GROUP_FIELDS),
+            *(field.read("element") for field in fields),
         )
     )
 

@@ -45,33 +45,32 @@ class Source:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the source."""
-        self._configure(spark)
-        if data_dir.startswith(_CATALOG_PREFIX):
-            rows = spark.read.table(self._table_name(data_dir))
-        elif folders := self._folders_to_read(spark, data_dir):
-            rows = read_snapshots(spark, data_dir, folders)
-        else:
-            rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
-        return _use_all_cores(rows) if self.holds_documents else rows
+        rows = self._scan(spark, data_dir)
+        return _ready_for_parsing(rows, rows) if self.holds_documents else rows
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
     ) -> DataFrame:
         """The rows of the source as they arrive."""
-        self._configure(spark)
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if data_dir.startswith(_CATALOG_PREFIX):
-            return reader.table(self._table_name(data_dir))
-        if folders := self._folders_to_read(spark, data_dir):
-            return union_all(stream_snapshots(spark, data_dir, f, files_per_batch) for f in folders)
-        # A plain path must be a folder, while a pattern matches a single file as well.
-        pattern = f"{glob_escape(data_dir)}/{{{self.name}.parquet}}"
-        return reader.schema(self.schema).parquet(pattern)
-
-    def _configure(self, spark: SparkSession) -> None:
+            rows = reader.table(self._table_name(data_dir))
+        elif folders := self._folders_to_read(spark, data_dir):
+            rows = union_all(stream_snapshots(spark, data_dir, f, files_per_batch) for f in folders)
+        else:
+            # A plain path must be a folder, while a pattern matches a single file as well.
+            pattern = f"{glob_escape(data_dir)}/{{{self.name}.parquet}}"
+            rows = reader.schema(self.schema).parquet(pattern)
         if self.holds_documents:
-            # JSON allows a repeated key; by default Spark would reject the whole document.
-            spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+            return _ready_for_parsing(rows, self._scan(spark, data_dir))
+        return rows
+
+    def _scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        if data_dir.startswith(_CATALOG_PREFIX):
+            return spark.read.table(self._table_name(data_dir))
+        if folders := self._folders_to_read(spark, data_dir):
+            return read_snapshots(spark, data_dir, folders)
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def _table_name(self, data_dir: str) -> str:
         return f"{data_dir.removeprefix(_CATALOG_PREFIX)}.{self.name}"
@@ -82,13 +81,16 @@ class Source:
         return [f for f in self.snapshot_folders if Folder(spark, f"{data_dir}/{f}").exists()]
 
 
-def _use_all_cores(documents: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle; a large scan is not shuffled.
+def _ready_for_parsing(documents: DataFrame, whole_source: DataFrame) -> DataFrame:
+    """Spread a source whose scan would leave most cores idle; a large one is not shuffled.
 
     JSON compresses about twentyfold, so a split that looks small is a lot of parsing.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if 2 * documents.rdd.getNumPartitions() > cores:
+    spark = documents.sparkSession
+    # JSON allows a repeated key; by default Spark would reject the whole document for it.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * whole_source.rdd.getNumPartitions() > cores:
         return documents
     return documents.repartition(cores, documents.columns[0])
 

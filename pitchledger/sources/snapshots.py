@@ -6,6 +6,7 @@ exceed a file system's name length is escaped on writing and restored on reading
 """
 
 import posixpath
+import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -17,8 +18,13 @@ from pyspark.sql import functions as F
 
 from pitchledger.sources.folders import Folder
 
-# Characters with a meaning in URIs or globs, and a slash, dot or underscore that starts a name.
-_UNSAFE = r"[\x00-\x1f%:~\\*?\[\]{}]|(?<![^/])[/._]|/\z"
+_UNSAFE = "|".join(
+    (
+        r"[\x00-\x1f%:~\\*?\[\]{}]",  # has a meaning in URIs or globs
+        r"(?<![^/])[/._]|/\z",  # makes a name empty, hidden or relative
+        r"\.(?!json\z)(?=[^./]*\z)",  # starts an extension that could name a compression codec
+    )
+)
 _CONTINUED = "~/~"
 _LONGEST_NAME_BYTES = 240
 
@@ -46,6 +52,11 @@ def _original_path(stored: Column) -> Column:
     return _percent_decode(F.replace(stored, F.lit(_CONTINUED), F.lit("")))
 
 
+def _arrow_uri(spark: SparkSession, root: str) -> str:
+    """Arrow knows Hadoop's URI schemes, except that it has only one name for S3."""
+    return re.sub("^s3[an]:", "s3:", Folder(spark, root).uri())
+
+
 def write_snapshots(files: DataFrame, root: str) -> int:
     """Store each ``raw_data`` as UTF-8 under its distinct ``file_path``; return how many were new.
 
@@ -53,7 +64,7 @@ def write_snapshots(files: DataFrame, root: str) -> int:
     A file is written under a hidden name and then moved, so a lost task leaves no half snapshot,
     and a file that exists is left alone, so a retry stores only what is missing.
     """
-    root_uri = Folder(files.sparkSession, root).uri()
+    root_uri = _arrow_uri(files.sparkSession, root)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)
@@ -113,7 +124,7 @@ def stream_snapshots(
 
 def empty_snapshots(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The ``file_path`` of each file without content. Spark's readers pass over these silently."""
-    root_uri = Folder(spark, root).uri()
+    root_uri = _arrow_uri(spark, root)
 
     def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)

@@ -59,6 +59,10 @@ class Table:
         if len(live) > 1:
             self._write(self._combine(live), live[-1].version, _FULL)
 
+    def current_folders(self) -> list[str]:
+        """The folders that ``read`` reads."""
+        return [write.path for write in self._live_writes()]
+
     def superseded_folders(self) -> list[str]:
         """The folders needed neither for the current rows nor for repeating the last write."""
         needed = {*self._live_writes(), *self._live_writes(before=self._next_version() - 1)}
@@ -155,7 +159,8 @@ class KeyedTable(Table):
         rows = self._scan(writes)
         if len(writes) > 1:
             key = F.struct(*self.key)
-            changed = self._scan(writes[1:]).groupBy(*self.key).agg(F.max("_version").alias("_last"))
+            last_change = F.max("_version").alias("_last")
+            changed = self._scan(writes[1:]).groupBy(*self.key).agg(last_change)
             is_replaced = (key == F.col("_key")) & (F.col("_version") < F.col("_last"))
             rows = rows.join(changed.select(key.alias("_key"), "_last"), is_replaced, "left_anti")
         return rows.where("not _removed").drop("_removed", "_version")

@@ -4,12 +4,23 @@ Each job processes what has arrived since it last ran with the same ``out_dir``
 stored table. With an ``interval`` such as ``"1 minute"`` it keeps running instead.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.operators.joins import union_labelled
-from pitchledger.sources.catalog import FIXTURE_ROWS, RAW_FIXTURES, RAW_STANDINGS, STANDING_ROWS
+from pitchledger.sources.catalog import (
+    FIXTURE_ROWS,
+    RAW_DATASETS,
+    RAW_FIXTURES,
+    RAW_STANDINGS,
+    STANDING_ROWS,
+)
+from pitchledger.sources.folders import Folder
 from pitchledger.sources.workspace import output_folder
 from pitchledger.streaming import documents, polls, scores
+from pitchledger.streaming.loader import RawLoader, load_new_files
 from pitchledger.streaming.runner import StreamRunner
 
 
@@ -19,6 +30,26 @@ def _runner(
     return StreamRunner(spark, f"{output_folder(spark, out_dir)}/{name}", interval)
 
 
+def load_snapshot_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the new files of the snapshot folders in ``data_dir``, and count each raw table."""
+    target = output_folder(spark, out_dir)
+    loaders = {
+        folder: RawLoader(spark, data_dir, folder, f"{target}/loaded_{posixpath.basename(folder)}")
+        for source in RAW_DATASETS.values()
+        for folder in source.snapshot_folders
+        if Folder(spark, f"{data_dir}/{folder}").exists()
+    }
+    if not loaders:
+        raise FileNotFoundError(f"There is no snapshot folder in {data_dir}")
+    load_new_files(spark, loaders.values())
+    loaded = union_labelled("folder", {name: loader.loaded() for name, loader in loaders.items()})
+    return loaded.groupBy("folder").agg(
+        F.count("*").alias("documents"), F.max("loaded_at").alias("last_loaded_at")
+    )
+
+
 def stream_stage_fixtures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON, TEAM_SEASON
@@ -12,6 +12,7 @@ from pitchledger.operators.joins import lookup, union_all
 from pitchledger.plans.archive import identified_standings, is_finished
 from pitchledger.streaming.runner import StreamRunner
 
+_MATCH_IDENTITY = ("fixture_id", *LEAGUE_SEASON, "fixture_date", "home_team_id")
 _LAG_SCHEMA = """fixture_id bigint, league_id string, season string, fixture_date timestamp,
     home_team_id bigint, reflected_at timestamp, lag_hours bigint"""
 
@@ -76,8 +77,7 @@ def lag_events(fixture_rows: DataFrame, standing_rows: DataFrame, horizon_days:
     can reflect: that of its update, but no later than that of its poll. Standings whose update
     lies further back than the horizon can reflect no match in time and are left out.
     """
-    identity = ("fixture_id", *LEAGUE_SEASON, "fixture_date", "home_team_id")
-    matches = fixture_rows.where(is_finished() & all_present(*identity)).selectExpr(
+    matches = fixture_rows.where(is_finished() & all_present(*_MATCH_IDENTITY)).selectExpr(
         *LEAGUE_SEASON, "home_team_id as team_id", "fixture_date as instant", "fixture_id"
     )
     updated, polled = (period_number(time, DAY) for time in ("updated_at", "snapshot_at"))
@@ -141,16 +141,26 @@ def standings_lag(
     """Keep in ``lags`` how long the host's standing took to reflect each finished match.
 
     An outer join of two streams would need watermarks and drop what comes later. Here the events
-    of both are kept, and the lags of the teams in a batch are derived anew.
+    of both are kept. A batch reads back only those of its own teams, within the horizon before and
+    after its own events, and derives the lags that it can have changed.
     """
     stream = lag_events(fixture_rows, standing_rows, horizon_days)
     events = runner.table("events", stream.schema)
-    lags = runner.keyed_table("lags", [*LEAGUE_SEASON, "home_team_id"], _LAG_SCHEMA)
+    lags = runner.keyed_table("lags", _MATCH_IDENTITY, _LAG_SCHEMA)
+    horizon = micros(horizon_days * DAY)
+
+    def between(time: str, first: int, last: int) -> Column:
+        return F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
 
     def store(batch: DataFrame, number: int) -> None:
-        touched = events.append(batch.distinct(), number).select(*TEAM_SEASON).distinct()
-        their_events = lookup(events.read(), touched, TEAM_SEASON, "left_semi")
-        lags.upsert(first_reflections(their_events, horizon_days), number)
+        new = events.append(batch.distinct(), number)
+        first, last = new.select(*(F.unix_micros(end("instant")) for end in (F.min, F.max))).first()
+        if first is None:
+            return
+        nearby = events.read().where(between("instant", first - horizon, last + horizon))
+        relevant = lookup(nearby, new.select(*TEAM_SEASON).distinct(), TEAM_SEASON, "left_semi")
+        derived = first_reflections(relevant, horizon_days)
+        lags.upsert(derived.where(between("fixture_date", first - horizon, last)), number)
 
     runner.run(stream, store)
     return lags.read()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.config import LEAGUE_SEASON, TEAM_SEASON
+from pitchledger.config import TEAM_SEASON
 from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import MINUTE, elapsed
-from pitchledger.plans.archive import is_finished, is_result, team_games
+from pitchledger.plans.archive import MATCH_COLUMNS, is_finished, is_result, team_games
 from pitchledger.sources.workspace import checkpoint
 from pitchledger.streaming.runner import StreamRunner
 
@@ -45,19 +45,10 @@ def live_table(fixture_rows: DataFrame, runner: StreamRunner) -> DataFrame:
     present one contributes is added. Both tables are read as they stood before the batch, so a
     replayed batch computes the same totals.
     """
-    match = F.struct(
-        *LEAGUE_SEASON,
-        "fixture_date",
-        "status_short",
-        "home_team_id",
-        "away_team_id",
-        "fulltime_home_goals",
-        "fulltime_away_goals",
-    )
     newest = (
         fixture_rows.where("fixture_id is not null")
         .groupBy("fixture_id")
-        .agg(F.max_by(match, F.struct("snapshot_at", "row_id")).alias("match"))
+        .agg(F.max_by(F.struct(*MATCH_COLUMNS), F.struct("snapshot_at", "row_id")).alias("match"))
         .select("fixture_id", "match.*")
     )
     fixtures = runner.keyed_table("fixtures", ["fixture_id"], newest.schema)

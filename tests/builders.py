@@ -120,7 +120,9 @@ def raw_row(document: object, landed: str = "2024-09-20", **more) -> dict:
     }
 
 
-def response_row(response_id: int, body: object, fetched: str = "2024-10-01 05:07:09", **more) -> dict:
+def response_row(
+    response_id: int, body: object, fetched: str = "2024-10-01 05:07:09", **more
+) -> dict:
     return {
         "response_id": response_id,
         "target_id": 1,

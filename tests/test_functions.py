@@ -1,9 +1,10 @@
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchledger.functions import envelope
-from pitchledger.functions.fields import to_instant, to_integer
+from pitchledger.functions.fields import to_instant, to_integer, to_nearest_integer
 from pitchledger.functions.names import comparable_name, slug
 from pitchledger.functions.numbers import clamp, ratio
 from pitchledger.functions.times import MINUTE, elapsed, format_stamp, parse_stamp, utc_date
@@ -16,13 +17,16 @@ def apply(spark, function, inputs, kind="string") -> dict:
 
 
 def test_integers_are_digits_with_an_optional_minus(spark):
-    readable = {"12": 12, "-3": -3, "007": 7, "2.5": 3, "-2.5": -3, str(2**63 - 1): 2**63 - 1}
+    readable = {"12": 12, "-3": -3, "007": 7, str(2**63 - 1): 2**63 - 1}
     unreadable = dict.fromkeys([None, "", "-", "n/a", " 4", "+5", "7\n", "٣", str(2**63)])
-    assert apply(spark, to_integer, readable | unreadable) == readable | unreadable
+    fractions = {"2.5": 3, "-2.5": -3, "1.0E10": 10**10}
+    exact, nearest = (readable | unreadable | f for f in (dict.fromkeys(fractions), fractions))
+    assert apply(spark, to_integer, exact) == exact
+    assert apply(spark, to_nearest_integer, nearest) == nearest
 
 
 def test_an_integer_beyond_64_bits_is_null_to_filters_too(spark):
-    is_read = apply(spark, lambda text: to_integer(text).isNotNull(), [str(2**63), "1"])
+    is_read = apply(spark, lambda text: to_nearest_integer(text).isNotNull(), [str(2**63), "1"])
     assert is_read == {str(2**63): False, "1": True}
 
 
@@ -58,6 +62,21 @@ def test_verdicts_and_error_counts(spark):
     assert {text: (verdict, errors) for text, verdict, errors in rows} == expected
 
 
+@pytest.mark.parametrize(
+    ("value", "spellings", "others"),
+    [
+        ("NS", ['"NS"', r'"\u004eS"', r'"\u004E\u0053"'], ['"FT"', r'"\u00e9 \" \n"', '"ns"']),
+        ("Övre", ['"Övre"', r'"\u00d6vre"'], [r'"\u00f6vre"']),
+        ("A/B", ['"A/B"', r'"A\/B"'], ['"AB"']),
+        ("\U0001f3df", [r'"\ud83c\udfdf"'], [r'"\u00e9"']),
+        ("2023", ["2023", "2023.0", '"2023"'], ["2024"]),
+    ],
+)
+def test_the_text_filter_keeps_every_spelling_of_a_value(spark, value, spellings, others):
+    kept = apply(spark, lambda text: envelope.may_mention(text, [value]), spellings + others)
+    assert kept == dict.fromkeys(spellings, True) | dict.fromkeys(others, False)
+
+
 def test_ratios_are_exact_and_take_halves_away_from_zero(spark):
     cases = [(201, 200, "1.01"), (-201, 200, "-1.01"), (1, -8, "-0.13"), (2, 3, "0.67")]
     undefined = [(1, 0, None), (None, 1, None), (1, None, None), (2**62, 1, None)]

@@ -71,7 +71,8 @@ def test_landing_stores_good_responses_and_sets_the_others_aside(spark, deliver,
     rerun = rows_of(jobs.land_snapshots(spark, data_dir, out_dir))
     assert [row[1] for row in rerun] == ["name_taken", *outcomes]
     assert json.loads((root / FIRST_PATH).read_bytes()) == good
-    rejected = rows_of(LandingZone(spark, str(root)).rejected.read(), "response_id", "outcome", "body")
+    zone = LandingZone(spark, str(root))
+    rejected = rows_of(zone.rejected.read(), "response_id", "outcome", "body")
     assert [row[0] for row in rejected] == [0, 1, 3, 4, 5, 6]
     assert (4, "unreadable", "<html>") in rejected
 

@@ -26,18 +26,21 @@ def by_fixture(rows):
     return rows.toArrow().to_pandas().set_index("fixture_id").sort_index()
 
 
-def test_outcome_probabilities_beat_the_base_rates(spark, sample_dir):
-    training, held_out = earlier_and_later_results(sample_dir)
-    predicted = by_fixture(jobs.outcome_probability_model(spark, sample_dir))
-    assert predicted.outcome.equals(held_out.outcome)
+def assert_beats_base_rates(predicted, training, held_out):
     chances = predicted[PROBABILITIES].to_numpy()
     assert (chances > 0).all() and np.allclose(chances.sum(axis=1), 1, atol=1e-9)
-
-    happened = predicted.outcome.to_numpy()[:, None] == np.array(matches.OUTCOMES)
+    happened = held_out.outcome.to_numpy()[:, None] == np.array(matches.OUTCOMES)
     base_rates = held_out.outcome.map(training.outcome.value_counts(normalize=True))
     assert -np.log(chances[happened]).mean() < 0.99 * -np.log(base_rates).mean()
 
 
+def test_outcome_probabilities_beat_the_base_rates(spark, sample_dir):
+    training, held_out = earlier_and_later_results(sample_dir)
+    predicted = by_fixture(jobs.outcome_probability_model(spark, sample_dir))
+    assert predicted.outcome.equals(held_out.outcome)
+    assert_beats_base_rates(predicted, training, held_out)
+
+
 def test_expected_goals_beat_the_means(spark, sample_dir):
     training, held_out = earlier_and_later_results(sample_dir)
     predicted = by_fixture(jobs.expected_goals_model(spark, sample_dir))
@@ -50,12 +53,26 @@ def test_expected_goals_beat_the_means(spark, sample_dir):
     assert np.mean((goals - expected) ** 2) < 0.98 * np.mean((goals - means) ** 2)
 
 
+def test_forecasts_of_pending_fixtures_beat_the_base_rates(spark, sample_dir, deliver):
+    # The later results are hidden by showing their fixtures as not started.
+    training, held_out = earlier_and_later_results(sample_dir)
+    fixtures = query(sample_dir, statement("newest_fixtures")).to_pylist()
+    hidden = {"status_short": "NS", "fulltime_home_goals": None, "fulltime_away_goals": None}
+    data_dir = deliver(
+        fixture_rows=[f | hidden if f["fixture_id"] in held_out.index else f for f in fixtures],
+        standing_rows=query(sample_dir, statement("identified_standings")).to_pylist(),
+    )
+    forecasts = by_fixture(jobs.upcoming_match_forecasts(spark, data_dir))
+    assert forecasts.index.is_unique and not forecasts.index.isin(training.index).any()
+    assert_beats_base_rates(forecasts.loc[held_out.index], training, held_out)
+
+
 def test_features_ignore_later_polls_and_held_out_scores(spark, unruly_dir):
     results, standings = read_results(spark, unruly_dir), STANDING_ROWS.read(spark, unruly_dir)
-    moment = at("2024-10-01 00:30")
+    trains, moment = F.col("fixture_date") < jobs.TRAINING_CUTOFF, at("2024-10-01 00:30")
 
     def features(results, standings):
-        described = matches.describe_matches(results, standings, jobs.TRAINING_CUTOFF)
+        described = matches.describe_matches(results, standings, trains)
         until_then = described.where(F.col("fixture_date") <= moment)
         return rows_of(until_then, "is_training", "fixture_id", "home", "away")
 
@@ -65,7 +82,7 @@ def test_features_ignore_later_polls_and_held_out_scores(spark, unruly_dir):
     unchanged = features(results, standings)
     assert {row[0] for row in unchanged} == {False, True}
     assert unchanged == features(
-        altered(results, "fulltime_home_goals", F.col("fixture_date") >= jobs.TRAINING_CUTOFF),
+        altered(results, "fulltime_home_goals", ~trains),
         altered(standings, "points", F.col("snapshot_at") >= moment),
     )
 
@@ -121,11 +138,12 @@ def test_corrupted_polls_get_the_highest_anomaly_scores(spark, deliver):
     # Two teams draw once a month in each league. The faults in the last poll are made up.
     faults = {"sound": {}, "inflated": {"points": 60}, "ahead": {"played": 30}}
     days = [f"2023-{month:02}" for month in range(1, 13)] + ["2024-01"]
+    one_per_game = ("played", "points", "draws", "goals_for", "goals_against")
     standings, fixtures = [], []
     for league, fault in faults.items():
         for games, month in enumerate(days, start=1):
             fixtures.append(match_row(len(fixtures), 1, 2, (1, 1), f"{month}-05", league_id=league))
-            totals = dict.fromkeys(("played", "points", "draws", "goals_for", "goals_against"), games)
+            totals = dict.fromkeys(one_per_game, games)
             line = {"league_id": league, "wins": 0, **totals, **(fault if games == 13 else {})}
             standings += [polled_row(f"{month}-09", team_id=n, rank=n, **line) for n in (1, 2)]
     scores = snapshot_anomaly_scores(spark, deliver(standing_rows=standings, fixture_rows=fixtures))

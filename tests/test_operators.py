@@ -112,7 +112,7 @@ def test_components_of_long_chains_that_no_task_sees_whole(spark):
         (900, 900),
         (901, None),
     ]
-    # Tiny Arrow batches keep the tasks from contracting the whole graph on their own.
+    # Tiny Arrow batches keep the tasks from collapsing the whole graph on their own.
     spread = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1",

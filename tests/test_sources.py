@@ -24,8 +24,9 @@ def files(spark, contents):
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, out_dir):
     Table(spark, out_dir).replace(pairs(spark, ("a", 1)))
+    failing = pairs(spark, ("b", 0)).withColumn("value", 1 / F.col("value"))
     with pytest.raises(PySparkException):
-        Table(spark, out_dir).replace(pairs(spark, ("b", 0)).withColumn("value", 1 / F.col("value")))
+        Table(spark, out_dir).replace(failing)
     assert rows_of(Table(spark, out_dir).read()) == [("a", 1)]
     Table(spark, out_dir).replace(pairs(spark, ("c", 3)))
     assert rows_of(Table(spark, out_dir).read()) == [("c", 3)]
@@ -63,6 +64,7 @@ def test_upserts_replace_and_remove_whole_keys_across_compaction(spark, out_dir)
 def test_any_file_path_is_stored_inside_the_root_and_read_back(spark, tmp_path):
     plain = "raw/standings/20241001T050709Z_standings_övre_serien_season_2024.json"
     awkward = ["../up.json", "/abs", "a//b/", "_hidden/.x", "1:1 +%41 [a]*~/~", "k=v/x", "é" * 300]
+    awkward += ["not_compressed.json.gz", "a.json._COPYING_"]
     contents = {path: f'{{\n"path": "{path}"\r\n}}' for path in (plain, *awkward)}
     root = tmp_path / "the root é"
     assert write_snapshots(files(spark, contents), str(root)) == len(contents)

@@ -9,7 +9,7 @@ from pitchledger.crosscheck import statement
 from pitchledger.streaming import jobs
 from pitchledger.streaming.loader import RawLoader, load_new_files
 from pitchledger.streaming.runner import StreamRunner
-from tests.builders import envelope, listed_fixture, match_row, raw_row, rows_of
+from tests.builders import at, envelope, listed_fixture, match_row, polled_row, raw_row, rows_of
 from tests.comparison import assert_same_rows, query
 from tests.unruly import unruly_tables
 
@@ -79,6 +79,21 @@ def test_a_late_poll_joins_two_runs(spark, deliver, out_dir):
     assert runs_after(9) == [(3,)]
 
 
+def test_either_side_of_a_lag_can_arrive_late(spark, deliver, out_dir):
+    def lags_after(**tables):
+        lags = jobs.stream_standings_lag(spark, deliver(**tables), out_dir)
+        return dict(rows_of(lags, "fixture_id", "lag_hours"))
+
+    def standing(day):
+        return polled_row(day, team_id=1, updated_at=at(day))
+
+    may, july = match_row(1, 1, 2, kickoff="2024-05-01"), match_row(2, 1, 2, kickoff="2024-07-01")
+    assert lags_after(fixture_rows=[may], standing_rows=[standing("2024-07-22")]) == {1: None}
+    assert lags_after(standing_rows=[standing("2024-05-22")]) == {1: 504}
+    assert lags_after(fixture_rows=[july]) == {1: 504, 2: 504}
+    assert lags_after(standing_rows=[standing("2024-05-02")]) == {1: 24, 2: 504}
+
+
 def test_each_file_is_loaded_once_and_left_as_it_is(spark, tmp_path, out_dir):
     folder = tmp_path / "raw" / "standings"
 
@@ -104,3 +119,14 @@ def test_each_file_is_loaded_once_and_left_as_it_is(spark, tmp_path, out_dir):
         ("raw/standings/empty.json", None),
     ]
     assert {file.stem: file.read_text() for file in folder.iterdir()} == contents | {"b": "{}"}
+
+
+def test_the_load_job_finds_the_snapshot_folders(spark, tmp_path, out_dir):
+    for folder in ("standings", "fixtures_completed"):
+        (tmp_path / "raw" / folder).mkdir(parents=True)
+        (tmp_path / "raw" / folder / "a.json").write_text("{}")
+    counts = jobs.load_snapshot_files(spark, str(tmp_path), out_dir)
+    assert rows_of(counts, "folder", "documents") == [
+        ("raw/fixtures_completed", 1),
+        ("raw/standings", 1),
+    ]

@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pitchledger.config import FIXTURES_FEED, STANDINGS_FEED
+from pitchledger.crosscheck import statement
 from pitchledger.plans.warehouse import extracts, jobs
 from pitchledger.plans.warehouse.build import DataTestError, Warehouse
 from pitchledger.plans.warehouse.daily import DailyRun
-from pitchledger.sources.catalog import FIXTURE_ROWS
+from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
 from tests.builders import (
     at,
     envelope,
@@ -21,6 +22,7 @@ from tests.builders import (
     standings_document,
     table_line,
 )
+from tests.comparison import assert_same_rows, query
 from tests.plans import executed_plan
 
 NEWER = "2024-09-08T00:00:00+00:00"
@@ -48,7 +50,7 @@ def test_the_staging_view_follows_the_raw_table(spark, deliver):
 
 
 def test_filtering_a_staging_view_does_not_parse_again(spark, unruly_dir):
-    staged = jobs.stg_standings(spark, unruly_dir).where("competition_name = 'x' or league_id = '1'")
+    staged = jobs.stg_standings(spark, unruly_dir).where("country = 'N' or league_id = '1'")
     assert executed_plan(staged).count("parseJson") == 1
 
 
@@ -72,14 +74,16 @@ def test_performance_mart_keeps_only_the_newest_update(spark, deliver):
 
 def test_a_failed_build_leaves_the_previous_marts_readable(spark, deliver, out_dir):
     data_dir = deliver(raw_standings=[raw_row(standings_document([table_line(1, rank=1)]))])
-    jobs.build_warehouse(spark, data_dir, out_dir, strict=True)
+    spark.sql("CREATE DATABASE published")
+    jobs.build_warehouse(spark, data_dir, out_dir, strict=True, database="published")
     deliver(raw_standings=[raw_row(standings_document([table_line(2, "-", update=NEWER)]))])
     with pytest.raises(PySparkException, match="Cannot read points"):
         jobs.build_warehouse(spark, data_dir, out_dir, strict=True)
     assert rows_of(jobs.dashboard_league_table(spark, data_dir, out_dir), "team") == [("Team 1",)]
 
-    jobs.build_warehouse(spark, data_dir, out_dir)
-    assert rows_of(spark.table("mart_team_performance"), "team_id") == [(2,)]
+    jobs.build_warehouse(spark, data_dir, out_dir, database="published")
+    for name in ("mart_team_performance", "published.mart_team_performance"):
+        assert rows_of(spark.table(name), "team_id") == [(2,)]
 
 
 def test_all_data_tests_run_before_a_failure_is_raised(spark, deliver, out_dir):
@@ -168,6 +172,21 @@ def test_a_backfill_can_be_repeated_and_leaves_other_data_alone(spark, deliver,
         assert rows_of(jobs.backfill_season(spark, data_dir, out_dir)) == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "archive", "expected"),
+    [
+        (jobs.archive_standings, STANDING_ROWS, "accepted_standings"),
+        (jobs.archive_fixtures, FIXTURE_ROWS, "accepted_fixtures"),
+    ],
+)
+def test_archive_rows_fit_the_archive(spark, unruly_dir, job, archive, expected):
+    rows = job(spark, unruly_dir)
+    assert rows.dtypes == archive.read(spark, unruly_dir).dtypes
+    table = rows.toArrow()
+    assert len(table["row_id"].unique()) == table.num_rows
+    assert_same_rows(table.drop_columns("row_id"), query(unruly_dir, statement(expected)))
+
+
 def test_the_extract_pushes_its_filters_into_the_scan(spark, unruly_dir):
     rows = extracts.fixtures_with_status(FIXTURE_ROWS.read(spark, unruly_dir), "2024")
     pushed = executed_plan(rows).partition("PushedFilters")[2]

@@ -76,12 +76,14 @@ class _Maker(Random):
     def wrapped(self, endpoint: str, response: list) -> dict:
         paging = {"current": self.randint(1, 2), "total": self.choice([1, 1, 2, 3])}
         league, season = self.choice([*_LEAGUES, 1]), self.choice([*_SEASONS, 2023])
-        return envelope(response, league, season, get=endpoint, results=len(response), paging=paging)
+        header = {"get": endpoint, "results": len(response), "paging": paging}
+        return envelope(response, league, season, **header)
 
     def line(self) -> dict:
         home, away = (tuple(self.choices(range(3), k=3)) for _ in range(2))
         points, goals_diff = self.randint(-2, 9), self.randint(-9, 9)
-        line = table_line(self.choice(_TEAMS), points, goals_diff, home, away, self.written_instant())
+        team_id, update = self.choice(_TEAMS), self.written_instant()
+        line = table_line(team_id, points, goals_diff, home, away, update)
         for record in ("all", "home", "away"):
             line[record]["goals"] = {"for": self.randrange(4), "against": self.randrange(4)}
         return line | {"rank": self.randint(1, 4), "form": "WDL", "group": "A", "description": None}
@@ -98,7 +100,8 @@ class _Maker(Random):
         def element() -> dict:
             teams = self.choices([*_TEAMS, 99], k=2)
             status, goals = self.choice(_STATUSES), tuple(self.choices([None, 0, 1], k=2))
-            return listed_fixture(self.randrange(450), *teams, status, self.written_instant(), goals)
+            fixture_id, date = self.randrange(450), self.written_instant()
+            return listed_fixture(fixture_id, *teams, status, date, goals)
 
         return self.wrapped("fixtures", [element() for _ in range(self.randrange(12))])
 
@@ -135,10 +138,11 @@ class _Maker(Random):
         for load_id in self.ids(150):
             landed, text = self.instant(), self.text(make_document())
             if rows and rows[-1]["raw_data"] not in _BROKEN_TEXTS and self.random() < 0.25:
-                landed, text = rows[-1]["landed_at"], self.laid_out(json.loads(rows[-1]["raw_data"]))
+                landed = rows[-1]["landed_at"]
+                text = self.laid_out(json.loads(rows[-1]["raw_data"]))
             loaded = landed + timedelta(hours=2) + self.choice(_TIMES_OF_DAY)
-            times = {"landed_at": landed, "loaded_at": loaded}
-            rows.append(dict(load_id=load_id, file_path=self.file_path(folder), raw_data=text, **times))
+            load = {"load_id": load_id, "landed_at": landed, "loaded_at": loaded}
+            rows.append(load | {"file_path": self.file_path(folder), "raw_data": text})
         return rows
 
     def archive(self, make_row) -> list[dict]:
