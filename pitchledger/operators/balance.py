@@ -50,7 +50,7 @@ class Balance:
     rate: Callable[[Values, Values], Values]
 
     def solve(
-        self, terms: DataFrame, tolerance: float = 1e-9, terms_per_task: int = 1_000_000
+        self, terms: DataFrame, tolerance: float = 1e-9, terms_per_task: int = 3_000_000
     ) -> DataFrame:
         """The ``factor`` of every node of ``terms``, which have a ``weight`` and an ``observed``.
 
@@ -88,7 +88,8 @@ class Balance:
             raise ArithmeticError(f"The factors did not settle in {_MAX_STEPS} steps")
 
         cores = terms.sparkSession.sparkContext.defaultParallelism
-        packs = max(cores, math.ceil(terms.count() / terms_per_task))
+        # Packs are a quarter full on average, which leaves room for the unevenness of hashing.
+        packs = max(cores, math.ceil(4 * terms.count() / terms_per_task))
         schema = terms.select(*node_key, F.lit(1.0).alias("factor")).schema
         return (
             terms.withColumn("_pack", F.pmod(F.hash(*self.group), F.lit(packs)))

@@ -19,8 +19,8 @@ SIDES = ("home", "away")
 INDEX_OF_OUTCOME = {"HOME": "home_win_index", "DRAW": "draw_index", "AWAY": "away_win_index"}
 PREDICTION_COLUMNS = (*INDEX_OF_OUTCOME.values(), "suggested_pick")
 
-VENUE_RECORDS = tuple(f"{side}_{count}" for side in SIDES for count in ("wins", "draws", "losses"))
-LINE_FIGURES = ("points", "goals_diff", "played", *VENUE_RECORDS)
+_VENUE_RECORDS = [f"{side}_{count}" for side in SIDES for count in ("wins", "draws", "losses")]
+LINE_FIGURES = ("points", "goals_diff", "played", *_VENUE_RECORDS)
 
 # The three things on which the teams are compared: the host's column and the visitor's.
 _COMPARISONS = {

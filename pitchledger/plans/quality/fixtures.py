@@ -95,11 +95,13 @@ def corrected_scores(fixture_rows: DataFrame) -> DataFrame:
         is_finished() & all_present("fixture_id", "fulltime_home_goals", "fulltime_away_goals")
     ).select("fixture_id", "snapshot_at", "row_id", score)
     order = F.struct("snapshot_at", "row_id")
+    # The sets hold distinct pairs of goals, of which there are few however often a match is polled.
+    scores = F.array_union(F.collect_set("previous"), F.collect_set("score"))
     return (
         FIXTURE_POLLS.run(corrections, scored)
         .groupBy("fixture_id")
         .agg(
-            F.size(F.array_union(F.collect_set("previous"), F.collect_set("score"))).alias("seen"),
+            F.size(scores).alias("seen"),
             F.min_by("previous", order).alias("first"),
             F.max_by("score", order).alias("last"),
             F.max("snapshot_at").alias("last_changed_at"),

@@ -56,8 +56,8 @@ class DailyRun:
         return RawLoader(
             self.spark,
             root=self.zone.root,
-            folder=f"{SNAPSHOT_ROOT}/{feed.folder}",
-            target=f"{self.folder}/loaded_{feed.folder}",
+            folders=[f"{SNAPSHOT_ROOT}/{feed.folder}"],
+            table=f"{self.folder}/loaded_{feed.folder}",
             receipts=self.zone.landed().selectExpr(
                 "file_path", "response_id as load_id", "fetched_at as landed_at"
             ),

@@ -18,7 +18,6 @@ from pitchledger.plans.archive import identified_standings, latest_per_team
 from pitchledger.plans.predictions.formula import (
     FEATURE_COLUMNS,
     PREDICTION_COLUMNS,
-    VENUE_RECORDS,
     predict,
     standing_line,
     with_sides,
@@ -41,9 +40,30 @@ FIXTURE_IDENTITY = (
     "away_team_name",
 )
 
-_TEAM = ("season", "country", "competition_name", "team_id", "team_name")
-_RECORD = ("rank", "points", "played", "wins", "draws", "losses")
-_GOALS = ("goals_for", "goals_against", "goals_diff")
+# The staging columns that the performance mart passes on, in the mart's order.
+_PERFORMANCE_COLUMNS = (
+    "season",
+    "country",
+    "competition_name",
+    "team_id",
+    "team_name",
+    "rank",
+    "points",
+    "played",
+    "wins",
+    "draws",
+    "losses",
+    "goals_for",
+    "goals_against",
+    "goals_diff",
+    "home_wins",
+    "home_draws",
+    "home_losses",
+    "away_wins",
+    "away_draws",
+    "away_losses",
+    "form",
+)
 
 
 def team_performance(standings: DataFrame, competition: str = FEATURED_COMPETITION) -> DataFrame:
@@ -55,9 +75,8 @@ def team_performance(standings: DataFrame, competition: str = FEATURED_COMPETITI
     table = at_group_maximum(
         own, ["competition_name"], "team_id", "updated_at", *newest_document_first()
     )
-    return table.select(
-        *_TEAM, *_RECORD, *_GOALS, *VENUE_RECORDS, "form", points_per_game(), "updated_at"
-    ).withColumn("loaded_at", F.current_timestamp())
+    built_at = F.current_timestamp().alias("loaded_at")
+    return table.select(*_PERFORMANCE_COLUMNS, points_per_game(), "updated_at", built_at)
 
 
 def group_tables(all_groups: DataFrame) -> DataFrame:
@@ -74,8 +93,15 @@ def group_tables(all_groups: DataFrame) -> DataFrame:
         "group_name",
         "seat.*",
         "team_name",
-        *_RECORD,
-        *_GOALS,
+        "rank",
+        "points",
+        "played",
+        "wins",
+        "draws",
+        "losses",
+        "goals_for",
+        "goals_against",
+        "goals_diff",
         points_per_game(),
         "landed_at",
     )

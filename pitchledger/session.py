@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop its own checkpoints once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build generates a few hundred classes; the default cache of 100 would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

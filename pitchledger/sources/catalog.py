@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.operators.joins import union_all, union_labelled
+from pitchledger.operators.joins import union_labelled
 from pitchledger.sources.folders import Folder, glob_escape
 from pitchledger.sources.snapshots import read_snapshots, stream_snapshots
 
@@ -43,9 +43,18 @@ class Source:
     holds_documents: bool = False
     snapshot_folders: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        """The declared columns. Any others that the stored table has are ignored."""
+        return [column.split()[0] for column in self.schema.split(",")]
+
+    def path(self, data_dir: str) -> str:
+        """Where the source lies in ``data_dir`` as Parquet."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the source."""
-        rows = self._scan(spark, data_dir)
+        rows = self._scan(spark, data_dir).select(*self.columns)
         return _ready_for_parsing(rows, rows) if self.holds_documents else rows
 
     def stream(
@@ -56,11 +65,14 @@ class Source:
         if data_dir.startswith(_CATALOG_PREFIX):
             rows = reader.table(self._table_name(data_dir))
         elif folders := self._folders_to_read(spark, data_dir):
-            rows = union_all(stream_snapshots(spark, data_dir, f, files_per_batch) for f in folders)
+            rows = stream_snapshots(spark, data_dir, folders, files_per_batch)
         else:
-            # A plain path must be a folder, while a pattern matches a single file as well.
-            pattern = f"{glob_escape(data_dir)}/{{{self.name}.parquet}}"
-            rows = reader.schema(self.schema).parquet(pattern)
+            path = self.path(data_dir)
+            if Folder(spark, path).is_file():
+                # A stream takes a single file only in the form of a pattern.
+                path = f"{glob_escape(data_dir)}/{{{self.name}.parquet}}"
+            rows = reader.schema(self.schema).parquet(path)
+        rows = rows.select(*self.columns)
         if self.holds_documents:
             return _ready_for_parsing(rows, self._scan(spark, data_dir))
         return rows
@@ -70,13 +82,13 @@ class Source:
             return spark.read.table(self._table_name(data_dir))
         if folders := self._folders_to_read(spark, data_dir):
             return read_snapshots(spark, data_dir, folders)
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def _table_name(self, data_dir: str) -> str:
         return f"{data_dir.removeprefix(_CATALOG_PREFIX)}.{self.name}"
 
     def _folders_to_read(self, spark: SparkSession, data_dir: str) -> list[str]:
-        if not self.snapshot_folders or Folder(spark, f"{data_dir}/{self.name}.parquet").exists():
+        if not self.snapshot_folders or Folder(spark, self.path(data_dir)).exists():
             return []
         return [f for f in self.snapshot_folders if Folder(spark, f"{data_dir}/{f}").exists()]
 

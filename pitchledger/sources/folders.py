@@ -22,6 +22,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file rather than a folder."""
+        return self._system.isFile(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they are there."""
         self._system.mkdirs(self._path)

@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchledger.operators.joins import union_all
 from pitchledger.sources.folders import Folder
 
 _UNSAFE = "|".join(
@@ -112,17 +113,16 @@ def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
 
 
 def stream_snapshots(
-    spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, root: str, folders: Sequence[str], files_per_batch: int
 ) -> DataFrame:
-    """A stream with one raw row per non-empty file that arrives in ``folder`` of ``root``."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = posixpath.join(root, folder)
-    return _as_raw_rows(reader.text(path, wholetext=True, recursiveFileLookup=True), root)
+    """A stream with one raw row per non-empty file that arrives in the ``folders`` of ``root``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    paths = (posixpath.join(root, folder) for folder in folders)
+    texts = (reader.text(path, wholetext=True, recursiveFileLookup=True) for path in paths)
+    return union_all(_as_raw_rows(folder_texts, root) for folder_texts in texts)
 
 
-def empty_snapshots(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def empty_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """The ``file_path`` of each file without content. Spark's readers pass over these silently."""
     root_uri = _arrow_uri(spark, root)
 
@@ -135,6 +135,6 @@ def empty_snapshots(spark: SparkSession, root: str, folder: str) -> DataFrame:
                 paths = [posixpath.relpath(path, base) for path in found]
                 yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-    folders = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
-    visible = folders.mapInArrow(list_empty, "path string").where("path not rlike '(^|/)[._]'")
+    names = spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    visible = names.mapInArrow(list_empty, "path string").where("path not rlike '(^|/)[._]'")
     return visible.select(_original_path(F.col("path")).alias("file_path"))

@@ -6,6 +6,7 @@ Nothing is ever deleted; ``superseded_folders`` tells a retention job what it ma
 A table takes one writer at a time and any number of readers.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,6 +19,7 @@ from pitchledger.sources.folders import Folder
 
 _FULL = "full"
 _CHANGES = "changes"
+_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-(?P<kind>{_FULL}|{_CHANGES})-\w+")
 
 
 class _Write(NamedTuple):
@@ -69,10 +71,12 @@ class Table:
         return [write.path for write in self._writes() if write not in needed]
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for name in Folder(self.spark, self.path).children_holding("_SUCCESS"):
-            version, kind, _ = name.split("-")
-            writes.append(_Write(int(version), kind, f"{self.path}/{name}"))
+        names = Folder(self.spark, self.path).children_holding("_SUCCESS")
+        writes = [
+            _Write(int(found["version"]), found["kind"], f"{self.path}/{found.string}")
+            for found in map(_FOLDER_NAME.fullmatch, names)
+            if found
+        ]
         return sorted(writes, key=lambda write: (write.version, write.kind == _FULL, write.path))
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:

@@ -4,8 +4,6 @@ Each job processes what has arrived since it last ran with the same ``out_dir``
 stored table. With an ``interval`` such as ``"1 minute"`` it keeps running instead.
 """
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from pitchledger.sources.catalog import (
     RAW_STANDINGS,
     STANDING_ROWS,
 )
-from pitchledger.sources.folders import Folder
 from pitchledger.sources.workspace import output_folder
 from pitchledger.streaming import documents, polls, scores
 from pitchledger.streaming.loader import RawLoader, load_new_files
@@ -33,19 +30,18 @@ def _runner(
 def load_snapshot_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the new files of the snapshot folders in ``data_dir``, and count each raw table."""
+    """Load the new snapshot files of ``data_dir`` into raw tables, and count their documents.
+
+    ``out_dir`` can then serve as the ``data_dir`` of every job that reads raw documents.
+    """
     target = output_folder(spark, out_dir)
     loaders = {
-        folder: RawLoader(spark, data_dir, folder, f"{target}/loaded_{posixpath.basename(folder)}")
-        for source in RAW_DATASETS.values()
-        for folder in source.snapshot_folders
-        if Folder(spark, f"{data_dir}/{folder}").exists()
+        dataset: RawLoader(spark, data_dir, source.snapshot_folders, source.path(target))
+        for dataset, source in RAW_DATASETS.items()
     }
-    if not loaders:
-        raise FileNotFoundError(f"There is no snapshot folder in {data_dir}")
     load_new_files(spark, loaders.values())
-    loaded = union_labelled("folder", {name: loader.loaded() for name, loader in loaders.items()})
-    return loaded.groupBy("folder").agg(
+    loaded = union_labelled("dataset", {name: loader.loaded() for name, loader in loaders.items()})
+    return loaded.groupBy("dataset").agg(
         F.count("*").alias("documents"), F.max("loaded_at").alias("last_loaded_at")
     )
 

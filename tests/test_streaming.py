@@ -1,11 +1,13 @@
 """Streams must end in the same rows whatever the order of arrival, the batches and the stops."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchledger.crosscheck import statement
+from pitchledger.plans.warehouse.jobs import stg_fixtures
 from pitchledger.streaming import jobs
 from pitchledger.streaming.loader import RawLoader, load_new_files
 from pitchledger.streaming.runner import StreamRunner
@@ -100,7 +102,7 @@ def test_each_file_is_loaded_once_and_left_as_it_is(spark, tmp_path, out_dir):
     def load(run, **new_files):
         for name, text in new_files.items():
             Path(folder, f"{name}.json").write_text(text)
-        loader = RawLoader(spark, str(tmp_path), "raw/standings", out_dir, files_per_batch=2)
+        loader = RawLoader(spark, str(tmp_path), ["raw/standings"], out_dir, files_per_batch=2)
         load_new_files(spark, [loader], run)
         return loader
 
@@ -121,12 +123,14 @@ def test_each_file_is_loaded_once_and_left_as_it_is(spark, tmp_path, out_dir):
     assert {file.stem: file.read_text() for file in folder.iterdir()} == contents | {"b": "{}"}
 
 
-def test_the_load_job_finds_the_snapshot_folders(spark, tmp_path, out_dir):
-    for folder in ("standings", "fixtures_completed"):
-        (tmp_path / "raw" / folder).mkdir(parents=True)
-        (tmp_path / "raw" / folder / "a.json").write_text("{}")
-    counts = jobs.load_snapshot_files(spark, str(tmp_path), out_dir)
-    assert rows_of(counts, "folder", "documents") == [
-        ("raw/fixtures_completed", 1),
-        ("raw/standings", 1),
-    ]
+def test_files_give_the_same_rows_directly_and_once_loaded(spark, tmp_path, out_dir):
+    root = tmp_path / "files"
+    for fixture_id, folder in enumerate(("fixtures", "fixtures_completed")):
+        path = root / "raw" / folder / "a.json"
+        path.parent.mkdir(parents=True)
+        path.write_text(json.dumps(envelope([listed_fixture(fixture_id)]), indent=2))
+    counts = jobs.load_snapshot_files(spark, str(root), out_dir)
+    assert rows_of(counts, "dataset", "documents") == [("fixtures", 2)]
+    for job in (stg_fixtures, jobs.stream_stage_fixtures):
+        for data_dir in (str(root), out_dir):
+            assert rows_of(job(spark, data_dir), "fixture_id") == [(0,), (1,)]
