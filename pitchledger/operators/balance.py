@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.skew import split_by_group_size
-from pitchledger.sources.workspace import checkpoint
+from pitchledger.sources.workspace import materialize
 
 Values = Column | np.ndarray
 
@@ -62,7 +62,7 @@ class Balance:
         factors = self._solve_in_tasks(small, tolerance, terms_per_task)
         if large is None:
             return factors
-        return factors.unionByName(self._solve_with_joins(checkpoint(large), tolerance))
+        return factors.unionByName(self._solve_with_joins(materialize(large), tolerance))
 
     def _solve_in_tasks(self, terms: DataFrame, tolerance: float, terms_per_task: int) -> DataFrame:
         node_key, partner_key = [*self.group, *self.node], [*self.group, *self.partner]
@@ -112,7 +112,7 @@ class Balance:
             ends = lookup(terms, nodes.select(*node_key, x.alias("own")), node_key)
             ends = lookup(ends, nodes.select(*node_key, x.alias("other")), partner_key)
             exposure = F.sum(F.col("weight") * self.rate(F.col("own"), F.col("other")))
-            stepped = checkpoint(
+            stepped = materialize(
                 nodes.join(ends.groupBy(*node_key).agg(exposure.alias("exposure")), node_key)
                 .withColumn("step", F.log(target / (x * (F.col("exposure") + self.prior(x)))))
                 .withColumn("move", F.col("probe") + _DAMPING * step - F.col("settled"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.joins import lookup
-from pitchledger.sources.workspace import checkpoint
+from pitchledger.sources.workspace import checkpoint, materialize
 
 # Arrow batches (10,000 links each by default) that a task contracts at a time.
 _BATCHES_AT_ONCE = 100
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
     links = checkpoint(_collapse_in_tasks(links.where("node != parent").distinct()))
     while not _only_stars(links):
-        links = checkpoint(_collapse_in_tasks(_small_star(_large_star(links))))
+        links = materialize(_collapse_in_tasks(_small_star(_large_star(links))))
     roots = links.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -18,7 +18,9 @@ from pitchledger.sources.workspace import output_folder
 logger = logging.getLogger(__name__)
 
 
-def _resolve_and_report(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+def _resolve_and_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None, must_resolve: bool
+) -> DataFrame:
     table = Table(spark, f"{output_folder(spark, out_dir)}/target_resolution")
     resolved = table.replace(
         targets.resolve_targets(
@@ -27,24 +29,30 @@ def _resolve_and_report(spark: SparkSession, data_dir: str, out_dir: str | None)
     )
     failed, example = resolved.selectExpr("count(failure)", "min(failure)").first()
     if failed:
-        logger.warning("%d unresolved targets in %s, such as: %s", failed, table.path, example)
+        report = f"{failed} unresolved targets in {table.path}, such as: {example}"
+        if must_resolve:
+            raise LookupError(report)
+        logger.warning(report)
     return resolved
 
 
-def resolve_league_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resolve_league_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, must_resolve: bool = False
+) -> DataFrame:
     """Find each target's league id by its name, ignoring case.
 
-    The table ``target_resolution`` keeps a failure message for every target without an id.
+    The table ``target_resolution`` keeps a failure message for every target without an id. With
+    ``must_resolve``, any such target is also an error.
     """
-    resolved = _resolve_and_report(spark, data_dir, out_dir)
+    resolved = _resolve_and_report(spark, data_dir, out_dir, must_resolve)
     return resolved.select("target_id", "outcome", "league_id", "list_load_id")
 
 
 def plan_ingest_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, must_resolve: bool = False
 ) -> DataFrame:
     """List the requests that a fetcher must send: one per resolved target and configured feed."""
-    return targets.plan_requests(_resolve_and_report(spark, data_dir, out_dir))
+    return targets.plan_requests(_resolve_and_report(spark, data_dir, out_dir, must_resolve))
 
 
 def league_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pitchledger.functions import envelope
 from pitchledger.functions.fields import to_integer
 from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import utc_date
+from pitchledger.operators.joins import lookup
 from pitchledger.operators.timeline import Timeline
 from pitchledger.sources.workspace import checkpoint
 
@@ -59,6 +60,24 @@ def delivery_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def _fold_reloads(digests: DataFrame) -> DataFrame:
+    """One row, with its number of ``copies``, for the equal documents that landed at one instant.
+
+    Reloads of a file share their time, so a timeline could not spread them. Only an instant with
+    different documents keeps its single rows, because their order matters.
+    """
+    instant = [*LEAGUE_SEASON, "landed_at"]
+    instants = digests.groupBy(*instant).agg(
+        F.min("load_id").alias("load_id"),
+        F.min("digest").alias("digest"),
+        F.count("*").alias("copies"),
+        (F.min("digest") != F.max("digest")).alias("is_mixed"),
+    )
+    mixed = lookup(digests, instants.where("is_mixed"), instant, "left_semi")
+    folded = instants.where("not is_mixed").drop("is_mixed")
+    return folded.unionByName(mixed.withColumn("copies", F.lit(1)))
+
+
 def without_repeats(raw: DataFrame) -> DataFrame:
     """The rows of ``raw`` whose document differs, as a JSON value, from the one before it.
 
@@ -79,12 +98,12 @@ def without_repeats(raw: DataFrame) -> DataFrame:
     )
     versions = (
         Timeline(LEAGUE_SEASON, "landed_at", ties=["load_id"])
-        .run(numbered, digests)
+        .run(numbered, checkpoint(_fold_reloads(digests)))
         .groupBy(*LEAGUE_SEASON, "version")
         .agg(
             F.expr("max(load_id) filter (where is_new) as load_id"),
             F.max("landed_at").alias("last_landed_at"),
-            F.count("*").alias("copies"),
+            F.sum("copies").alias("copies"),
         )
     )
     return raw.join(versions.drop("version"), "load_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.skew import split_by_group_size
 from pitchledger.plans.ratings.networks import network_ids
-from pitchledger.sources.workspace import checkpoint
+from pitchledger.sources.workspace import checkpoint, materialize
 
 _RATING_SCHEMA = "team_id bigint, games bigint, rating double, peak_rating double"
 
@@ -52,9 +52,9 @@ def rate_teams(
         labelled = lookup(period, network_ids(period), {"home_team_id": "team_id"})
         small, large = split_by_group_size(labelled, ["network_id"], matches_per_task)
         played = _play(small, ratings, rules)
-        ratings = played if ratings is None else checkpoint(_carry_over(ratings, played))
+        ratings = played if ratings is None else materialize(_carry_over(ratings, played))
         if large is not None:
-            earlier, later = _halves(checkpoint(large.drop("network_id")))
+            earlier, later = _halves(materialize(large.drop("network_id")))
             periods += [later, earlier]
     return ratings
 

@@ -1,5 +1,6 @@
 """Warehouse jobs over the declared sources."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +41,12 @@ def _build_team_performance(
     return warehouse.publish_mart(marts.TEAM_PERFORMANCE, mart)
 
 
-def _build_match_prediction(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    raw_fixtures = RAW_FIXTURES.read(warehouse.spark, data_dir)
-    mart = marts.match_prediction(
-        STANDINGS.flatten(RAW_STANDINGS.read(warehouse.spark, data_dir)),
-        FIXTURES.flatten(_mentioning(raw_fixtures, *UNPLAYED_STATUSES)),
-    )
+def _build_match_prediction(
+    warehouse: Warehouse, data_dir: str, statuses: Sequence[str] = UNPLAYED_STATUSES
+) -> DataFrame:
+    standings = STANDINGS.flatten(RAW_STANDINGS.read(warehouse.spark, data_dir))
+    raw_fixtures = _mentioning(RAW_FIXTURES.read(warehouse.spark, data_dir), *statuses)
+    mart = marts.match_prediction(standings, FIXTURES.flatten(raw_fixtures), statuses=statuses)
     return warehouse.publish_mart(marts.MATCH_PREDICTION, mart)
 
 
@@ -107,11 +108,17 @@ def mart_team_performance(
 
 
 def mart_match_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    status_filter: str = "-".join(UNPLAYED_STATUSES),
 ) -> DataFrame:
-    """Rebuild and test the mart with three indices and a pick for every unplayed fixture."""
+    """Rebuild and test the mart with three indices and a pick for every unplayed fixture.
+
+    ``status_filter`` lists the statuses that count as unplayed, separated by hyphens.
+    """
     warehouse = _warehouse(spark, out_dir)
-    mart = _build_match_prediction(warehouse, data_dir)
+    mart = _build_match_prediction(warehouse, data_dir, status_filter.split("-"))
     warehouse.run_tests({marts.MATCH_PREDICTION: mart})
     return mart
 

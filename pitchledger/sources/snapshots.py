@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchledger.functions.times import parse_stamp
 from pitchledger.operators.joins import union_all
 from pitchledger.sources.folders import Folder
 
@@ -28,6 +29,8 @@ _UNSAFE = "|".join(
 )
 _CONTINUED = "~/~"
 _LONGEST_NAME_BYTES = 240
+# So many characters stay within that length even at four bytes each.
+_PIECE_LENGTH = 56
 
 
 def stored_path(file_path: Column) -> Column:
@@ -41,7 +44,7 @@ def stored_path(file_path: Column) -> Column:
     pieces = F.split(F.concat(F.lit("x/"), file_path), f"(?={_UNSAFE})")
     escaped = F.transform(pieces, lambda p, index: F.when(index > 0, escape_head(p)).otherwise(p))
     safe = F.substr(F.array_join(escaped, ""), F.lit(3))
-    nested = F.regexp_replace(safe, "([^/]{56})(?=[^/])", f"$1{_CONTINUED}")
+    nested = F.regexp_replace(safe, f"([^/]{{{_PIECE_LENGTH}}})(?=[^/])", f"$1{_CONTINUED}")
     return F.when(F.octet_length(safe) > _LONGEST_NAME_BYTES, nested).otherwise(safe)
 
 
@@ -97,10 +100,12 @@ def _as_raw_rows(texts: DataFrame, root: str) -> DataFrame:
     root_path = unquote(urlsplit(Folder(texts.sparkSession, root).uri()).path).rstrip("/")
     absolute = _percent_decode(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", ""))
     file_path = _original_path(F.substr(absolute, F.lit(len(root_path) + 2)))
+    # The stamp in a name survives copying the file; its modification time does not.
+    stamp = parse_stamp(F.substring_index("_metadata.file_name", "_", 1))
     return texts.select(
         F.xxhash64(file_path).alias("load_id"),
         file_path.alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.coalesce(stamp, "_metadata.file_modification_time").alias("landed_at"),
         F.current_timestamp().alias("loaded_at"),
         F.col("value").alias("raw_data"),
     )

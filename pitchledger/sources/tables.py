@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from pitchledger.operators.joins import lookup
 from pitchledger.sources.folders import Folder
 
 _FULL = "full"
@@ -136,6 +137,13 @@ class KeyedTable(Table):
             marks = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
             self._schema = StructType([*self._schema, *marks])
 
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the keys in ``wanted``, whose columns are some or all of the key's.
+
+        The other rows are dropped at the scan, before the versions of each key are compared.
+        """
+        return self._combine(self._live_writes(before), wanted)
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None
     ) -> DataFrame:
@@ -159,12 +167,15 @@ class KeyedTable(Table):
         marked = rows.withColumn("_version", F.lit(version).cast("bigint"))
         return super()._write(marked, version, kind, partition_by)
 
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        rows = self._scan(writes)
+    def _combine(self, writes: Sequence[_Write], wanted: DataFrame | None = None) -> DataFrame:
+        def scan(some: Sequence[_Write]) -> DataFrame:
+            rows = self._scan(some)
+            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+
+        rows = scan(writes)
         if len(writes) > 1:
             key = F.struct(*self.key)
-            last_change = F.max("_version").alias("_last")
-            changed = self._scan(writes[1:]).groupBy(*self.key).agg(last_change)
+            changed = scan(writes[1:]).groupBy(*self.key).agg(F.max("_version").alias("_last"))
             is_replaced = (key == F.col("_key")) & (F.col("_version") < F.col("_last"))
             rows = rows.join(changed.select(key.alias("_key"), "_last"), is_replaced, "left_anti")
         return rows.where("not _removed").drop("_removed", "_version")

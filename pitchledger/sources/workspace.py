@@ -38,6 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through a Parquet table, for the state of a loop.
+
+    A checkpoint keeps the plan's size estimate, which every join multiplies. After some twenty
+    steps that number has millions of digits and stalls the planner. A table has a real size.
+    """
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage stays, so a lost part is recomputed."""

@@ -63,8 +63,7 @@ def feed_runs(
 
     def store(batch: DataFrame, number: int) -> None:
         touched = polls.upsert(batch, number).select("league_id").distinct()
-        their_polls = lookup(polls.read(), touched, ["league_id"], "left_semi")
-        runs.upsert(unbroken_runs(their_polls, longest_pause), number)
+        runs.upsert(unbroken_runs(polls.read_matching(touched), longest_pause), number)
 
     runner.run(counts, store)
     return runs.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitchledger.config import TEAM_SEASON
 from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import MINUTE, elapsed
+from pitchledger.operators.joins import union_all
 from pitchledger.plans.archive import MATCH_COLUMNS, is_finished, is_result, team_games
 from pitchledger.sources.workspace import checkpoint
 from pitchledger.streaming.runner import StreamRunner
@@ -38,6 +39,10 @@ def _contributions(newest_fixtures: DataFrame, sign: int) -> DataFrame:
     return games.selectExpr(*TEAM_SEASON, *(f"{sign} * {name} as {name}" for name in _TOTALS))
 
 
+def _per_team(*amounts: DataFrame) -> DataFrame:
+    return union_all(amounts).groupBy(*TEAM_SEASON).agg(*(F.sum(n).alias(n) for n in _TOTALS))
+
+
 def live_table(fixture_rows: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep in ``totals`` each team's games, points and goals per league season.
 
@@ -56,15 +61,12 @@ def live_table(fixture_rows: DataFrame, runner: StreamRunner) -> DataFrame:
 
     def store(batch: DataFrame, number: int) -> None:
         changed = fixtures.upsert(batch, number)
-        replaced = fixtures.read(before=number).join(changed, "fixture_id", "left_semi")
-        updated = checkpoint(
-            _contributions(changed, 1)
-            .unionByName(_contributions(replaced, -1))
-            .groupBy(*TEAM_SEASON)
-            .agg(*(F.sum(name).alias(f"{name}_change") for name in _TOTALS))
-            .join(totals.read(before=number), list(TEAM_SEASON), "left")
-            .selectExpr(*TEAM_SEASON, *(f"coalesce({n}, 0) + {n}_change as {n}" for n in _TOTALS))
+        replaced = fixtures.read_matching(changed.select("fixture_id"), before=number)
+        differences = checkpoint(
+            _per_team(_contributions(changed, 1), _contributions(replaced, -1))
         )
+        former = totals.read_matching(differences.select(*TEAM_SEASON), before=number)
+        updated = _per_team(former, differences)
         totals.upsert(updated.where("played > 0"), number, remove=updated.where("played = 0"))
 
     runner.run(newest, store)

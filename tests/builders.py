@@ -34,7 +34,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
             schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
             location.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(source.name, []), schema)
-            pq.write_table(rows, location / f"part-{next(_ids)}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(rows, location / ".draft")
+            (location / ".draft").rename(location / f"part-{next(_ids)}.parquet")
     return str(folder)
 
 

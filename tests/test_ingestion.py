@@ -42,6 +42,8 @@ def test_targets_take_the_first_match_of_the_newest_good_list(spark, deliver, ou
     failures = dict(rows_of(stored, "target_id", "failure"))
     assert failures[2] == "No id for league 'Old League' (country 'Norrland', season 2024)"
     assert "2 unresolved targets" in caplog.text
+    with pytest.raises(LookupError, match="Old League"):
+        jobs.plan_ingest_requests(spark, data_dir, must_resolve=True)
 
     requests = targets.plan_requests(stored, [Feed("fixtures", "upcoming", "NS-TBD")])
     name = "upcoming_övre_serien_season_2024"

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchledger.crosscheck import statement
+from pitchledger.operators.skew import HOT_KEY_ROWS_SETTING
 from pitchledger.plans.archive import read_results
 from pitchledger.plans.learning import jobs, matches
 from pitchledger.plans.quality.jobs import snapshot_anomaly_scores
+from pitchledger.session import temporary_settings
 from pitchledger.sources.catalog import STANDING_ROWS
 from tests.builders import at, match_row, polled_row, rows_of
 from tests.comparison import assert_same_rows, query
@@ -134,6 +136,12 @@ def test_season_models_cope_with_few_and_equal_rows(spark, deliver, empty_dir):
     assert jobs.team_style_clusters(spark, empty_dir).collect() == []
 
 
+def test_anomaly_scores_do_not_depend_on_which_keys_count_as_hot(spark, unruly_dir):
+    plain = snapshot_anomaly_scores(spark, unruly_dir).toArrow()
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "14"}):
+        assert_same_rows(snapshot_anomaly_scores(spark, unruly_dir), plain)
+
+
 def test_corrupted_polls_get_the_highest_anomaly_scores(spark, deliver):
     # Two teams draw once a month in each league. The faults in the last poll are made up.
     faults = {"sound": {}, "inflated": {"points": 60}, "ahead": {"played": 30}}

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from pitchledger.sources.catalog import FIXTURE_ROWS, RAW_FIXTURES
 from pitchledger.sources.snapshots import read_snapshots, write_snapshots
 from pitchledger.sources.tables import KeyedTable, Table
-from pitchledger.sources.workspace import shared_folder
-from tests.builders import match_row, rows_of
+from pitchledger.sources.workspace import materialize, shared_folder
+from tests.builders import at, match_row, rows_of
 
 PAIR = "key string, value bigint"
 
@@ -89,6 +90,14 @@ def test_a_raw_source_can_be_the_snapshot_folders(spark, out_dir):
     assert rows_of(rows, "file_path") == [(path,) for path in stored if "fixtures" in path]
 
 
+def test_a_file_landed_when_its_name_says_and_else_when_it_was_written(spark, out_dir):
+    write_snapshots(files(spark, {"a/20240917T050709Z_x.json": "{}", "a/b.json": "{}"}), out_dir)
+    [(stamped,), (unstamped,)] = rows_of(read_snapshots(spark, out_dir, ["a"]), "landed_at")
+    assert stamped == at("2024-09-17 05:07:09")
+    written = Path(out_dir, "a/b.json").stat().st_mtime
+    assert unstamped.timestamp() == pytest.approx(written, abs=1)
+
+
 def test_a_source_can_be_a_catalog_table(spark, deliver):
     rows = FIXTURE_ROWS.read(spark, deliver(fixture_rows=[match_row(5, 1, 2)]))
     spark.sql("CREATE DATABASE polled")
@@ -96,6 +105,14 @@ def test_a_source_can_be_a_catalog_table(spark, deliver):
     assert rows_of(FIXTURE_ROWS.read(spark, "catalog:polled")) == rows_of(rows)
 
 
+def test_loop_state_keeps_a_realistic_size_estimate(spark, capsys):
+    state = spark.range(3)
+    for _ in range(4):
+        state = materialize(state.join(state, "id").join(state, "id"))
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\)", capsys.readouterr().out)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

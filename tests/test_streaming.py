@@ -1,6 +1,8 @@
 """Streams must end in the same rows whatever the order of arrival, the batches and the stops."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from pitchledger.crosscheck import statement
 from pitchledger.plans.warehouse.jobs import stg_fixtures
+from pitchledger.sources.tables import Table
 from pitchledger.streaming import jobs
 from pitchledger.streaming.loader import RawLoader, load_new_files
 from pitchledger.streaming.runner import StreamRunner
@@ -50,6 +53,34 @@ def test_a_stop_between_writing_and_committing_a_batch_does_no_harm(
     assert_same_rows(job(spark, data_dir, out_dir), query(data_dir, statement(name)))
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, deliver, out_dir):
+    data_dir = deliver(fixture_rows=[match_row(1, 1, 2, (1, 0))])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_final_scores, spark, data_dir, out_dir, "1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            deliver(fixture_rows=[match_row(2, 1, 2, (0, 0))])
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert rows_of(running.result(), "fixture_id") == [(1,), (2,)]
+
+
+def test_rejected_documents_go_to_the_quarantine(spark, deliver, out_dir):
+    refused = json.dumps(envelope([listed_fixture(2)], errors=["limit"]))
+    raw = [raw_row(text) for text in (envelope([listed_fixture(1)]), refused, "<html>")]
+    staged = jobs.stream_stage_fixtures(spark, deliver(raw_fixtures=raw), out_dir)
+    assert rows_of(staged, "fixture_id") == [(1,)]
+    quarantine = Table(spark, f"{out_dir}/stage_fixtures/quarantine").read()
+    assert rows_of(quarantine, "verdict", "raw_data") == [
+        ("api_error", refused),
+        ("unreadable", "<html>"),
+    ]
+
+
 def test_a_withdrawn_result_leaves_the_live_table(spark, deliver, out_dir):
     def totals_after(*rows):
         table = jobs.stream_live_table(spark, deliver(fixture_rows=list(rows)), out_dir)

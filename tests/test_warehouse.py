@@ -38,6 +38,24 @@ def test_staging_reads_the_first_group_and_keeps_flawed_rows(spark, deliver):
         jobs.stg_standings(spark, data_dir, strict=True).collect()
 
 
+def test_cast_failures_tell_numbers_from_text(spark, deliver):
+    points = [2.5, "2.5", "12", 2**63, True, {"a": [1]}, None]
+    document = standings_document([table_line(1, value) for value in points])
+    data_dir = deliver(raw_standings=[raw_row(document)])
+    assert rows_of(jobs.staging_cast_failures(spark, data_dir), "position", "raw_value") == [
+        (1, "2.5"),
+        (3, str(2**63)),
+        (4, "true"),
+        (5, '{"a":[1]}'),
+    ]
+
+
+def test_a_repeated_key_does_not_cost_the_document(spark, deliver):
+    text = '{"note": 1, "note": 2, "response": [{"fixture": {"id": 4}}]}'
+    staged = jobs.stg_fixtures(spark, deliver(raw_fixtures=[raw_row(text)]))
+    assert rows_of(staged, "fixture_id") == [(4,)]
+
+
 def test_the_staging_view_follows_the_raw_table(spark, deliver):
     data_dir = deliver(raw_fixtures=[raw_row(envelope([listed_fixture(1)]))])
     jobs.stg_fixtures(spark, data_dir, strict=True)
@@ -72,6 +90,13 @@ def test_performance_mart_keeps_only_the_newest_update(spark, deliver):
     assert rows_of(chosen, "team_id") == [(4,)]
 
 
+def test_the_statuses_that_get_a_prediction_can_be_chosen(spark, deliver):
+    listed = [listed_fixture(n, status=status) for n, status in enumerate(("NS", "FT", "AET"))]
+    data_dir = deliver(raw_fixtures=[raw_row(envelope([fixture])) for fixture in listed])
+    mart = jobs.mart_match_prediction(spark, data_dir, status_filter="FT-AET")
+    assert rows_of(mart, "fixture_id") == [(1,), (2,)]
+
+
 def test_a_failed_build_leaves_the_previous_marts_readable(spark, deliver, out_dir):
     data_dir = deliver(raw_standings=[raw_row(standings_document([table_line(1, rank=1)]))])
     spark.sql("CREATE DATABASE published")
