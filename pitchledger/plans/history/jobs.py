@@ -13,23 +13,39 @@ from pitchledger.sources.workspace import output_folder
 def standings_change_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write ``standings_history``: one version, with its validity, per change of a team's line."""
+    """Write ``standings_history``: one version, with its validity, per change of a team's line.
+
+    A version lasts while rank, points, games and goal difference stay the same. Versions follow
+    each other without gap or overlap, and the current one has no ``valid_to``.
+    """
     table = Table(spark, f"{output_folder(spark, out_dir)}/standings_history")
     return table.replace(changes.standing_versions(STANDING_ROWS.read(spark, data_dir)))
 
 
 def fixture_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every observed change of a fixture's date, status or score."""
+    """List every observed change of a fixture's date, status or score.
+
+    Each row compares two successive polls of a fixture and has the old and new value of all watched
+    columns, so that consumers can follow changes without reading every poll.
+    """
     return changes.fixture_changes(FIXTURE_ROWS.read(spark, data_dir))
 
 
 def rank_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each team's path through the table, including its time in first place."""
+    """Summarise each team's path through the table, including its time in first place.
+
+    One row per league season and team. Polls before its first game are ignored, because their order
+    is arbitrary. A rank is taken to hold from its poll until the next.
+    """
     return changes.rank_paths(STANDING_ROWS.read(spark, data_dir))
 
 
 def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the team dimension: every name that a team has had, and its current one."""
+    """Build the team dimension: every name that a team has had, and its current one.
+
+    Names are taken from standings and fixtures and compared exactly, so every spelling is a row.
+    The one seen last is current.
+    """
     return changes.team_names(
         STANDING_ROWS.read(spark, data_dir), FIXTURE_ROWS.read(spark, data_dir)
     )
@@ -38,5 +54,9 @@ def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_tables_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 9, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Show every league table as it was known at ``moment``, ignoring what was loaded later."""
+    """Show every league table as it was known at ``moment``, ignoring what was loaded later.
+
+    This reproduces what a report would have shown then: the last poll of each league season that
+    had been both made and loaded.
+    """
     return changes.tables_as_known(STANDING_ROWS.read(spark, data_dir), moment)

@@ -51,24 +51,43 @@ def resolve_league_ids(
 def plan_ingest_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, must_resolve: bool = False
 ) -> DataFrame:
-    """List the requests that a fetcher must send: one per resolved target and configured feed."""
+    """List the requests that a fetcher must send: one per resolved target and configured feed.
+
+    Each row has the endpoint, the league id, season and status filter to ask for, and the folder
+    and name of the snapshot to come. Unresolved targets are reported as in ``resolve_league_ids``
+    and get no request.
+    """
     return targets.plan_requests(_resolve_and_report(spark, data_dir, out_dir, must_resolve))
 
 
 def league_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every league that the feed knows, and how many others bear its name."""
+    """List every league that the feed knows, and how many others bear its name.
+
+    Operators name leagues, and names are not unique. ``namesakes`` warns of that before a name is
+    used as a target or as the filter of a mart. Name and country are those of the newest list.
+    """
     return targets.catalog_leagues(RAW_LEAGUES.read(spark, data_dir))
 
 
 def land_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the valid responses as snapshot files, and tell what became of every response."""
+    """Store the valid responses as snapshot files, and tell what became of every response.
+
+    A response is ``landed`` unless it has no usable target (``no_request``), failed
+    (``http_error``), is no JSON object (``unreadable``), reports errors (``api_error``), or another
+    one got its file name first (``name_taken``). Files are never overwritten, and a rerun stores
+    only what is missing.
+    """
     zone = landing.LandingZone(spark, f"{output_folder(spark, out_dir)}/landing")
     receipts = zone.land(API_RESPONSES.read(spark, data_dir), INGEST_TARGETS.read(spark, data_dir))
     return receipts.select("response_id", "outcome", "file_path")
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the planned requests that got no valid response, as input for a second attempt."""
+    """List the planned requests that got no valid response, as input for a second attempt.
+
+    ``attempts`` is 0 for a request that was never sent. ``worth_retrying`` is false where the feed
+    refused it, since asking again would only use up the quota.
+    """
     wanted = INGEST_TARGETS.read(spark, data_dir)
     resolved = targets.resolve_targets(wanted, RAW_LEAGUES.read(spark, data_dir))
     checked = landing.check_responses(API_RESPONSES.read(spark, data_dir), wanted)
@@ -76,7 +95,11 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the envelope header of every raw document."""
+    """Show the envelope header of every raw document.
+
+    One row per load, with the request's parameters, the paging and the size of the answer: a first
+    look at what arrived, without flattening anything. An unreadable document has only nulls.
+    """
     return documents.headers(read_datasets(spark, data_dir, "standings", "fixtures", "leagues"))
 
 
@@ -96,14 +119,22 @@ def gate_envelopes(
 
 
 def parse_snapshot_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the snapshot file names apart, and compare their season with the content's."""
+    """Take the snapshot file names apart, and compare their season with the content's.
+
+    Names are easy to filter on but can be wrong. A path that does not follow the naming scheme, or
+    has an impossible stamp, is returned with ``conforms`` false and no pieces.
+    """
     return documents.name_parts(read_datasets(spark, data_dir, "standings", "fixtures"))
 
 
 def compact_raw_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Copy the raw standings to ``raw_standings_compact``, leaving out unchanged repeats."""
+    """Copy the raw standings to ``raw_standings_compact``, leaving out unchanged repeats.
+
+    A table changes only on matchdays, so many polls repeat the one before. One row is returned per
+    document that stays, with how many ``copies`` it stands for. The raw table is only read.
+    """
     table = Table(spark, f"{output_folder(spark, out_dir)}/raw_standings_compact")
     kept = table.replace(series.without_repeats(RAW_STANDINGS.read(spark, data_dir)))
     return kept.selectExpr(
@@ -112,15 +143,27 @@ def compact_raw_snapshots(
 
 
 def envelope_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every JSON path and type in the raw documents, so that changes of the feed show."""
+    """Count every JSON path and type in the raw documents, so that changes of the feed show.
+
+    Staging ignores unknown keys and turns unexpected types into nulls. A path or type with a late
+    ``first_landed_at`` or a low ``document_count`` is the sign that this is happening.
+    """
     return drift.path_inventory(read_datasets(spark, data_dir, "standings", "fixtures"))
 
 
 def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which no good snapshot arrived for a league season."""
+    """Find the days on which no good snapshot arrived for a league season.
+
+    One row per run of missing UTC days between two deliveries. Days before the first delivery and
+    after the last are not gaps; ``league_freshness`` covers feeds that have stopped.
+    """
     return series.delivery_gaps(read_datasets(spark, data_dir, "standings", "fixtures"))
 
 
 def incomplete_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the answers that came in several pages of which not all were fetched."""
+    """Find the answers that came in several pages of which not all were fetched.
+
+    One row per league season and UTC day. Staging cannot tell that the other pages are missing, so
+    the fixtures or teams on them would be absent without any error.
+    """
     return series.missing_pages(read_datasets(spark, data_dir, "standings", "fixtures"))

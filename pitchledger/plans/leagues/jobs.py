@@ -16,12 +16,20 @@ from pitchledger.sources.workspace import output_folder
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce all polls to one clean result per finished match."""
+    """Reduce all polls to one clean result per finished match.
+
+    Only a fixture's newest row counts, so corrections apply and withdrawn results vanish. Outcome
+    and points go by the score after normal time. All analyses of results start from these rows.
+    """
     return matches.with_points(read_results(spark, data_dir))
 
 
 def latest_standing_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the one archived standing of each team that predictions would be based on."""
+    """Show the one archived standing of each team that predictions would be based on.
+
+    It is the last updated one in any competition. A row without an update time beats all others,
+    which is worth knowing when a prediction looks odd.
+    """
     return latest_per_team(STANDING_ROWS.read(spark, data_dir), F.desc("row_id")).select(
         "team_id",
         "row_id",
@@ -40,78 +48,136 @@ def latest_standing_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_performance_all_leagues(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild ``mart_all_leagues``: the performance mart for every league and season at once."""
+    """Rebuild ``mart_all_leagues``: the performance mart for every league and season at once.
+
+    Leagues are told apart by id rather than by name, and each is shown at its own newest update
+    time.
+    """
     table = Table(spark, f"{output_folder(spark, out_dir)}/mart_all_leagues")
     return table.replace(standings.performance_of_all_leagues(STANDING_ROWS.read(spark, data_dir)))
 
 
 def table_from_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every league table from the match results alone."""
+    """Compute every league table from the match results alone.
+
+    This is independent of the feed's standings and also covers competitions that have none. Teams
+    are ranked by points, goal difference and goals scored; full ties share a rank.
+    """
     return tables.from_results(read_results(spark, data_dir))
 
 
 def table_head_to_head_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every league table with ties on points broken by the tied teams' own matches."""
+    """Rank every league table with ties on points broken by the tied teams' own matches.
+
+    Many leagues decide ties this way. Points and then goal difference among the tied teams come
+    before the overall goal difference. The rule is applied once, not again within what is still
+    tied.
+    """
     return tables.with_head_to_head_ties(read_results(spark, data_dir))
 
 
 def table_after_each_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each league table after every day on which the league played."""
+    """Rebuild each league table after every day on which the league played.
+
+    Every team has a row for every matchday, with zeros before its first game, so the result can be
+    charted without filling gaps.
+    """
     return tables.after_each_matchday(read_results(spark, data_dir))
 
 
 def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which teams can no longer finish first, and which cannot be caught."""
+    """Tell which teams can no longer finish first, and which cannot be caught.
+
+    ``max_points`` assumes that a team wins all its listed pending fixtures. Being level decides
+    nothing, so ``state`` then stays ``open``.
+    """
     return tables.title_chances(read_newest_fixtures(spark, data_dir))
 
 
 def top_scoring_teams(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """List the highest-scoring teams of every country and season."""
+    """List the highest-scoring teams of every country and season.
+
+    A team's goals are added up over its league and cups. All teams that tie for a place are listed.
+    """
     return standings.top_scorers(read_current_standings(spark, data_dir), places)
 
 
 def form_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each league's teams by their recent form."""
+    """Rank each league's teams by their recent form.
+
+    ``places_gained`` is positive for a team that is playing better than its place in the real table
+    suggests. ``current_run`` counts how often its latest outcome has come in a row.
+    """
     return standings.by_form(read_current_standings(spark, data_dir))
 
 
 def season_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each team into the next season: its league, rank and points per game."""
+    """Follow each team into the next season: its league, rank and points per game.
+
+    A team's league is the competition in which it played most. ``move`` is ``moved`` after a
+    promotion or relegation, ``stayed`` without one, and ``absent`` if the next season has no
+    standing.
+    """
     return standings.transitions(read_current_standings(spark, data_dir))
 
 
 def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the opponents that each team has faced with those still to come."""
+    """Compare the opponents that each team has faced with those still to come.
+
+    An opponent's strength is its current points per game. A team with an easy past and a hard
+    run-in stands higher in the table than it is likely to finish.
+    """
     return standings.opponent_strength(
         read_current_standings(spark, data_dir), read_newest_fixtures(spark, data_dir)
     )
 
 
 def approx_points_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a poor, a typical and a strong points total after each number of games."""
+    """Estimate a poor, a typical and a strong points total after each number of games.
+
+    These are the 10th, 50th and 90th percentile over all leagues, a yardstick for any single team.
+    """
     return standings.points_benchmarks(STANDING_ROWS.read(spark, data_dir))
 
 
 def rolling_form(spark: SparkSession, data_dir: str, games: int = 5) -> DataFrame:
-    """Show each team's form, goals and days of rest going into every match."""
+    """Show each team's form, goals and days of rest going into every match.
+
+    Two rows per result, over all competitions. The match itself is never counted, so the figures
+    can serve as features for predicting it.
+    """
     return matches.form_before_each(read_results(spark, data_dir), games)
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each team's longest runs of results, and the run it is on now."""
+    """Find each team's longest runs of results, and the run it is on now.
+
+    Winning, unbeaten and losing runs carry on across competitions and seasons.
+    """
     return matches.streaks(read_results(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the all-time record between every two teams that have met."""
+    """Give the all-time record between every two teams that have met.
+
+    One row per pair, with the smaller id as ``team_a``, and the date and winner of their last
+    meeting.
+    """
     return matches.records_between(read_results(spark, data_dir))
 
 
 def home_advantage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure home advantage and scoring per league and season, with subtotals."""
+    """Measure home advantage and scoring per league and season, with subtotals.
+
+    ``level`` tells the kind of row: a league season, a league, a season or everything. Subtotals
+    weigh matches, not leagues, equally.
+    """
     return matches.home_advantage(read_results(spark, data_dir))
 
 
 def scoreline_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each full-time score occurs in each league."""
+    """Count how often each full-time score occurs in each league.
+
+    Scores are counted over all seasons, with their share of the league's matches and their rank.
+    """
     return matches.scorelines(read_results(spark, data_dir))

@@ -34,7 +34,11 @@ def _results_split_at(spark: SparkSession, data_dir: str, cutoff: datetime) -> D
 def outcome_probability_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn home, draw and away probabilities, and give them for the results from ``cutoff`` on."""
+    """Learn home, draw and away probabilities, and give them for the results from ``cutoff`` on.
+
+    Only earlier results are trained on, and the true ``outcome`` is returned too, so the rows
+    measure how well the model does on matches it has not seen.
+    """
     scored = matches.with_outcome_probabilities(_results_split_at(spark, data_dir, cutoff))
     held_out = scored.where("not is_training")
     return held_out.select("fixture_id", "outcome", *matches.PROBABILITY_COLUMNS)
@@ -43,7 +47,11 @@ def outcome_probability_model(
 def expected_goals_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn each side's expected goals, and give them for the results from ``cutoff`` on."""
+    """Learn each side's expected goals, and give them for the results from ``cutoff`` on.
+
+    Only earlier results are trained on, and the true goals are returned too, so the rows measure
+    how well the model does on matches it has not seen.
+    """
     scored = matches.with_expected_goals(_results_split_at(spark, data_dir, cutoff))
     return scored.where("not is_training").selectExpr(
         "fixture_id",
@@ -54,7 +62,11 @@ def expected_goals_model(
 
 
 def upcoming_match_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from all results, and give probabilities and expected goals for pending fixtures."""
+    """Learn from all results, and give probabilities and expected goals for pending fixtures.
+
+    This puts the two match models to use, as a learnt alternative to the fixed formula. A fixture
+    needs a league, a date and two teams.
+    """
     is_scheduled = is_pending() & is_league_match() & F.isnotnull("fixture_date")
     fixtures = as_matches(read_newest_fixtures(spark, data_dir).where(is_result() | is_scheduled))
     described = matches.describe_matches(
@@ -69,17 +81,29 @@ def upcoming_match_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_points_forecast(
     spark: SparkSession, data_dir: str, season: int = 2023, training_years: int = 2
 ) -> DataFrame:
-    """Forecast the final points of ``season`` at its midway, learning from the seasons before."""
+    """Forecast the final points of ``season`` at its midway, learning from the seasons before.
+
+    Good and bad starts tend to even out, which the model learns and simple extrapolation misses.
+    One row per team with at least ten games, with the true final points to compare.
+    """
     earlier = [str(year) for year in range(season - training_years, season)]
     examples = seasons.midway_examples(STANDING_ROWS.read(spark, data_dir))
     return seasons.forecast_points(examples, earlier, str(season))
 
 
 def index_to_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the home win probability that each value of the formula's home index stands for."""
+    """Learn the home win probability that each value of the formula's home index stands for.
+
+    The fit never falls as the index rises, and can be used as a table to turn indices into honest
+    percentages.
+    """
     return calibration.home_win_probabilities(prediction_backtest(spark, data_dir))
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str, profiles: int = 5) -> DataFrame:
-    """Group team seasons into playing profiles by goals scored, goals conceded and draws."""
+    """Group team seasons into playing profiles by goals scored, goals conceded and draws.
+
+    One row per current standing with at least ten games. The numbers of the clusters mean nothing
+    in themselves.
+    """
     return styles.cluster_styles(read_current_standings(spark, data_dir), profiles)

@@ -15,46 +15,75 @@ def _past_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixture_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ratios and raw biases behind the prediction of every fixture seen unplayed."""
+    """Show the ratios and raw biases behind the prediction of every fixture seen unplayed.
+
+    The mart shows only the limited, whole indices. This is the step before them, over the whole
+    archive, for explaining or tuning a prediction.
+    """
     return outlook.pair_features(
         FIXTURE_ROWS.read(spark, data_dir), STANDING_ROWS.read(spark, data_dir)
     )
 
 
 def current_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each fixture that is really still to be played, from its own league's table."""
+    """Predict each fixture that is really still to be played, from its own league's table.
+
+    Unlike the mart, it uses only a fixture's newest row, drops cancelled matches, and never takes a
+    cup record for a league match. ``known_sides`` tells how many teams had a standing.
+    """
     return outlook.pending_predictions(
         read_newest_fixtures(spark, data_dir), read_current_standings(spark, data_dir)
     )
 
 
 def team_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each team's chances at home and away against an average rival of its league."""
+    """Show each team's chances at home and away against an average rival of its league.
+
+    Two rows per current standing. The rival has the pooled record of the league's other teams.
+    """
     return outlook.against_average_rival(read_current_standings(spark, data_dir))
 
 
 def projected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each league table over its pending fixtures."""
+    """Project each league table over its pending fixtures.
+
+    Each pending fixture adds the points that its indices, taken as probabilities, lead one to
+    expect. Fixtures that no poll has listed yet add nothing.
+    """
     return outlook.project_tables(
         read_newest_fixtures(spark, data_dir), read_current_standings(spark, data_dir)
     )
 
 
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the formula for every finished match, using only standings polled before it."""
+    """Replay the formula for every finished match, using only standings polled before it.
+
+    Each row names the two standings that were used and tells whether the pick was a ``hit``.
+    """
     return backtest.replay(_past_pairs(spark, data_dir))
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the formula per league season, against always picking the home side."""
+    """Score the formula per league season, against always picking the home side.
+
+    ``brier`` is the mean squared error of the indices taken as probabilities: 0 is perfect, and a
+    third for each outcome gives 0.67.
+    """
     return backtest.accuracy(prediction_backtest(spark, data_dir))
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the indices, shown as percentages, come true that often."""
+    """Check whether the indices, shown as percentages, come true that often.
+
+    Forecasts are grouped by outcome into bands five wide. A well calibrated band has an
+    ``observed_pct`` near its ``mean_index``. Only matches with both standings count.
+    """
     return backtest.calibration(prediction_backtest(spark, data_dir))
 
 
 def prediction_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest a grid of alternatives to the formula's three weights."""
+    """Backtest a grid of alternatives to the formula's three weights.
+
+    One row per combination, with ``place`` 1 for the least squared error over all matches.
+    """
     return backtest.search_weights(_past_pairs(spark, data_dir))

@@ -19,19 +19,20 @@ from pitchledger.sources.workspace import checkpoint
 _POLL = (*LEAGUE_SEASON, "snapshot_at")
 _FIGURES = ("played", "points", "wins", "draws", "goals_for", "goals_against", "rank")
 
-# What is measured on the step from a team's previous line to its new one. Each is averaged over
-# the teams of the poll. "known_games" counts the results that had kicked off; a table that
-# drifts away from that count is unusual, one that catches up with it is not.
+# What is measured over the teams of a poll. "step" is a team's line less its previous one.
+# "known_games" counts its results that had kicked off; a table that drifts away from that count is
+# unusual, one that catches up with it is not.
 MEASURES = {
     "unexplained_games": (
-        "greatest(abs(played - known_games) - abs(previous.played - previous.known_games), 0)"
+        "avg(greatest(abs(played - known_games) - abs(previous.played - previous.known_games), 0))"
     ),
     "unearned_points": (
-        f"abs(step.points - {POINTS_FOR_WIN} * step.wins - {POINTS_FOR_DRAW} * step.draws)"
+        f"max(abs(step.points - {POINTS_FOR_WIN} * step.wins - {POINTS_FOR_DRAW} * step.draws))"
     ),
-    "totals_fell": "int(least(step.played, step.goals_for, step.goals_against) < 0)",
-    "goals_per_new_game": "abs(step.goals_for) / greatest(step.played, 1)",
-    "rank_shift": "abs(step.rank)",
+    "totals_fell": "avg(int(least(step.played, step.goals_for, step.goals_against) < 0))",
+    "goals_per_new_game": "max(abs(step.goals_for) / greatest(step.played, 1))",
+    "rank_shift": "avg(abs(step.rank))",
+    "missing_teams": "greatest(max(rank) - count(*), 0)",
 }
 
 # How many polls' worth of weight the average of all leagues has in a league's baseline.
@@ -53,12 +54,12 @@ def poll_changes(standing_rows: DataFrame, results: DataFrame) -> DataFrame:
         team_games(results).selectExpr(*TEAM_SEASON, "fixture_date as snapshot_at", "1 as games")
     )
     step = F.struct(*(F.expr(f"double({name}) - previous.{name} as {name}") for name in figures))
-    averages = (F.expr(f"avg({measure}) as {name}") for name, measure in MEASURES.items())
+    values = (F.expr(f"double({measure}) as {name}") for name, measure in MEASURES.items())
     return (
         TEAM_POLLS.run(steps, identified_standings(standing_rows), kickoffs)
         .withColumn("step", step)
         .groupBy(*_POLL)
-        .agg(F.count("*").alias("teams"), *averages)
+        .agg(F.count("*").alias("teams"), *values)
         .unpivot([*_POLL, "teams"], list(MEASURES), "measure", "value")
     )
 

@@ -10,68 +10,115 @@ from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
 
 
 def standings_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per league and rule, the standings rows whose own figures do not add up."""
+    """Count, per league and rule, the standings rows whose own figures do not add up.
+
+    The rules cover games, points, goal difference, the split by venue and the form string. A row is
+    checked by a rule only if it has all the figures for it. Points deductions count as failures.
+    """
     return standings.rule_violations(STANDING_ROWS.read(spark, data_dir))
 
 
 def unbalanced_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the standings polls that lack teams or whose totals do not cancel out."""
+    """Find the standings polls that lack teams or whose totals do not cancel out.
+
+    In a whole table every win is another team's loss and every goal is conceded by someone. A poll
+    is also listed if it has fewer teams than the largest poll of its league season.
+    """
     return standings.unbalanced(STANDING_ROWS.read(spark, data_dir))
 
 
 def teams_behind_latest_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the teams that a mart of the newest update would silently leave out."""
+    """Find the teams that a mart of the newest update would silently leave out.
+
+    One row per league season and team, with the league's newest update time and the team's own.
+    """
     return standings.behind_latest_update(STANDING_ROWS.read(spark, data_dir))
 
 
 def standings_vs_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the games and points that the feed reports with those its own results imply."""
+    """Compare the games and points that the feed reports with those its own results imply.
+
+    One row per current standing, counting the results that kicked off before it was polled.
+    ``games_differ`` points to missing or awarded matches, ``points_differ`` to deductions or wrong
+    scores.
+    """
     return standings.reconcile_with_results(
         read_current_standings(spark, data_dir), read_results(spark, data_dir)
     )
 
 
 def recover_missing_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose an id, by team name, for each standings row that lacks one."""
+    """Propose an id, by team name, for each standings row that lacks one.
+
+    Names are compared within the league season, regardless of case, padding and Unicode form. An id
+    is proposed only if the name has exactly one.
+    """
     return standings.recover_team_ids(STANDING_ROWS.read(spark, data_dir))
 
 
 def duplicate_prediction_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain which fixtures fail the prediction mart's uniqueness test, and why."""
+    """Explain which fixtures fail the prediction mart's uniqueness test, and why.
+
+    The mart has a row for every distinct way in which an unplayed fixture was listed. ``versions``
+    counts them, and three flags tell whether the date, the teams or the names differ.
+    """
     return fixtures.repeated_in_mart(FIXTURE_ROWS.read(spark, data_dir))
 
 
 def stale_unplayed_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fixtures that the prediction mart keeps although they are over or long overdue."""
+    """Find the fixtures that the prediction mart keeps although they are over or long overdue.
+
+    Any snapshot, however old, can put a fixture into the mart. ``reason`` is ``finished`` if its
+    newest row says so, or ``overdue`` if it is still pending a week after its kick-off.
+    """
     return fixtures.no_longer_upcoming(FIXTURE_ROWS.read(spark, data_dir))
 
 
 def teams_without_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the teams that are predicted without any record, because no table has them."""
+    """List the teams that are predicted without any record, because no table has them.
+
+    The formula gives such a team 0 for every figure, which makes it look weak rather than unknown.
+    ``unplayed_fixtures`` tells how many fixtures that affects.
+    """
     return fixtures.teams_missing_from_standings(
         FIXTURE_ROWS.read(spark, data_dir), STANDING_ROWS.read(spark, data_dir)
     )
 
 
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the full-time scores that were changed later, and whether the winner changed too."""
+    """Find the full-time scores that were changed later, and whether the winner changed too.
+
+    One row per match, with its first and last score and the time of the last change. Anything
+    settled on the first score needs a second look.
+    """
     return fixtures.corrected_scores(FIXTURE_ROWS.read(spark, data_dir))
 
 
 def league_freshness(spark: SparkSession, data_dir: str, stale_hours: int = 24) -> DataFrame:
-    """Show each league's last polls, and flag the leagues that have missed the daily schedule."""
+    """Show each league's last polls, and flag the leagues that have missed the daily schedule.
+
+    ``hours_behind`` is measured from the newest poll of any league rather than from the clock, so
+    the report means the same on an old copy of the archive.
+    """
     return delivery.freshness(
         STANDING_ROWS.read(spark, data_dir), FIXTURE_ROWS.read(spark, data_dir), stale_hours
     )
 
 
 def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many fixtures and teams the polls cover per month, per year and overall."""
+    """Estimate how many fixtures and teams the polls cover per month, per year and overall.
+
+    Row counts are exact. The distinct counts come from sketches with an error of about 1%, which
+    spares shuffling every fixture id three times.
+    """
     return delivery.monthly_coverage(FIXTURE_ROWS.read(spark, data_dir))
 
 
 def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the usual and the worst delay from poll to load, to know how long to wait."""
+    """Estimate the usual and the worst delay from poll to load, to know how long to wait.
+
+    One row per dataset and month, in whole seconds. The count and the maximum are exact.
+    """
     return delivery.load_delays(
         FIXTURE_ROWS.read(spark, data_dir), STANDING_ROWS.read(spark, data_dir)
     )
@@ -80,7 +127,12 @@ def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def snapshot_anomaly_scores(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Score each standings poll from ``since`` on by how unusual its changes are for its league."""
+    """Score each standings poll from ``since`` on by how unusual its changes are for its league.
+
+    The baselines are learnt from the polls before ``since``. ``score`` is in standard deviations,
+    ``reason`` names the measure behind it, and ``suspicious`` marks the polls to hold back from the
+    marts.
+    """
     changes = anomalies.poll_changes(
         STANDING_ROWS.read(spark, data_dir), read_results(spark, data_dir)
     )

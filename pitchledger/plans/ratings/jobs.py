@@ -7,20 +7,35 @@ from pitchledger.plans.ratings import elo, networks, strengths
 
 
 def team_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the teams that are linked by any chain of matches."""
+    """Group the teams that are linked by any chain of matches.
+
+    Ratings can be compared only within such a network. Its id is its smallest team id.
+    """
     return networks.with_network_sizes(networks.network_ids(read_results(spark, data_dir)))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every team by playing through all results in order of time."""
+    """Rate every team by playing through all results in order of time.
+
+    Teams start at 1500 and carry their rating across competitions and seasons. Each match moves
+    points from the side that did worse than expected to the other; see ``elo.EloRules``.
+    """
     return elo.rate_teams(read_results(spark, data_dir))
 
 
 def bradley_terry_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each team's strength in a season, allowing for whom it played."""
+    """Fit each team's strength in a season, allowing for whom it played.
+
+    A strength of 1 is average, and a team twice as strong as another is expected to take two thirds
+    of the score. Unlike Elo, the order of the matches does not matter.
+    """
     return strengths.bradley_terry(read_results(spark, data_dir))
 
 
 def attack_defence_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each team's attacking and defensive factors to the goals of its league season."""
+    """Fit each team's attacking and defensive factors to the goals of its league season.
+
+    Both multiply the league's mean goals, so 1 is average, a high ``attack`` is good, and so is a
+    low ``defence``.
+    """
     return strengths.attack_and_defence(read_results(spark, data_dir))

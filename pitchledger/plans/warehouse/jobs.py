@@ -73,22 +73,38 @@ def _build_all(warehouse: Warehouse, data_dir: str, competition: str, strict: bo
 
 
 def stg_standings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Publish the view ``stg_standings``: one typed row per team and standings snapshot."""
+    """Publish the view ``stg_standings``: one typed row per team and standings snapshot.
+
+    It reads the first group of the first answer in each document. An unreadable value becomes null;
+    with ``strict`` it stops any query that reads its column.
+    """
     return STANDINGS.publish(STANDINGS.flatten(RAW_STANDINGS.read(spark, data_dir), strict))
 
 
 def stg_fixtures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Publish the view ``stg_fixtures``: one typed row per fixture and fixtures snapshot."""
+    """Publish the view ``stg_fixtures``: one typed row per fixture and fixtures snapshot.
+
+    Every status is kept. An unreadable value becomes null; with ``strict`` it stops any query that
+    reads its column.
+    """
     return FIXTURES.publish(FIXTURES.flatten(RAW_FIXTURES.read(spark, data_dir), strict))
 
 
 def stg_standings_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten all groups of the standings, which cups need and ``stg_standings`` leaves out."""
+    """Flatten all groups of the standings, which cups need and ``stg_standings`` leaves out.
+
+    Each row carries its load and its zero-based place among the answers, groups and teams, along
+    with the group's name, the goals per venue and the note on promotion or relegation.
+    """
     return staging.flatten_all_groups(RAW_STANDINGS.read(spark, data_dir)).drop("landed_at")
 
 
 def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw values that are not of their staging column's type."""
+    """List the raw values that are not of their staging column's type.
+
+    One row per load, list position and column, with the offending text. These are the values that
+    staging turns into nulls, so this is the list to clear before switching to strict mode.
+    """
     return staging.cast_failures(
         RAW_STANDINGS.read(spark, data_dir), RAW_FIXTURES.read(spark, data_dir)
     )
@@ -100,7 +116,12 @@ def mart_team_performance(
     out_dir: str | None = None,
     competition: str = FEATURED_COMPETITION,
 ) -> DataFrame:
-    """Rebuild and test the mart with one competition's latest table and points per game."""
+    """Rebuild and test the mart with one competition's latest table and points per game.
+
+    One row per team at the competition's newest update time. The name must match exactly, and a
+    team without a row at that time is left out. Failing tests are logged and stored in
+    ``test_results``.
+    """
     warehouse = _warehouse(spark, out_dir)
     mart = _build_team_performance(warehouse, data_dir, competition)
     warehouse.run_tests({marts.TEAM_PERFORMANCE: mart})
@@ -124,7 +145,10 @@ def mart_match_prediction(
 
 
 def mart_group_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the mart with the newest table of every group, so that cups are shown whole."""
+    """Rebuild the mart with the newest table of every group, so that cups are shown whole.
+
+    One row per league season, group and team, all from the same document.
+    """
     fields = [staging.GROUP_NAME, *STANDINGS.element_fields]
     all_groups = staging.flatten_all_groups(RAW_STANDINGS.read(spark, data_dir), fields)
     mart = marts.group_tables(all_groups)
@@ -195,7 +219,11 @@ def daily_run(
 def prediction_index_ranges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Check that the mart's indices can pass as percentages: each 0 to 100, together 100."""
+    """Check that the mart's indices can pass as percentages: each 0 to 100, together 100.
+
+    The dashboard shows them as such. The visitor's lower limit can push the sum up to 105, and the
+    row ``index_sum`` counts how often it does.
+    """
     ranges = {name: Range(F.col(name), 0, 100) for name in INDEX_OF_OUTCOME.values()}
     ranges["index_sum"] = Range(index_sum(), 100, 100)
     return check_ranges(_stored_mart(spark, data_dir, out_dir, marts.MATCH_PREDICTION), ranges)
@@ -204,7 +232,11 @@ def prediction_index_ranges(
 def dashboard_league_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Show the featured competition's table in rank order."""
+    """Show the featured competition's table in rank order.
+
+    Like all dashboard jobs it reads the mart in ``out_dir``, and builds it only if it is not there.
+    Rows that tie share a ``position``, and nulls come last.
+    """
     return dashboard.league_table(_stored_mart(spark, data_dir, out_dir, marts.TEAM_PERFORMANCE))
 
 
@@ -227,7 +259,10 @@ def dashboard_points_per_game(
 def dashboard_upcoming_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
-    """List the predictions from ``today`` on, by default the current UTC date."""
+    """List the predictions from ``today`` on, by default the current UTC date.
+
+    They come in order of kick-off, over all competitions, with the indices shown as percentages.
+    """
     mart = _stored_mart(spark, data_dir, out_dir, marts.MATCH_PREDICTION)
     return dashboard.upcoming_predictions(mart, today)
 
@@ -240,12 +275,18 @@ def dashboard_predictions_from_day(
 
 
 def archive_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw standings into rows for ``standing_rows``, the archive that the analyses read."""
+    """Turn raw standings into rows for ``standing_rows``, the archive that the analyses read.
+
+    Documents that report errors are left out. The time of landing becomes ``snapshot_at``.
+    """
     return extracts.archive_rows(STANDINGS, RAW_STANDINGS.read(spark, data_dir))
 
 
 def archive_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw fixtures into rows for ``fixture_rows``, the archive that the analyses read."""
+    """Turn raw fixtures into rows for ``fixture_rows``, the archive that the analyses read.
+
+    Documents that report errors are left out. The time of landing becomes ``snapshot_at``.
+    """
     return extracts.archive_rows(FIXTURES, RAW_FIXTURES.read(spark, data_dir))
 
 
@@ -256,7 +297,11 @@ def completed_fixtures_extract(
     season: str = "2024",
     status_filter: str = COMPLETED_FILTER,
 ) -> DataFrame:
-    """Replace the table ``completed_fixtures`` by one season's rows with the listed statuses."""
+    """Replace the table ``completed_fixtures`` by one season's rows with the listed statuses.
+
+    ``status_filter`` is written as in a request to the feed, with hyphens. Every poll of a fixture
+    stays; only rows that were delivered twice are merged.
+    """
     rows = extracts.fixtures_with_status(FIXTURE_ROWS.read(spark, data_dir), season, status_filter)
     return Table(spark, f"{output_folder(spark, out_dir)}/completed_fixtures").replace(rows)
 
@@ -264,7 +309,11 @@ def completed_fixtures_extract(
 def upsert_fixture_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the raw fixtures into ``fixture_state``, which has every fixture's newest known row."""
+    """Merge the raw fixtures into ``fixture_state``, which has every fixture's newest known row.
+
+    The table is seeded from the archive on first use. A document replaces a stored row only if it
+    landed strictly later, so old files can be loaded again without harm.
+    """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/fixture_state", ["fixture_id"])
     if not table.exists():
         incremental.seed_fixture_state(table, FIXTURE_ROWS.read(spark, data_dir))
@@ -275,7 +324,11 @@ def upsert_fixture_state(
 def replace_league_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring ``league_tables`` up to date, touching only league seasons with a newer snapshot."""
+    """Bring ``league_tables`` up to date, touching only league seasons with a newer snapshot.
+
+    The table is seeded from the archive on first use. A league season is always replaced whole, so
+    it never mixes two snapshots; ``source`` and ``as_of`` tell which one it shows.
+    """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/league_tables", LEAGUE_SEASON)
     if not table.exists():
         incremental.seed_league_tables(table, STANDING_ROWS.read(spark, data_dir))
@@ -286,7 +339,12 @@ def replace_league_tables(
 def backfill_season(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: str = "2023"
 ) -> DataFrame:
-    """Reprocess one season from raw documents into ``fixture_history``, and summarise the table."""
+    """Reprocess one season from raw documents into ``fixture_history``, and summarise the table.
+
+    The table is seeded from the archive on first use. Only leagues with raw rows of that season are
+    replaced. The result has the size of every stored league season and whether it was
+    ``backfilled``.
+    """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/fixture_history", LEAGUE_SEASON)
     if not table.exists():
         incremental.seed_staged_fixtures(table, FIXTURE_ROWS.read(spark, data_dir))

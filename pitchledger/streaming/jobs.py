@@ -49,7 +49,11 @@ def load_snapshot_files(
 def stream_stage_fixtures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Validate arriving fixtures documents and append their rows to a staging table."""
+    """Validate arriving fixtures documents and append their rows to a staging table.
+
+    Unlike the staging view, the table is stored, so each document is parsed only once. Unreadable
+    documents and those that report errors go to a quarantine table with their text.
+    """
     runner = _runner(spark, out_dir, "stage_fixtures", interval)
     return documents.stage_fixtures(RAW_FIXTURES.stream(spark, data_dir), runner).select(
         "load_id",
@@ -70,7 +74,11 @@ def stream_stage_fixtures(
 def stream_latest_standings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep every team's latest standing in every league season up to date."""
+    """Keep every team's latest standing in every league season up to date.
+
+    The feed's own update time decides, so a late, older document changes nothing. Teams are never
+    removed.
+    """
     runner = _runner(spark, out_dir, "latest_standings", interval)
     return documents.latest_standings(RAW_STANDINGS.stream(spark, data_dir), runner)
 
@@ -78,7 +86,11 @@ def stream_latest_standings(
 def stream_prediction_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Predict fixtures as they arrive, and withdraw those that start or are cancelled."""
+    """Predict fixtures as they arrive, and withdraw those that start or are cancelled.
+
+    Only a fixture's newest document counts. The standings are those in the archive when the stream
+    starts.
+    """
     runner = _runner(spark, out_dir, "prediction_refresh", interval)
     return documents.refresh_predictions(
         RAW_FIXTURES.stream(spark, data_dir), STANDING_ROWS.read(spark, data_dir), runner
@@ -88,7 +100,11 @@ def stream_prediction_refresh(
 def stream_ingest_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count, hour by hour, the documents that were accepted, rejected and loaded late."""
+    """Count, hour by hour, the documents that were accepted, rejected and loaded late.
+
+    A load counts in the UTC hour in which its file landed, however late it arrives. Late means more
+    than two hours from landing to loading.
+    """
     raw = union_labelled(
         "dataset",
         {
@@ -102,7 +118,11 @@ def stream_ingest_health(
 def stream_final_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep a feed with one entry for each match that has finished."""
+    """Keep a feed with one entry for each match that has finished.
+
+    The entry is the earliest poll that showed the final score, as a notification would have sent
+    it; later corrections do not change it. ``minutes_after_kickoff`` shows how quick the feed was.
+    """
     runner = _runner(spark, out_dir, "final_scores", interval)
     return scores.final_scores(FIXTURE_ROWS.stream(spark, data_dir), runner)
 
@@ -110,7 +130,10 @@ def stream_final_scores(
 def stream_live_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep league totals up to date, taking back results that are corrected or withdrawn."""
+    """Keep league totals up to date, taking back results that are corrected or withdrawn.
+
+    The stored totals always equal those of ``table_from_results`` over the rows that have arrived.
+    """
     runner = _runner(spark, out_dir, "live_table", interval)
     return scores.live_table(FIXTURE_ROWS.stream(spark, data_dir), runner)
 
@@ -118,7 +141,11 @@ def stream_live_table(
 def stream_feed_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Group each league's polls into unbroken runs, so that outages show as breaks."""
+    """Group each league's polls into unbroken runs, so that outages show as breaks.
+
+    A pause of more than eight days ends a run, since most leagues are polled weekly. A late poll
+    can lengthen a run or join two.
+    """
     runner = _runner(spark, out_dir, "feed_runs", interval)
     return polls.feed_runs(FIXTURE_ROWS.stream(spark, data_dir), runner)
 
@@ -126,7 +153,11 @@ def stream_feed_runs(
 def stream_standings_lag(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Measure how long the standings take to reflect each finished match."""
+    """Measure how long the standings take to reflect each finished match.
+
+    The lag runs from kick-off to the first poll of the host's standing that was updated on the
+    match's day or later. It is null while no such poll has come within 21 days.
+    """
     runner = _runner(spark, out_dir, "standings_lag", interval)
     return polls.standings_lag(
         FIXTURE_ROWS.stream(spark, data_dir), STANDING_ROWS.stream(spark, data_dir), runner

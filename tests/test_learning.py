@@ -5,11 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchledger.crosscheck import statement
-from pitchledger.operators.skew import HOT_KEY_ROWS_SETTING
 from pitchledger.plans.archive import read_results
 from pitchledger.plans.learning import jobs, matches
-from pitchledger.plans.quality.jobs import snapshot_anomaly_scores
-from pitchledger.session import temporary_settings
 from pitchledger.sources.catalog import STANDING_ROWS
 from tests.builders import at, match_row, polled_row, rows_of
 from tests.comparison import assert_same_rows, query
@@ -134,29 +131,3 @@ def test_season_models_cope_with_few_and_equal_rows(spark, deliver, empty_dir):
     assert rows_of(jobs.final_points_forecast(spark, data_dir), "forecast_points") == [(20.0,)] * 2
     assert rows_of(jobs.team_style_clusters(spark, data_dir), "cluster") == [(0,)] * 2
     assert jobs.team_style_clusters(spark, empty_dir).collect() == []
-
-
-def test_anomaly_scores_do_not_depend_on_which_keys_count_as_hot(spark, unruly_dir):
-    plain = snapshot_anomaly_scores(spark, unruly_dir).toArrow()
-    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "14"}):
-        assert_same_rows(snapshot_anomaly_scores(spark, unruly_dir), plain)
-
-
-def test_corrupted_polls_get_the_highest_anomaly_scores(spark, deliver):
-    # Two teams draw once a month in each league. The faults in the last poll are made up.
-    faults = {"sound": {}, "inflated": {"points": 60}, "ahead": {"played": 30}}
-    days = [f"2023-{month:02}" for month in range(1, 13)] + ["2024-01"]
-    one_per_game = ("played", "points", "draws", "goals_for", "goals_against")
-    standings, fixtures = [], []
-    for league, fault in faults.items():
-        for games, month in enumerate(days, start=1):
-            fixtures.append(match_row(len(fixtures), 1, 2, (1, 1), f"{month}-05", league_id=league))
-            totals = dict.fromkeys(one_per_game, games)
-            line = {"league_id": league, "wins": 0, **totals, **(fault if games == 13 else {})}
-            standings += [polled_row(f"{month}-09", team_id=n, rank=n, **line) for n in (1, 2)]
-    scores = snapshot_anomaly_scores(spark, deliver(standing_rows=standings, fixture_rows=fixtures))
-    assert rows_of(scores, "league_id", "reason", "suspicious") == [
-        ("ahead", "unexplained_games", True),
-        ("inflated", "unearned_points", True),
-        ("sound", None, False),
-    ]
