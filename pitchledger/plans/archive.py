@@ -66,6 +66,15 @@ def is_result() -> Column:
     return is_finished() & is_league_match() & F.isnotnull("fixture_date") & has_score
 
 
+def outcome_of(home_goals: str, away_goals: str) -> Column:
+    """``HOME``, ``DRAW`` or ``AWAY`` by the given goal columns; null without a score."""
+    return (
+        F.when(F.expr(f"{home_goals} > {away_goals}"), "HOME")
+        .when(F.expr(f"{home_goals} = {away_goals}"), "DRAW")
+        .when(F.expr(f"{home_goals} < {away_goals}"), "AWAY")
+    )
+
+
 def points_for(scored: str, conceded: str) -> Column:
     """The points that a side earns with the given goal columns."""
     return (
@@ -115,11 +124,7 @@ def newest_fixtures(fixture_rows: DataFrame) -> DataFrame:
 
 def as_matches(fixtures: DataFrame) -> DataFrame:
     """Who plays whom and when, with the score and ``outcome`` after normal time, if any."""
-    outcome = (
-        F.when(F.expr("fulltime_home_goals > fulltime_away_goals"), "HOME")
-        .when(F.expr("fulltime_home_goals = fulltime_away_goals"), "DRAW")
-        .when(F.expr("fulltime_home_goals < fulltime_away_goals"), "AWAY")
-    )
+    outcome = outcome_of("fulltime_home_goals", "fulltime_away_goals")
     return fixtures.select("fixture_id", *MATCH_COLUMNS, outcome.alias("outcome"))
 
 

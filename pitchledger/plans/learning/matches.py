@@ -52,7 +52,7 @@ def describe_matches(fixtures: DataFrame, standing_rows: DataFrame, trains: Colu
     """
     year = F.year(utc_date("fixture_date"))
     fixtures = checkpoint(fixtures.withColumn("is_training", trains))
-    totals = (F.sum(name).alias(name) for name in ORDINARY_RATES)
+    totals = (F.try_sum(name).alias(name) for name in ORDINARY_RATES)
     years = (
         team_games(fixtures.where("is_training"))
         .groupBy("team_id", year.alias("year"))

@@ -30,7 +30,7 @@ def midway_examples(standing_rows: DataFrame) -> DataFrame:
         *TEAM_SEASON,
         "played as midway_played",
         "points as midway_points",
-        "coalesce(goals_diff, goals_for - goals_against, 0) as midway_goals_diff",
+        "coalesce(goals_diff, try_subtract(goals_for, goals_against), 0) as midway_goals_diff",
         "final_played",
         "final_points",
     )

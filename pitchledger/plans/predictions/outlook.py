@@ -96,7 +96,8 @@ def against_average_rival(
 
     def of_the_others(name: str) -> Column:
         is_known = F.count(name).over(league) > F.isnotnull(name).cast("int")
-        return F.when(is_known, F.sum(name).over(league) - F.coalesce(name, F.lit(0))).alias(name)
+        total = F.try_subtract(F.try_sum(name).over(league), F.coalesce(name, F.lit(0)))
+        return F.when(is_known, total).alias(name)
 
     rival = F.struct(*map(of_the_others, LINE_FIGURES)).alias("rival")
     teams = current_standings.select(*TEAM_SEASON, standing_line().alias("own"), rival)

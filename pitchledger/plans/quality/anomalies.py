@@ -50,13 +50,16 @@ def poll_changes(standing_rows: DataFrame, results: DataFrame) -> DataFrame:
         counted = timeline.with_running_totals(events, {"known_games": F.col("games")})
         return timeline.with_previous(counted.where("games = 0"), "previous", F.struct(*figures))
 
+    lines = identified_standings(standing_rows).withColumns(
+        {name: F.col(name).cast("double") for name in _FIGURES}
+    )
     kickoffs = checkpoint(
         team_games(results).selectExpr(*TEAM_SEASON, "fixture_date as snapshot_at", "1 as games")
     )
-    step = F.struct(*(F.expr(f"double({name}) - previous.{name} as {name}") for name in figures))
+    step = F.struct(*(F.expr(f"{name} - previous.{name} as {name}") for name in figures))
     values = (F.expr(f"double({measure}) as {name}") for name, measure in MEASURES.items())
     return (
-        TEAM_POLLS.run(steps, identified_standings(standing_rows), kickoffs)
+        TEAM_POLLS.run(steps, lines, kickoffs)
         .withColumn("step", step)
         .groupBy(*_POLL)
         .agg(F.count("*").alias("teams"), *values)

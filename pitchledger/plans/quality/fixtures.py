@@ -9,7 +9,13 @@ from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import micros, micros_between
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.timeline import Timeline
-from pitchledger.plans.archive import FIXTURE_POLLS, is_finished, is_pending, is_unplayed
+from pitchledger.plans.archive import (
+    FIXTURE_POLLS,
+    is_finished,
+    is_pending,
+    is_unplayed,
+    outcome_of,
+)
 from pitchledger.plans.warehouse.marts import unplayed_fixtures
 
 
@@ -114,6 +120,9 @@ def corrected_scores(fixture_rows: DataFrame) -> DataFrame:
             "last.home as last_home",
             "last.away as last_away",
             "last_changed_at",
-            "sign(first.home - first.away) != sign(last.home - last.away) as outcome_changed",
+        )
+        .withColumn(
+            "outcome_changed",
+            outcome_of("first_home", "first_away") != outcome_of("last_home", "last_away"),
         )
     )

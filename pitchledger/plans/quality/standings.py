@@ -24,7 +24,10 @@ ROW_RULES = {
 
 def rule_violations(standing_rows: DataFrame) -> DataFrame:
     """Per league and rule of ``ROW_RULES``: the rows that could be checked, and those that fail."""
-    verdicts = standing_rows.select(
+    # As decimals, even absurd figures fail a rule instead of overflowing.
+    figures = (name for name, kind in standing_rows.dtypes if kind == "bigint" and name != "row_id")
+    widened = standing_rows.withColumns({n: F.expr(f"{n}::decimal(19,0)") for n in figures})
+    verdicts = widened.select(
         "row_id", "league_id", *(F.expr(holds).alias(rule) for rule, holds in ROW_RULES.items())
     ).distinct()
     tallies = (

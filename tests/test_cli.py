@@ -14,6 +14,13 @@ def test_help_and_readme_list_every_job(capsys):
     assert [name for name in all_jobs() if name not in shown or f"`{name}`" not in readme] == []
 
 
+@pytest.mark.parametrize("name", ["approx_monthly_coverage", "daily_run", "league_tables_as_of"])
+def test_a_job_explains_itself(capsys, name):
+    with pytest.raises(SystemExit, match="0"):
+        main([name, "--help"])
+    assert all_jobs()[name].__doc__.split()[0] in capsys.readouterr().out
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, deliver, out_dir):
     polls = [polled_row(f"2024-0{month}-01", team_id=1, points=month) for month in (5, 6, 7)]
     data_dir = deliver(standing_rows=polls)
