@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 LANDED = "landed"
 
 _FIRST_ERROR_STATUS = 400
+# A fetcher may number its responses anew on each run, so the time is part of their identity.
+_CALL = ["response_id", "fetched_at"]
 _RECEIPT_SCHEMA = "response_id bigint, fetched_at timestamp, outcome string, file_path string"
 
 
@@ -80,17 +82,15 @@ def assign_names(checked: DataFrame, landed_before: DataFrame) -> DataFrame:
     Stamps have whole seconds, so two responses can ask for the same path. It stays with a
     response that has landed before, and otherwise goes to the one fetched first.
     """
-    claim = ["file_path", "response_id", "fetched_at"]
+    claim = ["file_path", *_CALL]
     claims = landed_before.select(*claim, F.lit(False).alias("is_new")).unionByName(
         checked.where("file_path is not null").select(*claim, F.lit(True).alias("is_new"))
     )
-    owners = first_per_key(claims, ["file_path"], "is_new", "fetched_at", "response_id")
-    contest = F.when(F.col("owner") == F.col("response_id"), LANDED).otherwise("name_taken")
-    return lookup(
-        checked, owners.selectExpr("file_path", "response_id as owner"), ["file_path"]
-    ).select(
-        "response_id", "fetched_at", F.coalesce("rejection", contest).alias("outcome"), "file_path"
-    )
+    winners = first_per_key(claims, ["file_path"], "is_new", "fetched_at", "response_id")
+    owners = winners.select("file_path", F.struct(*_CALL).alias("owner"))
+    contest = F.when(F.col("owner") == F.struct(*_CALL), LANDED).otherwise("name_taken")
+    outcome = F.coalesce("rejection", contest).alias("outcome")
+    return lookup(checked, owners, ["file_path"]).select(*_CALL, outcome, "file_path")
 
 
 class LandingZone:
@@ -99,7 +99,7 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.receipts = Table(spark, f"{root}/receipts", _RECEIPT_SCHEMA)
-        self.rejected = KeyedTable(spark, f"{root}/rejected", ["response_id"])
+        self.rejected = KeyedTable(spark, f"{root}/rejected", _CALL)
 
     def landed(self) -> DataFrame:
         """The receipts of all responses that have a snapshot."""
@@ -114,13 +114,13 @@ class LandingZone:
         repeated after a stop thus makes the same decisions and only fills in the missing files.
         """
         checked = check_responses(responses, targets, feeds)
-        unseen = checkpoint(checked.join(self.receipts.read(), "response_id", "left_anti"))
+        unseen = checkpoint(checked.join(self.receipts.read(), _CALL, "left_anti"))
         self.receipts.append(assign_names(unseen, self.landed()))
 
         receipts = self.receipts.read()
-        decided = responses.join(receipts.drop("fetched_at"), "response_id")
+        decided = responses.join(receipts, _CALL)
         is_landed = F.col("outcome") == LANDED
         files = decided.where(is_landed).selectExpr("file_path", "body as raw_data")
         logger.info("Stored %d new snapshots in %s", write_snapshots(files, self.root), self.root)
         self.rejected.upsert(decided.where(~is_landed))
-        return receipts.join(responses, "response_id", "left_semi")
+        return receipts.join(responses, _CALL, "left_semi")

@@ -89,7 +89,8 @@ def after_each_matchday(results: DataFrame) -> DataFrame:
         )
     )
     # The list is bounded by the calendar: one date per day on which the league played.
-    calendars = team_days.groupBy(*LEAGUE_SEASON).agg(F.collect_set("day").alias("matchdays"))
+    matchdays = F.sort_array(F.collect_set("day")).alias("matchdays")
+    calendars = team_days.groupBy(*LEAGUE_SEASON).agg(matchdays)
     by_day = Window.partitionBy(*TEAM_SEASON).orderBy("day")
     running = team_days.withColumns(
         {
@@ -98,12 +99,11 @@ def after_each_matchday(results: DataFrame) -> DataFrame:
             "next_day": F.lead("day").over(by_day),
         }
     )
-    covered = F.expr(
-        "filter(matchdays, d -> (is_first or d >= day) and (next_day is null or d < next_day))"
-    )
+    start = F.expr("if(is_first, 1, array_position(matchdays, day))")
+    stop = F.expr("coalesce(array_position(matchdays, next_day), size(matchdays) + 1)")
     return (
         lookup(running, calendars, LEAGUE_SEASON)
-        .withColumn("matchday", F.explode(covered))
+        .withColumn("matchday", F.explode(F.slice("matchdays", start, stop - start)))
         .selectExpr(
             *LEAGUE_SEASON,
             "matchday",

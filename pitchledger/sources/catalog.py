@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.operators.joins import union_labelled
-from pitchledger.sources.folders import Folder, glob_escape
+from pitchledger.sources.folders import Folder, file_stream, glob_escape
 from pitchledger.sources.snapshots import read_snapshots, stream_snapshots
 
 _CATALOG_PREFIX = "catalog:"
@@ -61,7 +61,7 @@ class Source:
         self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
     ) -> DataFrame:
         """The rows of the source as they arrive."""
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(spark, files_per_batch)
         if data_dir.startswith(_CATALOG_PREFIX):
             rows = reader.table(self._table_name(data_dir))
         elif folders := self._folders_to_read(spark, data_dir):

@@ -1,8 +1,14 @@
-"""The few file system calls that the DataFrame API lacks, for any URI that Spark can read."""
+"""Working with folders on any file system that Spark can read."""
 
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default, one a week older than the rest is skipped."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def glob_escape(path: str) -> str:

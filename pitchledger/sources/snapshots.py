@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.times import parse_stamp
 from pitchledger.operators.joins import union_all
-from pitchledger.sources.folders import Folder
+from pitchledger.sources.folders import Folder, file_stream
 
 _UNSAFE = "|".join(
     (
@@ -121,7 +121,7 @@ def stream_snapshots(
     spark: SparkSession, root: str, folders: Sequence[str], files_per_batch: int
 ) -> DataFrame:
     """A stream with one raw row per non-empty file that arrives in the ``folders`` of ``root``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
     paths = (posixpath.join(root, folder) for folder in folders)
     texts = (reader.text(path, wholetext=True, recursiveFileLookup=True) for path in paths)
     return union_all(_as_raw_rows(folder_texts, root) for folder_texts in texts)

@@ -113,14 +113,14 @@ def first_reflections(events: DataFrame, horizon_days: int) -> DataFrame:
     daily_firsts = (
         events.where("fixture_id is null")
         .groupBy(*TEAM_SEASON, "day", "covers_day")
-        .agg(F.min("instant").alias("instant"))
-        .groupBy(*TEAM_SEASON, block.alias("block"))
-        .agg(F.collect_list(F.struct("day", "covers_day", "instant")).alias("polls"))
+        .agg(F.min("instant").alias("polled_at"))
+        .withColumn("block", block)
+        .withColumnRenamed("day", "poll_day")
     )
-    later_at = F.expr("array_min(filter(polls, p -> p.day > day and p.covers_day >= day).instant)")
+    later_at = F.expr("if(poll_day > day and covers_day >= day, polled_at, null)")
     in_time = micros_between("instant", "first_at") <= micros(horizon_days * DAY)
     return (
-        lookup(matches, daily_firsts, [*TEAM_SEASON, "block"])
+        matches.join(daily_firsts, [*TEAM_SEASON, "block"], "left")
         .groupBy(*TEAM_SEASON, "fixture_id", "instant")
         .agg(F.min(F.coalesce("same_day_at", later_at)).alias("first_at"))
         .select(

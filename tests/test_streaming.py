@@ -1,6 +1,7 @@
 """Streams must end in the same rows whatever the order of arrival, the batches and the stops."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -154,6 +155,17 @@ def test_each_file_is_loaded_once_and_left_as_it_is(spark, tmp_path, out_dir):
     assert {file.stem: file.read_text() for file in folder.iterdir()} == contents | {"b": "{}"}
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_loaded(spark, tmp_path, out_dir):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    loader = RawLoader(spark, str(tmp_path), ["inbox"], out_dir)
+    for name, changed in (("new.json", at("2024-09-30")), ("restored.json", at("2021-01-01"))):
+        (folder / name).write_text("{}")
+        os.utime(folder / name, (changed.timestamp(), changed.timestamp()))
+        load_new_files(spark, [loader])
+    assert loader.loaded().count() == 2
+
+
 def test_files_give_the_same_rows_directly_and_once_loaded(spark, tmp_path, out_dir):
     root = tmp_path / "files"
     for fixture_id, folder in enumerate(("fixtures", "fixtures_completed")):

@@ -149,7 +149,7 @@ def test_a_daily_run_can_stop_after_any_stage_and_start_again(spark, deliver, ou
     assert [(row[0], row[4]) for row in first] == [(5, 3)]
     assert rows_of(spark.table("mart_match_prediction"), "home_form") == [("W",)]
 
-    next_day = response_row(4, envelope([listed_fixture(7)]), "2024-10-02", endpoint="fixtures")
+    next_day = response_row(2, envelope([listed_fixture(7)]), "2024-10-02", endpoint="fixtures")
     deliver(api_responses=[next_day])
     second = rows_of(jobs.daily_run(spark, data_dir, out_dir))
     assert second[:1] == first and [row[0] for row in second] == [5, 7]
