@@ -10,6 +10,7 @@ Jobs are given a ``data_dir``, and a source is looked for there in this order:
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitchledger.operators.joins import union_labelled
 from pitchledger.sources.folders import Folder, file_stream, glob_escape
@@ -43,18 +44,13 @@ class Source:
     holds_documents: bool = False
     snapshot_folders: tuple[str, ...] = ()
 
-    @property
-    def columns(self) -> list[str]:
-        """The declared columns. Any others that the stored table has are ignored."""
-        return [column.split()[0] for column in self.schema.split(",")]
-
     def path(self, data_dir: str) -> str:
         """Where the source lies in ``data_dir`` as Parquet."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the source."""
-        rows = self._scan(spark, data_dir).select(*self.columns)
+        rows = self._as_declared(self._scan(spark, data_dir))
         return _ready_for_parsing(rows, rows) if self.holds_documents else rows
 
     def stream(
@@ -72,11 +68,15 @@ class Source:
                 # A stream takes a single file only in the form of a pattern.
                 path = f"{glob_escape(data_dir)}/{{{self.name}.parquet}}"
             rows = reader.schema(self.schema).parquet(path)
-        rows = rows.select(*self.columns)
+        rows = self._as_declared(rows)
         if self.holds_documents:
             return _ready_for_parsing(rows, self._scan(spark, data_dir))
         return rows
 
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns and types, whatever else the stored table has."""
+        return rows.to(StructType.fromDDL(self.schema))
+
     def _scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
         if data_dir.startswith(_CATALOG_PREFIX):
             return spark.read.table(self._table_name(data_dir))

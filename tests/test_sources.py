@@ -101,8 +101,10 @@ def test_a_file_landed_when_its_name_says_and_else_when_it_was_written(spark, ou
 def test_a_source_can_be_a_catalog_table(spark, deliver):
     rows = FIXTURE_ROWS.read(spark, deliver(fixture_rows=[match_row(5, 1, 2)]))
     spark.sql("CREATE DATABASE polled")
-    rows.write.saveAsTable("polled.fixture_rows")
-    assert rows_of(FIXTURE_ROWS.read(spark, "catalog:polled")) == rows_of(rows)
+    stored = rows.withColumns({"fixture_id": F.col("fixture_id").cast("int"), "note": F.lit("x")})
+    stored.write.saveAsTable("polled.fixture_rows")
+    read_back = FIXTURE_ROWS.read(spark, "catalog:polled")
+    assert (read_back.dtypes, rows_of(read_back)) == (rows.dtypes, rows_of(rows))
 
 
 def test_loop_state_keeps_a_realistic_size_estimate(spark, capsys):
