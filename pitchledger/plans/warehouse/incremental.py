@@ -10,7 +10,7 @@ from pitchledger.config import LEAGUE_SEASON, TEAM_SEASON
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.selection import at_group_maximum, first_per_key
 from pitchledger.plans.archive import identified_standings, newest_fixtures
-from pitchledger.plans.warehouse.staging import FIXTURES, newest_document_first
+from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, newest_document_first
 from pitchledger.sources.tables import KeyedTable
 
 _FIXTURE_STATE = (
@@ -34,13 +34,14 @@ def seed_fixture_state(table: KeyedTable, fixture_rows: DataFrame) -> None:
     table.replace(newest.selectExpr(*_FIXTURE_STATE, "snapshot_at as seen_at", "'kept' as action"))
 
 
-def merge_fixture_state(table: KeyedTable, staged_fixtures: DataFrame) -> None:
+def merge_fixture_state(table: KeyedTable, raw_fixtures: DataFrame) -> None:
     """Insert new fixtures, and update those with a document that is newer than the stored row.
 
     ``action`` records how a row came to be there: ``kept`` from the seed, ``inserted`` or
     ``updated``.
     """
-    identified = staged_fixtures.where("fixture_id is not null")
+    staged = FIXTURES.only(*_FIXTURE_STATE).flatten(raw_fixtures)
+    identified = staged.where("fixture_id is not null")
     newest = first_per_key(identified, ["fixture_id"], *newest_document_first())
     stored = table.read().selectExpr("fixture_id", "seen_at as stored_at")
     table.upsert(
@@ -61,9 +62,9 @@ def seed_league_tables(table: KeyedTable, standing_rows: DataFrame) -> None:
     table.replace(last.selectExpr(*_TABLE_LINE, "'archive' as source", "snapshot_at as as_of"))
 
 
-def refresh_league_tables(table: KeyedTable, staged_standings: DataFrame) -> None:
+def refresh_league_tables(table: KeyedTable, raw_standings: DataFrame) -> None:
     """Replace, whole, each league season that has a document newer than its stored table."""
-    staged = identified_standings(staged_standings)
+    staged = identified_standings(STANDINGS.only(*_TABLE_LINE).flatten(raw_standings))
     staged = staged.withColumn("recency", F.struct("landed_at", "load_id"))
     newest = at_group_maximum(staged, LEAGUE_SEASON, "team_id", "recency", "position")
     stored = table.read().groupBy(*LEAGUE_SEASON).agg(F.max("as_of").alias("stored_at"))
@@ -80,9 +81,10 @@ def seed_staged_fixtures(table: KeyedTable, fixture_rows: DataFrame) -> None:
     table.replace(once.drop("row_id").withColumn("backfilled", F.lit(False)))
 
 
-def backfill(table: KeyedTable, staged_fixtures: DataFrame, season: str) -> None:
-    """Replace the stored ``season`` of every league that the staged rows cover."""
-    covered = staged_fixtures.where(F.isnotnull("league_id") & (F.col("season") == season))
+def backfill(table: KeyedTable, raw_fixtures: DataFrame, season: str) -> None:
+    """Replace the stored ``season`` of every league that the raw documents cover."""
+    staged = FIXTURES.flatten(raw_fixtures)
+    covered = staged.where(F.isnotnull("league_id") & (F.col("season") == season))
     table.upsert(covered.select(*FIXTURES.columns).withColumn("backfilled", F.lit(True)))
 
 

@@ -44,9 +44,12 @@ def _build_team_performance(
 def _build_match_prediction(
     warehouse: Warehouse, data_dir: str, statuses: Sequence[str] = UNPLAYED_STATUSES
 ) -> DataFrame:
-    standings = STANDINGS.flatten(RAW_STANDINGS.read(warehouse.spark, data_dir))
     raw_fixtures = _mentioning(RAW_FIXTURES.read(warehouse.spark, data_dir), *statuses)
-    mart = marts.match_prediction(standings, FIXTURES.flatten(raw_fixtures), statuses=statuses)
+    mart = marts.match_prediction(
+        marts.PREDICTION_STANDINGS.flatten(RAW_STANDINGS.read(warehouse.spark, data_dir)),
+        marts.PREDICTION_FIXTURES.flatten(raw_fixtures),
+        statuses=statuses,
+    )
     return warehouse.publish_mart(marts.MATCH_PREDICTION, mart)
 
 
@@ -317,7 +320,7 @@ def upsert_fixture_state(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/fixture_state", ["fixture_id"])
     if not table.exists():
         incremental.seed_fixture_state(table, FIXTURE_ROWS.read(spark, data_dir))
-    incremental.merge_fixture_state(table, FIXTURES.flatten(RAW_FIXTURES.read(spark, data_dir)))
+    incremental.merge_fixture_state(table, RAW_FIXTURES.read(spark, data_dir))
     return table.read()
 
 
@@ -332,7 +335,7 @@ def replace_league_tables(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/league_tables", LEAGUE_SEASON)
     if not table.exists():
         incremental.seed_league_tables(table, STANDING_ROWS.read(spark, data_dir))
-    incremental.refresh_league_tables(table, STANDINGS.flatten(RAW_STANDINGS.read(spark, data_dir)))
+    incremental.refresh_league_tables(table, RAW_STANDINGS.read(spark, data_dir))
     return table.read()
 
 
@@ -348,6 +351,5 @@ def backfill_season(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/fixture_history", LEAGUE_SEASON)
     if not table.exists():
         incremental.seed_staged_fixtures(table, FIXTURE_ROWS.read(spark, data_dir))
-    raw = _mentioning(RAW_FIXTURES.read(spark, data_dir), season)
-    incremental.backfill(table, FIXTURES.flatten(raw), season)
+    incremental.backfill(table, _mentioning(RAW_FIXTURES.read(spark, data_dir), season), season)
     return incremental.league_season_sizes(table.read())

@@ -17,12 +17,13 @@ from pitchledger.operators.selection import at_group_maximum
 from pitchledger.plans.archive import identified_standings, latest_per_team
 from pitchledger.plans.predictions.formula import (
     FEATURE_COLUMNS,
+    LINE_FIGURES,
     PREDICTION_COLUMNS,
     predict,
     standing_line,
     with_sides,
 )
-from pitchledger.plans.warehouse.staging import newest_document_first
+from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, newest_document_first
 from pitchledger.sources.workspace import checkpoint
 
 TEAM_PERFORMANCE = "mart_team_performance"
@@ -40,6 +41,10 @@ FIXTURE_IDENTITY = (
     "away_team_name",
 )
 
+# What the prediction mart reads of each staging model.
+PREDICTION_STANDINGS = STANDINGS.only("team_id", *LINE_FIGURES, "form", "updated_at")
+PREDICTION_FIXTURES = FIXTURES.only(*FIXTURE_IDENTITY, "status_short")
+
 # The staging columns that the performance mart passes on, in the mart's order.
 _PERFORMANCE_COLUMNS = (
     "season",

@@ -5,7 +5,8 @@ that report errors are read like any other.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ class StagingModel:
         """The columns of the published view."""
         return [*LEAGUE_SEASON, *(f.name for f in self.document_fields + self.element_fields)]
 
+    def only(self, *columns: str) -> Self:
+        """This model with just the named fields, which saves decoding the others.
+
+        Catalyst cannot prune them itself, because a list is decoded by a single expression.
+        """
+        return replace(
+            self,
+            element_fields=tuple(f for f in self.element_fields if f.name in columns),
+            document_fields=tuple(f for f in self.document_fields if f.name in columns),
+        )
+
     def flatten(self, raw: DataFrame, strict: bool = False) -> DataFrame:
         """The staged rows of ``raw``, with their document's id and times and their ``position``.
 

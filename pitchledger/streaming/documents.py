@@ -61,7 +61,8 @@ def latest_standings(raw_standings: DataFrame, runner: StreamRunner) -> DataFram
     figures = ("team_name", "rank", "points", "played", "goals_diff")
     origin = ("updated_at", "load_id")
     latest = (
-        STANDINGS.flatten(raw_standings)
+        STANDINGS.only("team_id", *figures, "updated_at")
+        .flatten(raw_standings)
         .where(all_present(*TEAM_SEASON, "updated_at"))
         .groupBy(*TEAM_SEASON)
         .agg(F.max_by(F.struct(*figures, *origin), _recency("updated_at")).alias("line"))
@@ -84,7 +85,8 @@ def refresh_predictions(
     """
     lines = latest_lines(standing_rows)
     newest = (
-        FIXTURES.flatten(raw_fixtures)
+        FIXTURES.only(*PAIRING, "status_short")
+        .flatten(raw_fixtures)
         .where("fixture_id is not null")
         .groupBy("fixture_id")
         .agg(F.max_by(F.struct(*PAIRING, "status_short"), _recency()).alias("newest"))
