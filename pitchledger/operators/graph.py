@@ -18,6 +18,7 @@ from pitchledger.sources.workspace import checkpoint, materialize
 
 # Arrow batches (10,000 links each by default) that a task contracts at a time.
 _BATCHES_AT_ONCE = 100
+_LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -26,7 +27,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``left`` and ``right`` name bigint columns. Loops and edges with a null end are ignored.
     """
     links = edges.select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
-    links = checkpoint(_collapse_in_tasks(links.where("node != parent").distinct()))
+    links = checkpoint(links.where("node != parent").distinct())
+    # The more links a task holds, the more it collapses, so they are packed as tightly as fits.
+    links = checkpoint(_collapse_in_tasks(links.coalesce(links.count() // _LINKS_PER_TASK + 1)))
     while not _only_stars(links):
         links = materialize(_collapse_in_tasks(_small_star(_large_star(links))))
     roots = links.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
