@@ -2,14 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.llm import sentence_pieces
+from pitchledger.llm.decontamination import find_contamination
 from pitchledger.llm.exact_dedup import find_copies
 from pitchledger.llm.jaccard import find_near_copies
+from pitchledger.llm.language_id import fit_language_model, identify_languages
+from pitchledger.llm.license_scan import find_licenses
 from pitchledger.llm.line_dedup import drop_repeated_lines
+from pitchledger.llm.secret_scan import PATTERNS, find_secrets
 from pitchledger.llm.token_files import read_token_files, write_token_files
+from pitchledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from pitchledger.sources.workspace import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -67,3 +72,66 @@ def token_files(
     write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds half of a ``benchmark`` item or more, and where."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    tiles = F.transform("tiles", lambda t: F.concat_ws(":", t.item_start, t.doc_start, t["length"]))
+    report = find_contamination(docs, benchmark).drop("text_key")
+    return report.withColumn("tiles", F.array_join(tiles, ","))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's secrets as ``kind:start:end``, and count those that patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with its licenses. The ``base`` columns cover mentions by name."""
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("matches", lambda match: match.mention)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) as n_base",
+        "array_min(base.start) as first_word",
+        "array_max(base.start) as last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') as base_labels",
+        "array_join(labels, ',') as labels",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with a fifth of the ``labels`` held out for evaluation."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    scores = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a third of them held out for evaluation."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, of=3)
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A stable split by the checksum of the id. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
