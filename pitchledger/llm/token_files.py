@@ -132,7 +132,8 @@ class _Encoder:
         data, bounds = arrays.to_bytes(documents)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[self._begins_word[data[blanks + 1]]]] = is_cut[bounds] = True
+        is_cut[bounds] = True
+        is_cut[blanks[self._begins_word[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         return arrays.to_strings(data, cuts), np.searchsorted(cuts, bounds)
 
