@@ -42,14 +42,14 @@ _SEPARATORS = " ._*-"
 _SUBSTITUTION_COST = 0.5
 _SEPARATOR_COST = 0.2
 _REPETITION_COST = 0.7
-_TRUE_BREAK_COST = 3.0
+_TRUE_BREAK_COST = 2.0
 _STRAY_SYMBOL_COST = 12.0
 
 # The model sees four symbols of five bits: a word break, a-z, and five classes of other letters.
 _ORDER, _SYMBOL_BITS = 4, 5
 _SYMBOLS = 1 << _SYMBOL_BITS
 _BREAK, _FIRST_OTHER = 0, 27
-_UNIFORM_SHARE = 0.05
+_UNIFORM_SHARE = 0.005
 _CACHED_STRETCHES = 100_000
 
 _IS_LETTER = arrays.byte_class(rb"[a-z\x80-\xff]")
@@ -159,7 +159,7 @@ class Restorer:
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, the letters that it may stand for, or none, with the channel's cost."""
     for place, written in enumerate(stretch):
-        if stretch.endswith(written * 2, 0, place):
+        if stretch.endswith(written * 3, 0, place):
             yield [("", 0.0)]
             continue
         readings = [(letter, _SUBSTITUTION_COST) for letter in LOOK_ALIKES.get(written, "")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 _SAMPLE_SURPLUS = 1.25
 _HISTORY = 12
 _MOST_STEPS = 200
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-7
 
 
 def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:

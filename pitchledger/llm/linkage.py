@@ -32,7 +32,7 @@ def linked_components(
     postings ``a`` and ``b`` that every link meets. ``verify`` gets distinct pairs of nodes as
     ``one`` and ``other``, and returns those that are links.
     """
-    components = postings.sparkSession.createDataFrame([], "node bigint, component bigint")
+    components = postings.selectExpr("node", "node as component").limit(0)
     unsettled = postings.withColumn("component", F.col("node"))
     open_before = math.inf
     while True:
