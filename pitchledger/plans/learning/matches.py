@@ -4,13 +4,14 @@ A match is described only by standings polled before its kick-off and by trainin
 calendar year before, so no prediction can see its own result or a later one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.numbers import clamp
 from pitchledger.functions.times import utc_date
 from pitchledger.operators.joins import lookup
 from pitchledger.plans.archive import team_games
@@ -26,23 +27,23 @@ GOAL_COLUMNS = ("expected_home", "expected_away")
 ORDINARY_RATES = {"points": 1.37, "goals_for": 1.35, "goals_against": 1.35}
 # A record counts as if it began with this many ordinary games, which tames short ones.
 PRIOR_GAMES = 6
-# No real team is this far from ordinary per game; a figure beyond it is a fault of the feed.
-FEATURE_LIMIT = 3.0
 RIDGE = 1e-3
 
 _LEAST_PROBABILITY = 1e-3
-_GOAL_LIMITS = (0.05, 10.0)
 
 
-def _record_features(record: str) -> Column:
-    """A record's points, goals scored and goals conceded per game, less the ordinary ones."""
+def record_features(record: str) -> Column:
+    """A record's points, goals scored and goals conceded per game, less the ordinary ones.
+
+    The inverse hyperbolic sine leaves usual figures nearly as they are and puts huge ones on a
+    logarithmic scale, so that one faulty record cannot dominate a fit.
+    """
     games = F.expr(f"if({record}.played >= 0, double({record}.played), null)")
     excesses = (
         (F.col(f"{record}.{name}") - usual * games) / (games + PRIOR_GAMES)
         for name, usual in ORDINARY_RATES.items()
     )
-    limited = (clamp(excess, -FEATURE_LIMIT, FEATURE_LIMIT) for excess in excesses)
-    return F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in limited))
+    return F.array(*(F.coalesce(F.asinh(excess), F.lit(0.0)) for excess in excesses))
 
 
 def describe_matches(fixtures: DataFrame, standing_rows: DataFrame, trains: Column) -> DataFrame:
@@ -57,21 +58,21 @@ def describe_matches(fixtures: DataFrame, standing_rows: DataFrame, trains: Colu
         team_games(fixtures.where("is_training"))
         .groupBy("team_id", year.alias("year"))
         .agg(F.struct(F.count("*").alias("played"), *totals).alias("record"))
-        .select("team_id", "year", _record_features("record").alias("last_year"))
+        .select("team_id", "year", record_features("record").alias("last_year"))
     )
     matches = before_kickoff(fixtures, standing_rows, F.struct("played", *ORDINARY_RATES))
     matches = matches.withColumn("previous_year", year - 1)
     unknown = F.array_repeat(F.lit(0.0), len(ORDINARY_RATES))
     for side in SIDES:
-        features = F.concat(_record_features(side), F.coalesce("last_year", unknown))
+        features = F.concat(record_features(side), F.coalesce("last_year", unknown))
         matches = lookup(matches, years, {f"{side}_team_id": "team_id", "previous_year": "year"})
         matches = matches.withColumn(side, features).drop("last_year")
     return checkpoint(matches)
 
 
-def with_outcome_probabilities(matches: DataFrame) -> DataFrame:
-    """Add ``p_home``, ``p_draw`` and ``p_away``, by multinomial logistic regression."""
-    rows = matches.withColumn("features", array_to_vector(F.concat(*SIDES)))
+def with_outcome_probabilities(matches: DataFrame, features: Sequence[str] = SIDES) -> DataFrame:
+    """Add ``p_home``, ``p_draw`` and ``p_away``, by multinomial regression on array columns."""
+    rows = matches.withColumn("features", array_to_vector(F.concat(*features)))
     label = F.array_position(F.lit(list(OUTCOMES)), F.col("outcome")) - 1
     classes = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
     training = rows.where("is_training").select("features", label.alias("label", metadata=classes))
@@ -96,10 +97,7 @@ def with_expected_goals(matches: DataFrame) -> DataFrame:
         "away": array_to_vector(F.concat("away", "home", F.lit([0.0]))),
     }
     examples = (
-        F.struct(
-            vector.alias("features"),
-            F.least(f"fulltime_{side}_goals", F.lit(_GOAL_LIMITS[1])).alias("label"),
-        )
+        F.struct(vector.alias("features"), F.col(f"fulltime_{side}_goals").alias("label"))
         for side, vector in features.items()
     )
     training = matches.where("is_training").select(F.inline(F.array(*examples)))
@@ -107,7 +105,6 @@ def with_expected_goals(matches: DataFrame) -> DataFrame:
         return matches.withColumns(dict.fromkeys(GOAL_COLUMNS, F.lit(ORDINARY_RATES["goals_for"])))
     model = GeneralizedLinearRegression(family="poisson", regParam=RIDGE, tol=1e-3).fit(training)
     for name, vector in zip(GOAL_COLUMNS, features.values(), strict=True):
-        expected = clamp(F.col("prediction"), *_GOAL_LIMITS).alias(name)
         scored = model.transform(matches.withColumn("features", vector))
-        matches = scored.select(*matches.columns, expected)
+        matches = scored.select(*matches.columns, F.col("prediction").alias(name))
     return matches

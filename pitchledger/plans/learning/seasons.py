@@ -11,7 +11,7 @@ from pitchledger.config import POINTS_FOR_WIN, TEAM_SEASON
 from pitchledger.functions.numbers import clamp
 from pitchledger.operators.selection import first_per_key
 from pitchledger.plans.archive import newest_poll_first, standings_by_games_played
-from pitchledger.plans.learning.matches import FEATURE_LIMIT, ORDINARY_RATES, PRIOR_GAMES, RIDGE
+from pitchledger.plans.learning.matches import ORDINARY_RATES, PRIOR_GAMES, RIDGE
 from pitchledger.sources.workspace import checkpoint
 
 _SHORTEST_SEASON = 10
@@ -45,11 +45,9 @@ def forecast_points(examples: DataFrame, training_seasons: Sequence[str], season
     played, points = F.col("midway_played"), F.col("midway_points")
     games_left = F.col("final_played") - played
     evidence = (points - ORDINARY_RATES["points"] * played, F.col("midway_goals_diff"))
-    features = (
-        clamp(total / (played + PRIOR_GAMES), -FEATURE_LIMIT, FEATURE_LIMIT) for total in evidence
-    )
+    features = (F.asinh(total / (played + PRIOR_GAMES)) for total in evidence)
     rows = checkpoint(examples).withColumn("features", array_to_vector(F.array(*features)))
-    later_pace = clamp((F.col("final_points") - points) / games_left, 0, POINTS_FOR_WIN)
+    later_pace = (F.col("final_points") - points) / games_left
     training = rows.where(F.col("season").isin(*training_seasons)).withColumn("label", later_pace)
     wanted = rows.where(F.col("season") == season)
     if training.isEmpty():
