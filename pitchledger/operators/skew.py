@@ -1,5 +1,6 @@
 """Finding the keys that are too large to be handled like the others."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ _HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 _MOST_HOT_KEYS = 10_000
+_CUTS_PER_PARTITION = 16
+_MOST_CUTS = 100_000
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -32,6 +35,31 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin(digests) if digests else None
 
 
+def even_cuts(rows: DataFrame, place: Sequence[Column | str]) -> list[list[int | None]]:
+    """Sorted values of the integers ``place`` that divide ``rows`` into many parts of like size.
+
+    They are a random sample of bounded size, and affect only how evenly work is spread.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = rows.select(F.array(*place).cast("array<bigint>").alias("place"))
+    sample = places.orderBy(F.rand(0)).limit(min(_CUTS_PER_PARTITION * partitions, _MOST_CUTS))
+    return sample.agg(F.sort_array(F.collect_set("place"))).first()[0]
+
+
+def cuts_passed(cuts: Sequence[Sequence[int | None]], place: Sequence[Column | str]) -> Column:
+    """How many of the sorted ``cuts`` lie before a row's ``place``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    own = F.array(*place).cast("array<bigint>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) < own, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:

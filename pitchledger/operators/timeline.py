@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pitchledger.functions.times import HOUR, period_number
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.selection import first_per_key
-from pitchledger.operators.skew import hot_key_condition
+from pitchledger.operators.skew import cuts_passed, even_cuts, hot_key_condition
 
 
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key, in order of the timestamp ``time`` and then of ``ties``.
 
-    Keys and times must not be null.
+    Keys and times must not be null, and ``ties`` are integers.
     """
 
     keys: Sequence[str]
@@ -33,14 +33,16 @@ class Timeline:
         """Evaluate ``steps(timeline, *inputs)``, for hot keys and the others each in their way.
 
         The key columns of the inputs are read once more to find the hot keys, so the inputs
-        should be scans or checkpoints.
+        should be scans or checkpoints. All inputs have the column ``time``.
         """
         is_hot = hot_key_condition(union_all(rows.select(*self.keys) for rows in inputs), self.keys)
         if is_hot is None:
             return steps(self, *inputs)
-        sliced = SlicedTimeline(self.keys, self.time, self.ties)
+        hot = [rows.where(is_hot) for rows in inputs]
+        cuts = even_cuts(union_all(hot), [F.unix_micros(self.time), *self.ties])
         ordinary = steps(self, *(rows.where(~is_hot) for rows in inputs))
-        return ordinary.unionByName(steps(sliced, *(rows.where(is_hot) for rows in inputs)))
+        sliced = SlicedTimeline(self.keys, self.time, self.ties, cuts)
+        return ordinary.unionByName(steps(sliced, *hot))
 
     def last_per_instant(self, rows: DataFrame) -> DataFrame:
         """Of the rows that share a key and a time, only the last."""
@@ -110,13 +112,17 @@ class Timeline:
         return union_all([probes, facts])
 
 
+@dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """Cuts each key's history into hours, which are processed in parallel.
+    """Cuts each key's history into slices, which are processed in parallel.
 
-    A second window then links the hours. It sees only a few rows of each, so its size depends on
-    the calendar and not on the amount of data.
+    A slice ends at every full hour and at each of ``cuts``, which are values of time and ties that
+    divide the rows evenly, however they crowd. A second window then links the slices. It sees only
+    a few rows of each.
     """
 
+    cuts: Sequence[Sequence[int | None]] = ()
+
     def with_running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         sliced, earlier = self._sliced(rows), self._earlier_slices()
         offsets = sliced.groupBy(*self.keys, "_slice").agg(
@@ -129,8 +135,10 @@ class SlicedTimeline(Timeline):
             .drop("_slice", *(f"_{name}" for name in amounts))
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", period_number(self.time, HOUR))
+    def _sliced(self, rows: DataFrame, by_ties: bool = True) -> DataFrame:
+        place = [F.unix_micros(self.time), *(self.ties if by_ties else ())]
+        number = period_number(self.time, HOUR) + cuts_passed(self.cuts, place)
+        return rows.withColumn("_slice", number)
 
     def _grouped(self) -> WindowSpec:
         return Window.partitionBy("_slice", *self.keys)
@@ -163,7 +171,7 @@ class SlicedTimeline(Timeline):
 
     def _events(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
         """Every slice with a probe also gets, ahead of all else, the last fact before the slice."""
-        events = self._sliced(union_all([probes, self.last_per_instant(facts)]))
+        events = self._sliced(union_all([probes, self.last_per_instant(facts)]), by_ties=False)
         last_fact = F.max_by("fact", F.when(F.col("_is_fact"), F.col(self.time)))
         openings = events.groupBy(*self.keys, "_slice").agg(
             F.last(last_fact, ignorenulls=True).over(self._earlier_slices()).alias("fact"),

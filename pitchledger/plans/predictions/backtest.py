@@ -32,26 +32,33 @@ WEIGHT_GRID = tuple(product((5, 10, 15), (3, 6, 9), (4, 8, 12)))
 def before_kickoff(
     results: DataFrame, standing_rows: DataFrame, line: Column | None = None
 ) -> DataFrame:
-    """``results`` with ``home`` and ``away``: each side's last standing polled before kick-off.
+    """``results`` with each side's last standing before kick-off; see ``standings_before``."""
+    return standings_before(results, standing_rows, "fixture_date", line)
+
+
+def standings_before(
+    fixtures: DataFrame, standing_rows: DataFrame, moment: str, line: Column | None = None
+) -> DataFrame:
+    """Add ``home`` and ``away``: each side's last standing polled before the column ``moment``.
 
     ``line`` says what to keep of a standing, by default its ``standing_line`` and ``row_id``.
-    ``results`` is read more than once and should be checkpointed.
+    ``fixtures`` has one row per fixture and moment. It is read twice and should be checkpointed.
     """
     line = standing_line("row_id") if line is None else line
-    sides = team_games(results).select(*results.columns, "venue", "team_id")
+    sides = team_games(fixtures).select(*fixtures.columns, "venue", "team_id")
     lines = identified_standings(standing_rows).select(
         *TEAM_SEASON, "snapshot_at", "row_id", line.alias("fact")
     )
 
     def known_then(polls: Timeline, probes: DataFrame, facts: DataFrame) -> DataFrame:
-        return polls.join_as_of(probes, facts, probe_time="fixture_date")
+        return polls.join_as_of(probes, facts, probe_time="snapshot_at")
 
-    host_first = Window.partitionBy("fixture_id").orderBy(F.desc("venue"))
+    host_first = Window.partitionBy("fixture_id", moment).orderBy(F.desc("venue"))
     return (
-        TEAM_POLLS.run(known_then, sides, lines)
+        TEAM_POLLS.run(known_then, sides.withColumn("snapshot_at", F.col(moment)), lines)
         .withColumns({"home": F.col("fact"), "away": F.lead("fact").over(host_first)})
         .where("venue = 'home'")
-        .select(*results.columns, *SIDES)
+        .select(*fixtures.columns, *SIDES)
     )
 
 
