@@ -15,10 +15,10 @@ from pitchledger.plans.archive import (
     read_newest_fixtures,
     read_results,
 )
-from pitchledger.plans.learning import calibration, matches, seasons, styles
+from pitchledger.plans.learning import calibration, in_play, matches, seasons, styles
 from pitchledger.plans.predictions.jobs import prediction_backtest
 from pitchledger.plans.predictions.outlook import PAIRING
-from pitchledger.sources.catalog import STANDING_ROWS
+from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
 
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -78,6 +78,25 @@ def upcoming_match_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def in_play_win_chances(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Learn each outcome's chance during a match, and give it for live scores from ``cutoff`` on.
+
+    The model sees the score, the time that is left and both teams' standings at that moment. It is
+    trained on earlier snapshots only; ``outcome`` is how the match ended, if that is known.
+    """
+    situations = in_play.describe_situations(
+        in_play.live_observations(FIXTURE_ROWS.read(spark, data_dir)),
+        STANDING_ROWS.read(spark, data_dir),
+    )
+    is_earlier = F.col("snapshot_at") < cutoff
+    split = situations.withColumn("is_training", is_earlier & F.isnotnull("outcome"))
+    scored = matches.with_outcome_probabilities(split, ["situation"]).where(~is_earlier)
+    shown = "status_short", "home_goals", "away_goals", "outcome"
+    return scored.select(*in_play.OBSERVATION, *shown, *matches.PROBABILITY_COLUMNS)
+
+
 def final_points_forecast(
     spark: SparkSession, data_dir: str, season: int = 2023, training_years: int = 2
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.plans.archive import read_current_standings, read_newest_fixtures, read_results
-from pitchledger.plans.predictions import backtest, outlook
+from pitchledger.plans.predictions import backtest, finish, outlook
 from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
 from pitchledger.sources.workspace import checkpoint
 
@@ -55,6 +55,18 @@ def projected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def season_finish_odds(spark: SparkSession, data_dir: str, endings: int = 10_000) -> DataFrame:
+    """Estimate every team's chances of finishing first, in the top three or last.
+
+    Each pending fixture ends at random, with chances in proportion to its indices. Final points
+    decide, then the goal difference so far, then a lot. With the default number of ``endings`` the
+    standard error is at most 0.005, and the same input always gives the same odds.
+    """
+    return finish.finishing_odds(
+        read_newest_fixtures(spark, data_dir), read_current_standings(spark, data_dir), endings
+    )
+
+
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the formula for every finished match, using only standings polled before it.
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.config import LEAGUE_SEASON
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.skew import split_by_group_size
 from pitchledger.plans.ratings.networks import network_ids
@@ -59,6 +60,29 @@ def rate_teams(
     return ratings
 
 
+def forecast(
+    fixtures: DataFrame, ratings: DataFrame, rules: EloRules = STANDARD_RULES
+) -> DataFrame:
+    """Each fixture with both sides' ``games``, ``rating`` and ``expected`` score."""
+    ratings = checkpoint(ratings.select("team_id", "games", "rating"))
+    for side in ("home", "away"):
+        fixtures = lookup(fixtures, ratings, {f"{side}_team_id": "team_id"}).select(
+            *fixtures.columns,
+            F.coalesce("games", F.lit(0)).alias(f"{side}_games"),
+            F.coalesce("rating", F.lit(rules.start)).alias(f"{side}_rating"),
+        )
+    deficit = F.col("away_rating") - F.col("home_rating") - rules.home_advantage
+    expected = 1 / (1 + F.pow(10.0, deficit / rules.scale))
+    return fixtures.select(
+        "fixture_id",
+        *LEAGUE_SEASON,
+        "fixture_date",
+        *(f"{side}_{name}" for name in ("team_id", "games", "rating") for side in ("home", "away")),
+        expected.alias("home_expected"),
+        (1 - expected).alias("away_expected"),
+    )
+
+
 def _halves(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut two or more matches near the middle of their order, leaving neither part empty."""
     for column in ("kickoff", "fixture_id"):

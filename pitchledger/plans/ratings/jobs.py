@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.plans.archive import read_results
+from pitchledger.plans.archive import (
+    MATCH_COLUMNS,
+    is_pending,
+    is_result,
+    read_newest_fixtures,
+    read_results,
+)
 from pitchledger.plans.ratings import elo, networks, strengths
+from pitchledger.sources.workspace import checkpoint
 
 
 def team_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +30,17 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.rate_teams(read_results(spark, data_dir))
 
 
+def elo_match_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every pending fixture both sides' expected scores from their Elo ratings.
+
+    A win counts 1 and a draw 0.5. This second opinion needs no standings; a side without results
+    has the starting rating.
+    """
+    newest = read_newest_fixtures(spark, data_dir).where(is_result() | is_pending())
+    fixtures = checkpoint(newest.select("fixture_id", *MATCH_COLUMNS))
+    return elo.forecast(fixtures.where(is_pending()), elo.rate_teams(fixtures.where(~is_pending())))
+
+
 def bradley_terry_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each team's strength in a season, allowing for whom it played.
 
