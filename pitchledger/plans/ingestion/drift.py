@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.functions import envelope
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -19,23 +21,19 @@ _JSON_TYPES = {
 
 
 def value_counts(text: Column | str) -> Column:
-    """The number of values per path and type in a JSON object; empty for any other text.
+    """The number of values per path and type in the text of a valid JSON object.
 
-    Spark SQL cannot descend to an unknown depth, so one document is walked in Python.
+    Spark SQL cannot descend to an unknown depth in one pass, so a document is walked in Python.
     """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def walk(raw: str | None) -> list[tuple[str, str, int]]:
-        try:
-            root = json.loads(raw or "", parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
+    def walk(raw: bytes) -> list[tuple[str, str, int]]:
         totals = Counter()
-        pending = [(key, [value]) for key, value in root.items()] if type(root) is dict else []
+        root, _ = json.JSONDecoder().raw_decode(raw.decode(errors="replace").lstrip())
+        pending = [(key, [value]) for key, value in root.items()]
         while pending:
             path, values = pending.pop()
+            # JSON can spell half a surrogate pair. Like Spark's parser, this makes it "?".
+            path = path.encode(errors="replace").decode()
             kinds = Counter(map(type, values))
             for kind, count in kinds.items():
                 totals[path, _JSON_TYPES[kind]] += count
@@ -51,7 +49,7 @@ def value_counts(text: Column | str) -> Column:
     @F.arrow_udf("array<struct<path: string, json_type: string, values: bigint>>")
     def count_values(texts: pa.Array) -> pa.Array:
         entry = pa.struct({"path": pa.string(), "json_type": pa.string(), "values": pa.int64()})
-        return pa.array([walk(text.as_py()) for text in texts], pa.list_(entry))
+        return pa.array([walk(text.as_buffer().to_pybytes()) for text in texts], pa.list_(entry))
 
     return count_values(text)
 
@@ -59,7 +57,9 @@ def value_counts(text: Column | str) -> Column:
 def path_inventory(raw: DataFrame) -> DataFrame:
     """One row per dataset, path and JSON type: how often it occurs, and from when to when."""
     return (
-        raw.select("dataset", "landed_at", F.inline(value_counts("raw_data")))
+        raw.select("*", envelope.parse("raw_data"))
+        .where(envelope.is_readable())
+        .select("dataset", "landed_at", F.inline(value_counts("raw_data")))
         .groupBy("dataset", "path", "json_type")
         .agg(
             F.sum("values").alias("value_count"),

@@ -163,7 +163,7 @@ def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the answers that came in several pages of which not all were fetched.
 
-    One row per league season and UTC day. Staging cannot tell that the other pages are missing, so
-    the fixtures or teams on them would be absent without any error.
+    One row per UTC day and request: a league season with its status filter or range of days.
+    Staging cannot tell that pages are missing, so what is on them would be absent without an error.
     """
     return series.missing_pages(read_datasets(spark, data_dir, "standings", "fixtures"))

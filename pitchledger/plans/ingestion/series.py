@@ -12,15 +12,20 @@ from pitchledger.operators.joins import lookup
 from pitchledger.operators.timeline import Timeline
 from pitchledger.sources.workspace import checkpoint
 
+# The parameters besides league and season by which requests differ, and their column names.
+_FILTERS = {"status": "status_filter", "from": "from_day", "to": "to_day"}
+
 
 def _deliveries(raw: DataFrame) -> DataFrame:
-    """The accepted documents that name their league season, with their UTC day and their page."""
+    """The accepted documents that name their league season, with their request, day and page."""
+    filters = (envelope.value(f"parameters.{key}").alias(to) for key, to in _FILTERS.items())
     return (
         raw.select("dataset", "landed_at", envelope.parse("raw_data"))
         .where(envelope.verdict() == envelope.ACCEPTED)
         .select(
             "dataset",
             *envelope.league_season(),
+            *filters,
             utc_date("landed_at").alias("day"),
             to_integer(envelope.value("paging.current")).alias("page"),
             to_integer(envelope.value("paging.total")).alias("pages"),
@@ -30,11 +35,11 @@ def _deliveries(raw: DataFrame) -> DataFrame:
 
 
 def missing_pages(raw: DataFrame) -> DataFrame:
-    """The days on which the feed announced more pages for a league season than were stored."""
+    """The days on which the feed announced more pages for a request than were stored."""
     return (
         _deliveries(raw)
         .where("pages > 1")
-        .groupBy("dataset", *LEAGUE_SEASON, "day")
+        .groupBy("dataset", *LEAGUE_SEASON, *_FILTERS.values(), "day")
         .agg(
             F.max("pages").alias("pages_announced"),
             F.expr("count(distinct if(page between 1 and pages, page, null)) as pages_stored"),
