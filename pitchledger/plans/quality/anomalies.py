@@ -12,69 +12,108 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON, POINTS_FOR_DRAW, POINTS_FOR_WIN, TEAM_SEASON
 from pitchledger.operators.joins import lookup, union_all
+from pitchledger.operators.selection import first_per_key
 from pitchledger.operators.timeline import Timeline
 from pitchledger.plans.archive import TEAM_POLLS, identified_standings, team_games
 from pitchledger.sources.workspace import checkpoint
 
 _POLL = (*LEAGUE_SEASON, "snapshot_at")
 _FIGURES = ("played", "points", "wins", "draws", "goals_for", "goals_against", "rank")
+_LEAGUE_POLLS = Timeline(LEAGUE_SEASON, "snapshot_at", ties=["teams"])
 
 # What is measured over the teams of a poll. "step" is a team's line less its previous one.
 # "known_games" counts its results that had kicked off; a table that drifts away from that count is
-# unusual, one that catches up with it is not.
+# unusual, one that catches up with it is not. "usual_teams" is the size of the poll before.
 MEASURES = {
-    "unexplained_games": (
-        "avg(greatest(abs(played - known_games) - abs(previous.played - previous.known_games), 0))"
-    ),
+    "unexplained_games": """avg(greatest(0,
+        abs(played - known_games) - coalesce(abs(previous.played - previous.known_games), 0)))""",
     "unearned_points": (
         f"max(abs(step.points - {POINTS_FOR_WIN} * step.wins - {POINTS_FOR_DRAW} * step.draws))"
     ),
-    "totals_fell": "avg(int(least(step.played, step.goals_for, step.goals_against) < 0))",
-    "goals_per_new_game": "max(abs(step.goals_for) / greatest(step.played, 1))",
-    "rank_shift": "avg(abs(step.rank))",
-    "missing_teams": "greatest(max(rank) - count(*), 0)",
+    "totals_fell": """avg(int(least(
+        step.played, step.wins, step.draws, step.goals_for, step.goals_against) < 0))""",
+    "goals_per_new_game": (
+        "max(greatest(abs(step.goals_for), abs(step.goals_against)) / greatest(step.played, 1))"
+    ),
+    "goal_imbalance": (
+        "abs(sum(step.goals_for - step.goals_against)) / greatest(max(step.played), 1)"
+    ),
+    "rank_shift": "avg(abs(rank - previous.rank))",
+    "missing_teams": "1 - count(*) / greatest(max(rank), max(usual_teams), count(*))",
+    "strange_teams": "avg(int(previous is null and usual_teams is not null))",
 }
 
 # How many polls' worth of weight the average of all leagues has in a league's baseline.
 _PRIOR_POLLS = 10
 # The least spread assumed, so that a measure that never moved does not score without bound.
-_LEAST_SPREAD = 0.1
+_LEAST_SPREAD = 0.04
+
+
+def poll_changes(
+    standing_rows: DataFrame, results: DataFrame, incoming: DataFrame | None = None
+) -> DataFrame:
+    """One row per poll and measure, with its ``value``, or null where it cannot be taken.
 
+    Polls are compared with the earlier ones of ``standing_rows``. Those of ``incoming`` are
+    measured too, with ``is_archived`` false, but never serve as the comparison for another.
+    """
+    sources = {True: standing_rows} | ({} if incoming is None else {False: incoming})
+    lines = union_all(
+        identified_standings(rows).select(
+            *_POLL,
+            "team_id",
+            "row_id",
+            F.lit(is_archived).alias("is_archived"),
+            *(F.col(name).cast("double") for name in _FIGURES),
+        )
+        for is_archived, rows in sources.items()
+    )
+    poll = [*_POLL, "is_archived"]
+    lines = checkpoint(first_per_key(lines, [*poll, "team_id"], F.desc("row_id")))
+    sizes = _with_usual_teams(checkpoint(lines.groupBy(*poll).agg(F.count("*").alias("teams"))))
+    # A team's first line is a step from nothing.
+    steps = (f"{name} - if(previous is null, 0, previous.{name}) as {name}" for name in _FIGURES)
+    values = (F.expr(f"double({measure}) as {name}") for name, measure in MEASURES.items())
+    return (
+        lookup(_with_previous_lines(lines, results), sizes, poll)
+        .withColumn("step", F.struct(*map(F.expr, steps)))
+        .groupBy(*poll, "teams")
+        .agg(*values)
+        .unpivot([*poll, "teams"], list(MEASURES), "measure", "value")
+    )
 
-def poll_changes(standing_rows: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per poll and measure, with its ``value``, or null where it cannot be taken."""
-    figures = (*_FIGURES, "known_games")
 
-    def steps(timeline: Timeline, polls: DataFrame, games: DataFrame) -> DataFrame:
-        events = union_all([timeline.last_per_instant(polls).withColumn("games", F.lit(0)), games])
+def _with_previous_lines(lines: DataFrame, results: DataFrame) -> DataFrame:
+    def compare(timeline: Timeline, polls: DataFrame, games: DataFrame) -> DataFrame:
+        events = union_all([polls.withColumn("games", F.lit(0)), games])
         counted = timeline.with_running_totals(events, {"known_games": F.col("games")})
-        return timeline.with_previous(counted.where("games = 0"), "previous", F.struct(*figures))
+        archived = counted.where("is_archived").select(
+            *TEAM_SEASON, "snapshot_at", "row_id", F.struct(*_FIGURES, "known_games").alias("fact")
+        )
+        return timeline.join_as_of(counted.where("games = 0"), archived, "snapshot_at")
 
-    lines = identified_standings(standing_rows).withColumns(
-        {name: F.col(name).cast("double") for name in _FIGURES}
-    )
     kickoffs = checkpoint(
         team_games(results).selectExpr(*TEAM_SEASON, "fixture_date as snapshot_at", "1 as games")
     )
-    step = F.struct(*(F.expr(f"{name} - previous.{name} as {name}") for name in figures))
-    values = (F.expr(f"double({measure}) as {name}") for name, measure in MEASURES.items())
-    return (
-        TEAM_POLLS.run(steps, lines, kickoffs)
-        .withColumn("step", step)
-        .groupBy(*_POLL)
-        .agg(F.count("*").alias("teams"), *values)
-        .unpivot([*_POLL, "teams"], list(MEASURES), "measure", "value")
-    )
+    return TEAM_POLLS.run(compare, lines, kickoffs).withColumnRenamed("fact", "previous")
+
+
+def _with_usual_teams(sizes: DataFrame) -> DataFrame:
+    def compare(timeline: Timeline, polls: DataFrame) -> DataFrame:
+        archived = polls.where("is_archived").withColumn("fact", F.col("teams"))
+        return timeline.join_as_of(polls, archived, "snapshot_at")
+
+    return _LEAGUE_POLLS.run(compare, sizes).withColumnRenamed("fact", "usual_teams")
 
 
 def score_polls(changes: DataFrame, since: datetime, threshold: float = 5.0) -> DataFrame:
-    """Score the polls from ``since`` on against baselines learnt from the polls before.
+    """Score the polls from ``since`` on against baselines learnt from the archived polls before.
 
     ``score`` is the most standard deviations by which any measure exceeds its usual value, and
     ``reason`` names that measure. A poll is ``suspicious`` from ``threshold`` on.
     """
     changes = checkpoint(changes)
-    past = changes.where((F.col("snapshot_at") < since) & F.isnotnull("value"))
+    past = changes.where(F.col("snapshot_at") < since).where("is_archived and value is not null")
     own = past.groupBy("league_id", "measure").agg(
         F.count("*").alias("polls"),
         F.sum("value").alias("total"),
@@ -94,10 +133,11 @@ def score_polls(changes: DataFrame, since: datetime, threshold: float = 5.0) ->
         lookup(new, own, ["league_id", "measure"])
         .fillna(0, ["polls", "total", "squares"])
         .join(F.broadcast(overall), "measure", "left")  # one row per entry of MEASURES
-        .groupBy(*_POLL, "teams")
+        .groupBy(*_POLL, "is_archived", "teams")
         .agg(F.max(F.struct(excess.alias("score"), "measure")).alias("worst"))
         .select(
             *_POLL,
+            "is_archived",
             "teams",
             "worst.score",
             F.expr("if(worst.score > 0, worst.measure, null) as reason"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.plans.archive import read_current_standings, read_results
 from pitchledger.plans.quality import anomalies, delivery, fixtures, standings
-from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
+from pitchledger.sources.catalog import FIXTURE_ROWS, INCOMING_STANDINGS, STANDING_ROWS
 
 
 def standings_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +136,20 @@ def snapshot_anomaly_scores(
     changes = anomalies.poll_changes(
         STANDING_ROWS.read(spark, data_dir), read_results(spark, data_dir)
     )
-    return anomalies.score_polls(changes, since)
+    return anomalies.score_polls(changes, since).drop("is_archived")
+
+
+def screen_incoming_standings(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Score the polls of ``incoming_standings`` as they arrived, before anyone has checked them.
+
+    The columns are those of ``snapshot_anomaly_scores``. Each poll is compared only with what the
+    archive held from before it, so one damaged poll does not make the next look wrong.
+    """
+    changes = anomalies.poll_changes(
+        STANDING_ROWS.read(spark, data_dir),
+        read_results(spark, data_dir),
+        INCOMING_STANDINGS.read(spark, data_dir),
+    )
+    return anomalies.score_polls(changes, since).where("not is_archived").drop("is_archived")

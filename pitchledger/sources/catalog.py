@@ -143,6 +143,12 @@ FIXTURE_ROWS = Source(
     home_goals bigint, away_goals bigint, fulltime_home_goals bigint, fulltime_away_goals bigint,
     competition_name string""",
 )
+INCOMING_STANDINGS = Source(
+    "incoming_standings",
+    """row_id bigint, snapshot_at timestamp, league_id string, season string, rank bigint,
+    team_id bigint, points bigint, goals_diff bigint, played bigint, wins bigint, draws bigint,
+    losses bigint, goals_for bigint, goals_against bigint""",
+)
 
 SOURCES = (
     INGEST_TARGETS,
@@ -152,6 +158,7 @@ SOURCES = (
     RAW_LEAGUES,
     STANDING_ROWS,
     FIXTURE_ROWS,
+    INCOMING_STANDINGS,
 )
 RAW_DATASETS = {"standings": RAW_STANDINGS, "fixtures": RAW_FIXTURES, "leagues": RAW_LEAGUES}
 
