@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.functions.times import midnight, utc_date
@@ -20,12 +20,18 @@ def league_table(team_performance: DataFrame) -> DataFrame:
         "points_per_game",
         "form",
     )
-    return in_display_order(shown, "rank")
+    return _numbered(shown, F.asc_nulls_last("rank"))
 
 
 def team_ranking(team_performance: DataFrame, measure: str) -> DataFrame:
     """The teams by one ``measure``, highest first."""
-    return in_display_order(team_performance.select("team_name", measure), measure, descending=True)
+    return _numbered(team_performance.select("team_name", measure), F.desc_nulls_last(measure))
+
+
+def _numbered(teams: DataFrame, order: Column) -> DataFrame:
+    """The teams of one competition are few enough for a plain rank."""
+    position = F.rank().over(Window.orderBy(order)).cast("bigint").alias("position")
+    return teams.select(position, "*").orderBy("position")
 
 
 def upcoming_predictions(match_prediction: DataFrame, today: date | None = None) -> DataFrame:
