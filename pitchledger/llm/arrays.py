@@ -93,9 +93,9 @@ def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def to_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The inverse of ``to_bytes``, without copying."""
-    buffers = pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+    """The inverse of ``to_bytes``, without copying the bytes."""
+    offsets = pa.array(bounds, pa.int32()).buffers()[1]
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
 
 
 def index_strings(parts: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray]:

@@ -1,6 +1,7 @@
 """How the operators read documents, hand them to tasks and apply their decisions."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, islice
 from uuid import uuid4
 
 import numpy as np
@@ -21,6 +22,8 @@ ROW_KEY = ("doc_id", "text_key")
 BROADCAST_ROWS_SETTING = "spark.pitchledger.broadcastRows"
 _BROADCAST_ROWS = 1_000_000
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A batch fits the processor's caches. A block is large enough for most of its words to recur.
 BATCH_BYTES = 1 << 19
 BLOCK_BYTES = 1 << 25
@@ -29,7 +32,14 @@ _BLOCKS_PER_TASK = 1 << 12
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone, with an empty text in place of null."""
+    """``doc_id`` and ``text`` alone, with an empty text in place of null.
+
+    Unless the session has its own limit, this lowers the size of the Arrow batches that Spark
+    sends to tasks. The default suits narrow rows, and is held several times over on both sides.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_ARROW_BYTES_SETTING, None) is None:
+        settings.set(_ARROW_BYTES_SETTING, "4m")
     return docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"))
 
 
@@ -79,17 +89,33 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return rows.mapInArrow(run, schema)
 
 
+def blocks_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Cut rows into blocks of about ``size`` bytes. Each comes batch by batch."""
+    small = rebatch(batches, min(size, BATCH_BYTES))
+    for first in small:
+        yield chain([first], islice(small, max(size // BATCH_BYTES - 1, 0)))
+        pa.default_memory_pool().release_unused()
+
+
 def numbered_blocks(
     batches: Iterable[pa.RecordBatch], size: int
-) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut a task's rows into blocks, each with a number that no other task uses."""
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The ``blocks_of`` a task's rows, each with a number that no other task uses."""
     first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
-    for index, block in enumerate(rebatch(batches, size)):
+    for index, block in enumerate(blocks_of(batches, size)):
         if index == _BLOCKS_PER_TASK:
             raise ValueError(f"A partition holds over {_BLOCKS_PER_TASK} blocks of {size} bytes.")
         yield first + index, block
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows as dictionaries, one at a time. Freed memory is handed back at the end."""
+    for batch in batches:
+        for index in range(len(batch)):
+            yield from batch.slice(index, 1).to_pylist()
+    pa.default_memory_pool().release_unused()
+
+
 def store_by_block(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, bucketed by ``block``.
 

@@ -87,11 +87,11 @@ def drop_repeated_lines(
 def _stored_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in numbered_blocks(batches, block_bytes):
-            rows = rows.append_column("block", np.full(len(rows), block))
-            yield from rebatch([rows.append_column("row", np.arange(len(rows)))])
+            yield from (batch.append_column("block", np.full(len(batch), block)) for batch in rows)
 
-    schema = "doc_id bigint, text_key bigint, text string, block bigint, row bigint"
-    return store_by_block(keyed_texts(docs).mapInArrow(number, schema))
+    schema = "doc_id bigint, text_key bigint, text string, row bigint, block bigint"
+    rows = keyed_texts(docs).withColumn("row", F.monotonically_increasing_id())
+    return store_by_block(rows.mapInArrow(number, schema))
 
 
 def _send(nodes: DataFrame, blocks: DataFrame) -> PandasCogroupedOps:
@@ -125,7 +125,7 @@ def _fingerprint(block: pa.Table) -> pa.Table:
         data, bounds = arrays.to_bytes(wording)
         hashes = arrays.hash_spans(data, bounds[:-1], bounds[1:])
         lines = lines.append_column("hash", hashes.view(np.int64))
-        lines = lines.append_column("size", pc.utf8_length(wording))
+        lines = lines.append_column("size", pc.utf8_length(wording).cast(pa.int64()))
         parts.append(lines.append_column("signature", fingerprints(wording)))
     return pa.Table.from_batches(parts).combine_chunks()
 

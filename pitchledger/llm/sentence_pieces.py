@@ -14,7 +14,8 @@ The slots, which are most of the data, are never shuffled.
 import math
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pitchledger.llm import arrays
-from pitchledger.llm.frames import BLOCK_BYTES, numbered_blocks, rebatch, store_by_block, texts
+from pitchledger.llm.frames import BLOCK_BYTES, numbered_blocks, one_by_one, store_by_block, texts
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORDS_PER_SHARD = 500_000
@@ -61,27 +62,32 @@ def encode(
     shards = max(math.ceil(total / _WORDS_PER_SHARD), 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_questions(row, shards) for batch in batches for row in batch.to_pylist())
+        return (_questions(block, shards) for block in one_by_one(batches))
 
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answers(questions, SentencePieceProcessor(model_proto=model))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = SentencePieceProcessor(model_proto=model)
+        for _, questions in groupby(one_by_one(batches), itemgetter("shard")):
+            yield _answers(list(questions), processor)
 
-    def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        encoded = _assemble(block.to_pylist()[0], answers, shards)
-        if not with_decoded:
-            return encoded
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
-        decoded = [_decode_lists(ids, processor) for ids in encoded["ids"].chunks]
-        return encoded.append_column("decoded", pa.chunked_array(decoded))
+        for block in one_by_one(batches):
+            for rows in _assemble(block, shards):
+                if with_decoded:
+                    rows = rows.append_column("decoded", _decode_lists(rows["ids"], processor))
+                yield rows
 
     answers = (
         blocks.select("block", "words", "word_lengths")
         .mapInArrow(ask, "block bigint, shard bigint, words binary, word_lengths binary")
-        .groupBy("shard")
-        .applyInArrow(answer, "block bigint, shard bigint, ids binary, id_counts binary")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(answer, "block bigint, shard bigint, ids binary, id_counts binary")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("shard", "ids", "id_counts")).alias("answers"))
     )
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
+    return blocks.join(answers.hint("merge"), "block", "left").mapInArrow(assemble, schema)
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
@@ -141,13 +147,14 @@ def _marked_words(documents: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.to_strings(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
 
-def _index_block(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    words, counts = zip(*(_marked_words(batch["text"]) for batch in rebatch([rows])), strict=True)
+def _index_block(number: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    split = ((batch["doc_id"].to_pylist(), *_marked_words(batch["text"])) for batch in batches)
+    doc_ids, words, counts = zip(*split, strict=True)
     distinct, slots = arrays.index_strings(words)
     del words
     block = {
         "block": number,
-        "doc_ids": pa.scalar(rows["doc_id"].to_pylist(), pa.list_(pa.int64())),
+        "doc_ids": pa.scalar(list(chain(*doc_ids)), pa.list_(pa.int64())),
         "word_counts": _pack(np.concat(counts)),
         "slots": _pack(slots),
         "n_words": len(distinct),
@@ -176,15 +183,21 @@ def _questions(block: dict, shards: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
 
-def _answers(questions: pa.Table, processor: SentencePieceProcessor) -> pa.Table:
-    asked = [_unpack_words(row) for row in questions.to_pylist()]
+def _answers(questions: list[dict], processor: SentencePieceProcessor) -> pa.RecordBatch:
+    asked = list(map(_unpack_words, questions))
     distinct, slots = arrays.index_strings(asked)
     table = _segment(distinct, processor)
-    replies = [table.take(own) for own in np.split(slots, np.cumsum(list(map(len, asked)))[:-1])]
-    ids = [_pack(reply.flatten().to_numpy()) for reply in replies]
-    counts = [_pack(reply.value_lengths().to_numpy()) for reply in replies]
-    addresses = questions.select(["block", "shard"])
-    return addresses.append_column("ids", [ids]).append_column("id_counts", [counts])
+    replies = map(table.take, np.split(slots, np.cumsum(list(map(len, asked)))[:-1]))
+    rows = [
+        {
+            "block": question["block"],
+            "shard": question["shard"],
+            "ids": _pack(reply.flatten().to_numpy()),
+            "id_counts": _pack(reply.value_lengths().to_numpy()),
+        }
+        for question, reply in zip(questions, replies, strict=True)
+    ]
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def _segment(words: pa.Array, processor: SentencePieceProcessor) -> pa.ListArray:
@@ -199,19 +212,18 @@ def _segment(words: pa.Array, processor: SentencePieceProcessor) -> pa.ListArray
     return pa.concat_arrays(parts)
 
 
-def _assemble(block: dict, answers: pa.Table, shards: int) -> pa.Table:
-    answers = answers.sort_by("shard")
+def _assemble(block: dict, shards: int) -> Iterator[pa.RecordBatch]:
+    answers = sorted(block["answers"] or [], key=itemgetter("shard"))
     ids, counts = (
-        np.concat([np.empty(0, np.int32), *map(_unpack, answers[name].to_pylist())])
+        np.concat([np.empty(0, np.int32), *(_unpack(answer[name]) for answer in answers)])
         for name in ("ids", "id_counts")
     )
     order, _ = _deal(_unpack_words(block), shards)
     table = arrays.to_lists(ids, arrays.bounds_of(counts)).take(np.argsort(order))
     slots, bounds = _unpack(block["slots"]), arrays.bounds_of(_unpack(block["word_counts"]))
-    parts = []
+    doc_ids = pa.array(block["doc_ids"], pa.int64())
     for first, last in arrays.portions(bounds, _WORDS_AT_ONCE):
         placed = table.take(slots[bounds[first] : bounds[last]])
         offsets = placed.offsets.take(bounds[first : last + 1] - bounds[first])
-        parts.append(pa.ListArray.from_arrays(offsets, placed.values))
-    doc_ids = pa.array(block["doc_ids"], pa.int64())
-    return pa.table({"doc_id": doc_ids, "ids": pa.chunked_array(parts)})
+        lists = pa.ListArray.from_arrays(offsets, placed.values)
+        yield pa.record_batch({"doc_id": doc_ids[first:last], "ids": lists})
