@@ -1,6 +1,8 @@
 """Working with folders on any file system that Spark can read."""
 
 import re
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -40,8 +42,38 @@ class Folder:
         """The absolute, percent-encoded URI with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
-    def children_holding(self, file_name: str) -> list[str]:
-        """The names of the direct subfolders that contain ``file_name``."""
-        pattern = self._to_path(f"{glob_escape(self._path.toString())}/*/{file_name}")
-        found = self._system.globStatus(pattern) or []
-        return [status.getPath().getParent().getName() for status in found]
+    def qualified(self) -> str:
+        """The absolute path with its scheme, in the form that Spark's readers take."""
+        return self._system.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def children(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
+    def holds(self, name: str) -> bool:
+        """Whether there is anything of that name inside."""
+        return self._system.exists(self._child(name))
+
+    def rename(self, old: str, new: str) -> None:
+        """Give something inside a name that is not taken yet."""
+        if self.holds(new) or not self._system.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"Cannot create {new} in {self.qualified()}.")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file inside."""
+        with closing(self._system.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file inside. It appears whole or not at all."""
+        draft = f".{uuid4().hex}.draft"
+        with closing(self._system.create(self._child(draft))) as stream:
+            stream.write(bytearray(text.encode()))
+        self.rename(draft, name)
+
+    def _child(self, name: str):
+        return self._to_path(self._path, name)

@@ -1,125 +1,185 @@
 """Output tables that a failed or repeated write cannot damage.
 
 Spark's overwrite mode deletes the old files before the new ones are safe. Here every write goes
-to a new numbered Parquet folder instead, and counts only once Spark has put ``_SUCCESS`` in it.
+to a new Parquet folder instead, and counts only once the table's journal names it.
 Nothing is ever deleted; ``superseded_folders`` tells a retention job what it may remove.
 A table takes one writer at a time and any number of readers.
 """
 
-import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from pitchledger.operators.joins import lookup
+from pitchledger.operators.joins import lookup, union_all
 from pitchledger.sources.folders import Folder
+from pitchledger.sources.journal import Journal
+from pitchledger.sources.ledger import no_rows
 
-_FULL = "full"
-_CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-(?P<kind>{_FULL}|{_CHANGES})-\w+")
+# The session setting for how much a lookup of one key reads of a large table, and its default.
+BUCKET_BYTES_SETTING = "spark.pitchledger.bucketBytes"
+_BUCKET_BYTES = 32 << 20
+_MOST_BUCKETS = 1 << 14
 
+# A part is merged with the later ones only if it is at most so many times as large as they are.
+_MERGE_RATIO = 4
 
-class _Write(NamedTuple):
+
+class _Part(NamedTuple):
     version: int
-    kind: str
-    path: str
+    folder: str
+    size: int
+    buckets: int
 
 
 class Table:
     """A table that is replaced whole or appended to.
 
-    With a ``schema``, a table that was never written reads as empty instead of failing.
+    With a ``schema``, a table that was never written reads as empty instead of failing. After
+    ``compact_after`` appends the small parts are merged, and much larger ones left as they are.
+    Large parts are stored in buckets by the columns ``cluster_by``, for ``read_matching``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        compact_after: int = 24,
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._compact_after = compact_after
+        self._cluster_by = list(cluster_by)
+        self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._writes())
+        return bool(self._parts())
+
+    def version(self) -> int:
+        """The number of the last write, or -1."""
+        return max((part.version for part in self._parts()), default=-1)
+
+    def note(self) -> Any:
+        """What the last write noted about its rows, if anything."""
+        return (self._journal.last() or {}).get("note")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood just ``before`` a version."""
-        return self._combine(self._live_writes(before))
+        """The current rows, or for repeating the last write those from ``before`` its version."""
+        return self._combine(self._parts(before))
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the rows that match one of ``wanted`` in all its columns.
+
+        These must include ``cluster_by``. Buckets without a wanted key are not read.
+        """
+        return self._combine(self._parts(before), wanted)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), note: Any = None
+    ) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        return self._write(rows, self._next_version(), _FULL, partition_by)
+        version = self.version() + 1
+        part = self._write(self._marked(rows, version), version, partition_by)
+        self._journal.add({"parts": [part], "note": note})
+        return self._combine([part])
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. A ``version`` written twice counts once."""
-        return self._write(rows, self._next_version() if version is None else version, _CHANGES)
-
-    def compact(self) -> None:
-        """Fold all changes into one folder. Content and version number stay as they are."""
-        live = self._live_writes()
-        if len(live) > 1:
-            self._write(self._combine(live), live[-1].version, _FULL)
+        """Add ``rows`` and return them as stored. The last ``version`` may be written again."""
+        version = self.version() + 1 if version is None else version
+        earlier = self._tidied(self._parts(before=version))
+        part = self._write(self._marked(rows, version), version)
+        self._journal.add({"parts": [*earlier, part]})
+        return self._combine([part])
 
     def current_folders(self) -> list[str]:
         """The folders that ``read`` reads."""
-        return [write.path for write in self._live_writes()]
+        return [f"{self.path}/{part.folder}" for part in self._parts()]
 
     def superseded_folders(self) -> list[str]:
-        """The folders needed neither for the current rows nor for repeating the last write."""
-        needed = {*self._live_writes(), *self._live_writes(before=self._next_version() - 1)}
-        return [write.path for write in self._writes() if write not in needed]
-
-    def _writes(self) -> list[_Write]:
-        names = Folder(self.spark, self.path).children_holding("_SUCCESS")
-        writes = [
-            _Write(int(found["version"]), found["kind"], f"{self.path}/{found.string}")
-            for found in map(_FOLDER_NAME.fullmatch, names)
-            if found
-        ]
-        return sorted(writes, key=lambda write: (write.version, write.kind == _FULL, write.path))
-
-    def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """The last full write and the changes after it, one folder per version."""
-        live: dict[int, _Write] = {}
-        for write in self._writes():
-            if before is not None and write.version >= before:
-                break
-            if write.kind == _FULL:
-                live.clear()
-            live[write.version] = write
-        return list(live.values())
-
-    def _next_version(self) -> int:
-        return max((write.version + 1 for write in self._writes()), default=0)
+        """The folders that are no longer needed, provided that no write is under way."""
+        needed = {"_journal", *(part.folder for part in self._parts())}
+        names = Folder(self.spark, self.path).children()
+        return [f"{self.path}/{name}" for name in names if name not in needed]
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        parts = (_Part(*part) for part in (self._journal.last() or {}).get("parts", ()))
+        return [part for part in parts if before is None or part.version < before]
+
+    def _tidied(self, parts: list[_Part]) -> list[_Part]:
+        """The same rows, merged if the parts are many, or if the last needs buckets."""
+        if not parts:
+            return parts
+        needs_buckets = parts[-1].buckets < self._buckets_for(parts[-1].size)
+        if len(parts) <= self._compact_after and not needs_buckets:
+            return parts
+        sizes = [part.size for part in parts]
+        alike = (at for at, size in enumerate(sizes) if size <= _MERGE_RATIO * sum(sizes[at + 1 :]))
+        start = next(alike, len(parts) - 1)
+        rows = self._merged(parts[start:], is_everything=start == 0)
+        buckets = self._buckets_for(sum(sizes[start:]))
+        return [*parts[:start], self._write(rows, parts[-1].version, buckets=buckets)]
+
+    def _buckets_for(self, size: int) -> int:
+        wanted = size // int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+        return min(1 << wanted.bit_length(), _MOST_BUCKETS) if self._cluster_by else 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._cluster_by), buckets).alias("_bucket")
 
     def _write(
-        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        write = _Write(version, kind, f"{self.path}/{version:010d}-{kind}-{uuid4().hex}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(write.path, partitionBy=list(partition_by) or None)
+        self, rows: DataFrame, version: int, partition_by: Sequence[str] = (), buckets: int = 1
+    ) -> _Part:
         self._schema = rows.schema
-        return self._combine([write])
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if writes:
+        if buckets > 1:
+            rows = rows.select("*", self._bucket(buckets)).hint("rebalance", "_bucket")
+            partition_by = ["_bucket"]
+        folder = f"{version:010d}-{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        return _Part(version, folder, Folder(self.spark, f"{self.path}/{folder}").size(), buckets)
+
+    def _scan(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            if self._schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.path}")
+            return no_rows(self.spark, self._schema)
+
+        def files(*some: _Part) -> DataFrame:
             reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-            return reader.parquet(*(write.path for write in writes))
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self.spark.createDataFrame([], self._schema).limit(0)
+            return reader.parquet(*(f"{self.path}/{part.folder}" for part in some))
+
+        def buckets_of(part: _Part) -> DataFrame:
+            if wanted is None:
+                return files(part).drop("_bucket")
+            touched = wanted.agg(F.collect_set(self._bucket(part.buckets))).first()[0]
+            return files(part).where(F.col("_bucket").isin(touched)).drop("_bucket")
+
+        plain = [part for part in parts if part.buckets == 1]
+        scans = [buckets_of(part) for part in parts if part.buckets > 1]
+        rows = union_all([*scans, files(*plain)] if plain else scans)
+        return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+
+    def _marked(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows
+
+    def _merged(self, parts: Sequence[_Part], is_everything: bool) -> DataFrame:
+        return self._scan(parts)
 
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._scan(writes)
+    def _combine(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        return self._scan(parts, wanted)
 
 
 class KeyedTable(Table):
     """A table in which a write replaces all stored rows of the keys that it names.
 
     The key may be that of one row or of a whole group, such as a league season. An upsert writes
-    only the changed keys; after ``compact_after`` of them the table is rewritten once.
+    only the changed keys. ``cluster_by`` is the key or a part of it.
     """
 
     def __init__(
@@ -129,21 +189,14 @@ class KeyedTable(Table):
         key: Sequence[str],
         schema: StructType | str | None = None,
         compact_after: int = 24,
+        cluster_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_after, cluster_by)
         self.key = list(key)
-        self._compact_after = compact_after
         if self._schema:
             marks = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
             self._schema = StructType([*self._schema, *marks])
 
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the keys in ``wanted``, whose columns are some or all of the key's.
-
-        The other rows are dropped at the scan, before the versions of each key are compared.
-        """
-        return self._combine(self._live_writes(before), wanted)
-
     def upsert(
         self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None
     ) -> DataFrame:
@@ -151,31 +204,29 @@ class KeyedTable(Table):
 
         The keys found in ``remove`` leave the table in the same commit.
         """
-        if len(self._live_writes()) > self._compact_after:
-            self.compact()
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
-            kept = rows.withColumn("_removed", F.lit(False))
-            rows = kept.unionByName(removals, allowMissingColumns=True)
+            rows = union_all([rows.withColumn("_removed", F.lit(False)), removals])
         return self.append(rows, version)
 
-    def _write(
-        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def _marked(self, rows: DataFrame, version: int) -> DataFrame:
         if "_removed" not in rows.columns:
             rows = rows.withColumn("_removed", F.lit(False))
-        marked = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        return super()._write(marked, version, kind, partition_by)
-
-    def _combine(self, writes: Sequence[_Write], wanted: DataFrame | None = None) -> DataFrame:
-        def scan(some: Sequence[_Write]) -> DataFrame:
-            rows = self._scan(some)
-            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
-
-        rows = scan(writes)
-        if len(writes) > 1:
-            key = F.struct(*self.key)
-            changed = scan(writes[1:]).groupBy(*self.key).agg(F.max("_version").alias("_last"))
-            is_replaced = (key == F.col("_key")) & (F.col("_version") < F.col("_last"))
-            rows = rows.join(changed.select(key.alias("_key"), "_last"), is_replaced, "left_anti")
-        return rows.where("not _removed").drop("_removed", "_version")
+        return rows.withColumn("_version", F.lit(version).cast("bigint"))
+
+    def _latest(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts, wanted)
+        if len(parts) < 2:
+            return rows
+        key = F.struct(*self.key)
+        changes = self._scan(parts[1:], wanted)
+        changed = changes.groupBy(*self.key).agg(F.max("_version").alias("_last"))
+        is_replaced = (key == F.col("_key")) & (F.col("_version") < F.col("_last"))
+        return rows.join(changed.select(key.alias("_key"), "_last"), is_replaced, "left_anti")
+
+    def _merged(self, parts: Sequence[_Part], is_everything: bool) -> DataFrame:
+        """Removals have to be kept for as long as an older part may hold their keys."""
+        return self._latest(parts).where("not _removed" if is_everything else "true")
+
+    def _combine(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        return self._latest(parts, wanted).where("not _removed").drop("_removed", "_version")

@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON, TEAM_SEASON
 from pitchledger.functions.predicates import all_present
 from pitchledger.functions.times import DAY, HOUR, elapsed, micros, micros_between, period_number
 from pitchledger.operators.joins import lookup, union_all
+from pitchledger.operators.timeline import Timeline
 from pitchledger.plans.archive import identified_standings, is_finished
+from pitchledger.sources.workspace import checkpoint
 from pitchledger.streaming.runner import StreamRunner
 
 _MATCH_IDENTITY = ("fixture_id", *LEAGUE_SEASON, "fixture_date", "home_team_id")
@@ -58,7 +60,7 @@ def feed_runs(
         .groupBy("league_id", "snapshot_at")
         .agg(F.count("*").alias("row_count"))
     )
-    polls = runner.keyed_table("polls", ["league_id", "snapshot_at"], counts.schema)
+    polls = runner.keyed_table("polls", ["league_id", "snapshot_at"], counts.schema, ["league_id"])
     runs = runner.keyed_table("runs", ["league_id"], unbroken_runs(counts, longest_pause).schema)
 
     def store(batch: DataFrame, number: int) -> None:
@@ -91,25 +93,14 @@ def lag_events(fixture_rows: DataFrame, standing_rows: DataFrame, horizon_days:
 def first_reflections(events: DataFrame, horizon_days: int) -> DataFrame:
     """For each match of ``lag_events``, the first standing within the horizon that reflects it.
 
-    Matches are never paired with all polls. Those of the match's own day are searched by a window
-    over that day. Of each later day only the first poll per ``covers_day`` is a candidate, so a
-    block of days as long as the horizon has a few hundred candidates at most.
+    Matches are never paired with all polls. Those of the match's own day are searched by a merge
+    backwards in time. Of each later day only the first poll per ``covers_day`` is a candidate, so a
+    block of days as long as the horizon has a few hundred candidates at most. ``events`` is read
+    more than once and should be checkpointed.
     """
     events = events.withColumn("day", period_number("instant", DAY))
-    later_today = (
-        Window.partitionBy(*TEAM_SEASON, "day")
-        .orderBy(F.desc("instant"), F.isnull("fixture_id"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    poll_instant = F.when(F.isnull("fixture_id"), F.col("instant"))
     block = F.floor(F.col("day") / horizon_days)
-    matches = (
-        events.where("fixture_id is not null or covers_day = day")
-        .withColumn("same_day_at", F.min(poll_instant).over(later_today))
-        .where("fixture_id is not null")
-        .withColumn("block", F.explode(F.array(block, block + 1)))
-        .drop("covers_day")
-    )
+    matches = _with_same_day_polls(events).withColumn("block", F.explode(F.array(block, block + 1)))
     daily_firsts = (
         events.where("fixture_id is null")
         .groupBy(*TEAM_SEASON, "day", "covers_day")
@@ -134,6 +125,16 @@ def first_reflections(events: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
+def _with_same_day_polls(events: DataFrame) -> DataFrame:
+    """The matches with ``same_day_at``: the first later poll of their day that covers the day."""
+    mirrored = events.withColumn("mirrored", F.timestamp_micros(-F.unix_micros("instant")))
+    matches = mirrored.where("fixture_id is not null").drop("covers_day")
+    polls = mirrored.where("covers_day = day").withColumnRenamed("instant", "fact")
+    backwards = Timeline([*TEAM_SEASON, "day"], "mirrored", ties=["covers_day"])
+    found = backwards.run(lambda line, *sides: line.join_as_of(*sides, "mirrored"), matches, polls)
+    return found.withColumnRenamed("fact", "same_day_at")
+
+
 def standings_lag(
     fixture_rows: DataFrame, standing_rows: DataFrame, runner: StreamRunner, horizon_days: int = 21
 ) -> DataFrame:
@@ -141,25 +142,27 @@ def standings_lag(
 
     An outer join of two streams would need watermarks and drop what comes later. Here the events
     of both are kept. A batch reads back only those of its own teams, within the horizon before and
-    after its own events, and derives the lags that it can have changed.
+    after each team's new events, and derives the lags that it can have changed.
     """
     stream = lag_events(fixture_rows, standing_rows, horizon_days)
-    events = runner.table("events", stream.schema)
+    events = runner.table("events", stream.schema, TEAM_SEASON)
     lags = runner.keyed_table("lags", _MATCH_IDENTITY, _LAG_SCHEMA)
     horizon = micros(horizon_days * DAY)
 
-    def between(time: str, first: int, last: int) -> Column:
-        return F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+    def near(rows: DataFrame, time: str, team: str, spans: DataFrame, after: int) -> DataFrame:
+        own = lookup(rows, spans, dict(zip([*LEAGUE_SEASON, team], TEAM_SEASON)), "inner")
+        is_near = F.unix_micros(time).between(F.col("first") - horizon, F.col("last") + after)
+        return own.where(is_near).drop("first", "last")
 
     def store(batch: DataFrame, number: int) -> None:
         new = events.append(batch.distinct(), number)
-        first, last = new.select(*(F.unix_micros(end("instant")) for end in (F.min, F.max))).first()
-        if first is None:
-            return
-        nearby = events.read().where(between("instant", first - horizon, last + horizon))
-        relevant = lookup(nearby, new.select(*TEAM_SEASON).distinct(), TEAM_SEASON, "left_semi")
+        instant = F.unix_micros("instant")
+        ends = F.min(instant).alias("first"), F.max(instant).alias("last")
+        spans = checkpoint(new.groupBy(*TEAM_SEASON).agg(*ends))
+        known = events.read_matching(spans.select(*TEAM_SEASON))
+        relevant = checkpoint(near(known, "instant", "team_id", spans, after=horizon))
         derived = first_reflections(relevant, horizon_days)
-        lags.upsert(derived.where(between("fixture_date", first - horizon, last)), number)
+        lags.upsert(near(derived, "fixture_date", "home_team_id", spans, after=0), number)
 
     runner.run(stream, store)
     return lags.read()

@@ -21,13 +21,19 @@ class StreamRunner:
     folder: str
     interval: str | None = None
 
-    def table(self, name: str, schema: StructType | str) -> Table:
-        """A table of this stream that batches append to."""
-        return Table(self.spark, f"{self.folder}/{name}", schema)
-
-    def keyed_table(self, name: str, key: Sequence[str], schema: StructType | str) -> KeyedTable:
+    def table(self, name: str, schema: StructType | str, cluster_by: Sequence[str] = ()) -> Table:
+        """A table of this stream that batches append to, and look up by ``cluster_by``."""
+        return Table(self.spark, f"{self.folder}/{name}", schema, cluster_by=cluster_by)
+
+    def keyed_table(
+        self,
+        name: str,
+        key: Sequence[str],
+        schema: StructType | str,
+        cluster_by: Sequence[str] = (),
+    ) -> KeyedTable:
         """A table of this stream in which batches replace keys."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key, schema)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key, schema, cluster_by=cluster_by)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], object]) -> None:
         """Call ``store`` with the new or changed rows of every batch, and the batch's number."""

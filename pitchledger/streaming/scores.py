@@ -56,8 +56,8 @@ def live_table(fixture_rows: DataFrame, runner: StreamRunner) -> DataFrame:
         .agg(F.max_by(F.struct(*MATCH_COLUMNS), F.struct("snapshot_at", "row_id")).alias("match"))
         .select("fixture_id", "match.*")
     )
-    fixtures = runner.keyed_table("fixtures", ["fixture_id"], newest.schema)
-    totals = runner.keyed_table("totals", TEAM_SEASON, _TOTALS_SCHEMA)
+    fixtures = runner.keyed_table("fixtures", ["fixture_id"], newest.schema, ["fixture_id"])
+    totals = runner.keyed_table("totals", TEAM_SEASON, _TOTALS_SCHEMA, TEAM_SEASON)
 
     def store(batch: DataFrame, number: int) -> None:
         changed = fixtures.upsert(batch, number)

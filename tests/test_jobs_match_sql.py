@@ -35,6 +35,7 @@ HOT_FROM = {
     "rolling_form": 22,
     "team_streaks": 22,
     "prediction_backtest": 14,
+    "stream_standings_lag": 2,
 }
 
 

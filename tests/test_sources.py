@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pitchledger.session import temporary_settings
 from pitchledger.sources.catalog import FIXTURE_ROWS, RAW_FIXTURES
+from pitchledger.sources.folders import Folder
+from pitchledger.sources.journal import Journal
 from pitchledger.sources.snapshots import read_snapshots, write_snapshots
-from pitchledger.sources.tables import KeyedTable, Table
+from pitchledger.sources.tables import BUCKET_BYTES_SETTING, KeyedTable, Table
 from pitchledger.sources.workspace import materialize, shared_folder
 from tests.builders import at, match_row, rows_of
 
@@ -62,6 +65,37 @@ def test_upserts_replace_and_remove_whole_keys_across_compaction(spark, out_dir)
     assert len(reopened.superseded_folders()) == 3
 
 
+def test_a_small_change_reads_one_bucket_and_leaves_the_large_part_alone(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["key"], PAIR, compact_after=3, cluster_by=["key"])
+    with temporary_settings(spark, {BUCKET_BYTES_SETTING: "40000"}):
+        table.upsert(spark.range(30_000).selectExpr("string(id) as key", "id as value"))
+        table.upsert(pairs(spark, ("7", -7)), remove=pairs(spark, ("8", 0)))
+        large = table.current_folders()[0]
+        for value in range(4):
+            table.upsert(pairs(spark, ("new", value)))
+    assert table.current_folders()[0] == large and len(table.current_folders()) <= 4
+    changed = table.read().where("key in ('7', '8', '9', 'new')")
+    assert rows_of(changed) == [("7", -7), ("9", 9), ("new", 3)] and table.read().count() == 30_000
+
+    # With every other bucket made unreadable, the lookup still succeeds.
+    [own] = spark.read.parquet(large).where("key = '9'").select("_bucket").first()
+    others = [f for f in Path(large).glob("*/*.parquet") if f.parent.name != f"_bucket={own}"]
+    for file in others:
+        file.write_text("damaged for the test")
+    wanted = pairs(spark, ("9", 0)).select("key")
+    assert len(others) >= 7 and rows_of(table.read_matching(wanted)) == [("9", 9)]
+
+
+def test_finding_the_last_record_does_not_grow_with_the_history(spark, out_dir, monkeypatch):
+    writer = Journal(spark, out_dir)
+    for number in range(300):
+        writer.add(number)
+        assert number > 20 or Journal(spark, out_dir).last() == number
+    probes, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda *asked: probes.append(asked) or holds(*asked))
+    assert Journal(spark, out_dir).last() == 299 and len(probes) < 20
+
+
 def test_any_file_path_is_stored_inside_the_root_and_read_back(spark, tmp_path):
     plain = "raw/standings/20241001T050709Z_standings_övre_serien_season_2024.json"
     awkward = ["../up.json", "/abs", "a//b/", "_hidden/.x", "1:1 +%41 [a]*~/~", "k=v/x", "é" * 300]
