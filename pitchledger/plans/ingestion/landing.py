@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.config import FEEDS, Feed
 from pitchledger.functions import envelope
 from pitchledger.functions.names import snapshot_name, snapshot_path
+from pitchledger.functions.times import SECOND, period_number
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.selection import first_per_key
 from pitchledger.sources.snapshots import write_snapshots
-from pitchledger.sources.tables import KeyedTable, Table
-from pitchledger.sources.workspace import checkpoint
+from pitchledger.sources.tables import Table
+from pitchledger.sources.workspace import cached, checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +23,8 @@ LANDED = "landed"
 _FIRST_ERROR_STATUS = 400
 # A fetcher may number its responses anew on each run, so the time is part of their identity.
 _CALL = ["response_id", "fetched_at"]
-_RECEIPT_SCHEMA = "response_id bigint, fetched_at timestamp, outcome string, file_path string"
+_CALL_SCHEMA = "response_id bigint, fetched_at timestamp"
+_RECEIPT_SCHEMA = f"{_CALL_SCHEMA}, outcome string, file_path string"
 
 
 def check_responses(
@@ -99,28 +101,61 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.receipts = Table(spark, f"{root}/receipts", _RECEIPT_SCHEMA)
-        self.rejected = KeyedTable(spark, f"{root}/rejected", _CALL)
+        self.rejected = Table(spark, f"{root}/rejected")
+        self._finished = Table(spark, f"{root}/finished", _CALL_SCHEMA)
 
     def landed(self) -> DataFrame:
         """The receipts of all responses that have a snapshot."""
-        return self.receipts.read().where(F.col("outcome") == LANDED)
+        return self.receipts.read().where(_is_landed())
 
     def land(
         self, responses: DataFrame, targets: DataFrame, feeds: Sequence[Feed] = FEEDS
     ) -> DataFrame:
         """Store the valid ``responses``, set the others aside, and return all their receipts.
 
-        Receipts are committed before any file is written and are never revised. A run that is
-        repeated after a stop thus makes the same decisions and only fills in the missing files.
+        Receipts are committed before any file is written and are never revised, and calls are
+        noted as finished last. A run that is repeated after a stop thus makes the same decisions
+        and only fills in what is missing; after a complete run it reads no body and writes nothing.
         """
-        checked = check_responses(responses, targets, feeds)
-        unseen = checkpoint(checked.join(self.receipts.read(), _CALL, "left_anti"))
-        self.receipts.append(assign_names(unseen, self.landed()))
-
-        receipts = self.receipts.read()
-        decided = responses.join(receipts, _CALL)
-        is_landed = F.col("outcome") == LANDED
-        files = decided.where(is_landed).selectExpr("file_path", "body as raw_data")
-        logger.info("Stored %d new snapshots in %s", write_snapshots(files, self.root), self.root)
-        self.rejected.upsert(decided.where(~is_landed))
-        return receipts.join(responses, _CALL, "left_semi")
+        calls = responses.select(_CALL)
+        meanwhile = _same_seconds(calls)
+        unfinished = calls.join(self._finished.read().where(meanwhile), _CALL, "left_anti")
+        if not unfinished.isEmpty():
+            earlier = self.receipts.read().where(meanwhile)
+            checked = check_responses(responses, targets, feeds)
+            unseen = checkpoint(checked.join(earlier, _CALL, "left_anti"))
+            self.receipts.append(assign_names(unseen, earlier.where(_is_landed())))
+            due = self.receipts.read().where(meanwhile).join(unfinished, _CALL, "left_semi")
+            self._store(responses.join(due, _CALL), meanwhile)
+            self._finished.append(unfinished)
+        return self.receipts.read().where(meanwhile).join(calls, _CALL, "left_semi")
+
+    def _store(self, decided: DataFrame, meanwhile: Column) -> None:
+        """Both the files and the rejects come from the one join that brought the bodies here."""
+        with cached(decided):
+            files = decided.where(_is_landed()).selectExpr("file_path", "body as raw_data")
+            written = write_snapshots(files, self.root)
+            logger.info("Stored %d new snapshots in %s", written, self.root)
+            rejects = decided.where(~_is_landed())
+            if self.rejected.exists():
+                # Only a run that stopped just before its end has left any of these.
+                stored = self.rejected.read().where(meanwhile).select(_CALL)
+                if not stored.join(rejects, _CALL, "left_semi").isEmpty():
+                    rejects = rejects.join(stored, _CALL, "left_anti")
+            self.rejected.append(rejects)
+
+
+def _is_landed() -> Column:
+    return F.col("outcome") == LANDED
+
+
+def _same_seconds(calls: DataFrame) -> Column:
+    """A filter on ``fetched_at`` by which scans skip the files of all other runs.
+
+    It covers whole seconds, because responses of one second can ask for the same name.
+    """
+    second = period_number("fetched_at", SECOND)
+    first, end = calls.agg(F.min(second), F.max(second) + 1).first()
+    if first is None:
+        return F.lit(False)
+    return F.col("fetched_at").between(*(F.timestamp_seconds(F.lit(at)) for at in (first, end)))

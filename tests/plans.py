@@ -1,5 +1,6 @@
 """Looking at how Spark runs a query."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -15,3 +16,11 @@ def executed_plan(rows: DataFrame) -> str:
         with redirect_stdout(StringIO()) as printed:
             rows.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """The name of every column, once for each shuffle of the plan that it passes through."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
+    return re.findall(r"(\w+)#\d+", " ".join(inputs))

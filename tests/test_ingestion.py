@@ -7,8 +7,10 @@ from pyspark.errors import PySparkException
 from pitchledger.config import Feed
 from pitchledger.plans.ingestion import jobs, landing, targets
 from pitchledger.plans.ingestion.landing import LandingZone
+from pitchledger.session import temporary_settings
 from pitchledger.sources.tables import Table
 from tests.builders import at, envelope, raw_row, response_row, rows_of
+from tests.plans import shuffled_columns
 
 TARGET = {"target_id": 1, "country": "Norrland", "league_name": "Övre Serien", "season": 2024}
 FIRST_PATH = "raw/standings/20241001T050709Z_standings_övre_serien_season_2024.json"
@@ -101,6 +103,71 @@ def test_landing_that_stopped_halfway_stores_only_what_is_missing(
     assert first.stat().st_mtime_ns == written
 
 
+def test_a_body_is_shuffled_once_and_a_rerun_writes_nothing(spark, deliver, out_dir, monkeypatch):
+    responses = [response_row(1, envelope([])), response_row(2, "<html>")]
+    data_dir = deliver(ingest_targets=[TARGET], api_responses=responses)
+    tables = "api_responses", "ingest_targets"
+    inputs = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in tables]
+    shuffled = []
+
+    def recording(step):
+        return lambda rows: shuffled.extend(shuffled_columns(rows)) or step(rows)
+
+    for name in ("checkpoint", "cached"):
+        monkeypatch.setattr(landing, name, recording(getattr(landing, name)))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        receipts = rows_of(LandingZone(spark, out_dir).land(*inputs))
+    assert shuffled.count("body") == 1
+
+    written = set(Path(out_dir).rglob("*"))
+    assert rows_of(LandingZone(spark, out_dir).land(*inputs)) == receipts
+    assert set(Path(out_dir).rglob("*")) == written
+
+
+def test_a_stop_just_before_the_end_does_not_repeat_rejects(spark, deliver, out_dir, monkeypatch):
+    data_dir = deliver(ingest_targets=[TARGET], api_responses=[response_row(1, "<html>")])
+    store = LandingZone._store
+
+    def store_and_stop(*arguments):
+        store(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(LandingZone, "_store", store_and_stop)
+        jobs.land_snapshots(spark, data_dir, out_dir)
+    jobs.land_snapshots(spark, data_dir, out_dir)
+    assert LandingZone(spark, f"{out_dir}/landing").rejected.read().count() == 1
+
+
+def test_pages_of_different_requests_do_not_complete_each_other(spark, deliver):
+    def page(number, **filters):
+        document = envelope([], paging={"current": number, "total": 2})
+        return raw_row(document | {"parameters": document["parameters"] | filters})
+
+    days = {"from": "2024-09-01", "to": "2024-09-09"}
+    raw = [page(1, status="FT"), page(1, status="FT"), page(2, **days), page(1), page(2)]
+    found = jobs.incomplete_pages(spark, deliver(raw_fixtures=raw))
+    assert rows_of(found, "status_filter", "from_day", "pages_announced", "pages_stored") == [
+        ("FT", None, 2, 1),
+        (None, "2024-09-01", 2, 1),
+    ]
+
+
+def test_the_inventory_walks_exactly_the_documents_that_the_gate_can_read(spark, deliver):
+    # Made up for the test: half a surrogate pair, huge numbers, deep nesting and a repeated key.
+    deep = '{"d":' + "[" * 990 + "]" * 990 + "}"
+    readable = [r'{"x\ud83d": 1}', f'{{"n": [1e999, {"9" * 900}]}}', deep, ' {"r": 1, "r": ""} ']
+    data_dir = deliver(raw_fixtures=list(map(raw_row, [*readable, '{"u": NaN}', '{"u": 1} x'])))
+    assert jobs.gate_envelopes(spark, data_dir).where("verdict = 'accepted'").count() == 4
+    found = rows_of(jobs.envelope_schema_drift(spark, data_dir), "path", "json_type", "value_count")
+    assert found[990:] == [
+        ("n", "array", 1),
+        ("n[]", "number", 2),
+        ("r", "string", 1),
+        ("x?", "number", 1),
+    ]
+
+
 def test_the_gate_keeps_every_text_under_its_verdict(spark, deliver, out_dir):
     texts = {"accepted": '{ "b": 1,\n"a": 2 }', "api_error": '{"errors": "x"}', "unreadable": "{"}
     data_dir = deliver(raw_fixtures=[raw_row(text) for text in texts.values()])
