@@ -6,7 +6,7 @@ from statistics import fmean
 
 from pitchledger.crosscheck import statement
 from pitchledger.operators.skew import HOT_KEY_ROWS_SETTING
-from pitchledger.plans.quality.jobs import snapshot_anomaly_scores
+from pitchledger.plans.quality.jobs import screen_incoming_standings, snapshot_anomaly_scores
 from pitchledger.session import temporary_settings
 from tests.builders import match_row, polled_row, rows_of
 from tests.comparison import assert_same_rows, query
@@ -19,6 +19,8 @@ FAULTS = (
     lambda rows: [rows[0] | {"goals_for": 250}, *rows[1:]],
     lambda rows: [row | {"played": 0, "goals_for": 0} for row in rows],
     lambda rows: rows[-2:],
+    lambda rows: rows[:2],
+    lambda rows: [rows[0] | {"goals_against": 250}, *rows[1:]],
 )
 
 
@@ -27,7 +29,7 @@ def test_faults_planted_in_realistic_polls_are_found(spark, sample_dir, deliver)
     for row in query(sample_dir, statement("polled_standings")).sort_by("rank").to_pylist():
         polls[tuple(row[name] for name in POLL)].append(row)
     under_way = [p for p in polls if p[2].year == 2024 and (polls[p][0]["played"] or 0) > 7]
-    corrupted = Random(6).sample(sorted(under_way), 20)
+    corrupted = Random(6).sample(sorted(under_way), 10 * len(FAULTS))
     for number, poll in enumerate(corrupted):
         polls[poll] = FAULTS[number % len(FAULTS)](polls[poll])
     data_dir = deliver(
@@ -39,10 +41,25 @@ def test_faults_planted_in_realistic_polls_are_found(spark, sample_dir, deliver)
         scores = snapshot_anomaly_scores(spark, folder)
         return {row[:-1]: row[-1] for row in rows_of(scores, *POLL, "suspicious")}
 
-    assert fmean(map(flags(data_dir).get, corrupted)) >= 0.9
+    flagged = flags(data_dir)
+    for fault in range(len(FAULTS)):
+        assert fmean(map(flagged.get, corrupted[fault :: len(FAULTS)])) >= 0.9
     assert fmean(flags(sample_dir).values()) <= 0.05
 
 
+def test_incoming_polls_that_had_to_be_repaired_are_found(spark, sample_dir):
+    def polls(table):
+        lines = "list_sort(list(DISTINCT [team_id, points, played, goals_for, goals_against]))"
+        rows = query(sample_dir, f"SELECT {', '.join(POLL)}, {lines} FROM {table} GROUP BY ALL")
+        return {tuple(poll): lines for *poll, lines in map(dict.values, rows.to_pylist())}
+
+    arrived, accepted = polls("incoming_standings"), polls("standing_rows")
+    flags = defaultdict(list)
+    for row in rows_of(screen_incoming_standings(spark, sample_dir), *POLL, "suspicious"):
+        flags[arrived[row[:-1]] == accepted[row[:-1]]].append(row[-1])
+    assert fmean(flags[False]) >= 0.9 and fmean(flags[True]) <= 0.05
+
+
 def test_anomaly_scores_do_not_depend_on_which_keys_count_as_hot(spark, unruly_dir):
     plain = snapshot_anomaly_scores(spark, unruly_dir).toArrow()
     with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "14"}):

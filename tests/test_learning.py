@@ -131,3 +131,10 @@ def test_season_models_cope_with_few_and_equal_rows(spark, deliver, empty_dir):
     assert rows_of(jobs.final_points_forecast(spark, data_dir), "forecast_points") == [(20.0,)] * 2
     assert rows_of(jobs.team_style_clusters(spark, data_dir), "cluster") == [(0,)] * 2
     assert jobs.team_style_clusters(spark, empty_dir).collect() == []
+
+
+def test_high_scores_are_learnt_as_they_are(spark, deliver):
+    days = ["2023-05-01"] * 20 + ["2024-05-01"]
+    rows = [match_row(n, 2 * n, 2 * n + 1, (14 + n % 2 * 2, 1), day) for n, day in enumerate(days)]
+    predicted = jobs.expected_goals_model(spark, deliver(fixture_rows=rows)).first()
+    assert predicted.expected_home == pytest.approx(15, rel=0.02)

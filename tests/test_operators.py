@@ -1,6 +1,7 @@
 """The general operators against brute force, and their balance under a hot key."""
 
 from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -18,8 +19,11 @@ from pitchledger.session import temporary_settings
 from tests.builders import at, rows_of
 from tests.plans import executed_plan
 
+# Times in microseconds, with ids, at which some slices end within an hour or an instant.
+CUTS = [[-60_000_000, 200], [0, None], [0, 100], [0, 300], [3_600_000_000, 7], [3_660_000_000, 250]]
 
-@pytest.fixture(params=[Timeline, SlicedTimeline])
+
+@pytest.fixture(params=[Timeline, SlicedTimeline, partial(SlicedTimeline, cuts=CUTS)])
 def timeline(request):
     return request.param(["key"], "time", ties=["id"])
 
@@ -63,13 +67,16 @@ def test_as_of_join_equals_a_search_through_all_facts(spark, timeline):
     assert rows_of(joined, "id", "fact") == [(n, last_before(key, time)) for key, time, n in probes]
 
 
-def test_one_key_with_a_long_history_is_spread_over_tasks(spark):
-    rows = spark.range(80_000).selectExpr("'hot' as key", "timestamp_seconds(id * 9) as time", "id")
+@pytest.mark.parametrize("pause_micros", [9_000_000, 1000, 0])
+def test_one_key_is_spread_over_tasks_however_its_rows_crowd(spark, pause_micros):
+    time = f"timestamp_micros(id * {pause_micros}) as time"
+    rows = spark.range(80_000).selectExpr("'hot' as key", time, "id")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         linked = Timeline(["key"], "time", ties=["id"]).run(
             lambda timeline, part: timeline.with_previous(part, "previous", "id"), rows
         )
-        per_task = rows_of(linked.groupBy(F.spark_partition_id()).agg(F.count("previous")))
+        is_right = F.count_if(F.col("previous") == F.col("id") - 1)
+        per_task = rows_of(linked.groupBy(F.spark_partition_id()).agg(is_right))
     assert sum(count for _, count in per_task) == 79_999
     assert max(count for _, count in per_task) < 20_000
 
@@ -132,9 +139,9 @@ def test_a_group_too_large_for_a_task_gets_the_same_factors(spark):
     )
     model = Balance(["pool"], ["one"], ["two"], 2, lambda x: 4 / (x + 1), lambda x, y: 1 / (x + y))
     in_tasks = rows_of(model.solve(terms))
-    with_joins = rows_of(model.solve(terms, tolerance=1e-3, terms_per_task=2))
+    with_joins = rows_of(model.solve(terms, terms_per_task=2))
     assert [row[:2] for row in with_joins] == [row[:2] for row in in_tasks]
-    assert [row[2] for row in with_joins] == pytest.approx([row[2] for row in in_tasks], rel=2e-3)
+    assert [row[2] for row in with_joins] == pytest.approx([row[2] for row in in_tasks], rel=1e-8)
 
 
 def test_column_tests_count_null_rows_and_repeated_values(spark):

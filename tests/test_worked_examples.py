@@ -1,10 +1,33 @@
 """Small cases whose answers can be seen at a glance, as a record of the rules."""
 
+from datetime import date
+from decimal import Decimal
+
 from pitchledger.plans.history import jobs as history
+from pitchledger.plans.ingestion import jobs as ingestion
 from pitchledger.plans.leagues import jobs as leagues
 from pitchledger.plans.predictions import jobs as predictions
 from pitchledger.plans.quality import jobs as quality
-from tests.builders import at, match_row, polled_row, rows_of
+from pitchledger.plans.warehouse import jobs as warehouse
+from tests.builders import (
+    at,
+    envelope,
+    match_row,
+    polled_row,
+    raw_row,
+    response_row,
+    rows_of,
+    standings_document,
+    table_line,
+)
+
+MAY, JUNE, JULY = "2024-05-01", "2024-06-01", "2024-07-01"
+
+# Two points and one goal per game, with every home game won and no away game.
+STRONG = {"played": 3, "points": 6, "goals_diff": 3, "home_wins": 2, "away_losses": 1}
+STRONG |= dict.fromkeys(["home_draws", "home_losses", "away_wins", "away_draws"], 0)
+# One point per game from draws alone.
+EVEN = dict.fromkeys(STRONG, 0) | {"played": 2, "points": 2, "home_draws": 1, "away_draws": 1}
 
 
 def test_only_the_newest_row_of_a_fixture_counts(spark, deliver):
@@ -71,3 +94,188 @@ def test_absurd_figures_fail_a_check_instead_of_the_job(spark, deliver):
     row = polled_row("2024-05-01", played=1, points=1, wins=2**63 - 1, draws=2**63 - 1, losses=3)
     checks = quality.standings_consistency_checks(spark, deliver(standing_rows=[row, row]))
     assert rows_of(checks.where("checked > 0"), "rule", "failed") == [("played", 1), ("points", 1)]
+
+
+def test_only_a_refusal_is_not_worth_retrying(spark, deliver):
+    leagues = [{"league": {"id": 10 + n, "name": f"League {n}"}} for n in (1, 2)]
+    listing = envelope(leagues) | {"parameters": {"country": "Norrland", "season": "2024"}}
+    target = {"country": "Norrland", "season": 2024}
+    data_dir = deliver(
+        raw_leagues=[raw_row(listing)],
+        ingest_targets=[target | {"target_id": n, "league_name": f"League {n}"} for n in (1, 2, 3)],
+        api_responses=[
+            response_row(1, None, MAY, http_status=500),
+            response_row(2, envelope([]), JUNE),
+            response_row(3, None, MAY, target_id=2, http_status=403),
+            response_row(4, None, JUNE, target_id=2, http_status=429),
+            response_row(5, envelope([], errors=["plan"]), target_id=2, endpoint="fixtures"),
+        ],
+    )
+    assert rows_of(ingestion.unanswered_requests(spark, data_dir)) == [
+        (1, "fixtures", 11, 2024, 0, None, None, True),
+        (2, "fixtures", 12, 2024, 1, "api_error", 200, False),
+        (2, "standings", 12, 2024, 2, "http_error", 429, True),
+    ]
+
+
+def test_a_day_with_only_a_refusal_is_part_of_a_gap(spark, deliver):
+    days = {1: [], 3: ["limit"], 5: [], 6: []}
+    raw = [raw_row(envelope([], errors=errors), f"2024-09-0{day}") for day, errors in days.items()]
+    assert rows_of(ingestion.ingest_gaps(spark, deliver(raw_fixtures=raw))) == [
+        ("fixtures", "7", "2024", date(2024, 9, 2), date(2024, 9, 4), 3)
+    ]
+
+
+def test_group_tables_all_come_from_the_newest_document_that_has_any(spark, deliver):
+    older = standings_document([table_line(1, 1, group="A"), table_line(9, group="A")])
+    newer = standings_document([table_line(1, 4, group="A")], [table_line(2, 3, group="B")])
+    raw = [raw_row(newer, JUNE), raw_row(older, MAY), raw_row(standings_document(), JULY)]
+    mart = warehouse.mart_group_tables(spark, deliver(raw_standings=raw))
+    assert rows_of(mart, "group_name", "team_id", "points") == [("A", 1, 4), ("B", 2, 3)]
+
+
+def test_the_latest_standing_is_the_undated_then_the_one_with_most_points(spark, deliver):
+    lines = [(1, None, 0), (1, at(JULY), 9), (2, at(JUNE), 5), (2, at(JUNE), 4), (2, at(MAY), 8)]
+    rows = [polled_row(JULY, team_id=t, updated_at=day, points=points) for t, day, points in lines]
+    latest = leagues.latest_standing_per_team(spark, deliver(standing_rows=rows))
+    assert rows_of(latest, "team_id", "points") == [(1, 0), (2, 5)]
+
+
+def test_features_outlook_and_projection_of_a_strong_team_and_an_even_one(spark, deliver):
+    data_dir = deliver(
+        standing_rows=[polled_row(MAY, team_id=1, **STRONG), polled_row(MAY, team_id=2, **EVEN)],
+        fixture_rows=[match_row(1, 2, 1, (1, 0)), match_row(2, 1, 2, status="NS")],
+    )
+    # The bias is 50 + 10 * (2 - 1) + 6 * (1 - 0) + 8 * (1 - 0).
+    [features] = rows_of(predictions.fixture_pair_features(spark, data_dir))
+    assert features[4:] == (2, 1, 1, 0, 1, 0, 74, 26)
+    # A draw gets 30 - 0.15 * 48 and the host 74% of the rest. The other way round the bias is 34.
+    assert [row[2:] for row in rows_of(predictions.team_outlook(spark, data_dir))] == [
+        (1, "away", 49, 25, 26),
+        (1, "home", 57, 23, 20),
+        (2, "away", 20, 23, 57),
+        (2, "home", 26, 25, 49),
+    ]
+    assert [row[2:] for row in rows_of(predictions.projected_tables(spark, data_dir))] == [
+        (1, 0, 1, Decimal("1.94"), 2),
+        (2, 3, 1, Decimal("3.83"), 1),
+    ]
+
+
+def test_why_a_fixture_would_be_predicted_twice(spark, deliver):
+    rows = [match_row(n, 1, 2, status="NS") for n in (1, 2, 3, 3)]
+    rows += [match_row(1, 1, 2, kickoff=JUNE, status="PST"), match_row(3, 1, 9, kickoff=JUNE)]
+    rows += [match_row(2, 1, None, status="NS", home_team_name="Renamed")]
+    found = quality.duplicate_prediction_fixtures(spark, deliver(fixture_rows=rows))
+    assert rows_of(found) == [(1, 2, True, False, False), (2, 2, False, True, True)]
+
+
+def test_a_league_is_stale_from_a_full_day_on(spark, deliver):
+    polls = {"1": "2024-05-01", "2": "2024-05-01 00:00:01", None: "2024-05-02"}
+    rows = [polled_row(polled, league_id=league) for league, polled in polls.items()]
+    found = quality.league_freshness(spark, deliver(standing_rows=rows))
+    assert rows_of(found, "hours_behind", "stale") == [(23, False), (24, True)]
+
+
+def test_a_team_missing_from_a_poll_unbalances_it_and_falls_behind(spark, deliver):
+    winner, loser = {"team_id": 1, "wins": 1}, {"team_id": 2, "losses": 1}
+    polls = [(MAY, winner), (MAY, loser), (JUNE, winner)]
+    data_dir = deliver(standing_rows=[polled_row(d, updated_at=at(d), **t) for d, t in polls])
+    assert rows_of(quality.unbalanced_snapshots(spark, data_dir)) == [
+        ("7", "2024", at(JUNE), 1, 2, 1, 0)
+    ]
+    assert rows_of(quality.teams_behind_latest_update(spark, data_dir)) == [
+        ("7", "2024", 2, at(JUNE), at(MAY))
+    ]
+
+
+def test_standings_are_held_against_the_results_before_their_poll(spark, deliver):
+    lines = [(1, 1, 3), (2, 1, 1), (3, 1, 0), (4, None, 0)]
+    data_dir = deliver(
+        standing_rows=[polled_row(JUNE, team_id=t, played=n, points=p) for t, n, p in lines],
+        fixture_rows=[match_row(1, 1, 2, (1, 0)), match_row(2, 5, 3, (1, 0), kickoff=JUNE)],
+    )
+    verdicts = rows_of(quality.standings_vs_results(spark, data_dir), "team_id", "verdict")
+    assert verdicts == [(1, "agrees"), (2, "points_differ"), (3, "games_differ"), (4, "unknown")]
+    assert [row[:3] for row in rows_of(quality.teams_without_standings(spark, data_dir))] == [
+        (5, 1, 0)
+    ]
+
+
+def test_the_story_of_a_corrected_match_and_of_a_forgotten_one(spark, deliver):
+    rows = [match_row(n, 1, 2, polled=MAY, status="NS") for n in (1, 2)]
+    rows += [match_row(1, 1, 2, (1, 0), polled=JUNE), match_row(1, 1, 2, (1, 1), polled=JULY)]
+    data_dir = deliver(fixture_rows=rows)
+    changes = history.fixture_change_feed(spark, data_dir)
+    assert rows_of(changes, "changed_at", "old_status", "old_away_goals", "new_away_goals") == [
+        (at(JUNE), "NS", None, 0),
+        (at(JULY), "FT", 0, 1),
+    ]
+    corrections = quality.score_corrections(spark, data_dir)
+    assert rows_of(corrections) == [(1, 2, 1, 0, 1, 1, at(JULY), True)]
+    stale = quality.stale_unplayed_fixtures(spark, data_dir)
+    assert rows_of(stale, "fixture_id", "reason") == [(1, "finished"), (2, "overdue")]
+
+
+def test_an_id_is_recovered_only_if_the_name_has_one(spark, deliver):
+    teams = [(1, "Åby"), (2, "Twin"), (3, "Twin"), (None, " a\u030aBY "), (None, "twin")]
+    rows = [polled_row(MAY, team_id=team, team_name=name) for team, name in [*teams, (None, "Aby")]]
+    found = quality.recover_missing_team_ids(spark, deliver(standing_rows=rows))
+    assert [row[1:] for row in rows_of(found)] == [(1, 1), (2, None), (0, None)]
+
+
+def test_a_team_that_climbs_falls_back_and_is_renamed(spark, deliver):
+    polls = [(MAY, 5, "Old"), (JUNE, 1, "Old"), (JULY, 2, "New")]
+    rows = [polled_row(d, team_id=1, played=1, rank=n, team_name=name) for d, n, name in polls]
+    data_dir = deliver(standing_rows=rows)
+    [trend] = rows_of(history.rank_trends(spark, data_dir))
+    assert trend[3:] == (5, 2, 1, 5, 2, 4, 30 * 24 * 3600)
+    assert rows_of(history.team_name_history(spark, data_dir)) == [
+        (1, "New", at(JULY), at(JULY), True),
+        (1, "Old", at(MAY), at(JUNE), False),
+    ]
+
+
+def test_form_is_read_leniently_and_goals_add_up_over_competitions(spark, deliver):
+    lines = [(1, "7", 9, "LL-w"), (2, "7", 5, "wwD"), (3, "7", 5, None), (4, "7", 4, "")]
+    rows = [
+        polled_row(MAY, team_id=t, rank=t, league_id=lg, country="N", goals_for=goals, form=form)
+        for t, lg, goals, form in [*lines, (4, "8", 1, ""), (5, "8", 4, "")]
+    ]
+    data_dir = deliver(standing_rows=rows)
+    form = [row[2:] for row in rows_of(leagues.form_table(spark, data_dir))]
+    assert form[:3] == [(1, 3, 3, 2, 2, -1), (2, 3, 7, 2, 1, 1), (3, 0, 0, 0, 3, 0)]
+    top = [row[2:] for row in rows_of(leagues.top_scoring_teams(spark, data_dir))]
+    assert top == [(1, 9, 1, 1), (2, 5, 1, 2), (3, 5, 1, 2), (4, 5, 2, 2)]
+
+
+def test_meetings_and_scorelines(spark, deliver):
+    rows = [match_row(1, 1, 2, (2, 1)), match_row(2, 1, 2, (0, 0)), match_row(3, 2, 1, (2, 1))]
+    data_dir = deliver(fixture_rows=rows)
+    assert rows_of(leagues.head_to_head(spark, data_dir)) == [
+        (1, 2, 3, 1, 1, 1, 3, 3, at("2024-05-01 15:00"), 2)
+    ]
+    assert rows_of(leagues.scoreline_distribution(spark, data_dir)) == [
+        ("7", 0, 0, 1, 1 / 3, 2),
+        ("7", 2, 1, 2, 2 / 3, 1),
+    ]
+
+
+def test_a_cup_does_not_count_as_a_move_and_a_gap_is_not_bridged(spark, deliver):
+    seasons = [(2020, "7", 9), (2021, "7", 9), (2021, "cup", 2), (2022, "8", 9), (2024, "8", 9)]
+    rows = [
+        polled_row(MAY, team_id=1, league_id=league, played=played, points=0)
+        | {"season": str(year), "competition_season": year}
+        for year, league, played in seasons
+    ]
+    moves = leagues.season_transitions(spark, deliver(standing_rows=rows))
+    assert [row[-1] for row in rows_of(moves)] == ["stayed", "moved", "absent", "absent"]
+
+
+def test_unknown_opponents_count_as_games_but_not_as_strength(spark, deliver):
+    past = [match_row(n, 1, opponent) for n, opponent in enumerate((2, 2, 3, 9))]
+    data_dir = deliver(
+        standing_rows=[polled_row(MAY, team_id=t, played=2, points=3 * t - 3) for t in (1, 2, 3)],
+        fixture_rows=[*past, match_row(7, 9, 1, status="NS")],
+    )
+    assert rows_of(leagues.schedule_strength(spark, data_dir))[0][2:] == (1, 4, 1, 2.0, None)
