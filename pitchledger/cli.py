@@ -54,8 +54,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="where the sources are")
-        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
-        command.add_argument("--append", action="store_true", help="add to what --save has there")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + option.name.replace("_", "-")
             kind = (get_args(option.annotation) or [option.annotation])[0]
@@ -71,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the named job, then save its result or show the first rows. Returns the exit status."""
     options = vars(_parser().parse_args(arguments))
-    job, save_to, append = map(options.pop, ("job", "save", "append"))
+    job, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("pitchledger").setLevel(logging.INFO)
     try:
@@ -80,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"Failed data tests: {failure}", file=sys.stderr)
         return 1
     if save_to:
-        result.write.parquet(save_to, mode="append" if append else "errorifexists")
+        result.write.parquet(save_to)
     else:
         result.show(truncate=40)
     return 0

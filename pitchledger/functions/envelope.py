@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchledger.functions.quoting import literal
+
 DOCUMENT = "document"
 
 ACCEPTED = "accepted"
@@ -38,8 +40,8 @@ def may_mention(text: Column | str, values: Collection[str]) -> Column:
     return reduce(or_, [*(F.contains(text, F.lit(value)) for value in values), may_be_escaped])
 
 
-def parse(text: Column | str) -> Column:
-    """The parsed ``document``; null unless the text as a whole is one JSON object.
+def parse_sql(text: str) -> str:
+    """The parsed ``document``; null unless the column ``text`` as a whole is one JSON object.
 
     Spark's parser stops after the first value and would accept trailing junk. The text is
     therefore parsed as the first element of an array whose second element must be an end mark.
@@ -47,13 +49,17 @@ def parse(text: Column | str) -> Column:
     The expression is a generator of exactly one row. Catalyst copies a plain projection into
     every filter that uses it, which would parse each document several times.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    is_whole_object = (
+        "parsed -> try_variant_get(parsed, '$[0]', 'struct<get: string>') is not null"
+        f" and try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'"
+    )
+    return f"explode_outer(filter(array({marked}), {is_whole_object})) as {DOCUMENT}"
 
-    def is_whole_object(parsed: Column) -> Column:
-        is_object = F.try_variant_get(parsed, "$[0]", "struct<get: string>").isNotNull()
-        return is_object & (F.try_variant_get(parsed, "$[1]", "string") == _END_MARK)
 
-    return F.explode_outer(F.filter(F.array(marked), is_whole_object)).alias(DOCUMENT)
+def parse(text: str) -> Column:
+    """``parse_sql`` as a column."""
+    return F.expr(parse_sql(text))
 
 
 def is_readable() -> Column:
@@ -66,19 +72,29 @@ def cast(schema: str) -> Column:
     return F.try_variant_get(DOCUMENT, "$[0]", schema)
 
 
-def value(path: str, data_type: str = "string") -> Column:
+def value_sql(path: str, data_type: str = "string") -> str:
     """The value at a case-sensitive path such as ``response[0].league.name``, or null."""
-    return F.try_variant_get(DOCUMENT, f"$[0].{path}", data_type)
+    return f"try_variant_get({DOCUMENT}, {literal(f'$[0].{path}')}, {literal(data_type)})"
 
 
-def league_season() -> list[Column]:
+def value(path: str, data_type: str = "string") -> Column:
+    """``value_sql`` as a column."""
+    return F.expr(value_sql(path, data_type))
+
+
+def league_season_sql() -> list[str]:
     """``league_id`` and ``season``: the parameters of the request, as text."""
     return [
-        value("parameters.league").alias("league_id"),
-        value("parameters.season").alias("season"),
+        f"{value_sql('parameters.league')} as league_id",
+        f"{value_sql('parameters.season')} as season",
     ]
 
 
+def league_season() -> list[Column]:
+    """``league_season_sql`` as columns."""
+    return list(map(F.expr, league_season_sql()))
+
+
 def response_count() -> Column:
     """The length of ``response``, null unless that is an array. The elements are not decoded."""
     return F.array_size(value("response", "array<boolean>")).cast("bigint")

@@ -1,7 +1,9 @@
 """Typed columns out of loosely typed JSON.
 
-A list element is cast once to a struct whose leaves are all text, and each leaf is then typed on
-its own. One bad value therefore costs one null, never its row or its document.
+A list element is cast once to a struct of untyped leaves, and each leaf is then typed on its own.
+One bad value therefore costs one null, never its row or its document.
+
+The expressions are SQL text, so that jobs and published views share one definition.
 """
 
 from collections.abc import Iterable
@@ -11,26 +13,33 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchledger.functions.quoting import literal
+
 _DIGITS_PATTERN = r"^-?\d+\z"
 _NUMBER_PATTERN = r"^-?\d+(\.\d+(E-?\d{1,3})?)?\z"
 _INSTANT_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def to_integer(text: Column) -> Column:
+def _if_matching(text: str, pattern: str, value: str) -> str:
+    return f"if({text} rlike {literal(pattern)}, {value}, null)"
+
+
+def to_integer(text: str) -> str:
     """Read digits with an optional minus as bigint; anything else is null."""
-    return F.when(text.rlike(_DIGITS_PATTERN), text.try_cast("bigint"))
+    return _if_matching(text, _DIGITS_PATTERN, f"try_cast({text} as bigint)")
 
 
-def to_nearest_integer(text: Column) -> Column:
+def to_nearest_integer(text: str) -> str:
     """Like ``to_integer``, but a fraction is rounded, halves away from zero."""
-    return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("decimal(38,0)").try_cast("bigint"))
+    rounded = f"try_cast(try_cast({text} as decimal(38,0)) as bigint)"
+    return _if_matching(text, _NUMBER_PATTERN, rounded)
 
 
-def to_instant(text: Column) -> Column:
+def to_instant(text: str) -> str:
     """Read an ISO 8601 time with an offset; anything else, a time without offset too, is null."""
-    with_seconds = F.overlay(text, F.lit(":00"), len("2024-10-01T05:07") + 1, 0)
-    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(text.rlike(_INSTANT_PATTERN), instant)
+    with_seconds = f"overlay({text} placing ':00' from {len('2024-10-01T05:07') + 1} for 0)"
+    instant = f"coalesce(try_cast({text} as timestamp), try_cast({with_seconds} as timestamp))"
+    return _if_matching(text, _INSTANT_PATTERN, instant)
 
 
 @dataclass(frozen=True)
@@ -41,35 +50,44 @@ class Field:
     path: str
     type: Literal["string", "bigint", "timestamp"]
 
-    def source(self, struct: str) -> Column:
-        """The untyped leaf inside the column named ``struct``."""
-        return F.col(f"{struct}.{self.path}")
-
-    def typed(self, text: Column, strict: bool = False) -> Column:
-        """``text`` as this column. With ``strict``, unreadable text is an error instead of null."""
-        if self.type == "string":
-            return text.alias(self.name)
-        value = to_nearest_integer(text) if self.type == "bigint" else to_instant(text)
-        if strict:
-            message = F.concat(F.lit(f"Cannot read {self.name} as {self.type}: "), text)
-            value = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
-        return value.alias(self.name)
-
-    def read(self, struct: str, strict: bool = False) -> Column:
+    @property
+    def leaf_type(self) -> str:
+        """How the value is decoded at first. An integer has to tell numbers from strings."""
+        return "variant" if self.type == "bigint" else "string"
+
+    def leaf(self, struct: str) -> str:
+        """The untyped value inside the column named ``struct``."""
+        return ".".join([struct, *(f"`{key}`" for key in self.path.split("."))])
+
+    def typed(self, leaf: str) -> str:
+        """``leaf`` in this column's type, or null. Only a JSON number may have a fraction."""
+        if self.type == "bigint":
+            digits = to_integer(f"cast({leaf} as string)")
+            return f"coalesce({digits}, {to_nearest_integer(f'to_json({leaf})')})"
+        return to_instant(leaf) if self.type == "timestamp" else leaf
+
+    def read(self, struct: str) -> Column:
         """This column, taken from the column named ``struct``."""
-        return self.typed(self.source(struct), strict)
+        return F.expr(self.typed(self.leaf(struct))).alias(self.name)
+
+    def unreadable(self, leaf: str) -> str:
+        """``leaf`` as text if it is there but not of this column's type, else null."""
+        return f"if({self.typed(leaf)} is null, cast({leaf} as string), null)"
 
 
-def struct_type(fields: Iterable[Field], leaf: str = "string") -> str:
-    """The narrowest nested struct type, as DDL, that holds the paths of ``fields``."""
+def struct_type(fields: Iterable[Field]) -> str:
+    """The narrowest nested struct type, as DDL, that holds the leaves of ``fields``."""
     tree: dict = {}
     for field in fields:
+        *parents, last = field.path.split(".")
         branch = tree
-        for key in field.path.split("."):
+        for key in parents:
             branch = branch.setdefault(key, {})
+        branch[last] = field.leaf_type
 
-    def render(branch: dict) -> str:
-        members = ", ".join(f"`{key}`: {render(below)}" for key, below in branch.items())
-        return f"struct<{members}>" if branch else leaf
+    def render(branch: dict | str) -> str:
+        if isinstance(branch, str):
+            return branch
+        return f"struct<{', '.join(f'`{key}`: {render(below)}' for key, below in branch.items())}>"
 
     return render(tree)

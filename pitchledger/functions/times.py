@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchledger.functions.quoting import literal
+
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -52,8 +54,8 @@ def format_stamp(instant: Column | str) -> Column:
     return F.when(day.isNotNull(), F.format_string("%04d%02d%02dT%02d%02d%02dZ", *parts))
 
 
-def parse_stamp(stamp: Column) -> Column:
-    """The instant that a snapshot stamp names; null unless it is a real time."""
-    pattern = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z"
-    iso = F.regexp_replace(stamp, pattern, "$1-$2-$3T$4:$5:$6Z")
-    return F.when(stamp.rlike(pattern), iso.try_cast("timestamp"))
+def parse_stamp(stamp: str) -> str:
+    """As SQL, the instant that the expression ``stamp`` names; null unless it is a real time."""
+    pattern = literal(r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z")
+    iso = f"regexp_replace({stamp}, {pattern}, '$1-$2-$3T$4:$5:$6Z')"
+    return f"if({stamp} rlike {pattern}, try_cast({iso} as timestamp), null)"

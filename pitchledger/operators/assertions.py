@@ -20,6 +20,12 @@ class Range(NamedTuple):
     high: int
 
 
+def row_count(rows: DataFrame, condition: Column | bool = True) -> Column:
+    """How many of ``rows`` meet ``condition``. A row with ``copies`` stands for so many."""
+    weight = F.col("copies") if "copies" in rows.columns else F.lit(1)
+    return F.coalesce(F.sum(F.when(F.lit(condition), weight)), F.lit(0))
+
+
 def _result(column: str, test: str, failures: Column) -> Column:
     return F.struct(
         F.lit(column).alias("column_name"), F.lit(test).alias("test"), failures.alias("failures")
@@ -27,13 +33,14 @@ def _result(column: str, test: str, failures: Column) -> Column:
 
 
 def _null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    results = (_result(name, NOT_NULL, F.count_if(F.isnull(name))) for name in columns)
+    results = (_result(name, NOT_NULL, row_count(rows, F.isnull(name))) for name in columns)
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def count_for(name: str) -> DataFrame:
-        repeated = rows.where(F.isnotnull(name)).groupBy(name).count().where("count > 1")
+        values = rows.where(F.isnotnull(name)).groupBy(name)
+        repeated = values.agg(row_count(rows).alias("count")).where("count > 1")
         return repeated.agg(_result(name, UNIQUE, F.count("*")).alias("result")).select("result.*")
 
     return union_all(map(count_for, columns))

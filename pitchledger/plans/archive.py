@@ -24,6 +24,8 @@ from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
 TEAM_POLLS = Timeline(TEAM_SEASON, "snapshot_at", ties=["row_id"])
 FIXTURE_POLLS = Timeline(["fixture_id"], "snapshot_at", ties=["row_id"])
 
+LATEST_LINE_ORDER = ("updated_at", "points", "goals_diff")
+
 MATCH_COLUMNS = (
     *LEAGUE_SEASON,
     "fixture_date",
@@ -112,7 +114,7 @@ def latest_per_team(standings: DataFrame, *ties: Column) -> DataFrame:
 
     Points and then goal difference break ties. Null sorts as greatest, so an undated row wins.
     """
-    order = map(F.desc_nulls_first, ("updated_at", "points", "goals_diff"))
+    order = map(F.desc_nulls_first, LATEST_LINE_ORDER)
     return first_per_key(standings, ["team_id"], *order, *ties)
 
 

@@ -57,7 +57,8 @@ def name_parts(raw: DataFrame) -> DataFrame:
     conforms = F.isnotnull("snapshot_at")
     return (
         raw.select("dataset", "load_id", "file_path", envelope.parse("raw_data"))
-        .withColumn("snapshot_at", parse_stamp(stamp))
+        .withColumn("stamp", stamp)
+        .withColumn("snapshot_at", F.expr(parse_stamp("stamp")))
         .select(
             "dataset",
             "load_id",

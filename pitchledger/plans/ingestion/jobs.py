@@ -10,10 +10,10 @@ from pitchledger.sources.catalog import (
     INGEST_TARGETS,
     RAW_LEAGUES,
     RAW_STANDINGS,
+    attach,
     read_datasets,
 )
 from pitchledger.sources.tables import Table
-from pitchledger.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 def _resolve_and_report(
     spark: SparkSession, data_dir: str, out_dir: str | None, must_resolve: bool
 ) -> DataFrame:
-    table = Table(spark, f"{output_folder(spark, out_dir)}/target_resolution")
+    table = Table(spark, f"{attach(spark, data_dir, out_dir)}/target_resolution")
     resolved = table.replace(
         targets.resolve_targets(
             INGEST_TARGETS.read(spark, data_dir), RAW_LEAGUES.read(spark, data_dir)
@@ -77,7 +77,7 @@ def land_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     one got its file name first (``name_taken``). Files are never overwritten, and a rerun stores
     only what is missing.
     """
-    zone = landing.LandingZone(spark, f"{output_folder(spark, out_dir)}/landing")
+    zone = landing.LandingZone(spark, f"{attach(spark, data_dir, out_dir)}/landing")
     receipts = zone.land(API_RESPONSES.read(spark, data_dir), INGEST_TARGETS.read(spark, data_dir))
     return receipts.select("response_id", "outcome", "file_path")
 
@@ -112,8 +112,9 @@ def gate_envelopes(
     ``verdict=accepted`` for the good ones, the two others as the quarantine. With
     ``fail_on_reject`` a single bad document stops the job, and nothing is published.
     """
-    raw = read_datasets(spark, data_dir, "standings", "fixtures", "leagues")
-    table = Table(spark, f"{output_folder(spark, out_dir)}/gated_documents")
+    folder = attach(spark, data_dir, out_dir)
+    raw = read_datasets(spark, folder, "standings", "fixtures", "leagues")
+    table = Table(spark, f"{folder}/gated_documents")
     gated = table.replace(documents.gate(raw, fail_on_reject), partition_by=["verdict"])
     return gated.select("dataset", "load_id", "verdict", "error_count")
 
@@ -135,8 +136,9 @@ def compact_raw_snapshots(
     A table changes only on matchdays, so many polls repeat the one before. One row is returned per
     document that stays, with how many ``copies`` it stands for. The raw table is only read.
     """
-    table = Table(spark, f"{output_folder(spark, out_dir)}/raw_standings_compact")
-    kept = table.replace(series.without_repeats(RAW_STANDINGS.read(spark, data_dir)))
+    folder = attach(spark, data_dir, out_dir)
+    table = Table(spark, f"{folder}/raw_standings_compact")
+    kept = table.replace(series.without_repeats(RAW_STANDINGS.read(spark, folder)))
     return kept.selectExpr(
         "load_id", "league_id", "season", "landed_at as first_landed_at", "last_landed_at", "copies"
     )

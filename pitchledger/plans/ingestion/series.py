@@ -27,8 +27,8 @@ def _deliveries(raw: DataFrame) -> DataFrame:
             *envelope.league_season(),
             *filters,
             utc_date("landed_at").alias("day"),
-            to_integer(envelope.value("paging.current")).alias("page"),
-            to_integer(envelope.value("paging.total")).alias("pages"),
+            F.expr(to_integer(envelope.value_sql("paging.current"))).alias("page"),
+            F.expr(to_integer(envelope.value_sql("paging.total"))).alias("pages"),
         )
         .where(all_present(*LEAGUE_SEASON))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.config import FEEDS, Feed
@@ -19,12 +19,8 @@ _LEAGUE_LIST = "array<struct<league: struct<id: string, name: string>>>"
 
 def league_lists(raw_leagues: DataFrame) -> DataFrame:
     """One row per list that reports no error, with the ``leagues`` in it that have an id."""
-
-    def entry(element: Column) -> Column:
-        league = element["league"]
-        return F.struct(to_integer(league["id"]).alias("id"), league["name"].alias("name"))
-
-    entries = F.transform(envelope.value("response", _LEAGUE_LIST), entry)
+    entry = f"struct({to_integer('one.league.id')} as id, one.league.name as name)"
+    entries = F.expr(f"transform({envelope.value_sql('response', _LEAGUE_LIST)}, one -> {entry})")
     return (
         raw_leagues.select("load_id", "landed_at", envelope.parse("raw_data"))
         .where(envelope.verdict() == envelope.ACCEPTED)
@@ -99,7 +95,7 @@ def catalog_leagues(raw_leagues: DataFrame) -> DataFrame:
         "load_id",
         "landed_at",
         "country",
-        to_integer(F.col("season")).alias("season"),
+        F.expr(to_integer("season")).alias("season"),
         F.posexplode_outer("leagues").alias("position", "league"),
     )
     recency = F.struct("landed_at", "load_id", -F.col("position"))

@@ -1,22 +1,35 @@
 """Building the models in order, publishing them, and testing what was built."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.config import FEATURED_COMPETITION, STANDARD_FORMULA, Formula
-from pitchledger.operators.assertions import NOT_NULL, UNIQUE, run_column_tests
+from pitchledger.functions.quoting import identifier, literal
+from pitchledger.operators.assertions import NOT_NULL, UNIQUE, row_count, run_column_tests
 from pitchledger.operators.joins import union_labelled
 from pitchledger.plans.warehouse import marts
-from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS
+from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, StagingModel
+from pitchledger.plans.warehouse.summaries import FIXTURES_SUMMARY, STANDINGS_SUMMARY, Summary
+from pitchledger.sources.catalog import (
+    RAW_FIXTURES,
+    RAW_STANDINGS,
+    Source,
+    attach,
+    warehouse_settings,
+)
+from pitchledger.sources.folders import Folder
 from pitchledger.sources.tables import Table
-from pitchledger.sources.workspace import cached
+from pitchledger.sources.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
+RAW_SOURCES = {STANDINGS.name: RAW_STANDINGS, FIXTURES.name: RAW_FIXTURES}
+
 # The data tests of each model, by column.
 MODEL_TESTS = {
     STANDINGS.name: {"team_id": [NOT_NULL]},
@@ -69,63 +82,75 @@ class Build:
 
 
 class Warehouse:
-    """A ``folder`` with the marts and the reports of their builds.
+    """A ``folder`` with the raw tables, the marts and the reports of their builds.
 
-    With a catalog ``database``, other sessions and tools find each mart there under its name.
+    If it has ever been given a catalog database, every job publishes its models there too, so that
+    other sessions and tools find them by name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.database = database
+        self.database = warehouse_settings(spark, folder).get("database")
+
+    @classmethod
+    def over(
+        cls, spark: SparkSession, data_dir: str, out_dir: str | None, database: str | None = None
+    ) -> Self:
+        """The warehouse that a job with these arguments works on; see ``catalog.attach``."""
+        return cls(spark, attach(spark, data_dir, out_dir, database))
+
+    def read(self, source: Source) -> DataFrame:
+        """The source's rows, with those that were added to this warehouse."""
+        return source.read(self.spark, self.folder)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, schema: str | None = None) -> Table:
         """The stored table of that name."""
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self.spark, f"{self.folder}/{name}", schema)
+
+    def publish_view(self, model: StagingModel, strict: bool = False) -> None:
+        """Offer a staging model to SQL by name. Every read sees the raw table as it is by then."""
+        source = RAW_SOURCES[model.name]
+        raw = source.sql(self.spark, self.folder)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model.name} AS {model.sql(raw, strict)}")
+        self._publish(source.name, raw)
+        self._publish(model.name, model.sql(raw, strict))
 
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart whole and offer it to SQL by name. If this fails, the old mart stays."""
         table = self.table(name)
         stored = table.replace(rows)
         stored.createOrReplaceTempView(name)
-        if self.database:
-            [location] = table.current_folders()
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{_quoted(name)} "
-                f"AS SELECT * FROM parquet.{_quoted(location)}"
-            )
+        location = Folder(self.spark, *table.current_folders()).qualified()
+        self._publish(name, f"SELECT * FROM parquet.{identifier(location)}")
         return stored
 
     def build(
         self,
-        raw_standings: DataFrame,
-        raw_fixtures: DataFrame,
         competition: str = FEATURED_COMPETITION,
         formula: Formula = STANDARD_FORMULA,
         strict: bool = False,
     ) -> Build:
-        """Publish both staging views, rebuild both marts and run all tests.
+        """Publish both staging views, rebuild both marts from all documents and run all tests.
 
-        The staged rows are cached for the length of the build, so each document is parsed once.
-        Failing tests are reported; they neither stop the build nor remove rows.
+        Each document is parsed once, and only a summary of the staged rows is kept. Failing tests
+        are reported; they neither stop the build nor remove rows.
         """
-        standings = STANDINGS.flatten(raw_standings, strict)
-        fixtures = FIXTURES.flatten(raw_fixtures, strict)
-        views = {
-            STANDINGS.name: STANDINGS.publish(standings),
-            FIXTURES.name: FIXTURES.publish(fixtures),
-        }
-        with cached(standings), cached(fixtures):
-            planned = {
-                marts.TEAM_PERFORMANCE: marts.team_performance(standings, competition),
-                marts.MATCH_PREDICTION: marts.match_prediction(standings, fixtures, formula),
-            }
-            tables = {name: self.publish_mart(name, rows) for name, rows in planned.items()}
-            tests = self.run_tests({**views, **tables})
-            sizes = {name: _size(rows, "staging", "view") for name, rows in views.items()}
-            sizes |= {name: _size(rows, "marts", "table") for name, rows in tables.items()}
-            summary = self.table("build_summary").replace(union_labelled("model", sizes))
-        return Build(summary, tests)
+
+        def summarise(summary: Summary, raw: DataFrame, tested: list[str]) -> DataFrame:
+            return materialize(summary.of(raw, tested, strict))
+
+        return self._build(summarise, competition, formula, strict)
+
+    def update(
+        self, competition: str = FEATURED_COMPETITION, formula: Formula = STANDARD_FORMULA
+    ) -> Build:
+        """Like ``build``, but parses only the documents that the last update has not seen."""
+
+        def summarise(summary: Summary, raw: DataFrame, tested: list[str]) -> DataFrame:
+            return summary.update(self.table(f"{summary.model.name}_summary"), raw, tested)
+
+        return self._build(summarise, competition, formula, strict=False)
 
     def run_tests(self, models: Mapping[str, DataFrame]) -> DataTestReport:
         """Run all tests of ``models``, add the results to ``test_results``, and log failures."""
@@ -137,15 +162,44 @@ class Warehouse:
             logger.warning("Failed data tests: %s", report.describe_failures())
         return report
 
+    def _build(
+        self, summarise: Callable[..., DataFrame], competition: str, formula: Formula, strict: bool
+    ) -> Build:
+        def stage(summary: Summary) -> DataFrame:
+            name = summary.model.name
+            rows = summarise(summary, self.read(RAW_SOURCES[name]), list(MODEL_TESTS[name]))
+            self.publish_view(summary.model, strict)
+            return rows
+
+        standings, fixtures = side_by_side(self.spark, stage, [STANDINGS_SUMMARY, FIXTURES_SUMMARY])
+        views = {STANDINGS.name: standings, FIXTURES.name: fixtures}
+        planned = {
+            marts.TEAM_PERFORMANCE: lambda: marts.team_performance(standings, competition),
+            marts.MATCH_PREDICTION: lambda: marts.match_prediction(standings, fixtures, formula),
+        }
+        stored = side_by_side(self.spark, lambda n: self.publish_mart(n, planned[n]()), planned)
+        tables = dict(zip(planned, stored, strict=True))
+        sizes = {name: _size(rows, "staging", "view") for name, rows in views.items()}
+        sizes |= {name: _size(rows, "marts", "table") for name, rows in tables.items()}
+        widths = {STANDINGS.name: STANDINGS, FIXTURES.name: FIXTURES, **tables}
+        sizes = {
+            name: size.withColumn("column_count", F.lit(len(widths[name].columns)).cast("bigint"))
+            for name, size in sizes.items()
+        }
+        tests = self.run_tests({**views, **tables})
+        return Build(self.table("build_summary").replace(union_labelled("model", sizes)), tests)
+
+    def _publish(self, name: str, query: str) -> None:
+        if self.database:
+            database = identifier(self.database)
+            home = Folder(self.spark, f"{self.folder}/_catalog").qualified()
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(home)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{identifier(name)} AS {query}")
+
 
 def _size(model: DataFrame, layer: str, materialized: str) -> DataFrame:
     return model.select(
         F.lit(layer).alias("layer"),
         F.lit(materialized).alias("materialized"),
-        F.count("*").alias("row_count"),
-        F.lit(len(model.columns)).cast("bigint").alias("column_count"),
+        row_count(model).alias("row_count"),
     )
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -4,12 +4,12 @@ No stage keeps a record of the run itself. Each one is safe to repeat, so a run
 anywhere is resumed by starting it again with the same folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchledger.config import FEATURED_COMPETITION, FEEDS, FIXTURES_FEED, STANDINGS_FEED, Feed
+from pitchledger.config import FEATURED_COMPETITION, FEEDS, Feed
 from pitchledger.functions.names import SNAPSHOT_ROOT
-from pitchledger.operators.joins import union_all
 from pitchledger.plans.ingestion.landing import LandingZone
 from pitchledger.plans.warehouse.build import Build, Warehouse
 from pitchledger.sources.catalog import API_RESPONSES, INGEST_TARGETS, RAW_DATASETS
@@ -20,56 +20,38 @@ class DailyRun:
     """The stages of a day's work on the sources in ``data_dir``, with all state in ``folder``."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, database: str | None = None
+        self, spark: SparkSession, data_dir: str, folder: str | None, database: str | None = None
     ):
         self.spark = spark
-        self.data_dir = data_dir
-        self.folder = folder
-        self.zone = LandingZone(spark, f"{folder}/landing")
-        self.warehouse = Warehouse(spark, folder, database)
+        self.warehouse = Warehouse.over(spark, data_dir, folder, database)
+        self.zone = LandingZone(spark, f"{self.warehouse.folder}/landing")
 
     def run(self, competition: str = FEATURED_COMPETITION) -> Build:
-        """Run all stages in order."""
+        """Run all stages in order. The build parses only the documents that are new to it."""
         self.land()
         self.load()
-        return self.build(competition)
+        return self.warehouse.update(competition)
 
     def land(self) -> DataFrame:
         """Store the day's valid responses as snapshot files."""
-        return self.zone.land(
-            API_RESPONSES.read(self.spark, self.data_dir),
-            INGEST_TARGETS.read(self.spark, self.data_dir),
-        )
+        return self.zone.land(*map(self.warehouse.read, (API_RESPONSES, INGEST_TARGETS)))
 
     def load(self) -> None:
-        """Load the snapshot files that no earlier run has loaded."""
+        """Add the snapshot files that no earlier run has loaded to the warehouse's raw tables."""
         load_new_files(self.spark, map(self.loader, FEEDS))
 
-    def build(self, competition: str = FEATURED_COMPETITION) -> Build:
-        """Rebuild and test the models over the existing and the loaded documents."""
-        return self.warehouse.build(
-            self.documents(STANDINGS_FEED), self.documents(FIXTURES_FEED), competition
-        )
-
     def loader(self, feed: Feed) -> RawLoader:
-        """The loader of the feed's snapshots. Each takes the id and fetch time of its response."""
+        """The loader of the feed's snapshots, which come after all documents that are there."""
+        source, folder = RAW_DATASETS[feed.endpoint], self.warehouse.folder
         return RawLoader(
             self.spark,
             root=self.zone.root,
             folders=[f"{SNAPSHOT_ROOT}/{feed.folder}"],
-            table=f"{self.folder}/loaded_{feed.folder}",
-            receipts=self.zone.landed().selectExpr(
-                "file_path", "response_id as load_id", "fetched_at as landed_at"
-            ),
+            table=source.ledger(self.spark, folder).path,
+            receipts=self.zone.landed(),
+            next_id=partial(source.next_id, self.spark, folder),
         )
 
     def documents(self, feed: Feed) -> DataFrame:
-        """The feed's existing raw documents together with those that daily runs have loaded.
-
-        The two have unrelated ids, so ``load_id`` becomes a pair that sorts the loaded ones last.
-        """
-        existing = RAW_DATASETS[feed.endpoint].read(self.spark, self.data_dir)
-        return union_all(
-            rows.withColumn("load_id", F.struct(F.lit(era).alias("era"), "load_id"))
-            for era, rows in enumerate([existing, self.loader(feed).loaded()])
-        )
+        """The feed's raw table: the documents that it began with, and those that were loaded."""
+        return self.warehouse.read(RAW_DATASETS[feed.endpoint])

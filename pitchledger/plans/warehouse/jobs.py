@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +10,32 @@ from pyspark.sql import functions as F
 from pitchledger.config import (
     COMPLETED_FILTER,
     FEATURED_COMPETITION,
+    FEEDS,
     LEAGUE_SEASON,
     UNPLAYED_STATUSES,
 )
 from pitchledger.functions import envelope
+from pitchledger.functions.quoting import identifier
 from pitchledger.operators.assertions import Range, check_ranges
+from pitchledger.operators.joins import union_labelled
 from pitchledger.plans.predictions.formula import INDEX_OF_OUTCOME, index_sum
 from pitchledger.plans.warehouse import dashboard, extracts, incremental, marts, staging
-from pitchledger.plans.warehouse.build import Build, Warehouse
+from pitchledger.plans.warehouse.archiving import archive_new_loads
+from pitchledger.plans.warehouse.build import RAW_SOURCES, Warehouse
 from pitchledger.plans.warehouse.daily import DailyRun
-from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS
+from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, StagingModel
 from pitchledger.sources.catalog import FIXTURE_ROWS, RAW_FIXTURES, RAW_STANDINGS, STANDING_ROWS
-from pitchledger.sources.tables import KeyedTable, Table
-from pitchledger.sources.workspace import output_folder
-
-
-def _warehouse(spark: SparkSession, out_dir: str | None, database: str | None = None) -> Warehouse:
-    return Warehouse(spark, output_folder(spark, out_dir), database)
+from pitchledger.sources.tables import KeyedTable
+
+# For each published relation, what is added up to show that its content has changed.
+_CONTROL_TOTALS = {
+    RAW_STANDINGS.name: "0",
+    RAW_FIXTURES.name: "0",
+    STANDINGS.name: "points",
+    FIXTURES.name: "home_goals",
+    marts.TEAM_PERFORMANCE: "points",
+    marts.MATCH_PREDICTION: "home_win_index",
+}
 
 
 def _mentioning(raw: DataFrame, *values: str) -> DataFrame:
@@ -33,21 +43,25 @@ def _mentioning(raw: DataFrame, *values: str) -> DataFrame:
     return raw.where(envelope.may_mention("raw_data", values))
 
 
+def _stage(warehouse: Warehouse, model: StagingModel, strict: bool) -> DataFrame:
+    warehouse.publish_view(model, strict)
+    return model.flatten(warehouse.read(RAW_SOURCES[model.name]), strict).select(model.columns)
+
+
 def _build_team_performance(
-    warehouse: Warehouse, data_dir: str, competition: str = FEATURED_COMPETITION
+    warehouse: Warehouse, competition: str = FEATURED_COMPETITION
 ) -> DataFrame:
-    raw = RAW_STANDINGS.read(warehouse.spark, data_dir)
-    mart = marts.team_performance(STANDINGS.flatten(_mentioning(raw, competition)), competition)
+    raw = _mentioning(warehouse.read(RAW_STANDINGS), competition)
+    mart = marts.team_performance(STANDINGS.flatten(raw), competition)
     return warehouse.publish_mart(marts.TEAM_PERFORMANCE, mart)
 
 
 def _build_match_prediction(
-    warehouse: Warehouse, data_dir: str, statuses: Sequence[str] = UNPLAYED_STATUSES
+    warehouse: Warehouse, statuses: Sequence[str] = UNPLAYED_STATUSES
 ) -> DataFrame:
-    raw_fixtures = _mentioning(RAW_FIXTURES.read(warehouse.spark, data_dir), *statuses)
     mart = marts.match_prediction(
-        marts.PREDICTION_STANDINGS.flatten(RAW_STANDINGS.read(warehouse.spark, data_dir)),
-        marts.PREDICTION_FIXTURES.flatten(raw_fixtures),
+        marts.PREDICTION_STANDINGS.flatten(warehouse.read(RAW_STANDINGS)),
+        marts.PREDICTION_FIXTURES.flatten(_mentioning(warehouse.read(RAW_FIXTURES), *statuses)),
         statuses=statuses,
     )
     return warehouse.publish_mart(marts.MATCH_PREDICTION, mart)
@@ -61,36 +75,39 @@ _MART_BUILDERS = {
 
 def _stored_mart(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
     """The mart in ``out_dir``. It is built only if it is not there."""
-    warehouse = _warehouse(spark, out_dir)
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
     table = warehouse.table(name)
-    return table.read() if table.exists() else _MART_BUILDERS[name](warehouse, data_dir)
-
-
-def _build_all(warehouse: Warehouse, data_dir: str, competition: str, strict: bool) -> Build:
-    return warehouse.build(
-        RAW_STANDINGS.read(warehouse.spark, data_dir),
-        RAW_FIXTURES.read(warehouse.spark, data_dir),
-        competition,
-        strict=strict,
-    )
+    return table.read() if table.exists() else _MART_BUILDERS[name](warehouse)
 
 
-def stg_standings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stg_standings(
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    out_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
     """Publish the view ``stg_standings``: one typed row per team and standings snapshot.
 
-    It reads the first group of the first answer in each document. An unreadable value becomes null;
-    with ``strict`` it stops any query that reads its column.
+    It reads the first group of the first answer in each document, and follows the raw table. An
+    unreadable value becomes null; with ``strict`` it stops any query that reads its row.
     """
-    return STANDINGS.publish(STANDINGS.flatten(RAW_STANDINGS.read(spark, data_dir), strict))
+    return _stage(Warehouse.over(spark, data_dir, out_dir, database), STANDINGS, strict)
 
 
-def stg_fixtures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stg_fixtures(
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    out_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
     """Publish the view ``stg_fixtures``: one typed row per fixture and fixtures snapshot.
 
-    Every status is kept. An unreadable value becomes null; with ``strict`` it stops any query that
-    reads its column.
+    Every status is kept, and the view follows the raw table. An unreadable value becomes null; with
+    ``strict`` it stops any query that reads its row.
     """
-    return FIXTURES.publish(FIXTURES.flatten(RAW_FIXTURES.read(spark, data_dir), strict))
+    return _stage(Warehouse.over(spark, data_dir, out_dir, database), FIXTURES, strict)
 
 
 def stg_standings_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +122,8 @@ def stg_standings_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw values that are not of their staging column's type.
 
-    One row per load, list position and column, with the offending text. These are the values that
-    staging turns into nulls, so this is the list to clear before switching to strict mode.
+    One row per load, list position and column, with the offending text; ``competition_season`` has
+    no position. Staging turns exactly these values into nulls, and strict staging stops on them.
     """
     return staging.cast_failures(
         RAW_STANDINGS.read(spark, data_dir), RAW_FIXTURES.read(spark, data_dir)
@@ -125,8 +142,8 @@ def mart_team_performance(
     team without a row at that time is left out. Failing tests are logged and stored in
     ``test_results``.
     """
-    warehouse = _warehouse(spark, out_dir)
-    mart = _build_team_performance(warehouse, data_dir, competition)
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    mart = _build_team_performance(warehouse, competition)
     warehouse.run_tests({marts.TEAM_PERFORMANCE: mart})
     return mart
 
@@ -141,8 +158,8 @@ def mart_match_prediction(
 
     ``status_filter`` lists the statuses that count as unplayed, separated by hyphens.
     """
-    warehouse = _warehouse(spark, out_dir)
-    mart = _build_match_prediction(warehouse, data_dir, status_filter.split("-"))
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    mart = _build_match_prediction(warehouse, status_filter.split("-"))
     warehouse.run_tests({marts.MATCH_PREDICTION: mart})
     return mart
 
@@ -153,9 +170,9 @@ def mart_group_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per league season, group and team, all from the same document.
     """
     fields = [staging.GROUP_NAME, *STANDINGS.element_fields]
-    all_groups = staging.flatten_all_groups(RAW_STANDINGS.read(spark, data_dir), fields)
-    mart = marts.group_tables(all_groups)
-    return _warehouse(spark, out_dir).publish_mart(marts.GROUP_TABLES, mart)
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    all_groups = staging.flatten_all_groups(warehouse.read(RAW_STANDINGS), fields)
+    return warehouse.publish_mart(marts.GROUP_TABLES, marts.group_tables(all_groups))
 
 
 def build_warehouse(
@@ -168,9 +185,11 @@ def build_warehouse(
 ) -> DataFrame:
     """Build and test both staging views and both marts, and return the size of each.
 
-    With a catalog ``database``, the marts are also published there for other tools to query.
+    With a catalog ``database``, the raw tables and all models are published there for other tools
+    to query. The warehouse remembers it, so every later job keeps those names up to date.
     """
-    return _build_all(_warehouse(spark, out_dir, database), data_dir, competition, strict).summary
+    warehouse = Warehouse.over(spark, data_dir, out_dir, database)
+    return warehouse.build(competition, strict=strict).summary
 
 
 def model_tests(
@@ -184,12 +203,25 @@ def model_tests(
 
     With ``must_pass``, any failure raises ``DataTestError`` once all tests have run.
     """
-    report = _build_all(_warehouse(spark, out_dir), data_dir, competition, strict=False).tests
+    report = Warehouse.over(spark, data_dir, out_dir).build(competition).tests
     if must_pass:
         report.raise_if_failed()
     return report.results
 
 
+def load_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the day's responses and add them to the raw tables, without building any model.
+
+    Published staging views show the new documents at once; the marts stay as they are. Returns the
+    size of each raw table.
+    """
+    day = DailyRun(spark, data_dir, out_dir)
+    day.land()
+    day.load()
+    size = F.count("*").alias("documents")
+    return union_labelled("dataset", {f.endpoint: day.documents(f).agg(size) for f in FEEDS})
+
+
 def daily_run(
     spark: SparkSession,
     data_dir: str,
@@ -202,7 +234,7 @@ def daily_run(
 
     Give the same ``out_dir`` every day, and again to resume a run that stopped.
     """
-    day = DailyRun(spark, data_dir, output_folder(spark, out_dir), database)
+    day = DailyRun(spark, data_dir, out_dir, database)
     report = day.run(competition).tests
     if must_pass:
         report.raise_if_failed()
@@ -219,6 +251,38 @@ def daily_run(
     )
 
 
+def shared_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Take a new warehouse through a day's separate jobs, and show what readers see after each.
+
+    The stages are ``built``, ``loaded`` (responses only), ``rebuilt`` (both marts) and ``repeated``
+    (the daily run and the tests, which must change nothing). Each job is given only the
+    warehouse's folder. After each, a new session reads the raw tables and the models by their
+    catalog names, and reports the ``row_count`` and a control ``total`` of each.
+    """
+    warehouse = Warehouse.over(spark, data_dir, out_dir, database or f"pitchledger_{uuid4().hex}")
+    stages = {
+        "built": [build_warehouse],
+        "loaded": [load_responses],
+        "rebuilt": [mart_team_performance, mart_match_prediction],
+        "repeated": [daily_run, model_tests],
+    }
+    for stage, jobs in stages.items():
+        for job in jobs:
+            job(spark, warehouse.folder)
+        reader = spark.newSession()
+        sizes = {
+            name: reader.table(f"{identifier(warehouse.database)}.{name}").selectExpr(
+                "count(*) as row_count", f"coalesce(sum({total}), 0) as total"
+            )
+            for name, total in _CONTROL_TOTALS.items()
+        }
+        seen = Warehouse(reader, warehouse.folder).table(f"seen/{stage}")
+        seen.replace(union_labelled("relation", sizes))
+    return union_labelled("stage", {s: warehouse.table(f"seen/{s}").read() for s in stages})
+
+
 def prediction_index_ranges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -277,20 +341,23 @@ def dashboard_predictions_from_day(
     return dashboard_upcoming_predictions(spark, data_dir, out_dir, today=day)
 
 
-def archive_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw standings into rows for ``standing_rows``, the archive that the analyses read.
+def archive_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add new raw standings to ``standing_rows``, the archive that the analyses read.
 
-    Documents that report errors are left out. The time of landing becomes ``snapshot_at``.
+    Returns the added rows; the analyses see them when they are given the warehouse as their data.
+    Each load is archived once, unless it reports errors. Its time of landing is ``snapshot_at``.
     """
-    return extracts.archive_rows(STANDINGS, RAW_STANDINGS.read(spark, data_dir))
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    return archive_new_loads(warehouse, RAW_STANDINGS, STANDINGS, STANDING_ROWS)
 
 
-def archive_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw fixtures into rows for ``fixture_rows``, the archive that the analyses read.
+def archive_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add new raw fixtures to ``fixture_rows``, the archive that the analyses read.
 
-    Documents that report errors are left out. The time of landing becomes ``snapshot_at``.
+    It works like ``archive_standings``.
     """
-    return extracts.archive_rows(FIXTURES, RAW_FIXTURES.read(spark, data_dir))
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    return archive_new_loads(warehouse, RAW_FIXTURES, FIXTURES, FIXTURE_ROWS)
 
 
 def completed_fixtures_extract(
@@ -305,8 +372,9 @@ def completed_fixtures_extract(
     ``status_filter`` is written as in a request to the feed, with hyphens. Every poll of a fixture
     stays; only rows that were delivered twice are merged.
     """
-    rows = extracts.fixtures_with_status(FIXTURE_ROWS.read(spark, data_dir), season, status_filter)
-    return Table(spark, f"{output_folder(spark, out_dir)}/completed_fixtures").replace(rows)
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    rows = extracts.fixtures_with_status(warehouse.read(FIXTURE_ROWS), season, status_filter)
+    return warehouse.table("completed_fixtures").replace(rows)
 
 
 def upsert_fixture_state(
@@ -317,10 +385,11 @@ def upsert_fixture_state(
     The table is seeded from the archive on first use. A document replaces a stored row only if it
     landed strictly later, so old files can be loaded again without harm.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/fixture_state", ["fixture_id"])
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    table = KeyedTable(spark, f"{warehouse.folder}/fixture_state", ["fixture_id"])
     if not table.exists():
-        incremental.seed_fixture_state(table, FIXTURE_ROWS.read(spark, data_dir))
-    incremental.merge_fixture_state(table, RAW_FIXTURES.read(spark, data_dir))
+        incremental.seed_fixture_state(table, warehouse.read(FIXTURE_ROWS))
+    incremental.merge_fixture_state(table, warehouse.read(RAW_FIXTURES))
     return table.read()
 
 
@@ -332,10 +401,11 @@ def replace_league_tables(
     The table is seeded from the archive on first use. A league season is always replaced whole, so
     it never mixes two snapshots; ``source`` and ``as_of`` tell which one it shows.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/league_tables", LEAGUE_SEASON)
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    table = KeyedTable(spark, f"{warehouse.folder}/league_tables", LEAGUE_SEASON)
     if not table.exists():
-        incremental.seed_league_tables(table, STANDING_ROWS.read(spark, data_dir))
-    incremental.refresh_league_tables(table, RAW_STANDINGS.read(spark, data_dir))
+        incremental.seed_league_tables(table, warehouse.read(STANDING_ROWS))
+    incremental.refresh_league_tables(table, warehouse.read(RAW_STANDINGS))
     return table.read()
 
 
@@ -348,8 +418,9 @@ def backfill_season(
     replaced. The result has the size of every stored league season and whether it was
     ``backfilled``.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/fixture_history", LEAGUE_SEASON)
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    table = KeyedTable(spark, f"{warehouse.folder}/fixture_history", LEAGUE_SEASON)
     if not table.exists():
-        incremental.seed_staged_fixtures(table, FIXTURE_ROWS.read(spark, data_dir))
-    incremental.backfill(table, _mentioning(RAW_FIXTURES.read(spark, data_dir), season), season)
+        incremental.seed_staged_fixtures(table, warehouse.read(FIXTURE_ROWS))
+    incremental.backfill(table, _mentioning(warehouse.read(RAW_FIXTURES), season), season)
     return incremental.league_season_sizes(table.read())

@@ -1,9 +1,6 @@
--- uses: raw_documents, land_snapshots
+-- uses: documents_after_loading
 WITH documents AS (
-    SELECT dataset, [0, load_id] AS load_id, landed_at, league_id, season, doc FROM raw_documents
-    UNION ALL
-    SELECT endpoint, [1, response_id], fetched_at, NULL, NULL, try_cast(body AS JSON)
-    FROM api_responses JOIN land_snapshots USING (response_id) WHERE outcome = 'landed'
+    SELECT * FROM documents_after_loading
 ), staged_standings AS (
     ${flattened_standings}
 ), staged_fixtures AS (

@@ -4,10 +4,12 @@ WITH null_counts AS (
     UNION ALL BY NAME
     SELECT 'stg_fixtures' AS model, count(*) - count(fixture_id) AS fixture_id FROM stg_fixtures
     UNION ALL BY NAME
-    SELECT 'mart_team_performance' AS model, count(*) - count(COLUMNS('^team_'))
+    SELECT 'mart_team_performance' AS model, count(*) - count(COLUMNS(['team_id', 'team_name']))
     FROM mart_team_performance
     UNION ALL BY NAME
-    SELECT 'mart_match_prediction' AS model, count(*) - count(COLUMNS('_id$|_index$|_pick$'))
+    SELECT 'mart_match_prediction' AS model, count(*) - count(COLUMNS([
+        'fixture_id', 'home_team_id', 'away_team_id',
+        'home_win_index', 'draw_index', 'away_win_index', 'suggested_pick']))
     FROM mart_match_prediction
 )
 SELECT *, failures = 0 AS passed

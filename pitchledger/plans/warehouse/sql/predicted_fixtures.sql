@@ -4,7 +4,8 @@ WITH lines AS (
         goals_diff DESC NULLS FIRST, landed_at DESC, load_id DESC, position) AS line
     FROM staged_standings s GROUP BY team_id
 ), pairs AS (
-    SELECT DISTINCT COLUMNS('^fixture_|^competition_name$|_team_'),
+    SELECT DISTINCT fixture_id, fixture_date, competition_name,
+        home_team_id, home_team_name, away_team_id, away_team_name,
         (SELECT line FROM lines WHERE team_id = home_team_id) AS home,
         (SELECT line FROM lines WHERE team_id = away_team_id) AS away
     FROM staged_fixtures WHERE status_short IN ('NS', 'TBD', 'PST', 'CANC')

@@ -26,6 +26,11 @@ WITH typed_columns(model, column_name, path) AS (
     SELECT model, load_id, position, column_name, e->>('$.' || path) AS raw_value,
         json_type(e, '$.' || path) AS kind
     FROM elements JOIN typed_columns USING (model)
+    UNION ALL
+    SELECT 'stg_standings', load_id, NULL, 'competition_season',
+        doc->>'$.response[0].league.season', json_type(doc, '$.response[0].league.season')
+    FROM raw_documents
+    WHERE dataset = 'standings' AND json_array_length(doc, '$.response[0].league.standings[0]') > 0
 )
 SELECT * EXCLUDE (kind) FROM leaves
 WHERE raw_value IS NOT NULL AND NOT CASE

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import LEAGUE_SEASON
 from pitchledger.functions import envelope
-from pitchledger.functions.fields import (
-    Field,
-    struct_type,
-    to_instant,
-    to_integer,
-    to_nearest_integer,
-)
+from pitchledger.functions.fields import Field, struct_type
 from pitchledger.operators.joins import union_labelled
 
 _ORIGIN = ("load_id", "landed_at", "loaded_at")
@@ -53,51 +47,68 @@ class StagingModel:
     def flatten(self, raw: DataFrame, strict: bool = False) -> DataFrame:
         """The staged rows of ``raw``, with their document's id and times and their ``position``.
 
-        An unreadable value becomes null, or with ``strict`` stops the query that reads it.
+        An unreadable value becomes null, or with ``strict`` stops the query that reads its row.
         """
         return self.flatten_parsed(raw.select(*_ORIGIN, envelope.parse("raw_data")), strict)
 
     def flatten_parsed(self, parsed: DataFrame, strict: bool = False) -> DataFrame:
         """Like ``flatten``, for rows that already have their ``document``."""
-        per_document = [f.typed(envelope.value(f.path), strict) for f in self.document_fields]
-        kept = [*_ORIGIN, *LEAGUE_SEASON, *(f.name for f in self.document_fields)]
-        return (
-            parsed.select("*", *envelope.league_season(), *per_document)
-            .select(*kept, self._elements(self.element_fields, "string"))
-            .select(*kept, "position", *(f.read("element", strict) for f in self.element_fields))
-        )
+        rows = self._untyped(parsed, _ORIGIN).where(self._check(strict))
+        return rows.selectExpr(*_ORIGIN, "position", *self._typed())
 
-    def publish(self, flattened: DataFrame) -> DataFrame:
-        """Register the session view of this model, which is evaluated anew by every reader."""
-        flattened.select(*self.columns).createOrReplaceTempView(self.name)
-        return flattened.sparkSession.table(self.name)
+    def sql(self, raw: str, strict: bool = False) -> str:
+        """The same rows as SQL over the query ``raw``. A view of it follows the raw table."""
+        query = f"SELECT {envelope.parse_sql('raw_data')} FROM ({raw})"
+        for columns in self._steps(carried=()):
+            query = f"SELECT {', '.join(columns)} FROM ({query})"
+        return f"SELECT {', '.join(self._typed())} FROM ({query}) WHERE {self._check(strict)}"
 
     def unreadable_values(self, raw: DataFrame) -> DataFrame:
-        """Every value of a list element that is present, but not of its column's type."""
-        fields = [field for field in self.element_fields if field.type != "string"]
-        failures = [_unreadable_text(field).alias(field.name) for field in fields]
+        """The values on which strict staging stops. Those of a document have no ``position``."""
+        own = [field.name for field in self.document_fields]
+        texts = (f"{field.unreadable(leaf)} as {field.name}" for field, leaf in self._fallible())
+        is_of_element = ~F.col("column_name").isin(own)
         return (
-            raw.select("load_id", envelope.parse("raw_data"))
-            .select("load_id", self._elements(fields, "variant"))
-            .select("load_id", F.col("position").cast("bigint"), *failures)
+            self._untyped(raw.select("load_id", envelope.parse("raw_data")), ["load_id"])
+            .selectExpr("load_id", "position", *texts)
             .unpivot(["load_id", "position"], None, "column_name", "raw_value")
-            .where("raw_value is not null")
+            .where(F.isnotnull("raw_value") & (is_of_element | (F.col("position") == 0)))
+            .withColumn("position", F.when(is_of_element, F.col("position").cast("bigint")))
         )
 
-    def _elements(self, fields: Sequence[Field], leaf: str) -> Column:
-        elements = envelope.value(self.list_path, f"array<{struct_type(fields, leaf)}>")
-        return F.posexplode(elements).alias("position", "element")
-
-
-def _unreadable_text(field: Field) -> Column:
-    """The field's value as text if it is unreadable. Only a JSON number may have a fraction."""
-    leaf = field.source("element")
-    text = leaf.cast("string")
-    if field.type == "bigint":
-        value = F.coalesce(to_integer(text), to_nearest_integer(F.to_json(leaf)))
-    else:
-        value = to_instant(text)
-    return F.when(value.isNull(), text)
+    def _steps(self, carried: Sequence[str]) -> list[list[str]]:
+        """Two projections: what is read once per document, and then one row per element."""
+        own = {f.name: envelope.value_sql(f.path, f.leaf_type) for f in self.document_fields}
+        per_document = (f"{value} as {name}" for name, value in own.items())
+        elements = envelope.value_sql(self.list_path, f"array<{struct_type(self.element_fields)}>")
+        return [
+            [*carried, envelope.DOCUMENT, *envelope.league_season_sql(), *per_document],
+            [*carried, *LEAGUE_SEASON, *own, f"posexplode({elements}) as (position, element)"],
+        ]
+
+    def _untyped(self, parsed: DataFrame, carried: Sequence[str]) -> DataFrame:
+        per_document, per_element = self._steps(carried)
+        return parsed.selectExpr(*per_document).selectExpr(*per_element)
+
+    def _leaves(self) -> list[tuple[Field, str]]:
+        own = [(field, field.name) for field in self.document_fields]
+        return own + [(field, field.leaf("element")) for field in self.element_fields]
+
+    def _fallible(self) -> list[tuple[Field, str]]:
+        return [(field, leaf) for field, leaf in self._leaves() if field.type != "string"]
+
+    def _typed(self) -> list[str]:
+        return [*LEAGUE_SEASON, *(f"{f.typed(leaf)} as {f.name}" for f, leaf in self._leaves())]
+
+    def _check(self, strict: bool) -> str:
+        """A condition that every row meets, unless it raises an error."""
+        if not strict or not self._fallible():
+            return "true"
+        complaints = ", ".join(
+            f"'Cannot read {field.name} as {field.type}: ' || {field.unreadable(leaf)}"
+            for field, leaf in self._fallible()
+        )
+        return f"forall(array({complaints}), text -> text is null or raise_error(text))"
 
 
 # The staging columns, and where the feed keeps their values.
@@ -169,6 +180,11 @@ def newest_document_first() -> list[Column]:
     return [F.desc("landed_at"), F.desc("load_id"), F.asc("position")]
 
 
+def recency(*first: Column | str) -> Column:
+    """Greatest for the first listed row of the newest document, after any ``first`` columns."""
+    return F.struct(*first, "landed_at", "load_id", (-F.col("position")).alias("earliness"))
+
+
 def flatten_all_groups(
     raw_standings: DataFrame, fields: Sequence[Field] = GROUP_FIELDS
 ) -> DataFrame:

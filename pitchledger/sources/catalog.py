@@ -5,25 +5,45 @@ Jobs are given a ``data_dir``, and a source is looked for there in this order:
 * ``catalog:DATABASE`` names a database of the session's catalog that has a table ``NAME``;
 * ``DATA_DIR/NAME.parquet`` is a Parquet file or folder;
 * the raw sources may also be the snapshot folders themselves, such as ``DATA_DIR/raw/standings``.
+
+A ``data_dir`` can also be a warehouse, which is what a job makes of its ``out_dir``. A source of a
+warehouse is that of its *origin*, the ``data_dir`` it was last given, together with the rows that
+have been loaded or archived into the warehouse itself. Nothing is copied.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchledger.operators.joins import union_labelled
-from pitchledger.sources.folders import Folder, file_stream, glob_escape
-from pitchledger.sources.snapshots import read_snapshots, stream_snapshots
+from pitchledger.operators.joins import union_all, union_labelled
+from pitchledger.sources.folders import Folder
+from pitchledger.sources.journal import Journal
+from pitchledger.sources.ledger import Ledger
+from pitchledger.sources.locations import (
+    CatalogTable,
+    LedgerPath,
+    Location,
+    ParquetPath,
+    SnapshotFolders,
+)
+from pitchledger.sources.workspace import output_folder
 
 _CATALOG_PREFIX = "catalog:"
 
-# The header that all documents share. Leaves are text, because the feed mixes 7 and "7".
+# Where a warehouse starts its own ids, which leaves the origin room to go on with its numbering.
+_FIRST_OWN_ID = 1 << 62
+
+# JSON allows a repeated key; by default Spark would reject the whole document for it.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# The header that all documents share. Leaves are untyped, because the feed mixes 7 and "7".
 ENVELOPE_SCHEMA = """struct<
     get: string,
     parameters: struct<league: string, season: string>,
-    results: string,
-    paging: struct<current: string, total: string>
+    results: variant,
+    paging: struct<current: variant, total: variant>
 >"""
 
 RAW_SCHEMA = (
@@ -35,9 +55,41 @@ _POLL_SCHEMA = (
 )
 
 
+def _settings_journal(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, f"{folder}/_warehouse")
+
+
+def warehouse_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The ``origin`` and catalog ``database`` of a warehouse; empty for any other location."""
+    if folder.startswith(_CATALOG_PREFIX):
+        return {}
+    return _settings_journal(spark, folder).last() or {}
+
+
+def attach(
+    spark: SparkSession, data_dir: str, out_dir: str | None, database: str | None = None
+) -> str:
+    """The folder of the warehouse over ``data_dir`` that a job reads from and writes to.
+
+    That is ``out_dir``, or else ``data_dir`` if it is a warehouse, or else a new folder.
+    """
+    if not out_dir and warehouse_settings(spark, data_dir):
+        out_dir = data_dir
+    folder = output_folder(spark, out_dir)
+    known = warehouse_settings(spark, folder)
+    is_folder = not data_dir.startswith(_CATALOG_PREFIX)
+    origin = Folder(spark, data_dir).qualified() if is_folder else data_dir
+    if origin == Folder(spark, folder).qualified():
+        origin = known.get("origin", origin)
+    wanted = {"origin": origin, "database": database or known.get("database")}
+    if wanted != known:
+        _settings_journal(spark, folder).add(wanted)
+    return folder
+
+
 @dataclass(frozen=True)
 class Source:
-    """A table that jobs read, in batch or as a stream."""
+    """A table that jobs read, in batch, as a stream or through a view."""
 
     name: str
     schema: str
@@ -48,49 +100,83 @@ class Source:
         """Where the source lies in ``data_dir`` as Parquet."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def ledger(self, spark: SparkSession, warehouse: str) -> Ledger:
+        """Where a warehouse keeps the rows that it has added to the source."""
+        return Ledger(spark, f"{warehouse}/{self.name}")
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the source."""
-        rows = self._as_declared(self._scan(spark, data_dir))
+        rows = self._scan(self._locations(spark, data_dir))
         return _ready_for_parsing(rows, rows) if self.holds_documents else rows
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
     ) -> DataFrame:
         """The rows of the source as they arrive."""
-        reader = file_stream(spark, files_per_batch)
-        if data_dir.startswith(_CATALOG_PREFIX):
-            rows = reader.table(self._table_name(data_dir))
-        elif folders := self._folders_to_read(spark, data_dir):
-            rows = stream_snapshots(spark, data_dir, folders, files_per_batch)
-        else:
-            path = self.path(data_dir)
-            if Folder(spark, path).is_file():
-                # A stream takes a single file only in the form of a pattern.
-                path = f"{glob_escape(data_dir)}/{{{self.name}.parquet}}"
-            rows = reader.schema(self.schema).parquet(path)
-        rows = self._as_declared(rows)
-        if self.holds_documents:
-            return _ready_for_parsing(rows, self._scan(spark, data_dir))
-        return rows
+        locations = self._locations(spark, data_dir, with_future=True)
+        rows = union_all(self._as_declared(place.stream(files_per_batch)) for place in locations)
+        return _ready_for_parsing(rows, self._scan(locations)) if self.holds_documents else rows
+
+    def sql(self, spark: SparkSession, data_dir: str) -> str:
+        """A query that finds the source's files anew whenever it runs, also those added later."""
+        fields = StructType.fromDDL(self.schema)
+        columns = ", ".join(f"{f.name}::{f.dataType.simpleString()} AS {f.name}" for f in fields)
+        locations = self._locations(spark, data_dir, with_future=True)
+        _allow_repeated_keys(spark)
+        return " UNION ALL ".join(f"SELECT {columns} FROM {place.sql()}" for place in locations)
+
+    def next_id(self, spark: SparkSession, data_dir: str) -> int:
+        """A value for the first column from which on added rows come after all that are there."""
+        locations = self._present(spark, data_dir, with_future=False)
+        if not locations:
+            return _FIRST_OWN_ID
+        rows = self._scan(locations)
+        own = rows.where(rows[0] >= _FIRST_OWN_ID)
+        return own.agg(F.max(rows[0]) + 1).first()[0] or _FIRST_OWN_ID
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types, whatever else the stored table has."""
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def _scan(self, locations: list[Location]) -> DataFrame:
+        return union_all(self._as_declared(place.read()) for place in locations)
+
+    def _locations(
+        self, spark: SparkSession, data_dir: str, with_future: bool = False
+    ) -> list[Location]:
+        locations = self._present(spark, data_dir, with_future)
+        if not locations:
+            raise FileNotFoundError(f"{data_dir} has no source {self.name}.")
+        return locations
+
+    def _present(self, spark: SparkSession, data_dir: str, with_future: bool) -> list[Location]:
+        """``with_future`` includes a warehouse's ledger even before anything is added to it."""
+        origin = warehouse_settings(spark, data_dir).get("origin")
+        if origin is None:
+            return self._directly_in(spark, data_dir)
+        if origin == Folder(spark, data_dir).qualified():
+            given = self._directly_in(spark, data_dir)
+        else:
+            given = self._present(spark, origin, with_future)
+        ledger = self.ledger(spark, data_dir)
+        is_needed = with_future or ledger.exists()
+        return [*given, LedgerPath(spark, ledger.path, self.schema)] if is_needed else given
+
+    def _directly_in(self, spark: SparkSession, data_dir: str) -> list[Location]:
         if data_dir.startswith(_CATALOG_PREFIX):
-            return spark.read.table(self._table_name(data_dir))
-        if folders := self._folders_to_read(spark, data_dir):
-            return read_snapshots(spark, data_dir, folders)
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+            name = f"{data_dir.removeprefix(_CATALOG_PREFIX)}.{self.name}"
+            return [CatalogTable(spark, name)] if spark.catalog.tableExists(name) else []
+        path = self.path(data_dir)
+        if Folder(spark, path).exists():
+            kind = LedgerPath if Ledger(spark, path).exists() else ParquetPath
+            return [kind(spark, path, self.schema)]
+        folders = list(filter(Folder(spark, data_dir).holds, self.snapshot_folders))
+        return [SnapshotFolders(spark, data_dir, folders)] if folders else []
 
-    def _table_name(self, data_dir: str) -> str:
-        return f"{data_dir.removeprefix(_CATALOG_PREFIX)}.{self.name}"
 
-    def _folders_to_read(self, spark: SparkSession, data_dir: str) -> list[str]:
-        if not self.snapshot_folders or Folder(spark, self.path(data_dir)).exists():
-            return []
-        return [f for f in self.snapshot_folders if Folder(spark, f"{data_dir}/{f}").exists()]
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    for key, value in JSON_SETTINGS.items():
+        spark.conf.set(key, value)
 
 
 def _ready_for_parsing(documents: DataFrame, whole_source: DataFrame) -> DataFrame:
@@ -98,10 +184,8 @@ def _ready_for_parsing(documents: DataFrame, whole_source: DataFrame) -> DataFra
 
     JSON compresses about twentyfold, so a split that looks small is a lot of parsing.
     """
-    spark = documents.sparkSession
-    # JSON allows a repeated key; by default Spark would reject the whole document for it.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    cores = spark.sparkContext.defaultParallelism
+    _allow_repeated_keys(documents.sparkSession)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     if 2 * whole_source.rdd.getNumPartitions() > cores:
         return documents
     return documents.repartition(cores, documents.columns[0])

@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchledger.functions.quoting import identifier
 from pitchledger.functions.times import parse_stamp
 from pitchledger.operators.joins import union_all
 from pitchledger.sources.folders import Folder, file_stream
@@ -48,12 +49,15 @@ def stored_path(file_path: Column) -> Column:
     return F.when(F.octet_length(safe) > _LONGEST_NAME_BYTES, nested).otherwise(safe)
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _percent_decode(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def _original_path(stored: Column) -> Column:
-    return _percent_decode(F.replace(stored, F.lit(_CONTINUED), F.lit("")))
+def original_path(spark: SparkSession, root: str, uri: str) -> str:
+    """As SQL, the ``file_path`` of the file below ``root`` whose URI is the expression ``uri``."""
+    root_path = unquote(urlsplit(Folder(spark, root).uri()).path).rstrip("/")
+    absolute = _percent_decode(f"regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', '')")
+    return _percent_decode(f"replace(substr({absolute}, {len(root_path) + 2}), '{_CONTINUED}')")
 
 
 def _arrow_uri(spark: SparkSession, root: str) -> str:
@@ -96,50 +100,41 @@ def write_snapshots(files: DataFrame, root: str) -> int:
     return contents.mapInArrow(store, "written bigint").agg(F.sum("written")).first()[0] or 0
 
 
-def _as_raw_rows(texts: DataFrame, root: str) -> DataFrame:
-    root_path = unquote(urlsplit(Folder(texts.sparkSession, root).uri()).path).rstrip("/")
-    absolute = _percent_decode(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", ""))
-    file_path = _original_path(F.substr(absolute, F.lit(len(root_path) + 2)))
+def _raw_columns(spark: SparkSession, root: str) -> list[str]:
+    """Files that were never loaded have no ids, so a hash of the path stands in for one."""
+    file_path = original_path(spark, root, "_metadata.file_path")
     # The stamp in a name survives copying the file; its modification time does not.
-    stamp = parse_stamp(F.substring_index("_metadata.file_name", "_", 1))
-    return texts.select(
-        F.xxhash64(file_path).alias("load_id"),
-        file_path.alias("file_path"),
-        F.coalesce(stamp, "_metadata.file_modification_time").alias("landed_at"),
-        F.current_timestamp().alias("loaded_at"),
-        F.col("value").alias("raw_data"),
-    )
+    stamp = parse_stamp("substring_index(_metadata.file_name, '_', 1)")
+    return [
+        f"shiftrightunsigned(xxhash64({file_path}), 2) as load_id",
+        f"{file_path} as file_path",
+        f"coalesce({stamp}, _metadata.file_modification_time) as landed_at",
+        "current_timestamp() as loaded_at",
+        "value as raw_data",
+    ]
 
 
 def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """One raw row per non-empty file in the given ``folders`` of ``root``."""
-    paths = [posixpath.join(root, folder) for folder in folders]
-    return _as_raw_rows(spark.read.text(paths, wholetext=True, recursiveFileLookup=True), root)
+    return spark.sql(snapshots_sql(spark, root, folders))
+
+
+def snapshots_sql(spark: SparkSession, root: str, folders: Sequence[str]) -> str:
+    """The query behind ``read_snapshots``."""
+    columns = ", ".join(_raw_columns(spark, root))
+    paths = (Folder(spark, posixpath.join(root, folder)).qualified() for folder in folders)
+    return " UNION ALL ".join(
+        f"SELECT {columns} FROM text.{identifier(path)}"
+        " WITH ('wholetext' = 'true', 'recursiveFileLookup' = 'true')"
+        for path in paths
+    )
 
 
 def stream_snapshots(
     spark: SparkSession, root: str, folders: Sequence[str], files_per_batch: int
 ) -> DataFrame:
     """A stream with one raw row per non-empty file that arrives in the ``folders`` of ``root``."""
-    reader = file_stream(spark, files_per_batch)
+    reader, columns = file_stream(spark, files_per_batch), _raw_columns(spark, root)
     paths = (posixpath.join(root, folder) for folder in folders)
     texts = (reader.text(path, wholetext=True, recursiveFileLookup=True) for path in paths)
-    return union_all(_as_raw_rows(folder_texts, root) for folder_texts in texts)
-
-
-def empty_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The ``file_path`` of each file without content. Spark's readers pass over these silently."""
-    root_uri = _arrow_uri(spark, root)
-
-    def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for name in batch["folder"].to_pylist():
-                below = fs.FileSelector(posixpath.join(base, name), True, recursive=True)
-                found = [info.path for info in system.get_file_info(below) if info.size == 0]
-                paths = [posixpath.relpath(path, base) for path in found]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    names = spark.createDataFrame([(folder,) for folder in folders], "folder string")
-    visible = names.mapInArrow(list_empty, "path string").where("path not rlike '(^|/)[._]'")
-    return visible.select(_original_path(F.col("path")).alias("file_path"))
+    return union_all(folder_texts.selectExpr(*columns) for folder_texts in texts)

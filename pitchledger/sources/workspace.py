@@ -1,10 +1,12 @@
 """The shared folder for checkpoints and for output that was given no place of its own."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
@@ -56,3 +58,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side[T, R](
+    spark: SparkSession, job: Callable[[T], R], inputs: Collection[T]
+) -> list[R]:
+    """Run independent jobs at once, so that none leaves the cluster idle while it waits."""
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), one) for one in inputs]
+        return [run.result() for run in runs]

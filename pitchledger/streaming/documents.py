@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.config import STANDARD_FORMULA, TEAM_SEASON, Formula
@@ -14,7 +14,7 @@ from pitchledger.plans.archive import is_pending
 from pitchledger.plans.ingestion.documents import gate
 from pitchledger.plans.predictions.formula import PREDICTION_COLUMNS, predict, with_sides
 from pitchledger.plans.predictions.outlook import PAIRING, latest_lines
-from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS
+from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, recency
 from pitchledger.sources.workspace import cached
 from pitchledger.streaming.runner import StreamRunner
 
@@ -23,11 +23,6 @@ _PREDICTION_SCHEMA = """fixture_id bigint, fixture_date timestamp, home_team_id
     suggested_pick string"""
 
 
-def _recency(*first: str) -> Column:
-    """Greatest for the first listed row of the newest document, after any ``first`` columns."""
-    return F.struct(*first, "landed_at", "load_id", (-F.col("position")).alias("earliness"))
-
-
 def stage_fixtures(raw_fixtures: DataFrame, runner: StreamRunner) -> DataFrame:
     """Append accepted documents, flattened, to ``staged``, and the others to ``quarantine``."""
     is_accepted = F.col("verdict") == envelope.ACCEPTED
@@ -65,7 +60,7 @@ def latest_standings(raw_standings: DataFrame, runner: StreamRunner) -> DataFram
         .flatten(raw_standings)
         .where(all_present(*TEAM_SEASON, "updated_at"))
         .groupBy(*TEAM_SEASON)
-        .agg(F.max_by(F.struct(*figures, *origin), _recency("updated_at")).alias("line"))
+        .agg(F.max_by(F.struct(*figures, *origin), recency("updated_at")).alias("line"))
         .select(*TEAM_SEASON, "line.*")
         .select(*TEAM_SEASON, *figures, points_per_game(), *origin)
     )
@@ -89,7 +84,7 @@ def refresh_predictions(
         .flatten(raw_fixtures)
         .where("fixture_id is not null")
         .groupBy("fixture_id")
-        .agg(F.max_by(F.struct(*PAIRING, "status_short"), _recency()).alias("newest"))
+        .agg(F.max_by(F.struct(*PAIRING, "status_short"), recency()).alias("newest"))
         .select("newest.*")
     )
     fixtures = runner.keyed_table("fixtures", ["fixture_id"], newest.schema)

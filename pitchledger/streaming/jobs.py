@@ -14,6 +14,7 @@ from pitchledger.sources.catalog import (
     RAW_FIXTURES,
     RAW_STANDINGS,
     STANDING_ROWS,
+    attach,
 )
 from pitchledger.sources.workspace import output_folder
 from pitchledger.streaming import documents, polls, scores
@@ -22,9 +23,11 @@ from pitchledger.streaming.runner import StreamRunner
 
 
 def _runner(
-    spark: SparkSession, out_dir: str | None, name: str, interval: str | None
-) -> StreamRunner:
-    return StreamRunner(spark, f"{output_folder(spark, out_dir)}/{name}", interval)
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, interval: str | None
+) -> tuple[str, StreamRunner]:
+    """The warehouse to read from, and the runner that keeps the stream's tables in it."""
+    folder = attach(spark, data_dir, out_dir)
+    return folder if out_dir else data_dir, StreamRunner(spark, f"{folder}/{name}", interval)
 
 
 def load_snapshot_files(
@@ -54,8 +57,8 @@ def stream_stage_fixtures(
     Unlike the staging view, the table is stored, so each document is parsed only once. Unreadable
     documents and those that report errors go to a quarantine table with their text.
     """
-    runner = _runner(spark, out_dir, "stage_fixtures", interval)
-    return documents.stage_fixtures(RAW_FIXTURES.stream(spark, data_dir), runner).select(
+    sources, runner = _runner(spark, data_dir, out_dir, "stage_fixtures", interval)
+    return documents.stage_fixtures(RAW_FIXTURES.stream(spark, sources), runner).select(
         "load_id",
         "position",
         "landed_at",
@@ -79,8 +82,8 @@ def stream_latest_standings(
     The feed's own update time decides, so a late, older document changes nothing. Teams are never
     removed.
     """
-    runner = _runner(spark, out_dir, "latest_standings", interval)
-    return documents.latest_standings(RAW_STANDINGS.stream(spark, data_dir), runner)
+    sources, runner = _runner(spark, data_dir, out_dir, "latest_standings", interval)
+    return documents.latest_standings(RAW_STANDINGS.stream(spark, sources), runner)
 
 
 def stream_prediction_refresh(
@@ -91,9 +94,9 @@ def stream_prediction_refresh(
     Only a fixture's newest document counts. The standings are those in the archive when the stream
     starts.
     """
-    runner = _runner(spark, out_dir, "prediction_refresh", interval)
+    sources, runner = _runner(spark, data_dir, out_dir, "prediction_refresh", interval)
     return documents.refresh_predictions(
-        RAW_FIXTURES.stream(spark, data_dir), STANDING_ROWS.read(spark, data_dir), runner
+        RAW_FIXTURES.stream(spark, sources), STANDING_ROWS.read(spark, sources), runner
     )
 
 
@@ -105,14 +108,15 @@ def stream_ingest_health(
     A load counts in the UTC hour in which its file landed, however late it arrives. Late means more
     than two hours from landing to loading.
     """
+    sources, runner = _runner(spark, data_dir, out_dir, "ingest_health", interval)
     raw = union_labelled(
         "dataset",
         {
-            "standings": RAW_STANDINGS.stream(spark, data_dir),
-            "fixtures": RAW_FIXTURES.stream(spark, data_dir),
+            "standings": RAW_STANDINGS.stream(spark, sources),
+            "fixtures": RAW_FIXTURES.stream(spark, sources),
         },
     )
-    return documents.hourly_health(raw, _runner(spark, out_dir, "ingest_health", interval))
+    return documents.hourly_health(raw, runner)
 
 
 def stream_final_scores(
@@ -123,8 +127,8 @@ def stream_final_scores(
     The entry is the earliest poll that showed the final score, as a notification would have sent
     it; later corrections do not change it. ``minutes_after_kickoff`` shows how quick the feed was.
     """
-    runner = _runner(spark, out_dir, "final_scores", interval)
-    return scores.final_scores(FIXTURE_ROWS.stream(spark, data_dir), runner)
+    sources, runner = _runner(spark, data_dir, out_dir, "final_scores", interval)
+    return scores.final_scores(FIXTURE_ROWS.stream(spark, sources), runner)
 
 
 def stream_live_table(
@@ -134,8 +138,8 @@ def stream_live_table(
 
     The stored totals always equal those of ``table_from_results`` over the rows that have arrived.
     """
-    runner = _runner(spark, out_dir, "live_table", interval)
-    return scores.live_table(FIXTURE_ROWS.stream(spark, data_dir), runner)
+    sources, runner = _runner(spark, data_dir, out_dir, "live_table", interval)
+    return scores.live_table(FIXTURE_ROWS.stream(spark, sources), runner)
 
 
 def stream_feed_runs(
@@ -146,8 +150,8 @@ def stream_feed_runs(
     A pause of more than eight days ends a run, since most leagues are polled weekly. A late poll
     can lengthen a run or join two.
     """
-    runner = _runner(spark, out_dir, "feed_runs", interval)
-    return polls.feed_runs(FIXTURE_ROWS.stream(spark, data_dir), runner)
+    sources, runner = _runner(spark, data_dir, out_dir, "feed_runs", interval)
+    return polls.feed_runs(FIXTURE_ROWS.stream(spark, sources), runner)
 
 
 def stream_standings_lag(
@@ -158,7 +162,7 @@ def stream_standings_lag(
     The lag runs from kick-off to the first poll of the host's standing that was updated on the
     match's day or later. It is null while no such poll has come within 21 days.
     """
-    runner = _runner(spark, out_dir, "standings_lag", interval)
+    sources, runner = _runner(spark, data_dir, out_dir, "standings_lag", interval)
     return polls.standings_lag(
-        FIXTURE_ROWS.stream(spark, data_dir), STANDING_ROWS.stream(spark, data_dir), runner
+        FIXTURE_ROWS.stream(spark, sources), STANDING_ROWS.stream(spark, sources), runner
     )

@@ -16,17 +16,23 @@ def apply(spark, function, inputs, kind="string") -> dict:
     return dict(rows_of(values.select("value", function(F.col("value")).alias("result"))))
 
 
+def as_column(sql):
+    """An SQL function of the column ``value`` as a function for ``apply``."""
+    return lambda _: F.expr(sql("value"))
+
+
 def test_integers_are_digits_with_an_optional_minus(spark):
     readable = {"12": 12, "-3": -3, "007": 7, str(2**63 - 1): 2**63 - 1}
     unreadable = dict.fromkeys([None, "", "-", "n/a", " 4", "+5", "7\n", "٣", str(2**63)])
     fractions = {"2.5": 3, "-2.5": -3, "1.0E10": 10**10}
     exact, nearest = (readable | unreadable | f for f in (dict.fromkeys(fractions), fractions))
-    assert apply(spark, to_integer, exact) == exact
-    assert apply(spark, to_nearest_integer, nearest) == nearest
+    assert apply(spark, as_column(to_integer), exact) == exact
+    assert apply(spark, as_column(to_nearest_integer), nearest) == nearest
 
 
 def test_an_integer_beyond_64_bits_is_null_to_filters_too(spark):
-    is_read = apply(spark, lambda text: to_nearest_integer(text).isNotNull(), [str(2**63), "1"])
+    read = as_column(to_nearest_integer)
+    is_read = apply(spark, lambda text: read(text).isNotNull(), [str(2**63), "1"])
     assert is_read == {str(2**63): False, "1": True}
 
 
@@ -42,7 +48,7 @@ def test_times_need_an_offset_and_a_real_date(spark):
         "2024": None,
         "today": None,
     }
-    assert apply(spark, to_instant, expected) == expected
+    assert apply(spark, as_column(to_instant), expected) == expected
 
 
 def test_verdicts_and_error_counts(spark):
@@ -93,10 +99,10 @@ def test_clamp_keeps_null(spark):
 def test_stamps_are_utc_and_can_be_read_back(spark):
     # The last two fall into the hours that the session's time zone skips and repeats.
     stamps = ["20241001T050709Z", "19691231T235959Z", "20240310T023000Z", "20241103T040000Z"]
-    round_trip = apply(spark, lambda stamp: format_stamp(parse_stamp(stamp)), stamps)
+    round_trip = apply(spark, lambda stamp: format_stamp(as_column(parse_stamp)(stamp)), stamps)
     assert round_trip == {stamp: stamp for stamp in stamps}
     impossible = ["20240230T000000Z", "20241001T240000Z", "2024", None]
-    assert apply(spark, parse_stamp, impossible) == dict.fromkeys(impossible)
+    assert apply(spark, as_column(parse_stamp), impossible) == dict.fromkeys(impossible)
 
 
 def test_days_and_durations_go_down_to_whole_units(spark):

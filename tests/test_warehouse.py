@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -50,6 +51,29 @@ def test_cast_failures_tell_numbers_from_text(spark, deliver):
     ]
 
 
+@pytest.mark.parametrize("points", [2.5, 1e3, "12", "2.5", "1.0E3", "", True, None])
+def test_strict_staging_stops_on_exactly_the_listed_values(spark, deliver, points):
+    data_dir = deliver(raw_standings=[raw_row(standings_document([table_line(1, points)]))])
+    expected = {2.5: 3, 1e3: 1000, "12": 12}.get(points)
+    is_unreadable = expected is None and points is not None
+    assert rows_of(jobs.stg_standings(spark, data_dir), "points") == [(expected,)]
+    assert jobs.staging_cast_failures(spark, data_dir).count() == is_unreadable
+    jobs.stg_standings(spark, data_dir, strict=True)
+    with pytest.raises(PySparkException, match="Cannot read") if is_unreadable else nullcontext():
+        spark.table("stg_standings").count()
+
+
+def test_an_unreadable_season_is_listed_once_if_its_document_gives_rows(spark, deliver):
+    documents = [standings_document([table_line(1), table_line(2)]), standings_document([])]
+    for document in documents:
+        document["response"][0]["league"]["season"] = "2024/25"
+    data_dir = deliver(raw_standings=list(map(raw_row, documents)))
+    failures = jobs.staging_cast_failures(spark, data_dir)
+    assert rows_of(failures, "position", "column_name", "raw_value") == [
+        (None, "competition_season", "2024/25")
+    ]
+
+
 def test_a_repeated_key_does_not_cost_the_document(spark, deliver):
     text = '{"note": 1, "note": 2, "response": [{"fixture": {"id": 4}}]}'
     staged = jobs.stg_fixtures(spark, deliver(raw_fixtures=[raw_row(text)]))
@@ -60,7 +84,6 @@ def test_the_staging_view_follows_the_raw_table(spark, deliver):
     data_dir = deliver(raw_fixtures=[raw_row(envelope([listed_fixture(1)]))])
     jobs.stg_fixtures(spark, data_dir, strict=True)
     deliver(raw_fixtures=[raw_row(envelope([listed_fixture(2)]))])
-    spark.catalog.refreshTable("stg_fixtures")
     assert rows_of(spark.sql("SELECT fixture_id, home_goals FROM stg_fixtures")) == [
         (1, None),
         (2, None),
