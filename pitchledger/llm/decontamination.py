@@ -32,7 +32,7 @@ _TILES = "tiles array<struct<item_start: bigint, doc_start: bigint, length: bigi
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5
 ) -> DataFrame:
-    """For each row: ``contaminated``, ``n_items``, and the best ``item_id``, ``coverage``, ``tiles``.
+    """For each row: ``contaminated``, ``n_items``, and the best item's id, coverage and tiles.
 
     ``benchmark`` has ``item_id`` and ``text``. Both sides are compared as lower-case words without
     punctuation. A document contains an item if tiles of at least ``min_match`` words cover at least
@@ -50,7 +50,8 @@ def find_contamination(
     filled = excerpts.where("size(seeds) > 0")
     overlaps = _tile(_candidates(filled, items, min_match), filled, min_match)
     best_first = F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id", "coverage", "tiles")
-    found = overlaps.groupBy("row").agg(F.count("*").alias("items"), F.min(best_first).alias("best"))
+    best = F.min(best_first).alias("best")
+    found = overlaps.groupBy("row").agg(F.count("*").alias("items"), best)
     return excerpts.join(found, "row", "left").selectExpr(
         *ROW_KEY,
         "items is not null as contaminated",

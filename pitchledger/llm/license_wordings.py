@@ -94,7 +94,8 @@ def _gnu_notices(word: str, number: str) -> list[str]:
 
 def _creative_commons_notice(short: str, number: str) -> str:
     names = f"CC {short}|Creative Commons {short}|Creative Commons {_CREATIVE_COMMONS[short]}"
-    return f'{_UNDER} <<beginOptional>>a<<endOptional>> <<var;name="name";match="{names}">> {number}'
+    name = f'<<beginOptional>>a<<endOptional>> <<var;name="name";match="{names}">>'
+    return f"{_UNDER} {name} {number}"
 
 
 # Pairs of a label and a template.

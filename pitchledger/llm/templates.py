@@ -35,7 +35,7 @@ class Transition(NamedTuple):
 
 
 class Automaton(NamedTuple):
-    """State ``i`` leaves by ``transitions[i]``, always forward. The state after the last accepts."""
+    """State ``i`` leaves by ``transitions[i]``, always forward. The one past the end accepts."""
 
     transitions: list[list[Transition]]
     first_words: np.ndarray

@@ -21,7 +21,8 @@ def plain_tiles(pattern, text, min_match):
         return next(length for length, (a, b) in enumerate(pairs) if a is None or a != b)
 
     while True:
-        runs = [(-run(p, t), p, t) for p, a in enumerate(pattern) for t, b in enumerate(text) if a == b]
+        equal = ((p, t) for p, a in enumerate(pattern) for t, b in enumerate(text) if a == b)
+        runs = [(-run(*starts), *starts) for starts in equal]
         shortfall, start, at = min(runs, default=(0, 0, 0))
         if (length := -shortfall) < min_match:
             return tiles

@@ -78,17 +78,14 @@ def test_odd_rows(spark, model):
 
 
 def test_a_prediction_does_not_depend_on_neighbouring_rows(spark, model):
-    together, apart = (
-        bag(identify_languages(documents(spark, ODD_ROWS, parts), model), "doc_id", F.round("score", 4))
-        for parts in (1, 16)
-    )
-    assert together == apart
+    together, apart = (identify_languages(documents(spark, ODD_ROWS, n), model) for n in (1, 16))
+    assert bag(together, "doc_id", F.round("score", 4)) == bag(apart, "doc_id", F.round("score", 4))
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], "und"), ([("only", "some words")], "only")])
 def test_no_or_one_language(spark, rows, expected):
     model = fit_language_model(examples(spark, rows))
-    assert bag(identify_languages(documents(spark, [(1, "text")]), model), "lang_pred") == [(expected,)]
+    assert identify_languages(documents(spark, [(1, "text")]), model).first().lang_pred == expected
     assert identify_languages(documents(spark, []), model).count() == 0
 
 

@@ -23,7 +23,7 @@ and the following disclaimer.
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"""
 
-ENDORSEMENT = """3. Neither the name of Made Up Ltd. nor the names of its contributors may be used to
+ENDORSEMENT = """3. Neither the name of Made Up nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
 
@@ -48,12 +48,14 @@ def test_built_in_templates(spark):
 
 def test_an_automaton_accepts_what_the_equivalent_expression_does(spark):
     template = """<<beginOptional>>d<<endOptional>> a b <<beginOptional>>c <<beginOptional>>a a
-        <<endOptional>><<endOptional>> <<var;name="x";match="b|c d">> <<var;name="y";match=".{1,3}">> d"""
+        <<endOptional>><<endOptional>> <<var;name="x";match="b|c d">>
+        <<var;name="y";match=".{1,3}">> d"""
     expression = re.compile("(?=(d?ab(c(aa)?)?(b|cd).{1,3}d))")
     draw = random.Random(0)
     texts = ["".join(draw.choices("abcd", k=draw.randint(0, 40))) for _ in range(2000)]
     rows = [(at, " ".join(text)) for at, text in enumerate(texts)]
-    found = bag(find_licenses(documents(spark, rows), [("x", template)], {}), "doc_id", "matches.start")
+    report = find_licenses(documents(spark, rows), [("x", template)], {})
+    found = bag(report, "doc_id", "matches.start")
     expected = [(at, [m.start() for m in expression.finditer(t)]) for at, t in enumerate(texts)]
     assert found == bag(expected) and sum(len(starts) for _, starts in found) > 100
 

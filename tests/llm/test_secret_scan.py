@@ -89,7 +89,9 @@ def test_what_is_no_secret(text):
     assert secrets(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a", "a.", "=", 'a="', "<a>", "a=a+", 'a = a + "x"\n', "a= ", "a=b"])
+@pytest.mark.parametrize(
+    "piece", ["a", "a.", "=", 'a="', "<a>", "a=a+", 'a = a + "x"\n', "a= ", "a=b"]
+)
 def test_repetitive_text_takes_linear_time(piece):
     began = time.process_time()
     secrets(piece * 50_000 + "=")
@@ -98,7 +100,8 @@ def test_repetitive_text_takes_linear_time(piece):
 
 def test_pattern_spans_equal_plain_matching(spark):
     draw = random.Random(0)
-    parts = ["Token", "api_key", "ſecret", "=", ": ", '"', " ", "é😀", "AKIA", "A" * 7, "0af" * 3, "\n"]
+    parts = ["Token", "api_key", "ſecret", "=", ": ", '"', " ", "é😀"]
+    parts += ["AKIA", "A" * 7, "0af" * 3, "\n"]
     rows = [(at, "".join(draw.choices(parts, k=60))) for at in range(100, 700)]
     rows += [*ODD_ROWS, (99, f'{LONG_TEXT} token = "{"0af" * 9}"')]
     found = [
@@ -110,7 +113,8 @@ def test_pattern_spans_equal_plain_matching(spark):
 
 
 def test_lexed_spans_name_their_target(spark):
-    [row] = find_secrets(documents(spark, [(1, 'é = 1\nk = "made#up-9x"\nmy_secret = k')])).collect()
+    text = 'é = 1\nk = "made#up-9x"\nmy_secret = k'
+    [row] = find_secrets(documents(spark, [(1, text)])).collect()
     assert list(map(tuple, row.spans)) == [("propagated", 11, 21, "my_secret", 1.0)]
 
 

@@ -18,7 +18,7 @@ def model():
 def test_ids_and_decoded_texts_equal_the_library(spark, model, monkeypatch, block_bytes):
     monkeypatch.setattr(sentence_pieces, "_WORDS_PER_SHARD", 30_000)
     draw = random.Random(0)
-    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\t", "the", "ing", "é", "北", "😀", "1", "<s>", "."]
+    parts = [*"  ▁\n\té北😀1.", "  ", " " * 19, "the", "ing", "<s>"]
     rows = [(at, "".join(draw.choices(parts, k=at % 14))) for at in range(12 + block_bytes // 50)]
     rows += ODD_ROWS
     library = SentencePieceProcessor(model_file=model)
