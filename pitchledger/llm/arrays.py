@@ -18,6 +18,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
+_SIGNS_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]+"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -161,7 +162,12 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words
 
 def fold(texts: pa.Array) -> pa.Array:
     """Lower-case texts in which every character beyond ASCII is a letter, mark or digit."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " ")
+    lower = pc.utf8_lower(texts)
+    data, _ = to_bytes(lower)
+    beyond_ascii = pa.scalar(data[data > 127].tobytes()).cast(pa.string())
+    if not pc.match_substring_regex(beyond_ascii, _SIGNS_BEYOND_ASCII).as_py():
+        return lower
+    return pc.replace_substring_regex(lower, _SIGNS_BEYOND_ASCII, " ")
 
 
 def normalise(texts: pa.Array) -> pa.Array:

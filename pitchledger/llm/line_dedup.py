@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from pitchledger.llm import arrays
+from pitchledger.llm.edit_distance import within_distance
 from pitchledger.llm.frames import (
     BLOCK_BYTES,
     ROW_KEY,
@@ -33,9 +34,6 @@ from pitchledger.sources.workspace import materialize
 _LINE_BITS = 28
 _LINE_COLUMNS = "doc_id bigint, text_key bigint, node bigint"
 
-# Bands in which the edit distance is tried before the full one, which costs more.
-_NARROW_BANDS = (12, 96, 768)
-
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -138,11 +136,22 @@ def _look_up(block: pa.Table, wanted: pa.Table) -> pa.Table:
 
 def _similar(pairs: DataFrame, wordings: DataFrame, part: int, whole: int) -> DataFrame:
     """The pairs whose edit similarity is at least ``part / whole``."""
-    lines = wordings.select("node", "text")
-    worded = pairs.join(lines.toDF("one", "a"), "one").join(lines.toDF("other", "b"), "other")
-    allowed = f"int(greatest(length(a), length(b)) * {whole - part}L div {whole})"
-    trials = [f"{allowed} > {band} and levenshtein(a, b, {band}) >= 0" for band in _NARROW_BANDS]
-    return worded.where(" or ".join([*trials, f"levenshtein(a, b, {allowed}) >= 0"]))
+
+    def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches):
+            lines = zip(batch["text"].to_pylist(), batch["other_text"].to_pylist(), strict=True)
+            yield batch.select(["one", "other"]).filter(
+                [
+                    within_distance(one, other, max(len(one), len(other)) * (whole - part) // whole)
+                    for one, other in lines
+                ]
+            )
+
+    return (
+        pairs.join(wordings.selectExpr("node as one", "text"), "one")
+        .join(wordings.selectExpr("node as other", "text as other_text"), "other")
+        .mapInArrow(keep_similar, "one bigint, other bigint")
+    )
 
 
 def _rewrite(block: pa.Table, staying: pa.Table) -> pa.Table:

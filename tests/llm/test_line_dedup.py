@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pitchledger.llm import arrays
+from pitchledger.llm.edit_distance import within_distance
 from pitchledger.llm.line_dedup import drop_repeated_lines
 from pitchledger.llm.simhash import block_postings, fingerprints
 from tests.llm.corpora import (
@@ -48,12 +51,20 @@ def brute_force(rows, percent, distance):
         return close and 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
 
     groups = brute_force_groups(len(lines), linked)
+    firsts = [line for at, line in enumerate(lines) if at == min(groups[at])]
     for doc_id, text in rows:
-        own = [line for at, (of, line) in enumerate(lines) if of == doc_id and at == min(groups[at])]
+        own = [line for owner, line in firsts if owner == doc_id]
         total = text.count("\n") + 1
         yield doc_id, "\n".join(own), total, total - len(own)
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=1000)
+@given(st.text("ab é", max_size=40), st.text("ab é", max_size=40))
+def test_the_distance_limit_is_exact(one, other):
+    distance = edit_distance(one, other)
+    assert within_distance(one, other, distance) and not within_distance(one, other, distance - 1)
+
+
 def test_fingerprints_equal_the_definition():
     texts = ["a", "ab", "abc", "abcd", "aaaaaaa", "北京 é", " ".join(words(1, 400)), "z"]
     assert fingerprints(pa.array(texts)).view(np.uint64).tolist() == list(map(simhash, texts))
