@@ -64,7 +64,7 @@ def drop_repeated_lines(
     firsts = occurrences.groupBy("hash", "size", "signature").agg(first_node)
     firsts = materialize(firsts.drop("hash"))
 
-    postings = block_postings(firsts, max_distance)
+    postings, close_pairs = block_postings(firsts, max_distance)
     postings = materialize(postings.withColumn("reach", F.expr(f"size * {whole} div {part}")))
     wordings = _send(postings.select("node").distinct(), blocks)
     wordings = materialize(wordings.applyInArrow(_look_up, f"{_LINE_COLUMNS}, text string"))
@@ -72,6 +72,7 @@ def drop_repeated_lines(
         postings,
         F.expr(f"bit_count(a.signature ^ b.signature) <= {max_distance}"),
         lambda pairs: _similar(pairs, wordings, part, whole),
+        first_pairs=close_pairs,
     )
 
     members = components.join(wordings.drop("text"), "node")

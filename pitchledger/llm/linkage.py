@@ -23,24 +23,27 @@ _WORTHWHILE_SHRINKAGE = 0.75
 
 
 def linked_components(
-    postings: DataFrame, plausible: Column, verify: Callable[[DataFrame], DataFrame]
+    postings: DataFrame,
+    plausible: Column,
+    verify: Callable[[DataFrame], DataFrame],
+    first_pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``node`` that is linked to another, with the smallest node of its ``component``.
 
     ``postings`` has the columns ``bucket``, ``node``, ``size``, ``reach`` (the largest size of a
     partner in this bucket) and ``signature``. ``plausible`` is a cheap, symmetric condition on two
-    postings ``a`` and ``b`` that every link meets. ``verify`` gets distinct pairs of nodes as
-    ``one`` and ``other``, and returns those that are links.
+    postings ``a`` and ``b`` that every link meets. ``verify`` gets distinct, plausible pairs of
+    nodes as ``one`` and ``other``, and returns those that are links. A caller who knows better
+    guesses than the pivots can have its ``first_pairs`` tried in their place.
     """
     components = postings.selectExpr("node", "node as component").limit(0)
-    unsettled = postings.withColumn("component", F.col("node"))
+    pairs, rest = first_pairs, postings
+    if first_pairs is None:
+        pairs, rest = _pivot_pairs(postings.withColumn("component", F.col("node")), plausible)
     open_before = math.inf
     while True:
-        pivots = materialize(_pivots(unsettled))
-        components = _merge(components, verify(_pairs(pivots, unsettled, plausible)))
-        # A pivot has met all its bucket, and leaves it.
-        rest = unsettled.join(pivots, ["bucket", "node"], "left_anti").select(postings.columns)
-        unsettled = materialize(_in_mixed_buckets(rest, components))
+        components = _merge(components, verify(pairs))
+        unsettled = materialize(_in_mixed_buckets(rest.select(postings.columns), components))
         if unsettled.isEmpty():
             return components
         probes = materialize(_probes(unsettled))
@@ -52,13 +55,19 @@ def linked_components(
             on_shelf = F.col("a.shelf") == F.col("b.size")
             return _merge(components, verify(_pairs(probes, unsettled, on_shelf & plausible)))
         open_before = open_pairs
+        pairs, rest = _pivot_pairs(unsettled, plausible)
 
 
-def _pivots(postings: DataFrame) -> DataFrame:
-    """The posting of each bucket that admits the most partners, which tends to be the original."""
+def _pivot_pairs(postings: DataFrame, plausible: Column) -> tuple[DataFrame, DataFrame]:
+    """The pairs of each bucket's pivot, and the postings that are left once it has met them all.
+
+    The pivot is the posting that admits the most partners, which tends to be the original.
+    """
     merit = F.struct(F.col("reach") / F.col("size"), F.xxhash64("bucket", "node"))
-    pivot = F.max_by(F.struct("*"), merit).alias("pivot")
-    return postings.groupBy("bucket").agg(pivot).select("pivot.*")
+    pivots = postings.groupBy("bucket").agg(F.max_by(F.struct("*"), merit).alias("pivot"))
+    pivots = materialize(pivots.select("pivot.*"))
+    rest = postings.join(pivots, ["bucket", "node"], "left_anti")
+    return _pairs(pivots, postings, plausible), rest
 
 
 def _pairs(probes: DataFrame, postings: DataFrame, condition: Column) -> DataFrame:

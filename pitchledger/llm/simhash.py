@@ -8,6 +8,7 @@ Both keys lengthen with the number of fingerprints, which changes the cost but n
 """
 
 import math
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.llm import arrays
 from pitchledger.operators.skew import split_by_group_size
+from pitchledger.sources.workspace import materialize
 
 _ALL_BITS = (1 << 64) - 1
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
@@ -25,8 +27,10 @@ _GRAM_BYTES = 4
 # The usual number of fingerprints that a task searches at a time, and how many times that it takes.
 SHARD_ROWS = 100_000
 _SHARD_HEADROOM = 30
-# In buckets up to this size, members without a close neighbour are sorted out on the spot.
-_SCREENED_BUCKET = 64
+# Buckets up to this size are searched whole on the spot. In a larger one each member meets only
+# some neighbours here, and the whole bucket is passed on for the search between its groups.
+_SEARCHED_BUCKET = 4096
+_NEIGHBOURS = 64
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -54,11 +58,14 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     return np.packbits(majority, bitorder="little").view(np.int64)
 
 
-def block_postings(nodes: DataFrame, distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add a ``bucket`` to stored rows of ``node``, ``size`` and ``signature``.
+def block_postings(
+    nodes: DataFrame, distance: int, shard_rows: int = SHARD_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """For stored rows of ``node``, ``size`` and ``signature``: their buckets, and close pairs.
 
-    Any two nodes whose signatures differ in at most ``distance`` bits share a bucket. A node can
-    have many buckets, and has none if it was seen to have no such neighbour.
+    Any two nodes whose signatures differ in at most ``distance`` bits share a ``bucket``. A node
+    can have several, and has none if it was seen to have no such neighbour. The pairs, of ``one``
+    and ``other``, are just enough of the close ones to connect what was seen to be connected.
     """
     total = max(nodes.count(), 1)
     most_rows = shard_rows * _SHARD_HEADROOM
@@ -77,19 +84,20 @@ def block_postings(nodes: DataFrame, distance: int, shard_rows: int = SHARD_ROWS
     usual, crowded = split_by_group_size(dealt, ["choice", "shard"], most_rows)
 
     def search(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        members = shard.select(["node", "size", "signature"])
-        return _screened_postings(members, masks[key[0].as_py()], distance)
+        members = shard.select(["node", "size", "signature"]).sort_by("node")
+        return _search_shard(members, masks[key[0].as_py()], distance)
 
-    schema = "node bigint, size bigint, signature bigint, bucket bigint"
-    postings = usual.groupBy("choice", "shard").applyInArrow(search, schema)
+    schema = "node bigint, size bigint, signature bigint, bucket bigint, one bigint, other bigint"
+    found = materialize(usual.groupBy("choice", "shard").applyInArrow(search, schema))
+    postings = found.drop("one", "other")
     if crowded is not None:
-        # A shard that a family of near copies overfills is spread over its buckets unscreened.
+        # A shard that a family of near copies overfills is spread over its buckets unsearched.
         own_masks = F.from_json(F.lit(str(masks)), "array<array<bigint>>")[F.col("choice")]
-        unscreened = crowded.withColumn("mask", F.explode(own_masks)).selectExpr(
+        unsearched = crowded.withColumn("mask", F.explode(own_masks)).selectExpr(
             "node", "size", "signature", "xxhash64(mask, signature & mask)"
         )
-        postings = postings.union(unscreened)
-    return postings.distinct()
+        postings = postings.union(unsearched)
+    return postings.distinct(), found.select("one", "other").where("one != other").distinct()
 
 
 def _signed(mask: int) -> int:
@@ -107,36 +115,63 @@ def _key_masks(bits: int, distance: int, key_bits: float) -> list[int]:
     return [sum(choice) for choice in combinations(blocks, chosen)]
 
 
-def _screened_postings(shard: pa.Table, masks: list[int], distance: int) -> pa.Table:
-    """The buckets of all masks. Named by their members, those that recur count once."""
-    signatures = shard["signature"].to_numpy().view(np.uint64)
-    names = arrays.mix(~shard["node"].to_numpy().view(np.uint64))
-    rows, buckets = [], []
+class _Forest:
+    """Disjoint sets of rows. A row that is no longer a root keeps the pair that ended that."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+        self.pairs = np.zeros((2, size), np.int64)
+
+    def connect(self, pairs: np.ndarray) -> None:
+        """Merge the sets of each pair; ``pairs`` has two rows."""
+        while (pairs := pairs[:, self.roots[pairs[0]] != self.roots[pairs[1]]]).size:
+            lower, higher = np.sort(self.roots[pairs], axis=0)
+            order = np.lexsort([lower, higher])
+            chosen = order[arrays.run_starts(higher[order])]
+            self.roots[higher[chosen]] = lower[chosen]
+            self.pairs[:, higher[chosen]] = np.sort(pairs[:, chosen], axis=0)
+            while ((above := self.roots[self.roots]) != self.roots).any():
+                self.roots = above
+
+
+def _search_shard(shard: pa.Table, masks: list[int], distance: int) -> pa.Table:
+    """Each connected set as a bucket. Named by their members, those that recur count once."""
+    signatures, nodes = shard["signature"].to_numpy().view(np.uint64), shard["node"].to_numpy()
+    forest, overflow = _Forest(len(shard)), _Forest(len(shard))
     for mask in np.array(masks, np.int64).view(np.uint64):
-        members = _with_close_neighbours(signatures, mask, distance)
-        starts = np.flatnonzero(arrays.run_starts(signatures[members] & mask))
-        bounds = np.append(starts, len(members))
-        rows.append(members)
-        buckets.append(np.repeat(arrays.sums(names[members], bounds), np.diff(bounds)))
-    found = pa.table({"row": np.concat(rows), "bucket": np.concat(buckets).view(np.int64)})
-    found = found.group_by(["row", "bucket"], use_threads=False).aggregate([])
-    return shard.take(found["row"]).append_column("bucket", found["bucket"])
-
-
-def _with_close_neighbours(signatures: np.ndarray, mask: np.uint64, distance: int) -> np.ndarray:
-    """Bucket by bucket, the rows that are close to another in theirs or lie in a large one."""
-    order = np.argsort(signatures & mask)
-    ordered = signatures[order]
-    continues = np.append(~arrays.run_starts(ordered & mask), False)
-    passes = np.zeros(len(order), bool)
-    behind = np.flatnonzero(continues) - 1
-    for gap in range(1, _SCREENED_BUCKET):
-        if not len(behind):
-            break
+        order = np.argsort(signatures & mask)
+        starts = np.flatnonzero(arrays.run_starts(signatures[order] & mask))
+        for places in _close_pairs(signatures[order], starts, distance):
+            forest.connect(order[places])
+        sizes = np.diff(starts, append=len(order))
+        starts, sizes = starts[sizes > _SEARCHED_BUCKET], sizes[sizes > _SEARCHED_BUCKET]
+        overflow.connect(order[np.stack([np.repeat(starts, sizes), arrays.ranges(starts, sizes)])])
+    one, other = nodes[forest.pairs]
+    forest.connect(np.stack([overflow.roots, np.arange(len(shard))]))
+    names = np.zeros(len(shard), np.uint64)
+    np.add.at(names, forest.roots, arrays.mix(~nodes.view(np.uint64)))
+    found = {"bucket": names[forest.roots].view(np.int64), "one": one, "other": other}
+    table = pa.table(dict(zip(shard.column_names, shard.columns, strict=True)) | found)
+    return table.filter(np.bincount(forest.roots)[forest.roots] > 1)
+
+
+def _close_pairs(ordered: np.ndarray, starts: np.ndarray, distance: int) -> Iterator[np.ndarray]:
+    """In portions of bounded size, the places of close signatures within each bucket."""
+    continues = np.ones(len(ordered) + 1, bool)
+    continues[starts] = continues[-1] = False
+    behind, portion, held = np.flatnonzero(continues) - 1, [], 0
+    for gap in range(1, _SEARCHED_BUCKET):
         close = behind[np.bitwise_count(ordered[behind] ^ ordered[behind + gap]) <= distance]
-        passes[close] = passes[close + gap] = True
+        portion.append(np.array([close, close + gap]))
+        held += len(close)
         behind = behind[continues[behind + gap + 1]]
-    else:
-        bucket = np.cumsum(~continues[:-1])
-        passes |= np.isin(bucket, bucket[behind])
-    return order[passes]
+        if gap == _NEIGHBOURS:
+            sizes = np.diff(starts, append=len(ordered))
+            behind = behind[np.repeat(sizes <= _SEARCHED_BUCKET, sizes)[behind]]
+        if not len(behind):
+            break
+        if held > len(ordered):
+            yield np.hstack(portion)
+            portion, held = [], 0
+    if portion:
+        yield np.hstack(portion)

@@ -9,7 +9,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchledger.llm import arrays
+from pitchledger.llm import arrays, simhash
 from pitchledger.llm.edit_distance import within_distance
 from pitchledger.llm.line_dedup import drop_repeated_lines
 from pitchledger.llm.simhash import block_postings, fingerprints
@@ -24,7 +24,7 @@ from tests.llm.corpora import (
 )
 
 
-def simhash(text):
+def plain_simhash(text):
     data = text.encode()
     grams = {int.from_bytes(data[at : at + 4], "little") for at in range(len(data))}
     hashes = arrays.mix(np.array(list(grams), np.uint64)).tolist()
@@ -43,7 +43,7 @@ def edit_distance(one, other):
 def brute_force(rows, percent, distance):
     lines = [(doc_id, line) for doc_id, text in sorted(rows) for line in text.split("\n")]
     forms = [" ".join(regex.findall(r"[\pL\pM\pN]+", line.lower())) for _, line in lines]
-    prints = [form and simhash(form) for form in forms]
+    prints = [form and plain_simhash(form) for form in forms]
 
     def linked(one, other):
         a, b = forms[one], forms[other]
@@ -67,7 +67,8 @@ def test_the_distance_limit_is_exact(one, other):
 
 def test_fingerprints_equal_the_definition():
     texts = ["a", "ab", "abc", "abcd", "aaaaaaa", "北京 é", " ".join(words(1, 400)), "z"]
-    assert fingerprints(pa.array(texts)).view(np.uint64).tolist() == list(map(simhash, texts))
+    found = fingerprints(pa.array(texts)).view(np.uint64)
+    assert found.tolist() == list(map(plain_simhash, texts))
 
 
 @pytest.mark.parametrize(("percent", "distance"), [(80, 6), (97, 10)])
@@ -81,8 +82,11 @@ def test_the_lines_that_stay_equal_brute_force(spark, percent, distance):
     assert bag(found) == expected != bag(brute_force(rows, 100, 0))
 
 
-@pytest.mark.parametrize("shard_rows", [2, 100])
-def test_close_fingerprints_share_a_bucket_also_in_overfull_shards(spark, shard_rows):
+@pytest.mark.parametrize(("shard_rows", "bucket_rows"), [(2, 1000), (100, 1000), (100, 3)])
+def test_close_fingerprints_share_a_bucket_also_where_they_crowd(
+    spark, monkeypatch, shard_rows, bucket_rows
+):
+    monkeypatch.setattr(simhash, "_SEARCHED_BUCKET", bucket_rows)
     draw = random.Random(1)
     centres = [draw.getrandbits(63) for _ in range(60)]
     signatures = [
@@ -92,7 +96,10 @@ def test_close_fingerprints_share_a_bucket_also_in_overfull_shards(spark, shard_
     rows = [(node, 9, signature) for node, signature in enumerate(signatures)]
     nodes = spark.createDataFrame(rows, "node bigint, size bigint, signature bigint")
     buckets = defaultdict(set)
-    for row in block_postings(nodes, 3, shard_rows).collect():
+    postings, pairs = block_postings(nodes, 3, shard_rows)
+    assert all((signatures[one] ^ signatures[other]).bit_count() <= 3 for one, other in bag(pairs))
+    assert pairs.count() < 10 * len(rows)
+    for row in postings.collect():
         buckets[row.node].add(row.bucket)
     for one, other in combinations(range(len(signatures)), 2):
         if (signatures[one] ^ signatures[other]).bit_count() <= 3:
