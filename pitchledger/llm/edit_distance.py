@@ -4,50 +4,66 @@ Spark's own ``levenshtein`` fills a table for every pair. Near copies rarely nee
 their words in one pass already proves them close, and only the rest get the exact computation.
 """
 
-# Where to look for the next common word after a difference: words skipped on either side.
-_SKIPS = sorted(((one, other) for one in range(5) for other in range(5) if one or other), key=max)
+# After a difference, the lines count as aligned again where they have so many words in common.
+_ANCHOR_WORDS = 3
+_COLUMNS_BETWEEN_CHECKS = 64
 
 
 def within_distance(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn one into the other."""
-    return _cost_by_words(one, other) <= limit or edit_distance(one, other) <= limit
+    shorter, longer = sorted((one, other), key=len)
+    if len(longer) - len(shorter) > limit:
+        return False
+    return _cost_by_words(one, other) <= limit or _exactly_within(longer, shorter, limit)
 
 
-def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance by the bit-vector method of Myers (1999)."""
+def _exactly_within(longer: str, shorter: str, limit: int) -> bool:
+    """The Levenshtein table by the bit-vector method of Myers (1999)."""
     places = {}
-    for index, character in enumerate(one):
+    for index, character in enumerate(longer):
         places[character] = places.get(character, 0) | 1 << index
     # The bits say where a column of the table rises and where it falls from row to row.
-    rows = rises = (1 << len(one)) - 1
+    rows = rises = (1 << len(longer)) - 1
     falls = 0
-    for character in other:
+    for column, character in enumerate(shorter, start=1):
         free = places.get(character, 0) | falls
         level = (((free & rises) + rises) ^ rises | free) & rows
         gains = (falls | rows ^ (level | rises)) << 1 | 1
         losses = (rises & level) << 1
         rises, falls = (losses | ~(level | gains)) & rows, gains & level
-    return len(other) + rises.bit_count() - falls.bit_count()
+        if (left := len(shorter) - column) % _COLUMNS_BETWEEN_CHECKS == 0:
+            # The values on the diagonal that ends in the result never fall.
+            above = rows >> left
+            if column + (rises & above).bit_count() - (falls & above).bit_count() > limit:
+                return False
+    return True
 
 
 def _cost_by_words(one: str, other: str) -> int:
     """An upper bound: the characters that are rewritten between the words that both have."""
-    left, right = one.split(" "), other.split(" ")
+    left, right = tuple(one.split(" ")), tuple(other.split(" "))
     cost = here = there = 0
     while here < len(left) and there < len(right):
         if left[here] == right[there]:
             here, there = here + 1, there + 1
-            continue
-        meetings = (
-            (ours, theirs)
-            for ours, theirs in _SKIPS
-            if left[here + ours : here + ours + 2] == right[there + theirs : there + theirs + 2]
-        )
-        ours, theirs = next(meetings, (1, 1))
-        cost += _rewriting_cost(left[here : here + ours], right[there : there + theirs])
-        here, there = here + ours, there + theirs
+        else:
+            ours, theirs = _next_anchor(left, right, here, there)
+            cost += _rewriting_cost(left[here:ours], right[there:theirs])
+            here, there = ours, theirs
     return cost + _rewriting_cost(left[here:], right[there:])
 
 
-def _rewriting_cost(*sides: list[str]) -> int:
+def _next_anchor(left: tuple, right: tuple, here: int, there: int) -> tuple[int, int]:
+    """Where both next agree, searched ever further ahead. At the latest, that is at their ends."""
+    reach = 2
+    while True:
+        ahead = reversed(range(there, min(there + reach, len(right) + 1)))
+        anchors = {right[at : at + _ANCHOR_WORDS]: at for at in ahead}
+        for at in range(here, min(here + reach, len(left) + 1)):
+            if (anchor := left[at : at + _ANCHOR_WORDS]) in anchors:
+                return at, anchors[anchor]
+        reach *= 4
+
+
+def _rewriting_cost(*sides: tuple[str, ...]) -> int:
     return max(sum(map(len, words)) + len(words) for words in sides)

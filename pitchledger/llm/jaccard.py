@@ -29,7 +29,7 @@ from pitchledger.llm.frames import (
     keyed_texts,
     map_texts,
 )
-from pitchledger.llm.linkage import linked_components
+from pitchledger.llm.linkage import linked_components, plausible_pairs
 from pitchledger.operators.joins import lookup
 from pitchledger.sources.workspace import materialize
 
@@ -40,47 +40,61 @@ _SET_KEY = ["digest", "checksum"]
 
 
 def find_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """For each row: ``n_shingles``, ``component_id``, ``component_size`` and ``kept``.
+    """For each row: ``n_shingles``, ``component_id``, ``component_size``, ``kept``, ``class_id``.
 
     Words are the runs between ASCII whitespace, with A-Z in lower case. A text's set holds its
     distinct runs of ``n`` words, or all its words as one shingle if it has fewer. Two rows link if
     the Jaccard similarity of their sets is at least ``threshold``, compared as exact fractions.
     ``component_id`` is the smallest id that links lead to, and is null only if all are null.
-    Exactly one row of each component is ``kept``, even among repeated rows. A null, empty or blank
-    text has an empty set and links to nothing.
+    Exactly one row of each component is ``kept``, even among repeated rows. ``class_id`` is the
+    smallest id with the very same set. A null, empty or blank text links to nothing.
     """
-    if n < 1 or not 0 < threshold <= 1:
-        raise ValueError("n must be positive, and threshold above 0 and at most 1.")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    rows = keyed_texts(docs)
-    summaries = materialize(_summaries(rows, n).withColumn("row", F.monotonically_increasing_id()))
-    classes = summaries.where("size > 0").groupBy(*_SET_KEY, "size")
-    classes = classes.agg(F.min(by_smallest_id("row")).alias("first"), F.count("*").alias("rows"))
-    classes = materialize(classes.withColumn("node", F.col("first.row")))
-
-    suspects = _with_possible_partners(classes, rows, n, least)
-    suspects = materialize(suspects.select("node", "first.doc_id", "first.text_key"))
-    suspect_texts = lookup(rows, broadcast_if_few(suspects), ROW_KEY, "inner")
-    sets = materialize(_fragmented_sets(suspect_texts.select("node", "text").distinct(), n))
+    least = _as_fraction(n, threshold)
+    summaries, classes, sets = _distinct_sets(keyed_texts(docs), n, least)
     components = linked_components(
         materialize(_rare_postings(sets, least)),
         _bitmaps_allow(least),
         lambda pairs: _links(pairs, sets, least),
     )
 
+    classes = classes.withColumn("class_id", F.col("first.doc_id"))
     members = classes.join(components, "node")
     groups = members.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("rows").alias("rows")
     )
-    linked = lookup(members.select(*_SET_KEY, "component"), groups, ["component"]).drop("component")
+    linked = lookup(members.drop("first", "rows"), groups, ["component"]).drop("component")
     copied = classes.where("rows > 1").join(components, "node", "left_anti")
-    shared = materialize(linked.union(copied.select(linked.columns)))
+    shared = materialize(linked.unionByName(copied).drop("node", "size"))
     return summaries.join(shared, _SET_KEY, "left").selectExpr(
         *ROW_KEY,
         "size as n_shingles",
         "coalesce(first.doc_id, doc_id) as component_id",
         "coalesce(rows, 1) as component_size",
         "coalesce(first.row = row, true) as kept",
+        "coalesce(class_id, doc_id) as class_id",
+    )
+
+
+def find_links(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between different sets: ``class_id``, ``other_class_id`` and their ``similarity``.
+
+    The rules and the classes are those of ``find_near_copies``, and the smaller id comes first.
+    The links within a family of near copies grow with the square of its size, so where only the
+    groups matter, that function is the one to use.
+    """
+    least = _as_fraction(n, threshold)
+    _, classes, sets = _distinct_sets(keyed_texts(docs), n, least)
+    pairs = plausible_pairs(materialize(_rare_postings(sets, least)), _bitmaps_allow(least))
+    firsts = classes.select("node", "first")
+    return (
+        _links(pairs, sets, least)
+        .join(firsts.toDF("one", "a"), "one")
+        .join(firsts.toDF("other", "b"), "other")
+        .selectExpr(
+            "least(a, b).doc_id as class_id",
+            "greatest(a, b).doc_id as other_class_id",
+            "shared / (sizes - shared) as similarity",
+        )
     )
 
 
@@ -89,6 +103,26 @@ def drop_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Dat
     return keep_only(docs, find_near_copies(docs, n, threshold))
 
 
+def _as_fraction(n: int, threshold: float) -> Fraction:
+    if n < 1 or not 0 < threshold <= 1:
+        raise ValueError("n must be positive, and threshold above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _distinct_sets(rows: DataFrame, n: int, least: Fraction) -> tuple[DataFrame, ...]:
+    """Each row's summary, the classes of equal sets, and the sets that may have a partner."""
+    summaries = materialize(_summaries(rows, n).withColumn("row", F.monotonically_increasing_id()))
+    classes = summaries.where("size > 0").groupBy(*_SET_KEY, "size")
+    classes = classes.agg(F.min(by_smallest_id("row")).alias("first"), F.count("*").alias("rows"))
+    classes = materialize(classes.withColumn("node", F.col("first.row")))
+
+    suspects = _with_possible_partners(classes, rows, n, least)
+    suspects = materialize(suspects.select("node", "first.doc_id", "first.text_key"))
+    suspect_texts = lookup(rows, broadcast_if_few(suspects), ROW_KEY, "inner")
+    sets = materialize(_fragmented_sets(suspect_texts.select("node", "text").distinct(), n))
+    return summaries, classes, sets
+
+
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in ascending order, and their bounds."""
     words = arrays.split_words(pc.ascii_lower(texts), _NOT_WHITESPACE)

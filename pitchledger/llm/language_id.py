@@ -22,8 +22,10 @@ from pitchledger.llm.frames import map_texts, rebatch, text_of, texts
 UNDETERMINED = "und"
 MIN_LEAD = 0.1
 
+_LETTER = r"\p{L}"
 _GRAM_BYTES = (1, 2, 3, 4)
 _FEATURE_BITS = 12
+_BYTES_AT_ONCE = 1 << 20
 _PENALTY = 0.05
 _SNIPPET_CHARACTERS = 24
 _MOST_LANGUAGES_OF_AN_EXHAUSTIVE_CODE = 5
@@ -54,7 +56,7 @@ class LanguageModel(NamedTuple):
         if not self.languages:
             return [[UNDETERMINED] * len(batch), np.zeros(len(batch)), np.ones(len(batch), bool)]
         chances = self.decode(_features(batch) @ self.weights + self.biases)
-        chances *= pc.match_substring_regex(batch, r"\pL").to_numpy(zero_copy_only=False)[:, None]
+        chances *= pc.match_substring_regex(batch, _LETTER).to_numpy(zero_copy_only=False)[:, None]
         # In front stands "undetermined", which wins only where all chances are 0.
         chances = np.pad(chances, ((0, 0), (1, 0)))
         second, best = np.sort(chances, axis=1)[:, -2:].T
@@ -79,7 +81,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = 4000) -> LanguageMod
     model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_of(docs).alias("text"))
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("text").rlike(_LETTER))
     sample = balanced_sample(labelled, "lang", "text", max_examples)
     # A snippet of each example teaches the classifiers what little a short text has to go by.
     snippet = F.expr(f"substring(text, length(text) div 2, {_SNIPPET_CHARACTERS})")
@@ -122,7 +124,12 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD
 ) -> DataFrame:
-    """The rows, with all their columns, that ``identify_languages`` does not find ambiguous."""
+    """The rows, with all their columns, that ``identify_languages`` does not find ambiguous.
+
+    A model that knows no language cannot judge; then only the texts without a letter go.
+    """
+    if not model.languages:
+        return docs.where(text_of(docs).rlike(_LETTER))
 
     @F.arrow_udf("boolean")
     def ambiguous(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -135,18 +142,22 @@ def drop_unidentified(
 
 def _features(batch: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed n-grams: a unit vector."""
-    spaced = pc.binary_join_element_wise("", arrays.normalise(batch).cast(pa.string()), "", " ")
+    spaced = pc.binary_join_element_wise("", arrays.normalise(batch), "", " ")
     data, bounds = arrays.to_bytes(spaced)
-    windows = arrays.byte_windows(data, 4)[:-1].copy()
-    rows, size = arrays.owners(bounds) << _FEATURE_BITS, len(batch) << _FEATURE_BITS
-    counts = np.zeros(size + 1, np.float32)
-    for length in _GRAM_BYTES:
-        grams = (windows & np.uint32((1 << 8 * length) - 1)) * np.uint32(0x9E3779B1)
-        grams = (grams ^ grams >> 15) * np.uint32(0x85EBCA6B)
-        cells = rows + (grams >> 32 - _FEATURE_BITS)
-        for left in range(1, length):
+    windows = arrays.byte_windows(data, 4)[:-1]
+    size = len(batch) << _FEATURE_BITS
+    counts = np.zeros(size + 1, np.int64)
+    # A very long text is counted in stretches, which keeps the working arrays small.
+    for start in range(0, len(data), _BYTES_AT_ONCE):
+        stretch = windows[start : start + _BYTES_AT_ONCE].copy()
+        rows = arrays.owners((bounds - start).clip(0, len(stretch))) << _FEATURE_BITS
+        for length in _GRAM_BYTES:
+            grams = (stretch & np.uint32((1 << 8 * length) - 1)) * np.uint32(0x9E3779B1)
+            grams = (grams ^ grams >> 15) * np.uint32(0x85EBCA6B)
+            cells = rows + (grams >> 32 - _FEATURE_BITS)
             # An n-gram that would run into the next text goes to a spare cell.
-            cells[np.maximum(bounds[1:] - left, bounds[:-1])] = size
-        counts += np.bincount(cells, minlength=size + 1)
-    counts = counts[:size].reshape(len(batch), -1)
+            cut_off = bounds[1:, None] - np.arange(1, length) - start
+            cells[cut_off[(cut_off >= 0) & (cut_off < len(cells))]] = size
+            counts += np.bincount(cells, minlength=size + 1)
+    counts = counts[:size].reshape(len(batch), -1).astype(np.float32)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))

@@ -20,6 +20,7 @@ from pitchledger.sources.workspace import materialize
 # Pivots are tried again while many pairs per posting are open and the last pivots settled many.
 _FEW_PAIRS_PER_POSTING = 32
 _WORTHWHILE_SHRINKAGE = 0.75
+_STRIP_POSTINGS = 1000
 
 
 def linked_components(
@@ -58,6 +59,19 @@ def linked_components(
         pairs, rest = _pivot_pairs(unsettled, plausible)
 
 
+def plausible_pairs(postings: DataFrame, plausible: Column) -> DataFrame:
+    """The pairs that pass all filters, for callers who need every link rather than the groups.
+
+    A large bucket is cut into strips, so that its comparisons are spread over many tasks.
+    """
+    strips = F.ceil(F.count("*") / _STRIP_POSTINGS).alias("strips")
+    own = lookup(postings, postings.groupBy("bucket").agg(strips), ["bucket"], "inner")
+    own = own.withColumn("component", F.col("node"))
+    in_one = own.withColumn("strip", F.pmod(F.xxhash64("node"), "strips"))
+    in_all = own.withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+    return _pairs(in_one, in_all, F.expr("a.strip = b.strip and a.node < b.node") & plausible)
+
+
 def _pivot_pairs(postings: DataFrame, plausible: Column) -> tuple[DataFrame, DataFrame]:
     """The pairs of each bucket's pivot, and the postings that are left once it has met them all.
 

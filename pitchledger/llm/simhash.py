@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from pitchledger.sources.workspace import materialize
 
 _ALL_BITS = (1 << 64) - 1
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_GRAM_BYTES = 4
+_PADDING = "\0" * 7
 
 # The usual number of fingerprints that a task searches at a time, and how many times that it takes.
 SHARD_ROWS = 100_000
@@ -34,14 +35,18 @@ _NEIGHBOURS = 64
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
-    """The 64-bit SimHash of the distinct 4-byte grams of each text; none may be empty."""
-    data, bounds = arrays.to_bytes(texts)
-    lengths = np.diff(bounds)
-    grams = arrays.byte_windows(data, _GRAM_BYTES)[:-1].astype(np.uint64)
-    for left in range(1, _GRAM_BYTES):
-        grams[bounds[1:][lengths >= left] - left] &= np.uint64((1 << 8 * left) - 1)
+    """The 64-bit SimHash of the distinct grams of each normalised text; none may be empty.
+
+    The grams are the four bytes from every place, which a typing error hardly disturbs, and the
+    eight from every space. Without those, all very long lines of a language would look alike.
+    """
+    data, bounds = arrays.to_bytes(pc.binary_join_element_wise(texts, "", _PADDING))
     labels = np.arange(len(bounds), dtype=np.uint64) << 32
-    grams |= np.repeat(labels[:-1], lengths)
+    grams = np.repeat(labels[:-1], np.diff(bounds))
+    spaces = np.flatnonzero(data == ord(" "))
+    long_grams = grams[spaces] | arrays.mix(arrays.byte_windows(data, 8)[spaces]) >> 32
+    grams |= arrays.byte_windows(data, 4)[:-1]
+    grams = np.concat([grams[data != 0], long_grams])
     grams.sort()
     grams = grams[arrays.run_starts(grams)]
     bounds = np.searchsorted(grams, labels)

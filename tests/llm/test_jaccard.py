@@ -1,11 +1,12 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitchledger.llm import jaccard
-from pitchledger.llm.jaccard import drop_near_copies, find_near_copies
+from pitchledger.llm import jaccard, linkage
+from pitchledger.llm.jaccard import drop_near_copies, find_links, find_near_copies
 from pitchledger.llm.linkage import linked_components
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -57,6 +58,18 @@ def test_small_sets_over_few_words_equal_brute_force(spark):
     assert bag(found, *COLUMNS) == bag(brute_force(rows, 1, 0.6))
 
 
+def test_every_link_between_classes_can_be_listed(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_STRIP_POSTINGS", 4)
+    rows = families()
+    sets = {doc_id: frozenset(text.split()) for doc_id, text in rows}
+    classes = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    pairs = ((a, b, len(a & b) / len(a | b)) for a, b in combinations(classes, 2))
+    links = [(*sorted([classes[a], classes[b]]), share) for a, b, share in pairs if share >= 0.75]
+    assert bag(find_links(documents(spark, rows), 1, 0.75)) == bag(links)
+    members = bag(find_near_copies(documents(spark, rows), 1, 0.75), "doc_id", "class_id")
+    assert members == bag((doc_id, classes[shingles]) for doc_id, shingles in sets.items())
+
+
 def test_the_threshold_itself_links_and_only_ascii_is_lower_cased(spark):
     one, other = words(1, 23), words(2, 23)
     texts = map(" ".join, [one, one[:20], other, other[:19], ["É", "x"], ["é", "x"], ["É", "X"]])

@@ -87,12 +87,13 @@ def test_no_or_one_language(spark, rows, expected):
     model = fit_language_model(examples(spark, rows))
     assert identify_languages(documents(spark, [(1, "text")]), model).first().lang_pred == expected
     assert identify_languages(documents(spark, []), model).count() == 0
+    assert drop_unidentified(documents(spark, [(1, "text"), (2, "?")]), model).count() == 1
 
 
 def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     rows = spark.range(5000).selectExpr("if(id < 30, 'rare', 'common') as label", "id")
     one, other = (bag(balanced_sample(rows.repartition(n), "label", "id", 200)) for n in (1, 5))
-    assert one == other and [label for label, _ in one] == ["common"] * 100 + ["rare"] * 30
+    assert one == other and [row[0] for row in one] == ["common"] * 100 + ["rare"] * 30
 
 
 def test_the_regression_reaches_its_optimum():

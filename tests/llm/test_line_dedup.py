@@ -27,6 +27,9 @@ from tests.llm.corpora import (
 def plain_simhash(text):
     data = text.encode()
     grams = {int.from_bytes(data[at : at + 4], "little") for at in range(len(data))}
+    spaces = [at for at, byte in enumerate(data) if byte == ord(" ")]
+    longer = np.array([int.from_bytes(data[at : at + 8], "little") for at in spaces], np.uint64)
+    grams.update((arrays.mix(longer) >> 32).tolist())
     hashes = arrays.mix(np.array(list(grams), np.uint64)).tolist()
     return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
 
@@ -106,6 +109,13 @@ def test_close_fingerprints_share_a_bucket_also_where_they_crowd(
             assert buckets[one] & buckets[other]
 
 
+def test_very_long_lines_are_told_apart_and_matched(spark):
+    one, other = (" ".join(words(seed, 150_000, "aeinrst")) for seed in (1, 2))
+    with_insertion = f"{one[:5000]} {' '.join(words(3, 200))} {one[5000:]}"
+    found = drop_repeated_lines(documents(spark, [(1, one), (2, other), (3, with_insertion)]))
+    assert bag(found, "doc_id", "n_removed") == [(1, 0), (2, 0), (3, 1)]
+
+
 def test_odd_rows(spark):
     found = bag(drop_repeated_lines(documents(spark, ODD_ROWS)), "doc_id", "text")
     emptied = {(None, "a row without any id at all"), (10, LONG_TEXT + " and a last remark")}
