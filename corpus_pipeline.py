@@ -19,7 +19,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop null texts, texts without a letter and texts whose language is ambiguous.
 
     The languages are learnt from the rows that have a ``lang``; a row without one is judged like
-    any other. If no row has one, no language can be identified and nothing stays.
+    any other. If no row has one, there is nothing to judge by and all texts with a letter stay.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 
