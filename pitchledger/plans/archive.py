@@ -4,6 +4,8 @@ The archive holds every poll, so a team or a fixture appears in it many times. T
 reduce it to what is true now, before any join or window sees the rows.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from pitchledger.config import (
 from pitchledger.functions.predicates import all_present
 from pitchledger.operators.selection import first_per_key
 from pitchledger.operators.timeline import Timeline
-from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS
+from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS, warehouse_settings
+from pitchledger.sources.tables import Table
 
 TEAM_POLLS = Timeline(TEAM_SEASON, "snapshot_at", ties=["row_id"])
 FIXTURE_POLLS = Timeline(["fixture_id"], "snapshot_at", ties=["row_id"])
@@ -163,10 +166,34 @@ def read_current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_newest_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``newest_fixtures`` of the archive in ``data_dir``."""
-    return newest_fixtures(FIXTURE_ROWS.read(spark, data_dir))
+    """``newest_fixtures`` of the archive in ``data_dir``.
+
+    A warehouse's stored copy is used for as long as the archive consists of the same files.
+    """
+    rows = FIXTURE_ROWS.read(spark, data_dir)
+    if warehouse_settings(spark, data_dir):
+        stored = _newest_fixtures_table(spark, data_dir)
+        if (noted := stored.note()) and noted == _files_digest(rows):
+            return stored.read()
+    return newest_fixtures(rows)
+
+
+def write_newest_fixtures(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Store the copy that ``read_newest_fixtures`` prefers, and return its rows."""
+    rows = FIXTURE_ROWS.read(spark, warehouse)
+    table = _newest_fixtures_table(spark, warehouse)
+    return table.replace(newest_fixtures(rows), note=_files_digest(rows))
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """``results`` of the archive in ``data_dir``."""
-    return results(FIXTURE_ROWS.read(spark, data_dir))
+    return as_matches(read_newest_fixtures(spark, data_dir).where(is_result()))
+
+
+def _newest_fixtures_table(spark: SparkSession, warehouse: str) -> Table:
+    return Table(spark, f"{warehouse}/newest_fixtures")
+
+
+def _files_digest(rows: DataFrame) -> str | None:
+    files = sorted(rows.inputFiles())
+    return sha256("\n".join(files).encode()).hexdigest() if files else None

@@ -16,6 +16,7 @@ from pitchledger.plans.warehouse import marts
 from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, StagingModel
 from pitchledger.plans.warehouse.summaries import FIXTURES_SUMMARY, STANDINGS_SUMMARY, Summary
 from pitchledger.sources.catalog import (
+    CATALOG_PREFIX,
     RAW_FIXTURES,
     RAW_STANDINGS,
     Source,
@@ -91,7 +92,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.database = warehouse_settings(spark, folder).get("database")
+        settings = warehouse_settings(spark, folder)
+        self.database = settings.get("database")
+        # In that case the names of the raw tables are taken by the tables that it began with.
+        self._reads_own_database = settings.get("origin") == f"{CATALOG_PREFIX}{self.database}"
 
     @classmethod
     def over(
@@ -113,7 +117,8 @@ class Warehouse:
         source = RAW_SOURCES[model.name]
         raw = source.sql(self.spark, self.folder)
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model.name} AS {model.sql(raw, strict)}")
-        self._publish(source.name, raw)
+        if not self._reads_own_database:
+            self._publish(source.name, raw)
         self._publish(model.name, model.sql(raw, strict))
 
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
@@ -179,13 +184,9 @@ class Warehouse:
         }
         stored = side_by_side(self.spark, lambda n: self.publish_mart(n, planned[n]()), planned)
         tables = dict(zip(planned, stored, strict=True))
-        sizes = {name: _size(rows, "staging", "view") for name, rows in views.items()}
-        sizes |= {name: _size(rows, "marts", "table") for name, rows in tables.items()}
-        widths = {STANDINGS.name: STANDINGS, FIXTURES.name: FIXTURES, **tables}
-        sizes = {
-            name: size.withColumn("column_count", F.lit(len(widths[name].columns)).cast("bigint"))
-            for name, size in sizes.items()
-        }
+        models = STANDINGS, FIXTURES
+        sizes = {m.name: _size(views[m.name], m.columns, "staging", "view") for m in models}
+        sizes |= {name: _size(t, t.columns, "marts", "table") for name, t in tables.items()}
         tests = self.run_tests({**views, **tables})
         return Build(self.table("build_summary").replace(union_labelled("model", sizes)), tests)
 
@@ -197,9 +198,10 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{identifier(name)} AS {query}")
 
 
-def _size(model: DataFrame, layer: str, materialized: str) -> DataFrame:
+def _size(model: DataFrame, columns: list[str], layer: str, materialized: str) -> DataFrame:
     return model.select(
         F.lit(layer).alias("layer"),
         F.lit(materialized).alias("materialized"),
         row_count(model).alias("row_count"),
+        F.lit(len(columns)).cast("bigint").alias("column_count"),
     )

@@ -18,6 +18,7 @@ from pitchledger.functions import envelope
 from pitchledger.functions.quoting import identifier
 from pitchledger.operators.assertions import Range, check_ranges
 from pitchledger.operators.joins import union_labelled
+from pitchledger.plans.archive import write_newest_fixtures
 from pitchledger.plans.predictions.formula import INDEX_OF_OUTCOME, index_sum
 from pitchledger.plans.warehouse import dashboard, extracts, incremental, marts, staging
 from pitchledger.plans.warehouse.archiving import archive_new_loads
@@ -360,6 +361,17 @@ def archive_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return archive_new_loads(warehouse, RAW_FIXTURES, FIXTURES, FIXTURE_ROWS)
 
 
+def store_newest_fixtures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store each fixture's newest archived row, so that the analyses need not each derive it.
+
+    Tables, ratings and models that are given the warehouse as their data then read this one row per
+    fixture instead of all polls. As soon as the archive's files change, they go back to the polls.
+    """
+    return write_newest_fixtures(spark, Warehouse.over(spark, data_dir, out_dir).folder)
+
+
 def completed_fixtures_extract(
     spark: SparkSession,
     data_dir: str,

@@ -30,7 +30,7 @@ from pitchledger.sources.locations import (
 )
 from pitchledger.sources.workspace import output_folder
 
-_CATALOG_PREFIX = "catalog:"
+CATALOG_PREFIX = "catalog:"
 
 # Where a warehouse starts its own ids, which leaves the origin room to go on with its numbering.
 _FIRST_OWN_ID = 1 << 62
@@ -61,7 +61,7 @@ def _settings_journal(spark: SparkSession, folder: str) -> Journal:
 
 def warehouse_settings(spark: SparkSession, folder: str) -> dict[str, str]:
     """The ``origin`` and catalog ``database`` of a warehouse; empty for any other location."""
-    if folder.startswith(_CATALOG_PREFIX):
+    if folder.startswith(CATALOG_PREFIX):
         return {}
     return _settings_journal(spark, folder).last() or {}
 
@@ -77,7 +77,7 @@ def attach(
         out_dir = data_dir
     folder = output_folder(spark, out_dir)
     known = warehouse_settings(spark, folder)
-    is_folder = not data_dir.startswith(_CATALOG_PREFIX)
+    is_folder = not data_dir.startswith(CATALOG_PREFIX)
     origin = Folder(spark, data_dir).qualified() if is_folder else data_dir
     if origin == Folder(spark, folder).qualified():
         origin = known.get("origin", origin)
@@ -163,8 +163,8 @@ class Source:
         return [*given, LedgerPath(spark, ledger.path, self.schema)] if is_needed else given
 
     def _directly_in(self, spark: SparkSession, data_dir: str) -> list[Location]:
-        if data_dir.startswith(_CATALOG_PREFIX):
-            name = f"{data_dir.removeprefix(_CATALOG_PREFIX)}.{self.name}"
+        if data_dir.startswith(CATALOG_PREFIX):
+            name = f"{data_dir.removeprefix(CATALOG_PREFIX)}.{self.name}"
             return [CatalogTable(spark, name)] if spark.catalog.tableExists(name) else []
         path = self.path(data_dir)
         if Folder(spark, path).exists():

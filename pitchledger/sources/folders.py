@@ -63,16 +63,16 @@ class Folder:
         if self.holds(new) or not self._system.rename(self._child(old), self._child(new)):
             raise FileExistsError(f"Cannot create {new} in {self.qualified()}.")
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file inside."""
         with closing(self._system.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file inside. It appears whole or not at all."""
         draft = f".{uuid4().hex}.draft"
         with closing(self._system.create(self._child(draft))) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.rename(draft, name)
 
     def _child(self, name: str):

@@ -18,11 +18,11 @@ class Journal:
     def last(self) -> Any:
         """The newest record, or None if there is none."""
         count = self._count()
-        return json.loads(self._folder.read_text(_name(count))) if count else None
+        return json.loads(self._folder.read_bytes(_name(count))) if count else None
 
     def add(self, record: Any) -> None:
         """Make ``record`` the newest."""
-        self._folder.write_text(_name(self._count() + 1), json.dumps(record))
+        self._folder.write_bytes(_name(self._count() + 1), json.dumps(record).encode())
 
     def _count(self) -> int:
         step = 1

@@ -1,14 +1,18 @@
 """Source tables that only ever grow."""
 
+from io import BytesIO
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchledger.sources.folders import Folder
 
 _DRAFTS = "_drafts"
+_COLUMNS_FILE = "columns.parquet"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -38,6 +42,13 @@ class Ledger:
         """Make the folder a ledger, unless it is one."""
         Folder(self.spark, f"{self.path}/{_DRAFTS}").create()
 
+    def declare(self, schema: str) -> None:
+        """Add a file without rows, from which SQL can take the columns before the first batch."""
+        if not self._folder.holds(_COLUMNS_FILE):
+            content = BytesIO()
+            pq.write_table(to_arrow_schema(StructType.fromDDL(schema)).empty_table(), content)
+            self._folder.write_bytes(_COLUMNS_FILE, content.getvalue())
+
     def has(self, batch: int | str) -> bool:
         """Whether the batch has been added."""
         return self._folder.holds(f"batch={batch}")

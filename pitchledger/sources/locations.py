@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.functions.quoting import identifier
 from pitchledger.sources.folders import Folder, file_stream, glob_escape
-from pitchledger.sources.ledger import Ledger, no_rows
+from pitchledger.sources.ledger import Ledger
 from pitchledger.sources.snapshots import read_snapshots, snapshots_sql, stream_snapshots
 
 
@@ -61,8 +61,7 @@ class LedgerPath(ParquetPath):
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def sql(self) -> str:
-        # SQL takes the columns from a file, so there has to be one before the first load.
-        Ledger(self.spark, self.path).add(no_rows(self.spark, self.schema), "empty")
+        Ledger(self.spark, self.path).declare(self.schema)
         return f"{super().sql()} WITH ('recursiveFileLookup' = 'true')"
 
 

@@ -133,3 +133,21 @@ def test_archiving_that_stopped_is_finished_by_the_next_run(spark, deliver, out_
     assert [row[1] for row in rows_of(added, "row_id", "fixture_id")] == [2, 3]
     assert added.select("row_id").distinct().count() == 2
     assert stream_final_scores(spark, data_dir, out_dir).count() == 3
+
+
+def test_stored_newest_fixtures_serve_until_the_archive_changes(spark, deliver, out_dir):
+    jobs.store_newest_fixtures(spark, deliver(fixture_rows=[match_row(1, 1, 2, (1, 0))]), out_dir)
+    results = match_results(spark, out_dir)
+    assert rows_of(results, "outcome") == [("HOME",)]
+    assert all("/newest_fixtures/" in file for file in results.inputFiles())
+    deliver(fixture_rows=[match_row(1, 1, 2, (1, 1), polled="2024-09-02")])
+    assert rows_of(match_results(spark, out_dir), "outcome") == [("DRAW",)]
+
+
+def test_models_can_be_published_beside_the_catalog_tables_they_read(spark, data_dir):
+    database = f"shared_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    for name in ("raw_standings", "raw_fixtures"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.saveAsTable(f"{database}.{name}")
+    jobs.build_warehouse(spark, f"catalog:{database}", database=database)
+    assert rows_of(spark.newSession().table(f"{database}.stg_standings"), "points") == [(3,)]
