@@ -369,7 +369,8 @@ def store_newest_fixtures(
     Tables, ratings and models that are given the warehouse as their data then read this one row per
     fixture instead of all polls. As soon as the archive's files change, they go back to the polls.
     """
-    return write_newest_fixtures(spark, Warehouse.over(spark, data_dir, out_dir).folder)
+    stored = write_newest_fixtures(spark, Warehouse.over(spark, data_dir, out_dir).folder)
+    return stored.drop("loaded_at")
 
 
 def completed_fixtures_extract(

@@ -1,2 +1,2 @@
 -- uses: newest_fixtures
-SELECT * FROM newest_fixtures
+SELECT * EXCLUDE (loaded_at) FROM newest_fixtures
