@@ -61,14 +61,15 @@ def cuts_passed(cuts: Sequence[Sequence[int | None]], place: Sequence[Column | s
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
+    rows: DataFrame, keys: Sequence[str], limit: int, weight: Column | int = 1
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and the others, or None if there are none.
 
     The count is exact, for work that holds a group in memory. ``rows`` is read more than once and
-    should be checkpointed.
+    should be checkpointed. A row counts as ``weight`` rows.
     """
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("count"))
+    oversized = sizes.where(F.col("count") > limit).drop("count")
     if oversized.isEmpty():
         return rows, None
     oversized = checkpoint(oversized)
