@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SAMPLE_SURPLUS = 1.25
+_ROWS_AT_ONCE = 64
 _HISTORY = 12
-_MOST_STEPS = 200
+_MOST_STEPS = 60
 _TOLERANCE = 1e-7
 
 
 def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct pairs of ``label`` and ``key``, with equal room for each label.
 
-    Rows are chosen by a hash of the key, so the sample does not depend on the partitioning. Little
-    more than the sample itself is shuffled, however many rows a label has.
+    Rows are chosen by a hash of the key, so neither the sample nor each row's ``place`` in it
+    depends on the partitioning. Little more than the sample is shuffled, however large a label is.
     """
     rows = rows.select(label, key).where(F.col(label).isNotNull())
     draw = F.pmod(F.xxhash64(key), 1 << 53) / (1 << 53)
@@ -22,13 +23,14 @@ def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> Dat
     sizes = sizes.orderBy(F.desc("size"), label).limit(max_rows).toArrow()
     room = max_rows // max(len(sizes), 1)
     by_draw = Window.partitionBy(label).orderBy(draw, key)
+    in_turn = Window.orderBy("place", label)
     return (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), label)
         .where(draw * F.col("size") < _SAMPLE_SURPLUS * room + 16)
         .distinct()
         .withColumn("place", F.row_number().over(by_draw))
         .where(F.col("place") <= room)
-        .select(label, key)
+        .select(label, key, (F.row_number().over(in_turn) - 1).alias("place"))
     )
 
 
@@ -38,22 +40,27 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, signs: np.ndarray, penalty: float
+    features: np.ndarray, signs: np.ndarray, penalty: float, unit: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and biases of one logistic regression for each column of ``signs`` (-1 or 1).
 
-    Minimises the summed loss plus ``penalty`` times half the squared weights, by L-BFGS.
+    Minimises the summed loss plus ``penalty`` times half the squared weights, by L-BFGS. To save
+    memory, ``features`` may be small integers that count in steps of ``unit``.
     """
-    centre = features.mean(axis=0)
+    centre = unit * features.mean(axis=0)
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        margins = signs * (features @ weights.astype(features.dtype) - centre @ weights + point[-1])
-        pull = -signs * sigmoid(-margins)
-        total = pull.sum(axis=0)
-        slope = (pull.T.astype(features.dtype) @ features).T - np.outer(centre, total)
-        loss = np.logaddexp(0, -margins).sum() + penalty * np.vdot(weights, weights) / 2
-        return loss, np.vstack([slope + penalty * weights, total])
+        scaled, shift = (unit * weights).astype(np.float32), point[-1] - centre @ weights
+        loss, slope, total = penalty * np.vdot(weights, weights) / 2, penalty * weights, 0
+        for start in range(0, len(features), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            block = features[rows].astype(np.float32, copy=False)
+            margins = signs[rows] * (block @ scaled + shift)
+            pull = -signs[rows] * sigmoid(-margins)
+            loss, total = loss + np.logaddexp(0, -margins).sum(), total + pull.sum(axis=0)
+            slope += unit * (pull.T.astype(np.float32) @ block).T
+        return loss, np.vstack([slope - np.outer(centre, total), total])
 
     point = np.zeros((features.shape[1] + 1, signs.shape[1]))
     loss, slope = loss_and_slope(point)

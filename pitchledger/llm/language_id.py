@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pitchledger.llm import arrays
 from pitchledger.llm.fitting import balanced_sample, fit_logistic
 from pitchledger.llm.frames import map_texts, rebatch, text_of, texts
+from pitchledger.sources.workspace import materialize
 
 UNDETERMINED = "und"
 MIN_LEAD = 0.1
@@ -25,6 +26,8 @@ MIN_LEAD = 0.1
 _LETTER = r"\p{L}"
 _GRAM_BYTES = (1, 2, 3, 4)
 _FEATURE_BITS = 12
+_FEATURE_UNIT = 1 / np.iinfo(np.uint16).max
+_EXAMPLES_AT_ONCE = 500
 _BYTES_AT_ONCE = 1 << 20
 _PENALTY = 0.05
 _SNIPPET_CHARACTERS = 24
@@ -76,37 +79,26 @@ def codewords(languages: int) -> np.ndarray:
 def fit_language_model(docs: DataFrame, max_examples: int = 4000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` distinct documents.
 
-    Each language has an equal share of that bound, and each example takes 32 KB where the job is
+    Each language has an equal share of that bound, and each example takes 16 KB where the job is
     submitted. Rows with a null ``lang`` or without a letter are left out. If none remains, the
     model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_of(docs).alias("text"))
     labelled = labelled.where(F.col("text").rlike(_LETTER))
-    sample = balanced_sample(labelled, "lang", "text", max_examples)
-    # A snippet of each example teaches the classifiers what little a short text has to go by.
-    snippet = F.expr(f"substring(text, length(text) div 2, {_SNIPPET_CHARACTERS})")
-    sample = sample.select("lang", F.explode(F.array("text", snippet)).alias("text"))
-
-    def featurise(batch: pa.Array) -> list[pa.Array]:
-        bounds = np.arange(len(batch) + 1) << _FEATURE_BITS
-        return [arrays.to_lists(_features(batch).astype(np.float16).view(np.int16).ravel(), bounds)]
-
-    keyed = sample.withColumn("key", F.xxhash64("text"))
-    examples = map_texts(keyed, featurise, "features array<smallint>").toArrow()
-    if not len(examples):
+    sample = materialize(balanced_sample(labelled, "lang", "text", max_examples))
+    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
+    if not languages:
         return LanguageModel([], *[np.empty(0)] * 4)
-    examples = examples.sort_by([("lang", "ascending"), ("key", "ascending")])
-    halves = pc.list_flatten(examples["features"]).to_numpy().view(np.float16)
-    features = halves.astype(np.float32).reshape(len(examples), -1)
-    languages, classes = arrays.index_strings(examples["lang"].chunks)
+    classes, features = _training_rows(sample, languages)
 
     code = codewords(len(languages))
-    weights, biases = fit_logistic(features, code[classes], _PENALTY)
+    weights, biases = fit_logistic(features, code[classes], _PENALTY, _FEATURE_UNIT)
     weights = weights.astype(np.float32)
+    margins = _FEATURE_UNIT * np.array([row @ weights for row in features]) + biases
     right = np.ones(code.shape)
-    np.add.at(right, classes, (features @ weights + biases) * code[classes] > 0)
+    np.add.at(right, classes, margins * code[classes] > 0)
     trust = right / right.sum(axis=1, keepdims=True)
-    return LanguageModel(languages.to_pylist(), code, trust, weights, biases)
+    return LanguageModel(languages, code, trust, weights, biases)
 
 
 def identify_languages(
@@ -140,6 +132,28 @@ def drop_unidentified(
     return docs.where(~ambiguous(text_of(docs)))
 
 
+def _training_rows(sample: DataFrame, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The class and the 16-bit features of each example, fetched one partition at a time.
+
+    A snippet of each is added, to teach the classifiers what little a short text has to go by.
+    """
+
+    def featurise(batch: pa.Array) -> list[list[bytes]]:
+        return [list(map(bytes, np.rint(_features(batch) / _FEATURE_UNIT).astype("<u2")))]
+
+    count = sample.count()
+    snippet = F.expr(f"substring(text, length(text) div 2, {_SNIPPET_CHARACTERS})")
+    examples = (
+        sample.repartition(count // _EXAMPLES_AT_ONCE + 1)
+        .select("place", "lang", F.posexplode(F.array("text", snippet)).alias("part", "text"))
+        .selectExpr("2 * place + part as at", "lang", "text")
+    )
+    classes, features = np.empty(2 * count, int), np.empty((2 * count, 1 << _FEATURE_BITS), "<u2")
+    for at, lang, packed in map_texts(examples, featurise, "features binary").toLocalIterator():
+        classes[at], features[at] = languages.index(lang), np.frombuffer(packed, "<u2")
+    return classes, features
+
+
 def _features(batch: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed n-grams: a unit vector."""
     spaced = pc.binary_join_element_wise("", arrays.normalise(batch), "", " ")
