@@ -16,10 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchledger.llm import arrays
-from pitchledger.llm.frames import ROW_KEY, keep_only, keyed_texts, map_texts, text_of
+from pitchledger.llm.frames import ROW_KEY, keep_only, keyed_texts, map_texts, store, text_of
 from pitchledger.llm.tiling import greedy_tiles
 from pitchledger.operators.joins import lookup
-from pitchledger.sources.workspace import materialize
 
 # The filter has about one 64-bit cell per seed, within these powers of two: 128 KB to 32 MB.
 _FEWEST_CELL_BITS, _MOST_CELL_BITS = 14, 22
@@ -44,9 +43,9 @@ def find_contamination(
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
-    items = materialize(_items(benchmark, min_match, min_coverage))
+    items = store(_items(benchmark, min_match, min_coverage))
     excerpts = _excerpts(keyed_texts(docs), _seed_filter(items), min_match)
-    excerpts = materialize(excerpts.withColumn("row", F.monotonically_increasing_id()))
+    excerpts = store(excerpts.withColumn("row", F.monotonically_increasing_id()))
     filled = excerpts.where("size(seeds) > 0")
     overlaps = _tile(_candidates(filled, items, min_match), filled, min_match)
     best_first = F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id", "coverage", "tiles")
@@ -142,7 +141,7 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int) -> DataFr
     """
     places = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
     spread = places.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
-    places = materialize(lookup(places, spread, ["seed"], "inner"))
+    places = store(lookup(places, spread, ["seed"], "inner"))
     word = F.explode(F.sequence("place", F.col("place") + min_match - 1))
     words = places.withColumn("word", word).groupBy("item", "needed", "word")
     limits = (

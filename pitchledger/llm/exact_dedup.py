@@ -9,9 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.frames import ROW_KEY, broadcast_if_few, by_smallest_id, keep_only, keyed_texts
+from pitchledger.llm.frames import (
+    ROW_KEY,
+    broadcast_if_few,
+    by_smallest_id,
+    keep_only,
+    keyed_texts,
+    store,
+)
 from pitchledger.operators.joins import lookup
-from pitchledger.sources.workspace import materialize
 
 _WHITESPACE = " \t\n\v\f\r"
 
@@ -44,15 +50,15 @@ def find_copies(
     rows = rows.withColumn("hash", content_hash(F.col("content")))
     sha256 = F.sha2("content", 256).alias("text_sha256")
 
-    index = materialize(rows.select(*ROW_KEY, "hash", sha256))
+    index = store(rows.select(*ROW_KEY, "hash", sha256))
     repeated = index.groupBy("hash").count().where("count > 1").select("hash")
-    repeated = broadcast_if_few(materialize(repeated))
+    repeated = broadcast_if_few(store(repeated))
     singles = index.join(repeated, "hash", "left_anti").selectExpr(
         *ROW_KEY, "doc_id as keep_id", "1L as group_size", "true as kept", "text_sha256"
     )
 
     suspects = rows.join(repeated, "hash", "left_semi")
-    suspects = materialize(suspects.withColumn("row", F.monotonically_increasing_id()))
+    suspects = store(suspects.withColumn("row", F.monotonically_increasing_id()))
     groups = suspects.groupBy("hash", "content").agg(
         F.count("*").alias("group_size"),
         F.min(F.struct("rank", by_smallest_id("row").alias("place")))["place"].alias("first"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pitchledger.session import temporary_settings
 from pitchledger.sources.workspace import materialize, output_folder
 
 # What tells rows apart, since ids may be null or repeated.
@@ -23,6 +24,7 @@ BROADCAST_ROWS_SETTING = "spark.pitchledger.broadcastRows"
 _BROADCAST_ROWS = 1_000_000
 
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A batch fits the processor's caches. A block is large enough for most of its words to recur.
 BATCH_BYTES = 1 << 19
@@ -116,6 +118,15 @@ def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     pa.default_memory_pool().release_unused()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, and free the shuffle files behind them at once.
+
+    Otherwise the files of every step would fill the executors' disks until a garbage collection.
+    """
+    with temporary_settings(rows.sparkSession, _PROMPT_CLEANUP):
+        return materialize(rows)
+
+
 def store_by_block(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, bucketed by ``block``.
 
@@ -149,7 +160,7 @@ def keep_only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     verdicts = decisions.groupBy(*ROW_KEY).agg(
         F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays")
     )
-    affected = materialize(verdicts.where("not all_stay"))
+    affected = store(verdicts.where("not all_stay"))
     untouched = _matching(docs, affected, "left_anti")
     repeated = affected.where("one_stays")
     if repeated.isEmpty():

@@ -28,10 +28,10 @@ from pitchledger.llm.frames import (
     keep_only,
     keyed_texts,
     map_texts,
+    store,
 )
 from pitchledger.llm.linkage import linked_components, plausible_pairs
 from pitchledger.operators.joins import lookup
-from pitchledger.sources.workspace import materialize
 
 _NOT_WHITESPACE = arrays.byte_class(rb"[^\x20\x09-\x0D]")
 _FRAGMENT_BITS = 3
@@ -52,7 +52,7 @@ def find_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Dat
     least = _as_fraction(n, threshold)
     summaries, classes, sets = _distinct_sets(keyed_texts(docs), n, least)
     components = linked_components(
-        materialize(_rare_postings(sets, least)),
+        store(_rare_postings(sets, least)),
         _bitmaps_allow(least),
         lambda pairs: _links(pairs, sets, least),
     )
@@ -64,7 +64,7 @@ def find_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Dat
     )
     linked = lookup(members.drop("first", "rows"), groups, ["component"]).drop("component")
     copied = classes.where("rows > 1").join(components, "node", "left_anti")
-    shared = materialize(linked.unionByName(copied).drop("node", "size"))
+    shared = store(linked.unionByName(copied).drop("node", "size"))
     return summaries.join(shared, _SET_KEY, "left").selectExpr(
         *ROW_KEY,
         "size as n_shingles",
@@ -84,7 +84,7 @@ def find_links(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame
     """
     least = _as_fraction(n, threshold)
     _, classes, sets = _distinct_sets(keyed_texts(docs), n, least)
-    pairs = plausible_pairs(materialize(_rare_postings(sets, least)), _bitmaps_allow(least))
+    pairs = plausible_pairs(store(_rare_postings(sets, least)), _bitmaps_allow(least))
     firsts = classes.select("node", "first")
     return (
         _links(pairs, sets, least)
@@ -111,15 +111,15 @@ def _as_fraction(n: int, threshold: float) -> Fraction:
 
 def _distinct_sets(rows: DataFrame, n: int, least: Fraction) -> tuple[DataFrame, ...]:
     """Each row's summary, the classes of equal sets, and the sets that may have a partner."""
-    summaries = materialize(_summaries(rows, n).withColumn("row", F.monotonically_increasing_id()))
+    summaries = store(_summaries(rows, n).withColumn("row", F.monotonically_increasing_id()))
     classes = summaries.where("size > 0").groupBy(*_SET_KEY, "size")
     classes = classes.agg(F.min(by_smallest_id("row")).alias("first"), F.count("*").alias("rows"))
-    classes = materialize(classes.withColumn("node", F.col("first.row")))
+    classes = store(classes.withColumn("node", F.col("first.row")))
 
     suspects = _with_possible_partners(classes, rows, n, least)
-    suspects = materialize(suspects.select("node", "first.doc_id", "first.text_key"))
+    suspects = store(suspects.select("node", "first.doc_id", "first.text_key"))
     suspect_texts = lookup(rows, broadcast_if_few(suspects), ROW_KEY, "inner")
-    sets = materialize(_fragmented_sets(suspect_texts.select("node", "text").distinct(), n))
+    sets = store(_fragmented_sets(suspect_texts.select("node", "text").distinct(), n))
     return summaries, classes, sets
 
 
@@ -236,12 +236,17 @@ def _bitmaps_allow(least: Fraction) -> Column:
 
 def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Count each pair's overlap fragment by fragment, and keep the pairs whose sum suffices."""
-    segments = sets.select("node", "size", F.posexplode("segments"))
-    ones = segments.toDF("one", "one_size", "fragment", "one_segment")
-    others = segments.toDF("other", "other_size", "fragment", "other_segment")
+    pairs = store(pairs)
+    in_pairs = broadcast_if_few(pairs)
+
+    def segments(side: str) -> DataFrame:
+        needed = sets.join(in_pairs.select(F.col(side).alias("node")), "node", "left_semi")
+        cut = needed.select("node", "size", F.posexplode("segments"))
+        return cut.toDF(side, f"{side}_size", "fragment", f"{side}_segment")
+
     partial_overlaps = (
-        pairs.join(ones, "one")
-        .join(others, ["other", "fragment"])
+        pairs.join(segments("one"), "one")
+        .join(segments("other"), ["other", "fragment"])
         .selectExpr(
             "one",
             "other",

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.llm import arrays
 from pitchledger.llm.fitting import balanced_sample, fit_logistic
-from pitchledger.llm.frames import map_texts, rebatch, text_of, texts
-from pitchledger.sources.workspace import materialize
+from pitchledger.llm.frames import map_texts, rebatch, store, text_of, texts
 
 UNDETERMINED = "und"
 MIN_LEAD = 0.1
@@ -85,7 +84,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = 4000) -> LanguageMod
     """
     labelled = docs.select(F.col("lang").cast("string"), text_of(docs).alias("text"))
     labelled = labelled.where(F.col("text").rlike(_LETTER))
-    sample = materialize(balanced_sample(labelled, "lang", "text", max_examples))
+    sample = store(balanced_sample(labelled, "lang", "text", max_examples))
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], *[np.empty(0)] * 4)

@@ -24,11 +24,11 @@ from pitchledger.llm.frames import (
     keyed_texts,
     numbered_blocks,
     rebatch,
+    store,
     store_by_block,
 )
 from pitchledger.llm.linkage import linked_components
 from pitchledger.llm.simhash import block_postings, fingerprints
-from pitchledger.sources.workspace import materialize
 
 # A line's ``node`` is the number of its block, followed by so many bits for its place there.
 _LINE_BITS = 28
@@ -62,12 +62,12 @@ def drop_repeated_lines(
     )
     first_node = F.min(by_smallest_id("node"))["node"].alias("node")
     firsts = occurrences.groupBy("hash", "size", "signature").agg(first_node)
-    firsts = materialize(firsts.drop("hash"))
+    firsts = store(firsts.drop("hash"))
 
     postings, close_pairs = block_postings(firsts, max_distance)
-    postings = materialize(postings.withColumn("reach", F.expr(f"size * {whole} div {part}")))
+    postings = store(postings.withColumn("reach", F.expr(f"size * {whole} div {part}")))
     wordings = _send(postings.select("node").distinct(), blocks)
-    wordings = materialize(wordings.applyInArrow(_look_up, f"{_LINE_COLUMNS}, text string"))
+    wordings = store(wordings.applyInArrow(_look_up, f"{_LINE_COLUMNS}, text string"))
     components = linked_components(
         postings,
         F.expr(f"bit_count(a.signature ^ b.signature) <= {max_distance}"),

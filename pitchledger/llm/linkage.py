@@ -13,9 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.llm.frames import store
 from pitchledger.operators.graph import connected_components
 from pitchledger.operators.joins import lookup
-from pitchledger.sources.workspace import materialize
 
 # Pivots are tried again while many pairs per posting are open and the last pivots settled many.
 _FEW_PAIRS_PER_POSTING = 32
@@ -44,10 +44,10 @@ def linked_components(
     open_before = math.inf
     while True:
         components = _merge(components, verify(pairs))
-        unsettled = materialize(_in_mixed_buckets(rest.select(postings.columns), components))
+        unsettled = store(_in_mixed_buckets(rest.select(postings.columns), components))
         if unsettled.isEmpty():
             return components
-        probes = materialize(_probes(unsettled))
+        probes = store(_probes(unsettled))
         open_pairs = probes.agg(F.sum(F.col("partners").cast("double"))).first()[0]
         if not open_pairs:
             return components
@@ -79,7 +79,7 @@ def _pivot_pairs(postings: DataFrame, plausible: Column) -> tuple[DataFrame, Dat
     """
     merit = F.struct(F.col("reach") / F.col("size"), F.xxhash64("bucket", "node"))
     pivots = postings.groupBy("bucket").agg(F.max_by(F.struct("*"), merit).alias("pivot"))
-    pivots = materialize(pivots.select("pivot.*"))
+    pivots = store(pivots.select("pivot.*"))
     rest = postings.join(pivots, ["bucket", "node"], "left_anti")
     return _pairs(pivots, postings, plausible), rest
 
@@ -96,13 +96,13 @@ def _pairs(probes: DataFrame, postings: DataFrame, condition: Column) -> DataFra
 
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.select("one", "other").union(components)
-    return materialize(connected_components(edges, "one", "other"))
+    return store(connected_components(edges, "one", "other"))
 
 
 def _in_mixed_buckets(postings: DataFrame, components: DataFrame) -> DataFrame:
     """The postings of buckets that hold several components, with the bucket's ``main`` one."""
     labelled = postings.join(components, "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
     shares = labelled.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"),

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.llm import arrays
+from pitchledger.llm.frames import store
 from pitchledger.operators.skew import split_by_group_size
-from pitchledger.sources.workspace import materialize
 
 _ALL_BITS = (1 << 64) - 1
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
@@ -93,7 +93,7 @@ def block_postings(
         return _search_shard(members, masks[key[0].as_py()], distance)
 
     schema = "node bigint, size bigint, signature bigint, bucket bigint, one bigint, other bigint"
-    found = materialize(usual.groupBy("choice", "shard").applyInArrow(search, schema))
+    found = store(usual.groupBy("choice", "shard").applyInArrow(search, schema))
     postings = found.drop("one", "other")
     if crowded is not None:
         # A shard that a family of near copies overfills is spread over its buckets unsearched.

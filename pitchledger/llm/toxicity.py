@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pitchledger.llm import arrays
 from pitchledger.llm.deobfuscation import Restorer, fit_character_model
 from pitchledger.llm.fitting import balanced_sample, fit_logistic, sigmoid
-from pitchledger.llm.frames import map_texts, texts
-from pitchledger.sources.workspace import materialize
+from pitchledger.llm.frames import map_texts, store, texts
 
 _PREFIX_BYTES = (4, 5, 6, 7)
 _SUFFIX_BYTES = (5,)
@@ -54,11 +53,11 @@ def fit_toxicity_model(
     restorer = Restorer(fit_character_model(docs))
     verdicts = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean"))
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
-    chosen = F.broadcast(materialize(balanced_sample(verdicts, "toxic", "doc_id", max_examples)))
+    chosen = F.broadcast(store(balanced_sample(verdicts, "toxic", "doc_id", max_examples)))
     examples = texts(docs).join(chosen, "doc_id").groupBy("doc_id", "toxic")
     examples = examples.agg(F.min("text").alias("text")).select("toxic", "text").distinct()
     examples = map_texts(examples, lambda batch: [restorer.restore(batch)], "text string")
-    examples = materialize(examples)
+    examples = store(examples)
     cues = _telling_cues(examples, max_cues)
 
     def featurise(batch: pa.Array) -> list[pa.Array]:
