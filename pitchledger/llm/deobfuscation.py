@@ -53,6 +53,7 @@ _UNIFORM_SHARE = 0.005
 _CACHED_STRETCHES = 100_000
 
 _IS_LETTER = arrays.byte_class(rb"[a-z\x80-\xff]")
+_IS_LATIN = arrays.byte_class(rb"[a-z]")
 _IS_SYMBOL = arrays.byte_class(f"[{re.escape(''.join(LOOK_ALIKES))}]".encode())
 _IS_SEPARATOR = arrays.byte_class(f"[{_SEPARATORS}]".encode())
 _ENDS_A_WORD = arrays.byte_class(rb"[!|+*]")
@@ -187,7 +188,8 @@ def _disguised_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     signs = np.concat([np.flatnonzero(symbols & glyphs), tripled])
     odd = np.unique(np.searchsorted(starts, signs, side="right") - 1)
     lengths = ends - starts
-    inside = letters[arrays.ranges(starts[odd], lengths[odd])]
+    # Numbers, and words of other scripts with a number in them, are not disguises.
+    inside = _IS_LATIN[data[arrays.ranges(starts[odd], lengths[odd])]]
     odd = odd[arrays.sums(inside, arrays.bounds_of(lengths[odd]))]
 
     single = lengths == 1
