@@ -11,7 +11,6 @@ one after another, and every distinct word of the corpus needs to be segmented o
 The slots, which are most of the data, are never shuffled.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from itertools import chain, groupby
@@ -31,6 +30,9 @@ from pitchledger.llm.frames import BLOCK_BYTES, numbered_blocks, one_by_one, sto
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORDS_PER_SHARD = 500_000
+# More shards would leave each with too few words of a block to be worth packing.
+_MOST_SHARDS = 4096
+_MOST_KNOWN_WORDS = 2_000_000
 _WORDS_AT_ONCE = 50_000
 # A text that shows whether a model marks the first word and leaves whitespace as it is.
 _PROBE = " a  b\tc\nd "
@@ -59,7 +61,7 @@ def encode(
 
     blocks = store_by_block(texts(docs).mapInArrow(index, _BLOCK_COLUMNS))
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shards = max(math.ceil(total / _WORDS_PER_SHARD), 1)
+    shards = min(total // _WORDS_PER_SHARD + 1, _MOST_SHARDS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_questions(block, shards) for block in one_by_one(batches))
@@ -67,7 +69,7 @@ def encode(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
         for _, questions in groupby(one_by_one(batches), itemgetter("shard")):
-            yield _answers(list(questions), processor)
+            yield from _answers(questions, processor)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
@@ -183,33 +185,47 @@ def _questions(block: dict, shards: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
 
-def _answers(questions: list[dict], processor: SentencePieceProcessor) -> pa.RecordBatch:
-    asked = list(map(_unpack_words, questions))
-    distinct, slots = arrays.index_strings(asked)
-    table = _segment(distinct, processor)
-    replies = map(table.take, np.split(slots, np.cumsum(list(map(len, asked)))[:-1]))
-    rows = [
-        {
-            "block": question["block"],
-            "shard": question["shard"],
-            "ids": _pack(reply.flatten().to_numpy()),
-            "id_counts": _pack(reply.value_lengths().to_numpy()),
-        }
-        for question, reply in zip(questions, replies, strict=True)
-    ]
-    return pa.RecordBatch.from_pylist(rows)
-
-
-def _segment(words: pa.Array, processor: SentencePieceProcessor) -> pa.ListArray:
+def _answers(
+    questions: Iterator[dict], processor: SentencePieceProcessor
+) -> Iterator[pa.RecordBatch]:
+    """Answer one shard portion by portion, from a table that grows with its distinct words."""
+    known, table = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    while portion := _next_portion(questions):
+        addresses, asked = zip(*portion, strict=True)
+        # Forgetting the words seen last bounds the memory. They are segmented again if need be.
+        known, table = known[:_MOST_KNOWN_WORDS], table[:_MOST_KNOWN_WORDS]
+        ends = np.cumsum([len(known), *map(len, asked)])
+        known, slots = arrays.index_strings([known, *asked])
+        table = pa.concat_arrays([table, *_segment(known[len(table) :], processor)])
+        replies = map(table.take, np.split(slots, ends)[1:-1])
+        rows = [
+            {
+                **address,
+                "ids": _pack(reply.flatten().to_numpy()),
+                "id_counts": _pack(reply.value_lengths().to_numpy()),
+            }
+            for address, reply in zip(addresses, replies, strict=True)
+        ]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _next_portion(questions: Iterator[dict]) -> list[tuple[dict, pa.Array]]:
+    portion, room = [], 2 * _WORDS_PER_SHARD
+    while room > 0 and (question := next(questions, None)):
+        words = _unpack_words(question)
+        portion.append(({"block": question["block"], "shard": question["shard"]}, words))
+        room -= len(words)
+    return portion
+
+
+def _segment(words: pa.Array, processor: SentencePieceProcessor) -> Iterator[pa.ListArray]:
     """The ids of each word. The model adds a first marker itself, but not to an empty text."""
     lone_marker = [processor.piece_to_id(_MARKER)]
-    parts = []
     for start in range(0, len(words), _WORDS_AT_ONCE):
         unmarked = pc.utf8_slice_codeunits(words[start : start + _WORDS_AT_ONCE], 1).to_pylist()
         lists = [ids or lone_marker for ids in processor.encode(unmarked, num_threads=1)]
         flat = np.fromiter(chain.from_iterable(lists), np.int32)
-        parts.append(arrays.to_lists(flat, arrays.bounds_of(list(map(len, lists)))))
-    return pa.concat_arrays(parts)
+        yield arrays.to_lists(flat, arrays.bounds_of(list(map(len, lists))))
 
 
 def _assemble(block: dict, shards: int) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,9 @@ def model():
 
 @pytest.mark.parametrize("block_bytes", [1, 40_000])
 def test_ids_and_decoded_texts_equal_the_library(spark, model, monkeypatch, block_bytes):
-    monkeypatch.setattr(sentence_pieces, "_WORDS_PER_SHARD", 30_000)
+    limits = {"_WORDS_PER_SHARD": 50, "_MOST_SHARDS": 5, "_MOST_KNOWN_WORDS": 100}
+    for name, limit in limits.items():
+        monkeypatch.setattr(sentence_pieces, name, limit)
     draw = random.Random(0)
     parts = [*"  ▁\n\té北😀1.", "  ", " " * 19, "the", "ing", "<s>"]
     rows = [(at, "".join(draw.choices(parts, k=at % 14))) for at in range(12 + block_bytes // 50)]
