@@ -50,8 +50,9 @@ def drop_repeated_lines(
     null last. So the second of two repeated rows loses its lines. Lines without a letter or digit
     always stay, and a null text becomes one empty line.
 
-    A greater ``max_distance`` finds more edits in short lines, but the search grows dearer with
-    the size of the corpus; from some billions of distinct lines on, 3 is the usual choice.
+    The shorter a line, the more bits one edit moves: by default a typing error is noticed about
+    half the time in 80 characters and nearly always in 500. A greater ``max_distance`` finds more,
+    but grows dearer with the corpus; from some billions of distinct lines on, 3 is usual.
     """
     if not 0 < min_similarity <= 1 or not 0 <= max_distance <= 15:
         raise ValueError("min_similarity must be above 0 and at most 1, max_distance from 0 to 15.")
