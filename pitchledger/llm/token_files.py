@@ -11,6 +11,7 @@ writes under a new name, and only files that the manifest names count, so retrie
 """
 
 import json
+import os
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
@@ -26,11 +27,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchledger.llm import arrays
-from pitchledger.llm.frames import BLOCK_BYTES, rebatch, texts
+from pitchledger.llm.frames import BLOCK_BYTES, blocks_of, store, texts
 from pitchledger.sources.folders import Folder
-from pitchledger.sources.workspace import materialize
 
-_WORDS_AT_ONCE = 256
+_WORDS_PER_RUN = 128
+_RUNS_AT_ONCE = 16
 _TOKENS_AT_ONCE = 1 << 20
 # Bytes that cannot begin a whitespace character in UTF-8.
 _BEGINS_NO_WHITESPACE = arrays.byte_class(rb"[^\x00-\x20\xc2\xe1-\xe3]")
@@ -59,7 +60,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "shard bigint, name string, width bigint, documents bigint, tokens bigint"
-    shards = materialize(ordered.mapInArrow(write, schema))
+    shards = store(ordered.mapInArrow(write, schema))
     # This window sees one row per shard.
     so_far = F.sum("tokens").over(Window.orderBy("shard"))
     shards.withColumn("base", so_far - F.col("tokens")).write.parquet(f"{folder}/manifest")
@@ -86,6 +87,8 @@ class _Encoder:
     """Encodes a block of texts, giving the tokenizer each distinct word only once if it can."""
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core. More threads would each fill a cache of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -104,9 +107,8 @@ class _Encoder:
             self._token_bytes[token["id"]] = len(content)
             self._begins_word[content[0]] = False
 
-    def encode(self, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batch by batch, the ids of the documents with their end ids, and how many each has."""
-        batches = (batch["text"] for batch in rebatch([block]))
         encoded = self._word_by_word(batches) if self._by_words else map(self._whole, batches)
         for ids, bounds in encoded:
             yield np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
@@ -128,27 +130,28 @@ class _Encoder:
             yield placed.flatten().to_numpy(), placed.offsets.to_numpy()[bounds]
 
     def _split(self, documents: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before the last space or line feed ahead of a word, where the tokenizer cuts too."""
         data, bounds = arrays.to_bytes(documents)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        is_cut[blanks[self._begins_word[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = np.sort(np.concat([bounds, self._cuts(data, bounds)]), kind="stable")
+        cuts = cuts[arrays.run_starts(cuts)]
         return arrays.to_strings(data, cuts), np.searchsorted(cuts, bounds)
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The last space or line feed ahead of each word, before which the tokenizer cuts too."""
+        is_blank = (data == ord(" ")) | (data == ord("\n"))
+        is_blank[bounds[bounds > 0] - 1] = False
+        blanks = np.flatnonzero(is_blank)
+        return blanks[self._begins_word[data[blanks + 1]]]
+
     def _table(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, encoded many words at a time and told apart by their bytes."""
-        parts = [np.empty(0, self.dtype)]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            (found,) = self._tokenizer.encode_batch_fast(
-                [some], is_pretokenized=True, add_special_tokens=False
-            )
-            parts.append(np.array(found.ids, self.dtype))
-        ids = np.concat(parts)
-        token_bounds = arrays.bounds_of(self._token_bytes[ids])
-        return arrays.to_lists(ids, np.searchsorted(token_bounds, arrays.to_bytes(words)[1]))
+        data, bounds = arrays.to_bytes(words)
+        # Words may be run together wherever ``_split`` would cut them apart again.
+        starts_run = ~np.isin(bounds, self._cuts(data, bounds))
+        starts_run[::_WORDS_PER_RUN] = True
+        runs = arrays.to_strings(data, bounds[starts_run])
+        some_runs = (runs[at : at + _RUNS_AT_ONCE] for at in range(0, len(runs) + 1, _RUNS_AT_ONCE))
+        ids = np.concat([self._whole(some)[0] for some in some_runs])
+        return arrays.to_lists(ids, arrays.bounds_of(self._token_bytes[ids]).searchsorted(bounds))
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -179,13 +182,16 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, encoder: _Encoder)
             for suffix in ("ids", "offsets", "docs")
         )
         offsets_file.write(np.zeros(1, "<u8"))
-        for block in rebatch(batches, BLOCK_BYTES):
-            docs_file.write(block["doc_id"].drop_null().to_numpy().astype("<i8"))
-            documents += len(block)
-            for ids, lengths in encoder.encode(block):
+
+        def note_ids(batch: pa.RecordBatch) -> pa.Array:
+            docs_file.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
+            return batch["text"]
+
+        for block in blocks_of(batches, BLOCK_BYTES):
+            for ids, lengths in encoder.encode(map(note_ids, block)):
                 ids_file.write(ids)
                 offsets_file.write((tokens + arrays.bounds_of(lengths)[1:]).astype("<u8"))
-                tokens += len(ids)
+                documents, tokens = documents + len(lengths), tokens + len(ids)
     entry = {"shard": shard, "name": name, "width": encoder.dtype.itemsize}
     return pa.RecordBatch.from_pylist([{**entry, "documents": documents, "tokens": tokens}])
 
