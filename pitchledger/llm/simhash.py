@@ -9,7 +9,7 @@ Both keys lengthen with the number of fingerprints, which changes the cost but n
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,11 @@ from pitchledger.operators.skew import split_by_group_size
 
 _ALL_BITS = (1 << 64) - 1
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_COLUMNS = ("node", "size", "signature")
+_BATCHES_AT_ONCE = 50
 _PADDING = "\0" * 7
 
-# The usual number of fingerprints that a task searches at a time, and how many times that it takes.
+# The usual number of fingerprints that a task searches at once, and by what factor it may grow.
 SHARD_ROWS = 100_000
 _SHARD_HEADROOM = 30
 # Buckets up to this size are searched whole on the spot. In a larger one each member meets only
@@ -83,14 +85,19 @@ def block_postings(
         ]
         for outer in outer_masks
     ]
-    outer_keys = [F.col("signature").bitwiseAND(_signed(outer)) for outer in outer_masks]
-    shards = [F.pmod(F.xxhash64(key), math.ceil(total / shard_rows)) for key in outer_keys]
-    dealt = nodes.select("*", F.posexplode(F.array(*shards)).alias("choice", "shard"))
-    usual, crowded = split_by_group_size(dealt, ["choice", "shard"], most_rows)
+    shards = math.ceil(total / shard_rows)
 
-    def search(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        members = shard.select(["node", "size", "signature"]).sort_by("node")
-        return _search_shard(members, masks[key[0].as_py()], distance)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            yield from (_parcels(rows, *choice, shards) for choice in enumerate(outer_masks))
+
+    lists = ", ".join(f"{name} array<bigint>" for name in _COLUMNS)
+    dealt = nodes.select(*_COLUMNS).mapInArrow(deal, f"choice bigint, shard bigint, {lists}")
+    usual, crowded = split_by_group_size(dealt, ["choice", "shard"], most_rows, F.size("node"))
+
+    def search(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+        members = pa.table({name: pc.list_flatten(parcels[name]) for name in _COLUMNS})
+        return _search_shard(members.sort_by("node"), masks[key[0].as_py()], distance)
 
     schema = "node bigint, size bigint, signature bigint, bucket bigint, one bigint, other bigint"
     found = store(usual.groupBy("choice", "shard").applyInArrow(search, schema))
@@ -98,13 +105,25 @@ def block_postings(
     if crowded is not None:
         # A shard that a family of near copies overfills is spread over its buckets unsearched.
         own_masks = F.from_json(F.lit(str(masks)), "array<array<bigint>>")[F.col("choice")]
-        unsearched = crowded.withColumn("mask", F.explode(own_masks)).selectExpr(
+        members = crowded.select("choice", F.inline(F.arrays_zip(*_COLUMNS)))
+        unsearched = members.withColumn("mask", F.explode(own_masks)).selectExpr(
             "node", "size", "signature", "xxhash64(mask, signature & mask)"
         )
         postings = postings.union(unsearched)
     return postings.distinct(), found.select("one", "other").where("one != other").distinct()
 
 
+def _parcels(rows: pa.RecordBatch, choice: int, mask: int, shards: int) -> pa.RecordBatch:
+    """One row of lists for each shard, which is far cheaper to shuffle than single fingerprints."""
+    keys = rows["signature"].to_numpy().view(np.uint64) & np.uint64(mask)
+    shard = (arrays.mix(keys) % shards).view(np.int64)
+    order = np.argsort(shard)
+    bounds = np.append(np.flatnonzero(arrays.run_starts(shard[order])), len(order))
+    address = {"choice": np.full(len(bounds) - 1, choice), "shard": shard[order[bounds[:-1]]]}
+    lists = {name: arrays.to_lists(rows[name].to_numpy()[order], bounds) for name in _COLUMNS}
+    return pa.record_batch(address | lists)
+
+
 def _signed(mask: int) -> int:
     return mask - (mask >> 63 << 64)
 
