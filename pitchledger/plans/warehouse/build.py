@@ -95,7 +95,7 @@ class Warehouse:
         settings = warehouse_settings(spark, folder)
         self.database = settings.get("database")
         # In that case the names of the raw tables are taken by the tables that it began with.
-        self._reads_own_database = settings.get("origin") == f"{CATALOG_PREFIX}{self.database}"
+        self._reads_own_database = f"{CATALOG_PREFIX}{self.database}" in settings.get("origins", ())
 
     @classmethod
     def over(

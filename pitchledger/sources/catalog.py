@@ -7,8 +7,9 @@ Jobs are given a ``data_dir``, and a source is looked for there in this order:
 * the raw sources may also be the snapshot folders themselves, such as ``DATA_DIR/raw/standings``.
 
 A ``data_dir`` can also be a warehouse, which is what a job makes of its ``out_dir``. A source of a
-warehouse is that of its *origin*, the ``data_dir`` it was last given, together with the rows that
-have been loaded or archived into the warehouse itself. Nothing is copied.
+warehouse is that of an *origin*, together with the rows that have been loaded or archived into the
+warehouse itself. Nothing is copied. Each ``data_dir`` that a job has used with the warehouse is an
+origin, and the most recent one that has the source counts.
 """
 
 from dataclasses import dataclass
@@ -59,8 +60,8 @@ def _settings_journal(spark: SparkSession, folder: str) -> Journal:
     return Journal(spark, f"{folder}/_warehouse")
 
 
-def warehouse_settings(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The ``origin`` and catalog ``database`` of a warehouse; empty for any other location."""
+def warehouse_settings(spark: SparkSession, folder: str) -> dict:
+    """The ``origins`` and catalog ``database`` of a warehouse; empty for any other location."""
     if folder.startswith(CATALOG_PREFIX):
         return {}
     return _settings_journal(spark, folder).last() or {}
@@ -79,9 +80,12 @@ def attach(
     known = warehouse_settings(spark, folder)
     is_folder = not data_dir.startswith(CATALOG_PREFIX)
     origin = Folder(spark, data_dir).qualified() if is_folder else data_dir
-    if origin == Folder(spark, folder).qualified():
-        origin = known.get("origin", origin)
-    wanted = {"origin": origin, "database": database or known.get("database")}
+    origins, own = known.get("origins", []), Folder(spark, folder).qualified()
+    if origin != own:
+        if own in warehouse_settings(spark, origin).get("origins", ()):
+            raise ValueError(f"{data_dir} reads from {folder} and cannot also be its origin.")
+        origins = list(dict.fromkeys([origin, *origins]))
+    wanted = {"origins": origins, "database": database or known.get("database")}
     if wanted != known:
         _settings_journal(spark, folder).add(wanted)
     return folder
@@ -151,13 +155,11 @@ class Source:
 
     def _present(self, spark: SparkSession, data_dir: str, with_future: bool) -> list[Location]:
         """``with_future`` includes a warehouse's ledger even before anything is added to it."""
-        origin = warehouse_settings(spark, data_dir).get("origin")
-        if origin is None:
-            return self._directly_in(spark, data_dir)
-        if origin == Folder(spark, data_dir).qualified():
-            given = self._directly_in(spark, data_dir)
-        else:
-            given = self._present(spark, origin, with_future)
+        given, settings = self._directly_in(spark, data_dir), warehouse_settings(spark, data_dir)
+        if not settings:
+            return given
+        for origin in settings["origins"]:
+            given = given or self._present(spark, origin, with_future)
         ledger = self.ledger(spark, data_dir)
         is_needed = with_future or ledger.exists()
         return [*given, LedgerPath(spark, ledger.path, self.schema)] if is_needed else given

@@ -8,6 +8,7 @@ from pitchledger.plans.ingestion.jobs import gate_envelopes, scan_raw_sources
 from pitchledger.plans.leagues.jobs import match_results, team_performance_all_leagues
 from pitchledger.plans.warehouse import archiving, jobs
 from pitchledger.plans.warehouse.summaries import Summary
+from pitchledger.sources.catalog import API_RESPONSES
 from pitchledger.streaming.jobs import stream_final_scores, stream_stage_fixtures
 from tests.builders import (
     envelope,
@@ -151,3 +152,11 @@ def test_models_can_be_published_beside_the_catalog_tables_they_read(spark, data
         spark.read.parquet(f"{data_dir}/{name}.parquet").write.saveAsTable(f"{database}.{name}")
     jobs.build_warehouse(spark, f"catalog:{database}", database=database)
     assert rows_of(spark.newSession().table(f"{database}.stg_standings"), "points") == [(3,)]
+
+
+def test_a_folder_with_only_new_responses_does_not_hide_the_history(spark, data_dir, tmp_path):
+    warehouse, next_day = str(tmp_path / "warehouse"), str(tmp_path / "next_day")
+    jobs.load_responses(spark, data_dir, warehouse)
+    responses = spark.createDataFrame([fixtures_response(1, 6, "2024-10-02")], API_RESPONSES.schema)
+    responses.write.parquet(API_RESPONSES.path(next_day))
+    assert rows_of(jobs.daily_run(spark, next_day, warehouse), "fixture_id") == [(1,), (5,), (6,)]
