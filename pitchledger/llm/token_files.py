@@ -12,6 +12,7 @@ writes under a new name, and only files that the manifest names count, so retrie
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
@@ -35,6 +36,7 @@ _RUNS_AT_ONCE = 16
 _TOKENS_AT_ONCE = 1 << 20
 # Bytes that cannot begin a whitespace character in UTF-8.
 _BEGINS_NO_WHITESPACE = arrays.byte_class(rb"[^\x00-\x20\xc2\xe1-\xe3]")
+_IS_LETTER = arrays.byte_class(rb"[A-Za-z]")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
@@ -136,11 +138,13 @@ class _Encoder:
         return arrays.to_strings(data, cuts), np.searchsorted(cuts, bounds)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The last space or line feed ahead of each word, before which the tokenizer cuts too."""
-        is_blank = (data == ord(" ")) | (data == ord("\n"))
-        is_blank[bounds[bounds > 0] - 1] = False
-        blanks = np.flatnonzero(is_blank)
-        return blanks[self._begins_word[data[blanks + 1]]]
+        """Where the tokenizer always cuts: at the blank before a word, and at a stop after one."""
+        inner = np.ones(len(data) + 1, bool)
+        inner[bounds] = False
+        blanks = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & inner[1:])
+        stops = np.flatnonzero(((data == ord(".")) | (data == ord(","))) & inner[:-1])
+        before_words = blanks[self._begins_word[data[blanks + 1]]]
+        return np.concat([before_words, stops[_IS_LETTER[data[stops - 1]]]])
 
     def _table(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, encoded many words at a time and told apart by their bytes."""
@@ -165,7 +169,7 @@ def _keeps_words_apart(settings: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in settings["added_tokens"]
         )
     )
