@@ -31,6 +31,7 @@ from pitchledger.llm import arrays
 from pitchledger.llm.frames import BLOCK_BYTES, blocks_of, store, texts
 from pitchledger.sources.folders import Folder
 
+_MOST_KNOWN_WORDS = 1_000_000
 _WORDS_PER_RUN = 128
 _RUNS_AT_ONCE = 16
 _TOKENS_AT_ONCE = 1 << 20
@@ -39,12 +40,15 @@ _BEGINS_NO_WHITESPACE = arrays.byte_class(rb"[^\x00-\x20\xc2\xe1-\xe3]")
 _IS_LETTER = arrays.byte_class(rb"[A-Za-z]")
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_bytes: int = 1 << 28
+) -> None:
     """Encode every text, append ``end_id`` to each, and write them in ascending order of id.
 
     ``folder`` must be new, on a file system that executors share and pyarrow can write. No special
     tokens are added, and padding and truncation are off. A null or empty text is just ``end_id``.
     Repeated rows are all written; equal ids are ordered by a hash of the text, and null comes last.
+    A shard has about ``shard_bytes`` of text, or less if cores would otherwise be idle.
     """
     target = Folder(docs.sparkSession, folder)
     if Folder(docs.sparkSession, f"{folder}/manifest").exists():
@@ -60,7 +64,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             yield _write_shard(chain([first], batches), uri, _Encoder(definition, end_id))
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    ordered = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = texts(docs)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(size // shard_bytes, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
     schema = "shard bigint, name string, width bigint, documents bigint, tokens bigint"
     shards = store(ordered.mapInArrow(write, schema))
     # This window sees one row per shard.
@@ -86,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Encoder:
-    """Encodes a block of texts, giving the tokenizer each distinct word only once if it can."""
+    """Encodes a shard block by block, giving the tokenizer each distinct word once if it can."""
 
     def __init__(self, definition: str, end_id: int):
         # A task has one core. More threads would each fill a cache of their own.
@@ -99,6 +106,8 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         highest = max(vocabulary.values())
         self.dtype = np.dtype("<u2" if max(highest, end_id) < 1 << 16 else "<u4")
+        self._known = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
         self._by_words = _keeps_words_apart(settings)
         # In a byte-level vocabulary each character stands for one byte.
         self._token_bytes = np.zeros(highest + 1, np.int32)
@@ -122,12 +131,13 @@ class _Encoder:
 
     def _word_by_word(self, batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words, word_bounds = zip(*map(self._split, batches), strict=True)
-        distinct, slots = arrays.index_strings(words)
+        # Forgetting the words seen last bounds the memory. They are encoded again if need be.
+        start = min(len(self._known), _MOST_KNOWN_WORDS)
+        self._known, slots = arrays.index_strings([self._known[:start], *words])
         del words
-        table = self._table(distinct)
-        start = 0
+        self._ids = pa.concat_arrays([self._ids[:start], self._table(self._known[start:])])
         for bounds in word_bounds:
-            placed = table.take(slots[start : start + bounds[-1]])
+            placed = self._ids.take(slots[start : start + bounds[-1]])
             start += bounds[-1]
             yield placed.flatten().to_numpy(), placed.offsets.to_numpy()[bounds]
 
