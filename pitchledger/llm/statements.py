@@ -25,7 +25,9 @@ WITH RECURSIVE worded AS (
          FOR i IN generate_series(1, greatest(len(w) - 3, 1))]) AS shingle
     FROM worded WHERE len(w) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles
+    SELECT doc_id, count(shingle) AS n_shingles,
+        if(n_shingles = 0, doc_id, min(doc_id) OVER (PARTITION BY list_sort(list(shingle))))
+            AS class_id
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT one, other
@@ -37,8 +39,10 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size, doc_id = component_id AS kept
-FROM (SELECT doc_id, n_shingles, min(reached) AS component_id
+SELECT doc_id, n_shingles, component_id,
+    count(*) OVER (PARTITION BY component_id) AS component_size,
+    doc_id = component_id AS kept, class_id
+FROM (SELECT doc_id, n_shingles, class_id, min(reached) AS component_id
       FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL)
 """
 
