@@ -1,7 +1,8 @@
 """Working with folders on any file system that Spark can read."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -75,5 +76,15 @@ class Folder:
             stream.write(bytearray(content))
         self.rename(draft, name)
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """The path of a new folder inside, which is removed with its contents after the block."""
+        child = self._child(prefix + uuid4().hex)
+        self._system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
     def _child(self, name: str):
         return self._to_path(self._path, name)

@@ -4,12 +4,16 @@ import tempfile
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger.sources.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
+_SCRATCH_SPACE: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +36,26 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark).rstrip('/')}/pitchledger-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new place for an intermediate table, inside the ``scratch_space`` if one is open."""
+    space = _SCRATCH_SPACE.get()
+    return f"{space}/{uuid4().hex}" if space else output_folder(spark, None)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread writes during a block, once it ends.
+
+    DataFrames from the block may read those tables, so save their rows before leaving it.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_child("pitchledger-") as space:
+        outer = _SCRATCH_SPACE.set(space)
+        try:
+            yield
+        finally:
+            _SCRATCH_SPACE.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     context = rows.sparkSession.sparkContext
@@ -46,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the plan's size estimate, which every join multiplies. After some twenty
     steps that number has millions of digits and stalls the planner. A table has a real size.
     """
-    folder = output_folder(rows.sparkSession, None)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,6 +1,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from pitchledger.sources.folders import Folder
 from pitchledger.sources.journal import Journal
 from pitchledger.sources.snapshots import read_snapshots, write_snapshots
 from pitchledger.sources.tables import BUCKET_BYTES_SETTING, KeyedTable, Table
-from pitchledger.sources.workspace import materialize, shared_folder
+from pitchledger.sources.workspace import materialize, scratch_space, shared_folder
 from tests.builders import at, match_row, rows_of
 
 PAIR = "key string, value bigint"
@@ -149,6 +150,29 @@ def test_loop_state_keeps_a_realistic_size_estimate(spark, capsys):
     assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\)", capsys.readouterr().out)
 
 
+def is_stored(rows):
+    return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_space(spark):
+        with scratch_space(spark):
+            inner = materialize(spark.range(2))
+        outer = materialize(spark.range(3))
+        assert is_stored(outer) and not is_stored(inner)
+    later = materialize(spark.range(4))
+    assert is_stored(earlier) and is_stored(later) and not is_stored(outer)
+
+
+def test_a_scratch_space_is_removed_after_a_failure(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.children())
+    with pytest.raises(PySparkException), scratch_space(spark):
+        materialize(materialize(spark.range(1)).selectExpr("id + raise_error('stop') as id"))
+    assert set(shared.children()) <= before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
