@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 from typing import get_args
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.plans.warehouse.build import DataTestError
 from pitchledger.session import build_session
 
+Job = Callable[..., DataFrame]
+
 _PACKAGES = (
     "plans.ingestion",
     "plans.warehouse",
@@ -27,7 +29,7 @@ _PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Job]:
     """Every job by name. Each takes a session and a ``data_dir``; all else has a default."""
     modules = (import_module(f"pitchledger.{package}.jobs") for package in _PACKAGES)
     return {
@@ -46,12 +48,12 @@ def _instant(text: str) -> datetime:
 _READERS = {str: str, int: int, date: date.fromisoformat, datetime: _instant}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pitchledger", description="Run one job on Spark.")
+def _parser(program: str, jobs: Iterable[Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="where the sources are")
         command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
@@ -68,8 +70,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """The ``pitchledger`` command."""
+    return run_command("pitchledger", all_jobs().values(), arguments)
+
+
+def run_command(program: str, jobs: Iterable[Job], arguments: Sequence[str] | None = None) -> int:
     """Run the named job, then save its result or show the first rows. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(program, jobs).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("pitchledger").setLevel(logging.INFO)
