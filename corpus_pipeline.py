@@ -4,15 +4,19 @@ Each stage takes the rows that the one before it kept. All but the last return t
 stay, unchanged and with all their columns. An empty input gives an empty result.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger.cli import run_command
 from pitchledger.llm import sentence_pieces
 from pitchledger.llm.decontamination import drop_contaminated
 from pitchledger.llm.exact_dedup import drop_copies
 from pitchledger.llm.jaccard import drop_near_copies
 from pitchledger.llm.language_id import drop_unidentified, fit_language_model
 from pitchledger.llm.queries import PIECE_MODEL, read_table, tokenizer_file
-from pitchledger.sources.workspace import materialize
+from pitchledger.llm.stages import run_stages
+from pitchledger.sources.workspace import output_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +66,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, storing each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return prepare(spark, sf_dir)
+
+
+def prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn ``documents`` into token ids, keeping the table of each stage in ``out_dir``.
+
+    Given the ``out_dir`` of an interrupted run, this goes on after the last finished stage.
+    """
+    return run_stages(spark, STAGES, data_dir, output_folder(spark, out_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(run_command("corpus_pipeline.py", [prepare]))

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchledger.session import temporary_settings
-from pitchledger.sources.workspace import materialize, output_folder
+from pitchledger.sources.workspace import materialize, scratch_folder
 
 # What tells rows apart, since ids may be null or repeated.
 ROW_KEY = ("doc_id", "text_key")
@@ -137,7 +137,7 @@ def store_by_block(rows: DataFrame) -> DataFrame:
     name = f"pitchledger_blocks_{uuid4().hex}"
     limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
     rows.write.bucketBy(min(int(spark.conf.get(key)) for key in limits), "block").saveAsTable(
-        name, format="parquet", path=output_folder(spark, None), compression="zstd"
+        name, format="parquet", path=scratch_folder(spark), compression="zstd"
     )
     stored = spark.table(name)
     # The table is external: dropping its name keeps the files, and the plan keeps the bucketing.
