@@ -47,14 +47,14 @@ def linked_components(
         unsettled = store(_in_mixed_buckets(rest.select(postings.columns), components))
         if unsettled.isEmpty():
             return components
-        probes = store(_probes(unsettled))
+        shelves = _shelves(unsettled)
+        probes = store(_probes(unsettled, shelves))
         open_pairs = probes.agg(F.sum(F.col("partners").cast("double"))).first()[0]
         if not open_pairs:
             return components
         few = open_pairs <= _FEW_PAIRS_PER_POSTING * unsettled.count()
         if few or open_pairs > _WORTHWHILE_SHRINKAGE * open_before:
-            on_shelf = F.col("a.shelf") == F.col("b.size")
-            return _merge(components, verify(_pairs(probes, unsettled, on_shelf & plausible)))
+            return _merge(components, verify(_shelf_pairs(probes, unsettled, shelves, plausible)))
         open_before = open_pairs
         pairs, rest = _pivot_pairs(unsettled, plausible)
 
@@ -64,12 +64,30 @@ def plausible_pairs(postings: DataFrame, plausible: Column) -> DataFrame:
 
     A large bucket is cut into strips, so that its comparisons are spread over many tasks.
     """
-    strips = F.ceil(F.count("*") / _STRIP_POSTINGS).alias("strips")
-    own = lookup(postings, postings.groupBy("bucket").agg(strips), ["bucket"], "inner")
-    own = own.withColumn("component", F.col("node"))
-    in_one = own.withColumn("strip", F.pmod(F.xxhash64("node"), "strips"))
-    in_all = own.withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-    return _pairs(in_one, in_all, F.expr("a.strip = b.strip and a.node < b.node") & plausible)
+    counts = postings.groupBy("bucket").agg(F.count("*").alias("partners"))
+    own = lookup(postings, counts, ["bucket"], "inner").withColumn("component", F.col("node"))
+    return _pairs_by_strip(own, own, F.expr("a.node < b.node") & plausible)
+
+
+def _shelf_pairs(
+    probes: DataFrame, postings: DataFrame, shelves: DataFrame, plausible: Column
+) -> DataFrame:
+    """The pairs of each probe with the postings on the shelf that it searches."""
+    shelved = lookup(postings, shelves, {"bucket": "bucket", "size": "shelf"}, "inner")
+    return _pairs_by_strip(probes, shelved, F.expr("a.shelf = b.size") & plausible)
+
+
+def _pairs_by_strip(probes: DataFrame, postings: DataFrame, condition: Column) -> DataFrame:
+    """Like ``_pairs``, with a join key that about ``_STRIP_POSTINGS`` postings share at most.
+
+    Both sides know their group's number of postings as ``partners``. Each posting lies in one
+    strip of the group, and each probe visits them all.
+    """
+    strips = F.ceil(F.col("partners") / _STRIP_POSTINGS)
+    in_all = probes.withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
+    in_one = postings.withColumn("strip", F.pmod(F.xxhash64("node"), strips))
+    # Spark's size estimate overlooks the copies of the probes, and must not lead to a broadcast.
+    return _pairs(in_all.hint("merge"), in_one, F.expr("a.strip = b.strip") & condition)
 
 
 def _pivot_pairs(postings: DataFrame, plausible: Column) -> tuple[DataFrame, DataFrame]:
@@ -111,18 +129,21 @@ def _in_mixed_buckets(postings: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(labelled, buckets.where("components > 1").drop("components"), ["bucket"], "inner")
 
 
-def _probes(postings: DataFrame) -> DataFrame:
-    """Each posting outside its bucket's main component, with every ``shelf`` it has to search.
-
-    A shelf is the postings of one size in one bucket. Ruling out whole shelves spares an outlier
-    the comparison with each member of a large family.
-    """
-    shelves = postings.groupBy("bucket", F.col("size").alias("shelf")).agg(
+def _shelves(postings: DataFrame) -> DataFrame:
+    """A summary of each ``shelf``, which is the postings of one size in one bucket."""
+    return postings.groupBy("bucket", F.col("size").alias("shelf")).agg(
         F.count("*").alias("partners"),
         F.max("reach").alias("shelf_reach"),
         F.min("component").alias("lowest"),
         F.max("component").alias("highest"),
     )
+
+
+def _probes(postings: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each posting outside its bucket's main component, with every ``shelf`` it has to search.
+
+    Ruling out whole shelves spares an outlier the comparison with each member of a large family.
+    """
     return lookup(postings.where("component != main"), shelves, ["bucket"], "inner").where(
         "shelf <= reach and size <= shelf_reach and (component != lowest or component != highest)"
     )

@@ -91,7 +91,9 @@ def test_a_large_family_needs_few_comparisons(spark, monkeypatch):
     assert sum(counted) < 30 * len(rows)
 
 
-def test_links_that_no_pivot_has_are_found_in_a_crowded_bucket(spark):
+@pytest.mark.parametrize("strip_postings", [7, 1000])
+def test_links_that_no_pivot_has_are_found_in_a_crowded_bucket(spark, monkeypatch, strip_postings):
+    monkeypatch.setattr(linkage, "_STRIP_POSTINGS", strip_postings)
     postings = spark.range(300).selectExpr(
         "0L as bucket", "id as node", "5L as size", "5L as reach", "0L as signature"
     )
