@@ -1,7 +1,8 @@
 """Reading the assignments of source code and configuration files, and judging their literals.
 
-One tolerant lexer serves Python, JavaScript, Java, Go, C, PHP, Ruby, shell, JSON, YAML, TOML, INI
-and XML, because a crawled text does not say what it is written in. It takes linear time.
+One tolerant lexer serves Python, JavaScript, Java, Go, C, PHP, Ruby, shell, JSON, YAML, TOML, INI,
+XML and Dockerfiles, because a crawled text does not say what it is written in. It takes linear
+time. Setters, calls that pair a key with a value, and the password of a URL count as assignments.
 """
 
 import re
@@ -35,18 +36,35 @@ _DESCRIPTIVE_WORDS = frozenset(
 # Values that only stand in for a secret.
 _PLACEHOLDER = re.compile(
     r"(.)\1*+|<.*>|\{.*\}|\$[{(].*|%.*[s%]|none|null|nil|true|false|todo|change[-_ ]?(me|it)"
-    r"|redacted|example|your[-_ ].*",
+    r"|redacted|example|password|your[-_ ].*",
     re.IGNORECASE,
 )
 # A value of this length or more counts in full, a shorter one in proportion.
 _FULL_LENGTH = 10
 _LONGEST_TARGET = 160
 
+# A text without a match of this holds no assignment.
+ASSIGNMENT_HINT = r"[=:<]|\w\(|#define|ENV "
+
 _NAME = r"[$@]?[A-Za-z_]\w*+(?:(?:[.-]|->)\w++)*+"
+_KEY = rf"[\w.:-]{{1,{_LONGEST_TARGET}}}+"
 _SIGN = re.compile(
-    r"""="(?P<setting>[\w.:-]++)" +value=|=[=>]?"""
+    r"""[=:](?i:(?<=\bname.)|(?<=\bkey.)|(?<=\bname["'].)|(?<=\bkey["'].))"""
+    rf""" *+["']?(?P<setting>{_KEY})["']?[,\s]++["']?[vV]alue["']?[=:]"""
+    r"""|=[=>]?"""
     r"""|: ?&?(?:str|[sS]tring|bytes|Final(?:\[str\])?) *=|:[=:/]?"""
-    r"""|<(?P<tag>[\w.-]++)>(?=[^<\n]++</)|#define +(?P<macro>\w++)"""
+    r"""|<(?P<tag>[\w.-]++)>(?=(?P<content>[^<\n]++)</)"""
+    r"""|#define +(?P<macro>\w++)|ENV +(?P<variable>\w++)(?= ++[^=])"""
+    rf"""|\((?<=\w\()(?:["'](?P<key>{_KEY})["'] *+,)?"""
+)
+# Calls like ``put("name", value)``, and calls like ``setName(value)``.
+_PAIRING_CALL = re.compile(r"add|define|env|fetch|get|put|set", re.IGNORECASE)
+_SETTER = re.compile(r"(?i:set|with)[A-Z_]")
+# A string in triple quotes or backticks, or the indented lines of a YAML block.
+_LONG_VALUE = re.compile(
+    r"""[ \t]*+(?:[rbuf]{0,2}(?P<quote>"{3}|'{3}|`)"""
+    r"""(?P<quoted>(?:(?!(?P=quote)).)*+\n(?s:(?!(?P=quote)).)*+)(?P=quote)"""
+    r"""|[|>][+-]?\r?\n(?P<indent> ++)(?P<block>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]*+)*+))"""
 )
 _TARGET = re.compile(
     rf"""(?<![\w$@])(?P<name>{_NAME})(?:["']\]?| string|\[\])?[ \t]*+(?P<adds>[+.])?\Z"""
@@ -61,6 +79,7 @@ _JOINER_IN_GROUP = re.compile(r"""\s*+(?:\+\s*+|(?=["']))""")
 _INTERPOLATION = re.compile(r"\$?\{(\w+)\}|^\$(\w+)$")
 _BARE_VALUE = re.compile(r"""[ \t]*+([^\s"'`,;&()\[\]{}]++)""")
 _END_OF_VALUE = re.compile(r"[ \t]*+(?:[;&#\r\n]|\Z)")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -84,7 +103,7 @@ class ScoredLiteral(NamedTuple):
 
 def score_literals(text: str) -> Iterator[ScoredLiteral]:
     """The literals that reach a sensitive name, directly or through constants and concatenation."""
-    assignments = read_assignments(text)
+    assignments = [*read_assignments(text), *_url_passwords(text)]
     lengths, scores = [], []
     for name, literals, sources in assignments:
         length = sum(end - start for start, end in literals) + sum(lengths[at] for at in sources)
@@ -113,18 +132,17 @@ def sensitivity(name: str) -> float:
 def read_assignments(text: str) -> list[Assignment]:
     """All assignments in order. A name in a value refers to the latest assignment to that name."""
     assignments, latest = [], {}
-    position = 0
+    position = long_value_end = 0
     while sign := _SIGN.search(text, position):
-        reach = max(position, sign.start() - _LONGEST_TARGET)
+        name, adds = _read_target(sign, position)
         position = sign.end()
-        name, adds = sign["setting"] or sign["tag"] or sign["macro"], None
         if not name:
-            target = sign[0] not in ("==", "::", ":/") and _TARGET.search(text, reach, sign.start())
-            if not target:
-                continue
-            name, adds = target["name"], target["adds"]
+            continue
         if sign["tag"]:
-            literals, used = [(position, text.index("<", position))], []
+            literals, used = [sign.span("content")], []
+        elif position >= long_value_end and (value := _LONG_VALUE.match(text, position)):
+            # Reading goes on inside such a value, since it may be a configuration of its own.
+            literals, used, long_value_end = [value.span(value.lastgroup)], [], value.end()
         else:
             literals, used, position = _read_value(text, position, latest)
         literals = [span for span in literals if not _PLACEHOLDER.fullmatch(text, *span)]
@@ -135,6 +153,29 @@ def read_assignments(text: str) -> list[Assignment]:
     return assignments
 
 
+def _url_passwords(text: str) -> Iterator[Assignment]:
+    for url in _URL_PASSWORD.finditer(text):
+        if not _PLACEHOLDER.fullmatch(url[1]):
+            yield Assignment("password", [url.span(1)], [])
+
+
+def _read_target(sign: re.Match, position: int) -> tuple[str | None, bool]:
+    """The name that ``sign`` assigns to, if any, and whether it adds to that name's value."""
+    if name := sign["setting"] or sign["tag"] or sign["macro"] or sign["variable"]:
+        return name, False
+    # Unlike a target, the name of a call may be part of the value that ended at ``position``.
+    is_call = sign[0].startswith("(")
+    reach = max(0 if is_call else position, sign.start() - _LONGEST_TARGET)
+    target = sign[0] not in ("==", "::", ":/") and _TARGET.search(sign.string, reach, sign.start())
+    if not target:
+        return None, False
+    if not is_call:
+        return target["name"], bool(target["adds"])
+    if (_PAIRING_CALL if sign["key"] else _SETTER).match(_variable(target["name"])):
+        return sign["key"] or target["name"], False
+    return None, False
+
+
 def _variable(name: str) -> str:
     """The name without sigil and owner, so that ``self.key`` and ``$key`` are both ``key``."""
     return re.split(r"[$@.>]", name)[-1]

@@ -46,6 +46,18 @@ def pattern_spans(text):
         "[db]\nspring.datasource.password = made#up-9x ; a remark",
         "<user>someone-else</user><password>made#up-9x</password>",
         '<add key="SmtpPassword" value="made#up-9x"/>',
+        "env:\n  - name: DB_PASSWORD\n    value: made#up-9x\n  - name: HOST\n    value: host-12345",
+        '[{"name": "API_TOKEN", "value": "made#up-9x"}]',
+        "FROM scratch\nENV DB_PASSWORD made#up-9x\nENV HOST somewhere-1",
+        "ENV DB_PASSWORD=made#up-9x",
+        "define('DB_PASSWORD', 'made#up-9x');",
+        'properties.setProperty("db.password", "made#up-9x");',
+        'value = os.environ.get("API_TOKEN", "made#up-9x")',
+        'builder.setUser("someone-else").setPassword("made#up-9x");',
+        "jdbc:mysql://someone:made#up-9x@db.example/shop",
+        'DATABASE_URL = "postgres://someone:made#up-9x@db.example/shop"',
+        'SETTINGS = """\nhost: somewhere-1\npassword: made#up-9x\n"""',
+        "settings: |\n  host=somewhere-1\n  password=made#up-9x\n",
     ],
 )
 def test_a_literal_is_found_in_each_syntax(text):
@@ -62,12 +74,27 @@ def test_a_literal_is_found_in_each_syntax(text):
         ("$a = 'made#'; $secret = $a . 'up-9x';", ["made#", "up-9x"]),
         ('secret = "made#"\nsecret += "up-9x"', ["made#", "up-9x"]),
         ('secret = (\n    "made#"\n    "up-9x"\n)', ["made#", "up-9x"]),
+        ('String a = "made#up-9x";\nsource.setPassword(a);', ["made#up-9x"]),
+        ('a = """made#\nup-9x"""\nprivate_key = a', ["made#\nup-9x"]),
     ],
 )
 def test_constants_are_propagated(text, expected):
     assert secrets(text) == expected
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        'PRIVATE_KEY = """made#up\n  key-9x"""\nhost = "somewhere-1"',
+        "const privateKey = `made#up\n  key-9x`;",
+        "private_key: |\n  made#up\n  key-9x\nhost: somewhere-1",
+        "private_key: >-\n  made#up\n  key-9x",
+    ],
+)
+def test_a_literal_may_run_over_several_lines(text):
+    assert secrets(text) == ["made#up\n  key-9x"]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -83,6 +110,12 @@ def test_constants_are_propagated(text, expected):
         'password = "${FROM_ELSEWHERE}"',
         'password = "abc"',
         "The secret: nobody knows what it is.",
+        'print("password", "is not long enough")',
+        'ask_password("Type it in here")',
+        'user.set_password(request.form["password"])',
+        "postgres://someone:${FROM_ELSEWHERE}@db.example/shop",
+        "postgres://someone:password@db.example/shop",
+        "https://db.example:8080/write-to/someone@db.example",
     ],
 )
 def test_what_is_no_secret(text):
@@ -90,7 +123,11 @@ def test_what_is_no_secret(text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a", "a.", "=", 'a="', "<a>", "a=a+", 'a = a + "x"\n', "a= ", "a=b"]
+    "piece",
+    [
+        *("a", "a.", "=", 'a="', "<a>", "a=a+", 'a = a + "x"\n', "a= ", "a=b"),
+        *("a:", "setA(", 'a="""\n', " a: |\n", "://a:", "ENV a ", "a=`\n"),
+    ],
 )
 def test_repetitive_text_takes_linear_time(piece):
     began = time.process_time()
@@ -118,5 +155,15 @@ def test_lexed_spans_name_their_target(spark):
     assert list(map(tuple, row.spans)) == [("propagated", 11, 21, "my_secret", 1.0)]
 
 
+def test_only_a_name_or_key_entry_names_the_value_after_it():
+    assert secrets("api_key: made-up-9x-key\nvalue: harmless-12345") == ["made-up-9x-key"]
+
+
+def test_assignments_without_a_sign_are_lexed_too(spark):
+    rows = [(1, 'db.setPassword("made#up-9x")'), (2, "ENV PASSWORD made#up-9x")]
+    found = find_secrets(documents(spark, rows))
+    assert bag(found, "doc_id", "spans.name") == [(1, ["db.setPassword"]), (2, ["PASSWORD"])]
+
+
 def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).count() == 0
