@@ -1,8 +1,9 @@
 """Fuzzy deduplication of lines across a corpus.
 
-The texts are stored once, in blocks, and never shuffled. What travels is a fingerprint for each
-distinct line, the wording of the lines that have a close neighbour, and the numbers of the lines
-that stay. A line that a third of the corpus repeats is reduced to one row by each task.
+The texts are stored once, in blocks. What travels is the fingerprint and the wording of each
+distinct line, and the numbers of the lines that stay. A line that a third of the corpus repeats is
+reduced to one row by each task. SimHash connects the closest copies cheaply, and ``edit_join``
+finds all remaining links.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from pitchledger.llm import arrays
 from pitchledger.llm.edit_distance import within_distance
+from pitchledger.llm.edit_join import complete_components
 from pitchledger.llm.frames import (
     BLOCK_BYTES,
     ROW_KEY,
@@ -33,28 +35,31 @@ from pitchledger.llm.simhash import block_postings, fingerprints
 # A line's ``node`` is the number of its block, followed by so many bits for its place there.
 _LINE_BITS = 28
 _LINE_COLUMNS = "doc_id bigint, text_key bigint, node bigint"
+# The SimHash radius of the first pass, which changes the cost but not the result.
+_FIRST_DISTANCE = 6
 
 
 def drop_repeated_lines(
     docs: DataFrame,
     min_similarity: float = 0.8,
-    max_distance: int = 6,
+    max_distance: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each row: ``doc_id``, the ``text`` that remains, ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared as their lower-case words, without punctuation. Two
-    lines link if their SimHashes differ in at most ``max_distance`` of 64 bits and one minus their
-    edit distance, as a share of the longer line, is at least ``min_similarity``. Of each connected
-    group one occurrence stays as it was written: the first in the document with the smallest id,
-    null last. So the second of two repeated rows loses its lines. Lines without a letter or digit
-    always stay, and a null text becomes one empty line.
-
-    The shorter a line, the more bits one edit moves: by default a typing error is noticed about
-    half the time in 80 characters and nearly always in 500. A greater ``max_distance`` finds more,
-    but grows dearer with the corpus; from some billions of distinct lines on, 3 is usual.
+    lines link if one minus their edit distance, as a share of the longer line, is at least
+    ``min_similarity``. Of each connected group one occurrence stays as it was written: the first
+    in the document with the smallest id, null last. So the second of two repeated rows loses its
+    lines. Lines without a letter or digit always stay, and a null text becomes one empty line.
+
+    By default every link counts, at a cost that grows with the square of the distinct lines. With
+    a ``max_distance``, lines link only if their SimHashes also differ in at most so many of 64
+    bits. That is far cheaper but incomplete: 6 bits notice a typing error about half the time in
+    80 characters.
     """
-    if not 0 < min_similarity <= 1 or not 0 <= max_distance <= 15:
+    radius = _FIRST_DISTANCE if max_distance is None else max_distance
+    if not 0 < min_similarity <= 1 or not 0 <= radius <= 15:
         raise ValueError("min_similarity must be above 0 and at most 1, max_distance from 0 to 15.")
     part, whole = Fraction(min_similarity).limit_denominator(1_000_000).as_integer_ratio()
     blocks = _stored_blocks(docs, block_bytes)
@@ -65,16 +70,18 @@ def drop_repeated_lines(
     firsts = occurrences.groupBy("hash", "size", "signature").agg(first_node)
     firsts = store(firsts.drop("hash"))
 
-    postings, close_pairs = block_postings(firsts, max_distance)
+    postings, close_pairs = block_postings(firsts, radius)
     postings = store(postings.withColumn("reach", F.expr(f"size * {whole} div {part}")))
-    wordings = _send(postings.select("node").distinct(), blocks)
-    wordings = store(wordings.applyInArrow(_look_up, f"{_LINE_COLUMNS}, text string"))
+    wordings = _wordings(postings.select("node").distinct(), blocks)
     components = linked_components(
         postings,
-        F.expr(f"bit_count(a.signature ^ b.signature) <= {max_distance}"),
+        F.expr(f"bit_count(a.signature ^ b.signature) <= {radius}"),
         lambda pairs: _similar(pairs, wordings, part, whole),
         first_pairs=close_pairs,
     )
+    if max_distance is None:
+        wordings = _wordings(firsts.select("node"), blocks)
+        components = complete_components(wordings, components, part, whole)
 
     members = components.join(wordings.drop("text"), "node")
     winners = members.groupBy("component").agg(first_node).select("node")
@@ -100,6 +107,10 @@ def _send(nodes: DataFrame, blocks: DataFrame) -> PandasCogroupedOps:
     return blocks.groupBy("block").cogroup(addressed.groupBy("block"))
 
 
+def _wordings(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
+    return store(_send(nodes, blocks).applyInArrow(_look_up, f"{_LINE_COLUMNS}, text string"))
+
+
 def _lines(block: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
     """One row for each line of a block, and the bounds of the documents among them."""
     block = block.sort_by("row")

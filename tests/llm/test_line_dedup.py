@@ -9,7 +9,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchledger.llm import arrays, simhash
+from pitchledger.llm import arrays, edit_join, simhash
 from pitchledger.llm.edit_distance import within_distance
 from pitchledger.llm.line_dedup import drop_repeated_lines
 from pitchledger.llm.simhash import block_postings, fingerprints
@@ -85,6 +85,54 @@ def test_the_lines_that_stay_equal_brute_force(spark, percent, distance):
     assert bag(found) == expected != bag(brute_force(rows, 100, 0))
 
 
+def mistyped_lines(seed, sizes, percent):
+    """Made-up lines, each with copies that are corrupted to about the edge of the similarity."""
+    draw, lines = random.Random(seed), set()
+    for size in sizes:
+        line = "".join(draw.choices("abcdé北", k=size))
+        limit = size * (100 - percent) // 100
+        lines |= {line, line[limit:], line[: size - limit], line[limit + 1 :], "x" * limit + line}
+        lines.add(line[limit // 2 :] + "y" * (limit // 2))
+        lines.add("".join("z" if at % 5 == 4 else letter for at, letter in enumerate(line)))
+        for edits in (limit, limit + 1):
+            letters = list(line)
+            for at in draw.sample(range(size), edits):
+                letters[at] = draw.choice(["", "q", "q" + letters[at]])
+            lines.add("".join(letters))
+    return sorted(lines - {""})
+
+
+def test_by_default_similar_lines_go_however_far_apart_their_fingerprints(spark):
+    rows = list(enumerate(mistyped_lines(0, [5, 12, 30, 45, 70, 90], 80)))
+    expected = bag(brute_force(rows, 80, 64))
+    assert expected != bag(brute_force(rows, 80, 15))
+    assert bag(drop_repeated_lines(documents(spark, rows))) == expected
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_the_bounds_rule_out_no_similar_pair(monkeypatch, percent):
+    monkeypatch.setattr(edit_join, "_LINES_AT_ONCE", 7)
+    monkeypatch.setattr(edit_join, "_PIECES_AT_ONCE", 16)
+    monkeypatch.setattr(edit_join, "_PAIRS_AT_ONCE", 20)
+    lines = mistyped_lines(percent, [*range(1, 22), 63, 64, 65, 128, 200, 333, 800], percent)
+    rows = sorted((len(line), node, node, line) for node, line in enumerate(lines))
+    similar = {
+        (here, there)
+        for there, here in combinations(range(len(rows)), 2)
+        if within_distance(rows[here][3], rows[there][3], rows[here][0] * (100 - percent) // 100)
+    }
+    assert similar and similar <= set(edit_join._candidates(rows, rows, percent, 100))
+
+
+def test_lines_meet_across_tiles_and_bands(spark):
+    originals = ["".join(words(seed, 30))[: 40 + seed % 20] for seed in range(40)]
+    lines = [*originals, *(line[len(line) // 5 :] for line in originals)]
+    nodes = spark.createDataFrame(list(enumerate(lines)), "node bigint, text string")
+    known = spark.createDataFrame([(0, 0), (40, 0)], "node bigint, component bigint")
+    found = edit_join.complete_components(nodes, known, 4, 5, tile_characters=600)
+    assert bag(found, "node", "component") == bag((node, node % 40) for node in range(80))
+
+
 @pytest.mark.parametrize(("shard_rows", "bucket_rows"), [(2, 1000), (100, 1000), (100, 3)])
 def test_close_fingerprints_share_a_bucket_also_where_they_crowd(
     spark, monkeypatch, shard_rows, bucket_rows
