@@ -7,8 +7,10 @@ model of the corpus. Text that shows none of these signs has only one path and s
 """
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,18 +120,18 @@ class Restorer:
 
     def restore(self, batch: pa.Array) -> pa.Array:
         """The texts in lower case, with each disguised stretch replaced by its best reading."""
+        lines = pc.utf8_lower(batch).to_pylist()
         # The line feed keeps a stretch from running into the next text.
-        lines = pc.binary_join_element_wise(pc.utf8_lower(batch).cast(pa.string()), "", "\n")
-        data, bounds = arrays.to_bytes(lines)
-        starts, ends = _disguised_stretches(data)
-        written = data.tobytes()
+        written = "\n".join([*lines, ""])
+        bounds = arrays.bounds_of(_lengths(lines) + 1)
+        starts, ends = _disguised_stretches(np.frombuffer(written.encode("utf-32-le"), "<u4"))
         cuts = [0, *np.stack([starts, ends], axis=1).ravel().tolist(), len(written)]
-        parts = [written[start:end] for start, end in zip(cuts, cuts[1:])]
-        parts[1::2] = [self._decode(part.decode()).encode() for part in parts[1::2]]
-        growth = arrays.bounds_of(np.array(list(map(len, parts[1::2])), np.int64) - (ends - starts))
-        bounds = bounds + growth[np.searchsorted(starts, bounds)]
-        restored = arrays.to_strings(np.frombuffer(b"".join(parts), np.uint8), bounds)
-        return pc.binary_slice(restored.cast(pa.large_binary()), 0, -1).cast(pa.string())
+        parts = [written[start:end] for start, end in pairwise(cuts)]
+        parts[1::2] = map(self._decode, parts[1::2])
+        growth = arrays.bounds_of(_lengths(parts[1::2]) - (ends - starts))
+        bounds = (bounds + growth[np.searchsorted(starts, bounds)]).tolist()
+        restored = "".join(parts)
+        return pa.array([restored[start : end - 1] for start, end in pairwise(bounds)], pa.string())
 
     def viterbi(self, stretch: str) -> str:
         """The cheapest reading of a stretch. A state is the last three symbols of the word."""
@@ -173,8 +175,23 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         yield readings
 
 
-def _disguised_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of words with look-alikes or a tripled letter, and of spelled-out words."""
+def _lengths(strings: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, strings), np.int64, len(strings))
+
+
+def _stand_in(point: int) -> int:
+    """A byte of the same kind as a character beyond ASCII: Latin, another letter, or neither."""
+    character = chr(point)
+    if unicodedata.category(character)[0] not in "LM":
+        return 0
+    return ord("a") if unicodedata.name(character, "").startswith("LATIN") else 0x80
+
+
+def _disguised_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Among code points, the words with look-alikes or a repeated letter, and spelled-out ones."""
+    data, beyond_ascii = points.astype(np.uint8), np.flatnonzero(points > 127)
+    distinct, slots = np.unique(points[beyond_ascii], return_inverse=True)
+    data[beyond_ascii] = np.array(list(map(_stand_in, distinct.tolist())), np.uint8)[slots]
     letters, symbols = _IS_LETTER.take(data), _IS_SYMBOL.take(data)
     # Marks such as "!" and "*" stand for letters only between other characters of a word.
     marks = _ENDS_A_WORD.take(data)
@@ -184,13 +201,14 @@ def _disguised_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     glyphs[arrays.ranges(starts[inner], (ends - starts)[inner])] = True
     starts, ends = _runs(glyphs)
 
-    tripled = np.flatnonzero((data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & letters[2:])
-    signs = np.concat([np.flatnonzero(symbols & glyphs), tripled])
+    signs = np.flatnonzero(symbols & glyphs)
     odd = np.unique(np.searchsorted(starts, signs, side="right") - 1)
     lengths = ends - starts
     # Numbers, and words of other scripts with a number in them, are not disguises.
     inside = _IS_LATIN[data[arrays.ranges(starts[odd], lengths[odd])]]
     odd = odd[arrays.sums(inside, arrays.bounds_of(lengths[odd]))]
+    repeated = np.flatnonzero((points[1:] == points[:-1]) & letters[1:])
+    odd = np.union1d(odd, np.searchsorted(starts, repeated, side="right") - 1)
 
     single = lengths == 1
     separated = (starts[1:] == ends[:-1] + 1) & _IS_SEPARATOR[data[ends[:-1]]]

@@ -6,7 +6,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from pitchledger.llm.deobfuscation import lattice
+from pitchledger.llm.deobfuscation import Restorer, fit_character_model, lattice
 from pitchledger.llm.toxicity import fit_toxicity_model, restore_texts, score_toxicity
 from tests.llm.corpora import ODD_ROWS, bag, documents
 
@@ -39,6 +39,7 @@ def model(spark):
         ("a f o o l", "a fool"),
         ("y o u l o s e r", "you loser"),
         ("stuuuupiid foooool", "stupid fool"),
+        ("stuupid idioot, look", "stupid idiot, look"),
         ("st*pid", "stupid"),
         ("h111 w1ll 100k", "hill will look"),
         ("In 2019, 1 2 3: a good day!!! é", "in 2019, 1 2 3: a good day!!! é"),
@@ -50,6 +51,20 @@ def test_disguises_are_undone(model, written, restored):
     assert model.restorer.restore(batch).to_pylist() == ["f o", restored, "o l"]
 
 
+def test_disguises_beyond_ascii_are_undone(spark):
+    rows = [(doc_id, "un réeux дурак") for doc_id in range(200)]
+    restorer = Restorer(fit_character_model(documents(spark, rows)))
+    expected = {
+        "un rééééeux": "un réeux",
+        "RÉÉEUX": "réeux",
+        "un r é e u x": "un réeux",
+        "«r.é.e.u.x» 😀😀😀": "«réeux» 😀😀😀",
+        "дуурак, д у р а к": "дурак, дурак",
+        "北京2008": "北京2008",
+    }
+    assert restorer.restore(pa.array(list(expected))).to_pylist() == list(expected.values())
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "l 0 5", "h11ll", "f**1", "a.1-!"])
 def test_viterbi_finds_the_cheapest_path(model, stretch):
     def cost(path):
