@@ -3,7 +3,7 @@
 ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out as a whole, and
 can be nested. ``<<var;name="holder";match=".+">>`` is a replaceable region; its ``match`` is
 
-* ``.+``, ``.*`` or ``.{m,n}`` for any words, where the numbers count words, or
+* ``.+`` or ``.*`` for any words, however many, or ``.{m,n}`` for ``m`` to ``n`` of them, or
 * wordings separated by ``|``, of which one has to stand there.
 
 All other words are mandatory. Case, spacing, punctuation and comment marks never matter.
@@ -19,19 +19,23 @@ import pyarrow.compute as pc
 
 from pitchledger.llm import arrays
 
-# The most words that ``.+`` and ``.*`` stand for.
-MOST_REPLACED_WORDS = 20
+# The end of a run that is not accepted.
+_NEVER = np.iinfo(np.int64).max
 
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
 _ANY_WORDS = re.compile(r"\.(?:([+*])|\{(\d+),(\d+)\})")
 
 
 class Transition(NamedTuple):
-    """A step to the state ``target`` over exactly ``words``, or over so many arbitrary ones."""
+    """A step to the state ``target`` over exactly ``words``, or over so many arbitrary ones.
+
+    An ``open_ended`` step may go on over any number of further words of the same text.
+    """
 
     target: int
     words: tuple[int, ...] = ()
     skips: range = range(1)
+    open_ended: bool = False
 
 
 class Automaton(NamedTuple):
@@ -48,28 +52,59 @@ class Automaton(NamedTuple):
         possible, the first counts.
         """
         starts = openings[(words[openings, None] == self.first_words).any(axis=1)]
-        arrivals = defaultdict(list, {0: [np.stack([starts, starts])]} if len(starts) else {})
+        limits = bounds[np.searchsorted(bounds, starts, side="right")]
+        ends = self._first_ends(words, 0, starts, limits)
+        return np.stack([starts, ends])[:, ends != _NEVER]
+
+    def _first_ends(
+        self, words: np.ndarray, first: int, starts: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """For a run from each of ``starts`` in the state ``first``, where it is first accepted."""
+        found = np.full(len(starts), _NEVER)
+        if not len(starts):
+            return found
+        arrivals = defaultdict(list, {first: [np.stack([np.arange(len(starts)), starts])]})
         for state, transitions in enumerate(self.transitions):
             if state not in arrivals:
                 continue
-            starts, places = _distinct_runs(arrivals.pop(state))
-            limits = bounds[np.searchsorted(bounds, starts, side="right")]
-            for target, wording, skips in transitions:
+            runs, places = _distinct_runs(arrivals.pop(state))
+            for target, wording, skips, open_ended in transitions:
                 for skip in skips:
-                    alive = np.flatnonzero(places + skip + len(wording) <= limits)
+                    alive = np.flatnonzero(places + skip + len(wording) <= limits[runs])
                     for step, word in enumerate(wording):
                         alive = alive[words[places[alive] + step] == word]
                         if not len(alive):
                             break
-                    if len(alive):
-                        ends = places[alive] + skip + len(wording)
-                        arrivals[target].append(np.stack([starts[alive], ends]))
-        accepted = _distinct_runs(arrivals[len(self.transitions)])
-        return accepted[:, arrays.run_starts(accepted[0])]
+                    if not len(alive):
+                        continue
+                    going, ends = runs[alive], places[alive] + skip + len(wording)
+                    if open_ended:
+                        ends = self._first_ends_onward(words, target, ends, limits[going])
+                        np.minimum.at(found, going, ends)
+                    else:
+                        arrivals[target].append(np.stack([going, ends]))
+        np.minimum.at(found, *_distinct_runs(arrivals[len(self.transitions)]))
+        return found
+
+    def _first_ends_onward(
+        self, words: np.ndarray, first: int, starts: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """Like ``_first_ends``, where a run may also set out from any later place of its text.
+
+        Each place is tried once, however many runs can reach it.
+        """
+        text_limits, text = np.unique(limits, return_inverse=True)
+        earliest = text_limits.copy()
+        np.minimum.at(earliest, text, starts)
+        counts = text_limits - earliest + 1
+        places = arrays.ranges(earliest, counts)
+        ends = self._first_ends(words, first, places, np.repeat(text_limits, counts))
+        ends = np.minimum.accumulate(ends[::-1])[::-1][np.searchsorted(places, starts)]
+        return np.where(ends <= limits, ends, _NEVER)
 
 
 def _distinct_runs(arrivals: list[np.ndarray]) -> np.ndarray:
-    """The distinct pairs of start and place, in that order, as two rows."""
+    """The distinct pairs of run and place, in that order, as two rows."""
     runs = np.hstack([np.empty((2, 0), np.int64), *arrivals])
     runs = runs[:, np.lexsort(runs[::-1])]
     return runs[:, arrays.run_starts(runs[0]) | arrays.run_starts(runs[1])]
@@ -107,11 +142,11 @@ def compile_template(template: str) -> Automaton:
 
 
 def _first_words(states: list[list[Transition]], state: int) -> list[int]:
-    if state == len(states) or any(transition.skips[-1] for transition in states[state]):
+    if state == len(states) or any(step.skips[-1] or step.open_ended for step in states[state]):
         raise ValueError("A template has to begin with wording, not with arbitrary words.")
     return [
         word
-        for target, words, _ in states[state]
+        for target, words, *_ in states[state]
         for word in words[:1] or _first_words(states, target)
     ]
 
@@ -125,5 +160,7 @@ def _replacements(rule: str, target: int) -> list[Transition]:
     if not anything:
         return [Transition(target, _wording(choice)) for choice in rule.split("|")]
     sign, least, most = anything.groups()
-    least, most = (int(sign == "+"), MOST_REPLACED_WORDS) if sign else (int(least), int(most))
+    if sign:
+        return [Transition(target, skips=range(1, 2) if sign == "+" else range(1), open_ended=True)]
+    least, most = int(least), int(most)
     return [Transition(target, skips=range(least, max(least, most) + 1))]

@@ -5,7 +5,7 @@ import pytest
 
 from pitchledger.llm.license_scan import find_licenses
 from pitchledger.llm.templates import compile_template
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose
 
 MIT = """# Copyright (c) 2020 A. Made-Up Holder
 # Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -60,6 +60,29 @@ def test_an_automaton_accepts_what_the_equivalent_expression_does(spark):
     assert found == bag(expected) and sum(len(starts) for _, starts in found) > 100
 
 
+def test_a_replaceable_region_may_have_any_length(spark):
+    # The holders and the names of the files are made up for the test.
+    texts = []
+    for count in (21, 5000):
+        texts.append(BSD.format(ENDORSEMENT.replace("Made Up", prose(1, count))))
+        texts.append(MIT.replace("associated documentation", prose(2, count)))
+    found = find_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == [["bsd-3-clause"], ["mit"]] * 2
+
+
+@pytest.mark.parametrize("pattern", ["ab.+cdd", "ab.*cd.+aab", "abc.+", "abc.*", "aa.+.+dcb"])
+def test_an_open_region_ends_as_early_as_it_can_and_within_its_text(spark, pattern):
+    parts = re.findall(r"\.[+*]|\w", pattern)
+    template = " ".join(part if part.isalpha() else f'<<var;match="{part}">>' for part in parts)
+    lazy = "".join(part if part.isalpha() else f"{part}?" for part in parts)
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("abcd", k=draw.randint(0, 120))) for _ in range(500)]
+    rows = [(at, " ".join(text)) for at, text in enumerate(texts)]
+    report = find_licenses(documents(spark, rows), [("x", template)], {}).orderBy("doc_id")
+    found = [[(match.start, match.end) for match in row.matches] for row in report.collect()]
+    assert found == [[m.span(1) for m in re.finditer(f"(?=({lazy}))", text)] for text in texts]
+
+
 def test_mentions_are_counted_in_words_and_stay_within_a_text(spark):
     rows = [(20, "the MIT"), (21, "license é x Mit-License; MIT\nLICENSE"), (22, "mit licenseé")]
     rows += [(23, f"{LONG_TEXT} apache license"), *ODD_ROWS]
