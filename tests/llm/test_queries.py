@@ -92,9 +92,9 @@ def test_secrets_are_listed_counted_and_digested(spark, tmp_path):
     text = f"é token = '{'0a' * 8}' AKIA{'B' * 14}"
     docs = pa.table({"doc_id": [1, 2], "text": [text, None]})
     pq.write_table(docs, tmp_path / "documents.parquet")
-    patterns = "assign:11:27,hex:11:27,access:29:47"
+    patterns = "assign:2:27,hex:11:27,access:29:47"
     assert bag(queries.secret_scan(spark, str(tmp_path))) == [
-        (1, 1, 1, 1, digest(patterns), "assign:11:27,hex:11:27,literal:11:27,access:29:47"),
+        (1, 1, 1, 1, digest(patterns), "assign:2:27,hex:11:27,literal:11:27,access:29:47"),
         (2, 0, 0, 0, digest(""), ""),
     ]
 

@@ -19,7 +19,7 @@ def pattern_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     rules = [(assign, re.I, 2, 12), ("AKIA[A-Z0-9]+", 0, 0, 18), ("[0-9a-f]+", 0, 0, 16)]
     spans = [
-        (match.start(group), rank, match.end(group))
+        (match.start(), rank, match.end())
         for rank, (pattern, flags, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text, flags | re.ASCII)
         if len(match[group]) >= least
@@ -149,6 +149,15 @@ def test_pattern_spans_equal_plain_matching(spark):
     assert {span[0] for _, spans in found for span in spans} == set(PATTERNS)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    rows = [(1, "é😀 API_KEY : 'made-up-9x-1' "), (2, "password = 'made-up-9x1'")]
+    found = {
+        row.doc_id: [span[:3] for span in row.spans if span.kind in PATTERNS]
+        for row in find_secrets(documents(spark, rows)).collect()
+    }
+    assert found == {1: [("assign", 3, 26)], 2: []}
+
+
 def test_lexed_spans_name_their_target(spark):
     text = 'é = 1\nk = "made#up-9x"\nmy_secret = k'
     [row] = find_secrets(documents(spark, [(1, text)])).collect()
