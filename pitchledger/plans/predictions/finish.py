@@ -1,16 +1,23 @@
 """Each team's chances of the places that matter, from many random endings of its season.
 
 A fixture's random outcomes are seeded by its id, so both its teams see the same ones wherever they
-are processed. A league of any size can thus be dealt out by team: each shard passes on only its
-first three and its last team of every ending, and those are merged per league.
+are processed. An ordinary league is played and counted in one task, and only its odds leave it.
+A very large one is dealt out by team: each shard passes on only its first three and its last team
+of every ending, and those are merged per league.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pitchledger.config import LEAGUE_SEASON, POINTS_FOR_DRAW, POINTS_FOR_WIN, TEAM_SEASON
 from pitchledger.operators.joins import lookup, union_all
@@ -23,9 +30,11 @@ from pitchledger.plans.archive import (
 )
 from pitchledger.plans.predictions.formula import index_sum
 from pitchledger.plans.predictions.outlook import predict_within_league
-from pitchledger.sources.workspace import checkpoint
+from pitchledger.sources.workspace import materialize
 
-_GAMES_PER_SHARD = 1000
+# These sizes change the cost but not the result. A shard passes on 64 bytes per ending.
+_GAMES_PER_SHARD = 20_000
+_ENTRIES_PER_TASK = 50_000
 _TOP = 3
 # What a home win, a draw and an away win bring a team at either venue.
 _GAINS = {
@@ -41,28 +50,28 @@ def finishing_odds(
 ) -> DataFrame:
     """Each team's ``points``, ``remaining`` games, ``p_first``, ``p_top_three`` and ``p_last``."""
     counted = newest_fixtures.where(is_result() | (is_pending() & is_league_match()))
-    fixtures = checkpoint(counted.select("fixture_id", *MATCH_COLUMNS))
-    teams = checkpoint(_teams(fixtures))
+    fixtures = materialize(counted.select("fixture_id", *MATCH_COLUMNS))
+    teams = materialize(_teams(fixtures))
+    contenders = teams.where("contends")
     pending = predict_within_league(fixtures.where(is_pending()), current_standings)
-    games = lookup(team_games(pending), teams.select(*TEAM_SEASON, "shard"), TEAM_SEASON).select(
-        *TEAM_SEASON,
-        "shard",
+    dealt = [*TEAM_SEASON, "shard", "shards"]
+    games = lookup(team_games(pending), contenders.select(*dealt), TEAM_SEASON, "inner").select(
+        *dealt,
         "fixture_id",
         "venue",
         (F.col("home_win_index") / index_sum()).alias("home_win"),
         (F.col("draw_index") / index_sum()).alias("draw"),
     )
-    # Below one point, ``tiebreak`` orders teams by goal difference and leaves ``room`` for the lot.
-    starts = teams.selectExpr(*TEAM_SEASON, "shard", "points + tiebreak as start", "room")
-    places = _count_places(union_all([starts, games]), endings)
+    entries = materialize(union_all([contenders.select(*dealt, "start", "room"), games]))
     return (
         teams.select(*TEAM_SEASON, "points", "remaining")
-        .join(places, list(TEAM_SEASON), "left")
+        .join(_count_places(entries, endings), list(TEAM_SEASON), "left")
         .fillna(0.0, ["p_first", "p_top_three", "p_last"])
     )
 
 
 def _teams(fixtures: DataFrame) -> DataFrame:
+    """A team ``contends`` unless three others are sure to end above it and one below it."""
     totals = (
         team_games(fixtures.withColumn("is_pending", is_pending()))
         .groupBy(*TEAM_SEASON)
@@ -73,59 +82,94 @@ def _teams(fixtures: DataFrame) -> DataFrame:
         )
     )
     league = Window.partitionBy(*LEAGUE_SEASON)
+    # Below one point, ``start`` orders teams by goal difference and leaves ``room`` for the lot.
     room = 1 / F.count("*").over(league)
-    shards = F.ceil(F.sum(F.col("remaining") + 1).over(league) / _GAMES_PER_SHARD)
-    return totals.select(
-        "*",
-        room.alias("room"),
-        (room * (F.rank().over(league.orderBy("goals_diff")) - 1)).alias("tiebreak"),
-        F.pmod(F.xxhash64("team_id"), shards).alias("shard"),
+    start = F.col("points") + room * (F.rank().over(league.orderBy("goals_diff")) - 1)
+    table = league.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, 0)
+    best = F.col("start") + POINTS_FOR_WIN * F.col("remaining") + F.col("room") / 2
+    may_lead = F.coalesce(best > F.nth_value("start", _TOP).over(table), F.lit(True))
+    may_trail = F.col("start") < F.min(best).over(league)
+    games = F.sum(F.when(F.col("contends"), F.col("remaining") + 1)).over(league)
+    return (
+        totals.withColumns({"room": room, "start": start})
+        .withColumn("contends", may_lead | may_trail)
+        .withColumn("shards", F.ceil(games / _GAMES_PER_SHARD))
+        .withColumn("shard", F.pmod(F.xxhash64("team_id"), F.col("shards")))
     )
 
 
 def _count_places(entries: DataFrame, endings: int) -> DataFrame:
-    place = np.dtype([("score", "<f8"), ("team_id", "<i8")])
-
-    def draws(stream: int, seed: int) -> np.ndarray:
-        return np.random.default_rng([stream, seed % (1 << 64)]).random(endings)
-
-    def notable(places: np.ndarray) -> np.ndarray:
-        """Of one row per team and one column per ending: the top rows and the last, best first."""
-        ordered = np.take_along_axis(places, np.argsort(-places["score"], axis=0), axis=0)
-        return np.delete(ordered, np.s_[_TOP:-1], axis=0)
-
-    def play(key: _Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            if row["venue"]:
-                limits = [row["home_win"], row["home_win"] + row["draw"]]
-                outcomes = np.digitize(draws(0, row["fixture_id"]), limits)
-                gain = np.take(_GAINS[row["venue"]], outcomes)
-            else:
-                gain = row["start"] + row["room"] * draws(1, row["team_id"])
-            scores[row["team_id"]] = scores.get(row["team_id"], 0) + gain
-        places = np.empty((len(scores), endings), place)
-        places["score"], places["team_id"] = list(scores.values()), np.c_[list(scores)]
-        values = [*(part.as_py() for part in key[:-1]), notable(places).tobytes()]
-        yield pa.record_batch([[value] for value in values], [*LEAGUE_SEASON, "places"])
+    odds = StructType.fromDDL(
+        """league_id string, season string, team_id bigint,
+        p_first double, p_top_three double, p_last double"""
+    )
+    odds_or_places = StructType([*odds, *StructType.fromDDL("scores binary, teams binary")])
+    arrow_schema = to_arrow_schema(odds_or_places)
+
+    def draws(stream: int, seed: int, count: int) -> np.ndarray:
+        return np.random.default_rng([stream, seed % (1 << 64)]).random(count)
+
+    def gain(row: dict, count: int) -> np.ndarray:
+        if not row["venue"]:
+            return row["start"] + row["room"] * draws(1, row["team_id"], count)
+        drawn = draws(0, row["fixture_id"], count)
+        passed = drawn >= row["home_win"], drawn >= row["home_win"] + row["draw"]
+        return np.take(_GAINS[row["venue"]], np.add(*passed, dtype=np.intp))
+
+    def notable(lines: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Of lines with a score and a team per ending: the top lines and the last, best first."""
+        scores, teams = [], []
+        for score, team in lines:
+            for at, held in enumerate(scores):
+                swap = (team ^ teams[at]) * (score > held)
+                scores[at], score = np.maximum(score, held), np.minimum(score, held)
+                teams[at], team = teams[at] ^ swap, team ^ swap
+            scores[_TOP:], teams[_TOP:] = [score], [team]
+        return np.array(scores), np.array(teams)
+
+    def shares(teams: np.ndarray) -> list[dict]:
+        found = defaultdict(dict)
+        chosen = {"p_first": teams[0], "p_top_three": teams[:_TOP], "p_last": teams[-1]}
+        for name, holders in chosen.items():
+            for team, times in zip(*np.unique(holders, return_counts=True)):
+                found[team][name] = times / teams.shape[1]
+        return [{"team_id": team, **own} for team, own in found.items()]
+
+    def of_league(key: _Key, rows: list[dict]) -> pa.Table:
+        league = {name: part.as_py() for name, part in zip(LEAGUE_SEASON, key)}
+        return pa.Table.from_pylist([league | row for row in rows], arrow_schema)
+
+    def play(key: _Key, shard: pa.Table) -> pa.Table:
+        is_whole = shard["shards"][0].as_py() == 1
+        # With no game left and no lot to draw, all endings are alike.
+        is_decided = is_whole and pc.count_distinct(shard["start"]).as_py() == len(shard)
+        count = 1 if is_decided else endings
+        batches = shard.sort_by("team_id").to_batches(_GAMES_PER_SHARD)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        scores, teams = notable(
+            (sum(gain(row, count) for row in own), np.full(count, team))
+            for team, own in groupby(rows, itemgetter("team_id"))
+        )
+        if is_whole:
+            return of_league(key, shares(teams))
+        return of_league(key, [{"scores": scores.tobytes(), "teams": teams.tobytes()}])
 
     def merge(key: _Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.empty((0, endings), place)
-        for shard in (shard for batch in batches for shard in batch["places"]):
-            more = np.frombuffer(shard.as_py(), place).reshape(-1, endings)
-            places = notable(np.vstack([places, more]))
-        teams, slots = np.unique(places["team_id"], return_inverse=True)
-        chosen = {"p_first": slots[0], "p_top_three": slots[:_TOP].ravel(), "p_last": slots[-1]}
-        shares = {name: np.bincount(at, None, len(teams)) / endings for name, at in chosen.items()}
-        league = {name: pa.repeat(part, len(teams)) for name, part in zip(LEAGUE_SEASON, key)}
-        yield pa.record_batch({**league, "team_id": teams, **shares})
-
-    league = "league_id string, season string"
-    return (
-        entries.groupBy(*LEAGUE_SEASON, "shard")
-        .applyInArrow(play, f"{league}, places binary")
-        .groupBy(*LEAGUE_SEASON)
-        .applyInArrow(
-            merge, f"{league}, team_id bigint, p_first double, p_top_three double, p_last double"
+        lines = (
+            line
+            for batch in batches
+            for scores, teams in zip(batch["scores"], batch["teams"])
+            for line in zip(
+                np.frombuffer(scores.as_py(), np.float64).reshape(-1, endings),
+                np.frombuffer(teams.as_py(), np.int64).reshape(-1, endings),
+            )
         )
-    )
+        yield from of_league(key, shares(notable(lines)[1])).select(odds.names).to_batches()
+
+    # Entries are small but dear, so Spark must not merge their partitions by size.
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, entries.count() // _ENTRIES_PER_TASK)
+    shards = entries.repartition(tasks, *LEAGUE_SEASON, "shard").groupBy(*LEAGUE_SEASON, "shard")
+    played = materialize(shards.applyInArrow(play, odds_or_places))
+    merged = played.where("team_id is null").groupBy(*LEAGUE_SEASON).applyInArrow(merge, odds)
+    return played.where("team_id is not null").select(odds.names).union(merged)

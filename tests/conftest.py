@@ -20,6 +20,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            # Tests read only the tasks from the log, and the plans would make it very large.
+            "spark.eventLog.excludedPatterns": ",".join(
+                f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+                for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+            ),
             # A zone with a half-hour offset and summer time, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

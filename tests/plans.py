@@ -1,10 +1,15 @@
 """Looking at how Spark runs a query."""
 
+import json
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import SEEK_END, StringIO
+from pathlib import Path
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.session import temporary_settings
 
@@ -24,3 +29,37 @@ def shuffled_columns(rows: DataFrame) -> list[str]:
         rows.explain("formatted")
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
     return re.findall(r"(\w+)#\d+", " ".join(inputs))
+
+
+class Task(NamedTuple):
+    """The rows that a task read, and the bytes that it wrote and returned."""
+
+    rows: int
+    written: int
+    returned: int
+
+
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[list[Task]]]:
+    """A list that afterwards has the tasks of each stage of the block, from the event log."""
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    [path] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
+    stages, tasks = [], defaultdict(list)
+    with path.open("rb") as log:
+        events.waitUntilEmpty(60_000)
+        log.seek(0, SEEK_END)
+        yield stages
+        events.waitUntilEmpty(60_000)
+        ends = (line for line in log if line.startswith(b'{"Event":"SparkListenerTaskEnd"'))
+        for end in map(json.loads, ends):
+            if metrics := end.get("Task Metrics"):
+                tasks[end["Stage ID"]].append(
+                    Task(
+                        metrics["Input Metrics"]["Records Read"]
+                        + metrics["Shuffle Read Metrics"]["Total Records Read"],
+                        metrics["Output Metrics"]["Bytes Written"]
+                        + metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                        metrics["Result Size"],
+                    )
+                )
+    stages.extend(tasks.values())

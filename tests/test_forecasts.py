@@ -14,6 +14,7 @@ from pitchledger.plans.predictions import finish
 from pitchledger.plans.predictions.jobs import current_match_predictions, season_finish_odds
 from pitchledger.plans.ratings.jobs import elo_match_forecasts
 from tests.builders import match_row, polled_row, rows_of
+from tests.plans import task_metrics
 
 ODDS = ("p_first", "p_top_three", "p_last")
 CHANCES = ("p_home", "p_draw", "p_away")
@@ -70,6 +71,26 @@ def test_finishing_odds_cover_the_title_race_and_add_up(spark, unruly_dir):
         assert list(league[list(ODDS)].sum()) == pytest.approx([1, min(3, len(league)), 1])
 
 
+def test_the_endings_of_ordinary_leagues_are_not_shuffled_or_stored(spark, deliver):
+    rows = [match_row(n, 2 * n, 2 * n + 1, status="NS", league_id=str(n // 2)) for n in range(80)]
+    data_dir = deliver(fixture_rows=rows)
+    with task_metrics(spark) as stages:
+        assert len(season_finish_odds(spark, data_dir).collect()) == 160
+    assert 0 < sum(task.written for tasks in stages for task in tasks) < 1_000_000
+
+
+@pytest.mark.parametrize("games_per_shard", [2, 1000])
+def test_a_decided_table_leaves_only_ties_to_the_lot(spark, deliver, monkeypatch, games_per_shard):
+    monkeypatch.setattr(finish, "_GAMES_PER_SHARD", games_per_shard)
+    decided = [match_row(n, n, 9 - n, (5 - n, 0)) for n in range(1, 5)]
+    tied = [match_row(n, n, 29 - n, (max(14 - n, 1), 0), league_id="8") for n in range(11, 15)]
+    odds = season_finish_odds(spark, deliver(fixture_rows=decided + tied))
+    found = np.array(sorted(rows_of(odds, "team_id", *ODDS)))[:, 1:]
+    exact = np.array([[1, 1, 0], [0, 1, 0], [0, 1, 0], *[[0, 0, 0]] * 4, [0, 0, 1]] * 2, float)
+    exact[10:12, 1] = 0.5
+    assert np.abs(found - exact).max() < 0.02 and (found == exact)[exact != 0.5].all()
+
+
 def random_matches(count):
     """Matches with a goal in one of 65 minutes per side, each polled once while it is under way."""
     draw = Random(0)
