@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchledger.operators.skew import hot_key_condition
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order; null counts as a key.
@@ -16,6 +18,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_per_key_in_tasks(
+    rows: DataFrame, tasks: int, keys: Sequence[str], row_id: str, *order: Column | str
+) -> DataFrame:
+    """Like ``first_per_key``, with the stored ``rows`` dealt out to ``tasks`` before any sort.
+
+    Hot keys are first spread by their ``row_id``, and cut down to about one row for each task.
+    """
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is not None:
+        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(row_id), tasks)))
+        parts = [*keys, "_salt"]
+        rows = first_per_key(salted.repartition(tasks, *parts), parts, *order).drop("_salt")
+    return first_per_key(rows.repartition(tasks, *keys), keys, *order)
+
+
 def at_group_maximum(
     rows: DataFrame, group: Sequence[str], member: str, measure: str, *ties: Column | str
 ) -> DataFrame:

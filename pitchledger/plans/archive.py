@@ -19,7 +19,8 @@ from pitchledger.config import (
     UNPLAYED_STATUSES,
 )
 from pitchledger.functions.predicates import all_present
-from pitchledger.operators.selection import first_per_key
+from pitchledger.operators.selection import first_per_key, first_per_key_in_tasks
+from pitchledger.operators.skew import tasks_needed
 from pitchledger.operators.timeline import Timeline
 from pitchledger.sources.catalog import FIXTURE_ROWS, STANDING_ROWS, warehouse_settings
 from pitchledger.sources.tables import Table
@@ -124,7 +125,10 @@ def latest_per_team(standings: DataFrame, *ties: Column) -> DataFrame:
 def newest_fixtures(fixture_rows: DataFrame) -> DataFrame:
     """Each fixture's newest row, whatever it says."""
     identified = fixture_rows.where("fixture_id is not null")
-    return first_per_key(identified, ["fixture_id"], *newest_poll_first())
+    key, order = ["fixture_id"], newest_poll_first()
+    if tasks := tasks_needed(fixture_rows):
+        return first_per_key_in_tasks(identified, tasks, key, "row_id", *order)
+    return first_per_key(identified, key, *order)
 
 
 def as_matches(fixtures: DataFrame) -> DataFrame:
