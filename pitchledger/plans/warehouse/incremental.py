@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitchledger.config import LEAGUE_SEASON, TEAM_SEASON
 from pitchledger.operators.joins import lookup
 from pitchledger.operators.selection import at_group_maximum, first_per_key
+from pitchledger.operators.skew import hot_key_condition, tasks_needed
 from pitchledger.plans.archive import identified_standings, newest_fixtures
 from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, newest_document_first
 from pitchledger.sources.tables import KeyedTable
@@ -77,8 +78,11 @@ def refresh_league_tables(table: KeyedTable, raw_standings: DataFrame) -> None:
 
 def seed_staged_fixtures(table: KeyedTable, fixture_rows: DataFrame) -> None:
     """Fill ``table``, keyed by league season, with the archive, each delivery once."""
-    once = fixture_rows.select("row_id", *FIXTURES.columns).distinct()
-    table.replace(once.drop("row_id").withColumn("backfilled", F.lit(False)))
+    polls = fixture_rows.select("row_id", *FIXTURES.columns)
+    if tasks := tasks_needed(polls):
+        # Runs of neighbouring ids stay together, because such rows compress far better.
+        polls = polls.withColumn("_run", F.shiftright("row_id", 10)).repartition(tasks, "_run")
+    table.replace(polls.distinct().drop("row_id", "_run").withColumn("backfilled", F.lit(False)))
 
 
 def backfill(table: KeyedTable, raw_fixtures: DataFrame, season: str) -> None:
@@ -90,7 +94,14 @@ def backfill(table: KeyedTable, raw_fixtures: DataFrame, season: str) -> None:
 
 def league_season_sizes(stored_fixtures: DataFrame) -> DataFrame:
     """Rows and distinct fixtures per league season, and whether a backfill wrote them."""
-    return stored_fixtures.groupBy(*LEAGUE_SEASON).agg(
+    key = [*LEAGUE_SEASON, "fixture_id"]
+    polls = stored_fixtures.select(*key, "backfilled")
+    if tasks := tasks_needed(polls):
+        if (is_hot := hot_key_condition(polls, key)) is not None:
+            polls = polls.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+            key.append("_salt")
+        polls = polls.repartition(tasks, *key)
+    return polls.groupBy(*LEAGUE_SEASON).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("fixture_id").alias("fixture_count"),
         F.bool_or("backfilled").alias("backfilled"),

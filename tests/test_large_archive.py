@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from pitchledger.config import LEAGUE_SEASON
 from pitchledger.operators.skew import HOT_KEY_ROWS_SETTING
 from pitchledger.plans.archive import newest_fixtures
+from pitchledger.plans.warehouse.incremental import league_season_sizes, seed_staged_fixtures
 from pitchledger.session import temporary_settings
 from pitchledger.sources.catalog import FIXTURE_ROWS
+from pitchledger.sources.tables import KeyedTable
 from tests.builders import match_row, rows_of
 from tests.plans import executed_plan, task_metrics
 
@@ -42,3 +45,16 @@ def test_newest_fixtures_are_sorted_in_small_tasks(spark, archive, small_tasks):
         assert rows_of(newest) == expected and len(expected) == 1000
     assert "Sort" not in before_any_shuffle(newest)
     assert max(task.rows for tasks in stages[1:] for task in tasks) < 1500
+
+
+def test_the_history_is_seeded_and_counted_in_small_tasks(spark, archive, small_tasks, out_dir):
+    plain, dealt = (KeyedTable(spark, f"{out_dir}/{name}", LEAGUE_SEASON) for name in "ab")
+    seed_staged_fixtures(plain, archive)
+    with small_tasks:
+        with task_metrics(spark) as stages:
+            seed_staged_fixtures(dealt, archive)
+        sizes = league_season_sizes(dealt.read())
+    assert rows_of(dealt.read()) == rows_of(plain.read())
+    assert rows_of(sizes) == rows_of(league_season_sizes(plain.read()))
+    assert max(task.rows for task in stages[-1]) < 1500
+    assert "Aggregate" not in before_any_shuffle(sizes)
