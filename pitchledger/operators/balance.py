@@ -17,7 +17,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ _DAMPING = 0.5
 # Below this, a step in ``log x`` is lost in the error of summing doubles.
 _RESOLUTION = 1e-12
 _MAX_STEPS = 100_000
+# Small groups are solved together up to about so many terms, however many groups there are.
+_TERMS_PER_PACK = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,18 @@ class Balance:
         node_key, partner_key = [*self.group, *self.node], [*self.group, *self.partner]
         credit, prior, rate = self.credit, self.prior, self.rate
 
-        def solve_pack(pack: pd.DataFrame) -> pd.DataFrame:
-            nodes = pack.groupby(node_key)["observed"].sum()
-            own = nodes.index.get_indexer(pd.MultiIndex.from_frame(pack[node_key]))
-            other = nodes.index.get_indexer(pd.MultiIndex.from_frame(pack[partner_key]))
-            weight, target = pack["weight"].to_numpy(float), nodes.to_numpy(float) + credit
+        def numbered(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+            return pc.index_in(values, values.unique()).to_numpy().astype(np.int64)
+
+        def solve_pack(pack: pa.Table) -> pa.Table:
+            ends = np.zeros(2 * len(pack), np.int64)
+            for ours, theirs in zip(node_key, partner_key, strict=True):
+                part = numbered(pa.chunked_array([*pack[ours].chunks, *pack[theirs].chunks]))
+                ends = numbered(pa.array(ends * len(ends) + part))
+            own, other = ends.reshape(2, -1)
+            nodes = pack.select(node_key).take(np.unique(own, return_index=True)[1])
+            weight = pack["weight"].to_numpy().astype(float)
+            target = np.bincount(own, pack["observed"].to_numpy().astype(float)) + credit
             settled = probe = np.zeros(len(nodes))
             streak = 0
             for _ in range(_MAX_STEPS):
@@ -80,7 +90,7 @@ class Balance:
                 exposure = np.bincount(own, weight * rate(x[own], x[other]))
                 step = np.log(target / (x * (prior(x) + exposure)))
                 if np.all(np.abs(step) <= tolerance / target + _RESOLUTION):
-                    return nodes.index.to_frame(index=False).assign(factor=x)
+                    return nodes.append_column("factor", pa.array(x))
                 move = probe + _DAMPING * step - settled
                 streak = streak + 1 if np.sum(target * step * move) > 0 else 0
                 settled = settled + move
@@ -88,14 +98,14 @@ class Balance:
             raise ArithmeticError(f"The factors did not settle in {_MAX_STEPS} steps")
 
         cores = terms.sparkSession.sparkContext.defaultParallelism
-        # Packs are a quarter full on average, which leaves room for the unevenness of hashing.
-        packs = max(cores, math.ceil(4 * terms.count() / terms_per_task))
+        # Packs are at most a quarter full on average, which leaves room for uneven hashing.
+        packs = max(cores, math.ceil(terms.count() / min(_TERMS_PER_PACK, terms_per_task / 4)))
         schema = terms.select(*node_key, F.lit(1.0).alias("factor")).schema
         return (
             terms.withColumn("_pack", F.pmod(F.hash(*self.group), F.lit(packs)))
             .repartitionById(packs, "_pack")
             .groupBy("_pack")
-            .applyInPandas(solve_pack, schema)
+            .applyInArrow(solve_pack, schema)
         )
 
     def _solve_with_joins(self, terms: DataFrame, tolerance: float) -> DataFrame:

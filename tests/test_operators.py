@@ -17,7 +17,7 @@ from pitchledger.operators.selection import first_per_key
 from pitchledger.operators.timeline import SlicedTimeline, Timeline
 from pitchledger.session import temporary_settings
 from tests.builders import at, rows_of
-from tests.plans import executed_plan
+from tests.plans import executed_plan, task_metrics
 
 # Times in microseconds, with ids, at which some slices end within an hour or an instant.
 CUTS = [[-60_000_000, 200], [0, None], [0, 100], [0, 300], [3_600_000_000, 7], [3_660_000_000, 250]]
@@ -144,6 +144,18 @@ def test_a_group_too_large_for_a_task_gets_the_same_factors(spark):
     assert [row[2] for row in with_joins] == pytest.approx([row[2] for row in in_tasks], rel=1e-8)
 
 
+def test_many_small_groups_are_solved_in_packs_of_bounded_size(spark):
+    count = 200_000 * spark.sparkContext.defaultParallelism
+    terms = spark.range(count, numPartitions=count // 100_000).selectExpr(
+        "id div 400 as pool", "id % 2 as one", "1 - id % 2 as two", "1 as weight", "0.5d observed"
+    )
+    model = Balance(["pool"], ["one"], ["two"], 2, lambda x: 4 / (x + 1), lambda x, y: 1 / (x + y))
+    with task_metrics(spark) as stages:
+        factors = [row.factor for row in model.solve(terms).collect()]
+    assert factors == pytest.approx([1] * (count // 200))
+    assert max(task.rows for tasks in stages for task in tasks) < 150_000
+
+
 def test_column_tests_count_null_rows_and_repeated_values(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("a",), ("",), (None,), (None,)], "name string")
     assert rows_of(run_column_tests(rows, {"name": [NOT_NULL, UNIQUE]})) == [
