@@ -17,6 +17,7 @@ from pitchledger.streaming.loader import RawLoader, load_new_files
 from pitchledger.streaming.runner import StreamRunner
 from tests.builders import at, envelope, listed_fixture, match_row, polled_row, raw_row, rows_of
 from tests.comparison import assert_same_rows, query
+from tests.plans import task_metrics
 from tests.unruly import unruly_tables
 
 STREAMED_SOURCES = {
@@ -166,6 +167,19 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_loaded(spark, tmp_
     assert loader.loaded().count() == 2
 
 
+def test_tasks_do_not_send_back_the_status_of_every_file(spark, tmp_path, out_dir):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    for number in range(400):
+        (folder / f"{number}.json").write_text("{}")
+    loader = RawLoader(spark, str(tmp_path), ["inbox"], out_dir)
+    load_new_files(spark, iter([loader]))
+    with task_metrics(spark) as stages:
+        load_new_files(spark, [loader])
+        assert loader.loaded().count() == 400
+    assert 0 < sum(task.returned for tasks in stages for task in tasks) < 100_000
+
+
 def test_files_give_the_same_rows_directly_and_once_loaded(spark, tmp_path, out_dir):
     root = tmp_path / "files"
     for fixture_id, folder in enumerate(("fixtures", "fixtures_completed")):
