@@ -9,7 +9,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchledger.llm import arrays, edit_join, simhash
+from pitchledger.llm import arrays, edit_join, gram_bound, simhash
 from pitchledger.llm.edit_distance import within_distance
 from pitchledger.llm.line_dedup import drop_repeated_lines
 from pitchledger.llm.simhash import block_postings, fingerprints
@@ -124,6 +124,57 @@ def test_the_bounds_rule_out_no_similar_pair(monkeypatch, percent):
     assert similar and similar <= set(edit_join._candidates(rows, rows, percent, 100))
 
 
+@pytest.mark.parametrize("size", [60, 400, 1100, 1500, 4200])
+def test_copies_at_the_edge_of_the_similarity_stay_candidates_at_any_size(monkeypatch, size):
+    monkeypatch.setattr(edit_join, "_PARTNERS_AT_ONCE", 5)
+    lines = [line for line in mistyped_lines(size, [size, size * 4 // 5], 80) if len(line) <= size]
+    rows = sorted((len(line), node, node, line) for node, line in enumerate(lines))
+    similar = {
+        (here, there)
+        for there, here in combinations(range(len(rows)), 2)
+        if within_distance(rows[here][3], rows[there][3], rows[here][0] // 5)
+    }
+    assert similar and similar <= set(edit_join._candidates(rows, rows, 4, 5))
+
+
+@pytest.mark.parametrize("size", [700, 1300])
+def test_long_lines_of_one_language_are_not_compared_pair_by_pair(monkeypatch, size):
+    compared, compare = [], edit_join._close_by_pieces
+
+    def counting(ours, theirs, here, there, limits):
+        compared.append(len(here))
+        return compare(ours, theirs, here, there, limits)
+
+    monkeypatch.setattr(edit_join, "_close_by_pieces", counting)
+    # A made-up language with so few letters that unrelated lines share many short grams.
+    lines = ["".join(random.Random(seed).choices("aens ", k=size)) for seed in range(300)]
+    lines.append("x" * (size // 5) + lines[299][size // 5 :])
+    rows = [(size, node, node, line) for node, line in enumerate(lines)]
+    assert list(edit_join._candidates(rows, rows, 4, 5)) == [(300, 299)]
+    assert sum(compared) < len(lines)
+
+
+@pytest.mark.parametrize(("length", "step"), [(2, 2), (3, 3), (4, 2), (4, 1)])
+def test_the_gram_bound_equals_its_definition(length, step):
+    draw, span = np.random.default_rng(0), 50
+    sizes = np.append(draw.integers(30, span, 70), [1, 2, 3, span])
+    symbols, limits = draw.integers(0, 3, sizes.sum(), np.uint8), sizes // 7
+    grams, reach = gram_bound.centred_grams(symbols, sizes, length, span), (limits.max() + 1) // 2
+
+    def missing(ours, theirs):
+        ends = []
+        for end in range(0, span, step):
+            nearby = theirs[max(end - reach, 0) : end + reach + 1]
+            if ours[end] and ours[end] not in nearby and (not ends or end >= ends[-1] + length):
+                ends.append(end)
+        return len(ends)
+
+    lines = list(enumerate(grams.T.tolist()))
+    expected = [(a, b) for a, ours in lines for b, it in lines if missing(ours, it) <= limits[a]]
+    assert len(lines) < len(expected) < len(lines) ** 2
+    assert sorted(zip(*gram_bound.close_by_grams(grams, grams, length, step, limits))) == expected
+
+
 def test_lines_meet_across_tiles_and_bands(spark):
     originals = ["".join(words(seed, 30))[: 40 + seed % 20] for seed in range(40)]
     lines = [*originals, *(line[len(line) // 5 :] for line in originals)]
@@ -133,6 +184,16 @@ def test_lines_meet_across_tiles_and_bands(spark):
     assert bag(found, "node", "component") == bag((node, node % 40) for node in range(80))
 
 
+def test_lines_of_one_size_meet_across_tiles_and_turns(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "_LEAST_TASKS_PER_CORE", 0)
+    originals = ["".join(words(seed, 30))[:50] for seed in range(40)]
+    lines = [*originals, *(line[5:] + "12345" for line in originals)]
+    nodes = spark.createDataFrame(list(enumerate(lines)), "node bigint, text string")
+    known = spark.createDataFrame([], "node bigint, component bigint")
+    found = edit_join.complete_components(nodes, known, 4, 5, tile_characters=3600)
+    assert bag(found, "node", "component") == bag((node, node % 40) for node in range(80))
+
+
 @pytest.mark.parametrize(("shard_rows", "bucket_rows"), [(2, 1000), (100, 1000), (100, 3)])
 def test_close_fingerprints_share_a_bucket_also_where_they_crowd(
     spark, monkeypatch, shard_rows, bucket_rows
