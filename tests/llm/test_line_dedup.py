@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +154,51 @@ def test_long_lines_of_one_language_are_not_compared_pair_by_pair(monkeypatch, s
     assert sum(compared) < len(lines)
 
 
+def test_many_lines_find_their_copies_without_visiting_every_pair(monkeypatch):
+    visited, visit = [], edit_join.close_by_grams
+
+    def counting(ours, theirs, *rest):
+        visited.append(ours.shape[1] * theirs.shape[1])
+        return visit(ours, theirs, *rest)
+
+    monkeypatch.setattr(edit_join, "close_by_grams", counting)
+    # Made-up lines, and copies of some in which every fifth character is corrupted.
+    lines = [" ".join(words(seed, 60))[:100] for seed in range(5000)]
+    lines += [regex.sub(".(....)", r"#\1", line) for line in lines[:50]]
+    rows = [(100, node, node, line) for node, line in enumerate(lines)]
+    assert sorted(edit_join._candidates(rows, rows, 4, 5)) == [(5000 + at, at) for at in range(50)]
+    assert sum(visited) < len(lines) ** 2 / 100
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 95])
+@pytest.mark.parametrize("every_third_is_common", [False, True])
+def test_the_index_rules_out_no_similar_pair(monkeypatch, percent, every_third_is_common):
+    def too_common(hits):
+        return (np.arange(len(hits)) % 3 == 0) & every_third_is_common
+
+    monkeypatch.setattr(edit_join, "_too_common", too_common)
+    monkeypatch.setattr(edit_join, "_LEAST_INDEXED_PARTNERS", 1)
+    monkeypatch.setattr(edit_join, "_LONGEST_INDEXED_LINE", 400)
+    monkeypatch.setattr(edit_join, "_INDEX_CHARACTERS", 1500)
+    lines = mistyped_lines(percent, [1, 2, 9, 21, 25, 64, 65, 130, 300, 301, 302, 400], percent)
+    rows = sorted((len(line), node, node, line) for node, line in enumerate(lines))
+    for left, right in (rows, rows), (rows[len(rows) // 2 :], rows[: len(rows) // 2]):
+        similar = {
+            (here, there)
+            for (here, ours), (there, theirs) in product(enumerate(left), enumerate(right))
+            if theirs < ours
+            and within_distance(ours[3], theirs[3], ours[0] * (100 - percent) // 100)
+        }
+        assert similar and similar <= set(edit_join._candidates(left, right, percent, 100))
+
+
+def test_long_lines_of_other_letters_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(edit_join, "_least_costs", lambda *_: pytest.fail("Lines were aligned."))
+    # Made-up junk: each line repeats one word.
+    rows = [(5000, at, at, word * 1250) for at, word in enumerate(["the ", "and ", "for ", "was "])]
+    assert not list(edit_join._candidates(rows, rows, 4, 5))
+
+
 @pytest.mark.parametrize(("length", "step"), [(2, 2), (3, 3), (4, 2), (4, 1)])
 def test_the_gram_bound_equals_its_definition(length, step):
     draw, span = np.random.default_rng(0), 50
