@@ -9,7 +9,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchledger.llm import arrays, edit_join, gram_bound, simhash
+from pitchledger.llm import arrays, edit_join, gram_bound, segment_bound, simhash
 from pitchledger.llm.edit_distance import within_distance
 from pitchledger.llm.line_dedup import drop_repeated_lines
 from pitchledger.llm.simhash import block_postings, fingerprints
@@ -199,6 +199,13 @@ def test_long_lines_of_other_letters_are_not_aligned(monkeypatch):
     assert not list(edit_join._candidates(rows, rows, 4, 5))
 
 
+def test_long_lines_of_the_same_letters_in_another_order_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(edit_join, "_least_costs", lambda *_: pytest.fail("Lines were aligned."))
+    # Made-up junk: each line repeats one word.
+    rows = [(5000, at, at, word * 1000) for at, word in enumerate(["stop ", "pots ", "spot "])]
+    assert not list(edit_join._candidates(rows, rows, 4, 5))
+
+
 @pytest.mark.parametrize(("length", "step"), [(2, 2), (3, 3), (4, 2), (4, 1)])
 def test_the_gram_bound_equals_its_definition(length, step):
     draw, span = np.random.default_rng(0), 50
@@ -239,6 +246,34 @@ def test_lines_of_one_size_meet_across_tiles_and_turns(spark, monkeypatch):
     assert bag(found, "node", "component") == bag((node, node % 40) for node in range(80))
 
 
+def test_a_line_is_indexed_once_for_several_tiles(spark, monkeypatch):
+    indexed, index = spark.sparkContext.accumulator(0), segment_bound.GramIndex
+
+    def counting(symbols, sizes, lengths):
+        indexed.add(len(sizes))
+        return index(symbols, sizes, lengths)
+
+    monkeypatch.setattr(segment_bound, "GramIndex", counting)
+    monkeypatch.setattr(edit_join, "_LEAST_INDEXED_PARTNERS", 1)
+    originals = ["".join(words(seed, 30))[:50] for seed in range(40)]
+    lines = [*originals, *(line[5:] + "12345" for line in originals)]
+    nodes = spark.createDataFrame(list(enumerate(lines)), "node bigint, text string")
+    known = spark.createDataFrame([], "node bigint, component bigint")
+    found = edit_join.complete_components(nodes, known, 4, 5, tile_characters=3600)
+    assert bag(found, "node", "component") == bag((node, node % 40) for node in range(80))
+    assert indexed.value == len(lines)
+
+
+def test_a_tile_meets_more_tiles_than_one_task_takes(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "_TILES_PER_TASK", 2)
+    originals = ["".join(words(seed, 30))[:50] for seed in range(40)]
+    lines = [*originals, *(line[seed % 11 :] for seed, line in enumerate(originals))]
+    nodes = spark.createDataFrame(list(enumerate(lines)), "node bigint, text string")
+    known = spark.createDataFrame([], "node bigint, component bigint")
+    found = edit_join.complete_components(nodes, known, 4, 5, tile_characters=2400)
+    assert bag(found, "node", "component") == bag((node, node % 40) for node in range(80))
+
+
 @pytest.mark.parametrize(("shard_rows", "bucket_rows"), [(2, 1000), (100, 1000), (100, 3)])
 def test_close_fingerprints_share_a_bucket_also_where_they_crowd(
     spark, monkeypatch, shard_rows, bucket_rows
