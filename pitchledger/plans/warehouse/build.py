shared_warehouse: let the jobs share one small summary

Symptom: build_warehouse, daily_run and model_tests each parsed the whole raw history into the same summary, which they then scanned several times.
Evidence: on 0.04 GB the three summaries took 116 of 273 task CPU seconds, and the one of the fixtures had 264,393 rows for a mart of 55,242, because it kept the id of every played match for a null test.
Fix: a build stores its summary, with only the rows that a mart or test can tell apart; the daily run adds the new loads to it, and model_tests takes it while a checksum of all documents and their texts matches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2790 -> 1912 s, shuffle 1.20 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 13.21 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 11721 -> 7817 s, shuffle 10.65 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 76.40 -> 78.33 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 2426 -> 1816 s, shuffle 1.19 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 13.19 -> 13.04 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -14,7 +14,13 @@ from pitchledger.operators.assertions import NOT_NULL, UNIQUE, row_count, run_co
 from pitchledger.operators.joins import union_labelled
 from pitchledger.plans.warehouse import marts
 from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, StagingModel
-from pitchledger.plans.warehouse.summaries import FIXTURES_SUMMARY, STANDINGS_SUMMARY, Summary
+from pitchledger.plans.warehouse.summaries import (
+    FIXTURES_SUMMARY,
+    STANDINGS_SUMMARY,
+    ColumnTests,
+    Summary,
+    is_current,
+)
 from pitchledger.sources.catalog import (
     CATALOG_PREFIX,
     RAW_FIXTURES,
@@ -135,14 +141,21 @@ class Warehouse:
         competition: str = FEATURED_COMPETITION,
         formula: Formula = STANDARD_FORMULA,
         strict: bool = False,
+        refresh: bool = True,
     ) -> Build:
         """Publish both staging views, rebuild both marts from all documents and run all tests.
 
         Each document is parsed once, and only a summary of the staged rows is kept. Failing tests
-        are reported; they neither stop the build nor remove rows.
+        are reported; they neither stop the build nor remove rows. Without ``refresh`` the stored
+        summary is left as it is, and saves the parsing if it stands for the very same documents.
         """
 
-        def summarise(summary: Summary, raw: DataFrame, tested: list[str]) -> DataFrame:
+        def summarise(summary: Summary, raw: DataFrame, tested: ColumnTests) -> DataFrame:
+            stored = self._summary_table(summary)
+            if refresh:
+                return summary.rebuild(stored, raw, tested, strict)
+            if not strict and is_current(stored, raw, tested):
+                return stored.read()
             return materialize(summary.of(raw, tested, strict))
 
         return self._build(summarise, competition, formula, strict)
@@ -150,10 +163,10 @@ class Warehouse:
     def update(
         self, competition: str = FEATURED_COMPETITION, formula: Formula = STANDARD_FORMULA
     ) -> Build:
-        """Like ``build``, but parses only the documents that the last update has not seen."""
+        """Like ``build``, but parses only the documents that no build or update has seen."""
 
-        def summarise(summary: Summary, raw: DataFrame, tested: list[str]) -> DataFrame:
-            return summary.update(self.table(f"{summary.model.name}_summary"), raw, tested)
+        def summarise(summary: Summary, raw: DataFrame, tested: ColumnTests) -> DataFrame:
+            return summary.update(self._summary_table(summary), raw, tested)
 
         return self._build(summarise, competition, formula, strict=False)
 
@@ -172,7 +185,7 @@ class Warehouse:
     ) -> Build:
         def stage(summary: Summary) -> DataFrame:
             name = summary.model.name
-            rows = summarise(summary, self.read(RAW_SOURCES[name]), list(MODEL_TESTS[name]))
+            rows = summarise(summary, self.read(RAW_SOURCES[name]), MODEL_TESTS[name])
             self.publish_view(summary.model, strict)
             return rows
 
@@ -190,6 +203,9 @@ class Warehouse:
         tests = self.run_tests({**views, **tables})
         return Build(self.table("build_summary").replace(union_labelled("model", sizes)), tests)
 
+    def _summary_table(self, summary: Summary) -> Table:
+        return self.table(f"{summary.model.name}_summary")
+
     def _publish(self, name: str, query: str) -> None:
         if self.database:
             database = identifier(self.database)

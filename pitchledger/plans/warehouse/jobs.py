@@ -204,7 +204,7 @@ def model_tests(
 
     With ``must_pass``, any failure raises ``DataTestError`` once all tests have run.
     """
-    report = Warehouse.over(spark, data_dir, out_dir).build(competition).tests
+    report = Warehouse.over(spark, data_dir, out_dir).build(competition, refresh=False).tests
     if must_pass:
         report.raise_if_failed()
     return report.results

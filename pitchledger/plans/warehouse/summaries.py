@@ -1,76 +1,116 @@
 """What the marts and the tests need to know of the staged rows, gathered in a single pass.
 
 A summary has the layout of the staged rows, but holds only those that can still matter to a mart.
-Each stands for ``copies`` rows, which keeps the counts exact. It grows with the teams and fixtures
-rather than with the polls, and a summary of summaries is the summary of all their rows, so that
-new documents can be folded in without reading the old ones again.
+Each stands for ``copies`` rows, which keeps the counts exact. It grows with the teams and unplayed
+fixtures rather than with the polls, and a summary of summaries is the summary of all their rows, so
+that new documents can be folded in without reading the old ones again.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.operators.assertions import NOT_NULL
 from pitchledger.plans.archive import LATEST_LINE_ORDER, is_unplayed
 from pitchledger.plans.warehouse.marts import FIXTURE_IDENTITY
 from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, StagingModel, recency
 from pitchledger.sources.tables import Table
 
+# The data tests of a model, by column.
+ColumnTests = Mapping[str, Sequence[str]]
+
+_LOAD = ("load_id", "landed_at", "file_path")
+_LOAD_AND_TEXT = (*_LOAD, "raw_data")
+
 
 class Summary(NamedTuple):
     """A staging model, the columns that the marts read of it, and how its rows are reduced."""
 
     model: StagingModel
     columns: Sequence[str]
-    reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
+    reduce: Callable[[DataFrame, ColumnTests], DataFrame]
 
-    def of(self, raw: DataFrame, tested: Sequence[str], strict: bool = False) -> DataFrame:
-        """The summary of ``raw``, with exact counts for every value of the ``tested`` columns."""
+    def of(self, raw: DataFrame, tested: ColumnTests, strict: bool = False) -> DataFrame:
+        """The summary of ``raw``, whose ``tested`` columns fail as often as the staged ones do."""
         columns = list(dict.fromkeys([*self.columns, *tested]))
         model = self.model if strict else self.model.only(*columns)
         return self.reduce(model.flatten(raw, strict).selectExpr(*columns, "1L as copies"), tested)
 
-    def update(self, table: Table, raw: DataFrame, tested: Sequence[str]) -> DataFrame:
+    def rebuild(self, table: Table, raw: DataFrame, tested: ColumnTests, strict: bool) -> DataFrame:
+        """Store the summary of all of ``raw`` in ``table``, for later jobs to go on from."""
+        last, texts = raw.agg(F.max("load_id"), _checksum(_LOAD_AND_TEXT, tested)).first()
+        return table.replace(self.of(raw, tested, strict), note={"last": last, "texts": int(texts)})
+
+    def update(self, table: Table, raw: DataFrame, tested: ColumnTests) -> DataFrame:
         """Bring the summary in ``table`` up to date, parsing only loads with a greater id.
 
         If the loads that it stands for are no longer the same, it is made anew from all of ``raw``.
+        Only the first update after a ``rebuild`` reads the old texts to tell.
         """
-        noted = table.note() or {"last": None}
-        is_old = F.col("load_id") <= F.lit(noted["last"]).cast("bigint")
-        mark = F.xxhash64("load_id", "landed_at", "file_path", F.lit(list(tested)))
+        noted = table.note() or {"last": None, "checksum": None}
+        is_new = F.isnotnull("load_id") & (F.col("load_id") > F.lit(noted["last"]).cast("bigint"))
+        mark, compared = ("checksum", _LOAD) if "checksum" in noted else ("texts", _LOAD_AND_TEXT)
         last, checksum, old_checksum = raw.agg(
-            F.max("load_id"), F.bit_xor(mark), F.bit_xor(F.when(is_old, mark))
+            F.max("load_id"), _checksum(_LOAD, tested), _checksum(compared, tested, ~is_new)
         ).first()
-        if old_checksum is None or old_checksum != noted["checksum"]:
+        note = {"last": last, "checksum": int(checksum)}
+        if old_checksum != noted[mark]:
             rows = self.of(raw, tested)
         elif last == noted["last"]:
             return table.read()
         else:
-            new = self.of(raw.where(~is_old), tested)
-            rows = self.reduce(new.unionByName(table.read()), tested)
-        return table.replace(rows, note={"last": last, "checksum": checksum})
+            new = raw.where(is_new)
+            rows = self.reduce(self.of(new, tested).unionByName(table.read()), tested)
+            if "texts" in noted:
+                note["texts"] = noted["texts"] + _text_checksum(new, tested)
+        return table.replace(rows, note=note)
+
+
+def is_current(table: Table, raw: DataFrame, tested: ColumnTests) -> bool:
+    """Whether the summary in ``table`` is known to be that of ``raw``, down to every text."""
+    noted = table.note() or {}
+    return "texts" in noted and noted["texts"] == _text_checksum(raw, tested)
 
 
-def _reduce_standings(rows: DataFrame, tested: Sequence[str]) -> DataFrame:
-    """Each team's best line in each competition, once by the order of either mart."""
+def _checksum(columns: Sequence[str], tested: ColumnTests, counts: Column | bool = True) -> Column:
+    """A sum of hashes, so that new loads can be added to it and repeated ones do not cancel out."""
+    mark = F.xxhash64(*columns, F.lit(json.dumps(tested))).cast("decimal(38,0)")
+    return F.coalesce(F.sum(F.when(F.lit(counts), mark)), F.lit(0))
+
+
+def _text_checksum(raw: DataFrame, tested: ColumnTests) -> int:
+    return int(raw.agg(_checksum(_LOAD_AND_TEXT, tested)).first()[0])
+
+
+def _reduce_standings(rows: DataFrame, tested: ColumnTests) -> DataFrame:
+    """Each team's best line in each competition, or two if the orders of the marts disagree."""
     line = F.struct(*rows.drop("copies").columns)
     nulls_greatest = [part for name in LATEST_LINE_ORDER for part in (F.isnull(name), name)]
+    choices = F.max_by(line, recency("updated_at")), F.max_by(line, recency(*nulls_greatest))
     best = rows.groupBy(*dict.fromkeys(["competition_name", "team_id", *tested])).agg(
-        F.array(
-            F.max_by(line, recency("updated_at")).withField("copies", F.sum("copies")),
-            F.max_by(line, recency(*nulls_greatest)).withField("copies", F.lit(0).cast("bigint")),
-        ).alias("lines")
+        F.array_distinct(F.array(*choices)).alias("lines"), F.sum("copies").alias("copies")
     )
-    return best.select(F.inline("lines"))
+    lines = best.select("copies", F.posexplode("lines").alias("choice", "line"))
+    return lines.selectExpr("line.*", "if(choice = 0, copies, 0) as copies")
+
 
+def _reduce_fixtures(rows: DataFrame, tested: ColumnTests) -> DataFrame:
+    """The distinct unplayed rows. Of the others only the tested columns matter.
 
-def _reduce_fixtures(rows: DataFrame, tested: Sequence[str]) -> DataFrame:
-    """The distinct unplayed rows. Of the others only the tested columns matter."""
+    Where a test only looks for nulls, zero stands for all the values of those other rows.
+    """
     columns = rows.drop("copies").columns
     kept = (name if name in tested else F.when(is_unplayed(), F.col(name)) for name in columns)
     narrowed = rows.select(*kept, "copies").toDF(*columns, "copies")
-    return narrowed.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+    blurred = {
+        name: F.when(is_unplayed() | F.isnull(name), F.col(name)).otherwise(F.lit(0).cast(kind))
+        for name, kind in narrowed.dtypes
+        if set(tested.get(name, ())) == {NOT_NULL}
+    }
+    return narrowed.withColumns(blurred).groupBy(*columns).agg(F.sum("copies").alias("copies"))
 
 
 STANDINGS_SUMMARY = Summary(
