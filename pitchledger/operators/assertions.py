@@ -34,14 +34,16 @@ def _result(column: str, test: str, failures: Column) -> Column:
 
 def _null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     results = (_result(name, NOT_NULL, row_count(rows, F.isnull(name))) for name in columns)
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    counts = rows.agg(F.array(*results).alias("results"), row_count(rows).alias("row_count"))
+    return counts.select(F.inline("results"), "row_count")
 
 
 def _repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def count_for(name: str) -> DataFrame:
-        values = rows.where(F.isnotnull(name)).groupBy(name)
-        repeated = values.agg(row_count(rows).alias("count")).where("count > 1")
-        return repeated.agg(_result(name, UNIQUE, F.count("*")).alias("result")).select("result.*")
+        values = rows.groupBy(F.col(name).alias("value")).agg(row_count(rows).alias("copies"))
+        result = _result(name, UNIQUE, F.expr("count_if(value is not null and copies > 1)"))
+        counts = values.agg(result.alias("result"), row_count(values).alias("row_count"))
+        return counts.select("result.*", "row_count")
 
     return union_all(map(count_for, columns))
 
@@ -49,11 +51,14 @@ def _repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 _TESTS = {NOT_NULL: _null_rows, UNIQUE: _repeated_values}
 
 
-def run_column_tests(rows: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:
+def run_column_tests(
+    rows: DataFrame, declared: Mapping[str, Sequence[str]], with_row_count: bool = False
+) -> DataFrame:
     """One row per column and test in ``declared``, with its ``failures`` and whether it ``passed``.
 
     ``not_null`` counts the rows with a null, for all columns in one pass. ``unique`` counts the
-    non-null values that occur more than once.
+    non-null values that occur more than once. ``with_row_count`` adds the ``row_count`` of all
+    ``rows`` to every result, at no further pass.
     """
     columns_by_test: dict[str, list[str]] = {}
     for column, tests in declared.items():
@@ -62,7 +67,8 @@ def run_column_tests(rows: DataFrame, declared: Mapping[str, Sequence[str]]) ->
                 raise ValueError(f"Unknown test {test!r} on column {column!r}")
             columns_by_test.setdefault(test, []).append(column)
     results = union_all(_TESTS[test](rows, names) for test, names in columns_by_test.items())
-    return results.withColumn("passed", F.col("failures") == 0)
+    results = results.withColumn("passed", F.col("failures") == 0)
+    return results if with_row_count else results.drop("row_count")
 
 
 def check_ranges(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:

@@ -119,13 +119,14 @@ class LandingZone:
         """
         calls = responses.select(_CALL)
         meanwhile = _same_seconds(calls)
-        unfinished = calls.join(self._finished.read().where(meanwhile), _CALL, "left_anti")
+        finished = self._finished.read().where(meanwhile)
+        unfinished = calls.join(finished, _CALL, "left_anti")
         if not unfinished.isEmpty():
             earlier = self.receipts.read().where(meanwhile)
             checked = check_responses(responses, targets, feeds)
             unseen = checkpoint(checked.join(earlier, _CALL, "left_anti"))
             self.receipts.append(assign_names(unseen, earlier.where(_is_landed())))
-            due = self.receipts.read().where(meanwhile).join(unfinished, _CALL, "left_semi")
+            due = self.receipts.read().where(meanwhile).join(finished, _CALL, "left_anti")
             self._store(responses.join(due, _CALL), meanwhile)
             self._finished.append(unfinished)
         return self.receipts.read().where(meanwhile).join(calls, _CALL, "left_semi")

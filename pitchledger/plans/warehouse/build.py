@@ -5,12 +5,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.config import FEATURED_COMPETITION, STANDARD_FORMULA, Formula
 from pitchledger.functions.quoting import identifier, literal
-from pitchledger.operators.assertions import NOT_NULL, UNIQUE, row_count, run_column_tests
+from pitchledger.operators.assertions import NOT_NULL, UNIQUE, run_column_tests
 from pitchledger.operators.joins import union_labelled
 from pitchledger.plans.warehouse import marts
 from pitchledger.plans.warehouse.staging import FIXTURES, STANDINGS, StagingModel
@@ -60,10 +60,11 @@ class DataTestError(RuntimeError):
 
 @dataclass(frozen=True)
 class DataTestReport:
-    """The ``results`` of all tests that ran, and those among them that ``failed``."""
+    """The ``results`` of all tests that ran, those that ``failed``, and each model's size."""
 
     results: DataFrame
     failed: list[Row]
+    row_counts: dict[str, int]
 
     @property
     def passed(self) -> bool:
@@ -172,10 +173,16 @@ class Warehouse:
 
     def run_tests(self, models: Mapping[str, DataFrame]) -> DataTestReport:
         """Run all tests of ``models``, add the results to ``test_results``, and log failures."""
-        runs = {name: run_column_tests(rows, MODEL_TESTS[name]) for name, rows in models.items()}
-        stamped = union_labelled("model", runs).withColumn("tested_at", F.current_timestamp())
+        runs = {
+            name: run_column_tests(rows, MODEL_TESTS[name], with_row_count=True)
+            for name, rows in models.items()
+        }
+        counted = materialize(union_labelled("model", runs).coalesce(1))
+        stamped = counted.drop("row_count").withColumn("tested_at", F.current_timestamp())
         results = self.table("test_results").append(stamped).drop("tested_at")
-        report = DataTestReport(results, results.where("not passed").collect())
+        tests = counted.collect()
+        failed = [test for test in tests if not test.passed]
+        report = DataTestReport(results, failed, {test.model: test.row_count for test in tests})
         if not report.passed:
             logger.warning("Failed data tests: %s", report.describe_failures())
         return report
@@ -197,11 +204,11 @@ class Warehouse:
         }
         stored = side_by_side(self.spark, lambda n: self.publish_mart(n, planned[n]()), planned)
         tables = dict(zip(planned, stored, strict=True))
-        models = STANDINGS, FIXTURES
-        sizes = {m.name: _size(views[m.name], m.columns, "staging", "view") for m in models}
-        sizes |= {name: _size(t, t.columns, "marts", "table") for name, t in tables.items()}
         tests = self.run_tests({**views, **tables})
-        return Build(self.table("build_summary").replace(union_labelled("model", sizes)), tests)
+        sizes = [_size(m.name, m.columns, "staging", "view", tests) for m in (STANDINGS, FIXTURES)]
+        sizes += [_size(name, t.columns, "marts", "table", tests) for name, t in tables.items()]
+        summary = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*sizes)))
+        return Build(self.table("build_summary").replace(summary), tests)
 
     def _summary_table(self, summary: Summary) -> Table:
         return self.table(f"{summary.model.name}_summary")
@@ -214,10 +221,14 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{identifier(name)} AS {query}")
 
 
-def _size(model: DataFrame, columns: list[str], layer: str, materialized: str) -> DataFrame:
-    return model.select(
+def _size(
+    model: str, columns: list[str], layer: str, materialized: str, tests: DataTestReport
+) -> Column:
+    """A row of the build's summary. The tests have read the model back and counted its rows."""
+    return F.struct(
+        F.lit(model).alias("model"),
         F.lit(layer).alias("layer"),
         F.lit(materialized).alias("materialized"),
-        row_count(model).alias("row_count"),
+        F.lit(tests.row_counts[model]).cast("bigint").alias("row_count"),
         F.lit(len(columns)).cast("bigint").alias("column_count"),
     )

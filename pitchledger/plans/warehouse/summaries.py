@@ -33,11 +33,21 @@ class Summary(NamedTuple):
     columns: Sequence[str]
     reduce: Callable[[DataFrame, ColumnTests], DataFrame]
 
-    def of(self, raw: DataFrame, tested: ColumnTests, strict: bool = False) -> DataFrame:
-        """The summary of ``raw``, whose ``tested`` columns fail as often as the staged ones do."""
+    def of(
+        self,
+        raw: DataFrame,
+        tested: ColumnTests,
+        strict: bool = False,
+        earlier: DataFrame | None = None,
+    ) -> DataFrame:
+        """The summary of ``raw``, together with the rows that an ``earlier`` one stands for.
+
+        Its ``tested`` columns fail as often as those of the staged rows do.
+        """
         columns = list(dict.fromkeys([*self.columns, *tested]))
         model = self.model if strict else self.model.only(*columns)
-        return self.reduce(model.flatten(raw, strict).selectExpr(*columns, "1L as copies"), tested)
+        rows = model.flatten(raw, strict).selectExpr(*columns, "1L as copies")
+        return self.reduce(rows if earlier is None else rows.unionByName(earlier), tested)
 
     def rebuild(self, table: Table, raw: DataFrame, tested: ColumnTests, strict: bool) -> DataFrame:
         """Store the summary of all of ``raw`` in ``table``, for later jobs to go on from."""
@@ -63,7 +73,7 @@ class Summary(NamedTuple):
             return table.read()
         else:
             new = raw.where(is_new)
-            rows = self.reduce(self.of(new, tested).unionByName(table.read()), tested)
+            rows = self.of(new, tested, False, table.read())
             if "texts" in noted:
                 note["texts"] = noted["texts"] + _text_checksum(new, tested)
         return table.replace(rows, note=note)
