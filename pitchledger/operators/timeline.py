stream_standings_lag: find all lags in one merge per team

Symptom: a batch shuffled between three and four times its input.
Evidence: on 0.09 GB it wrote and read 340 MB in 13 exchanges: 226 MB to search the match's day and the later days apart and join them again, and 70 MB to look up the events that it had just stored.
Fix: each poll is placed at the last moment it can reflect, so one as-of merge over the new and the nearby earlier events gives every match its first poll; hot teams are still sliced and no broadcast is forced.
Effect: at 1 GB of input CPU 713 -> 400 s, shuffle 4.04 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.00 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 352 MB; at 6 GB of input CPU 2751 -> 1469 s, shuffle 25.82 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 13.43 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 755 -> 422 s, shuffle 4.22 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.01 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -74,16 +74,19 @@ class Timeline:
         so_far = self._ordered().rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(one).over(so_far) for name, one in amounts.items()})
 
-    def join_as_of(self, probes: DataFrame, facts: DataFrame, probe_time: str) -> DataFrame:
+    def join_as_of(
+        self, probes: DataFrame, facts: DataFrame, probe_time: str, least: bool = False
+    ) -> DataFrame:
         """Add ``fact`` to ``probes``: the key's last fact strictly before ``probe_time``.
 
         The timeline describes ``facts``, which have a non-null column ``fact``. Probes and facts
         are merged in time order rather than paired, so the work is linear in their number.
+        With ``least``, a probe gets the smallest of all facts before it instead of the last.
         """
         asked = probes.withColumns({self.time: F.col(probe_time), "_is_fact": F.lit(False)})
-        events = self._events(asked, facts.withColumn("_is_fact", F.lit(True)))
+        events = self._events(asked, facts.withColumn("_is_fact", F.lit(True)), least)
         merged = self._grouped().orderBy(self.time, "_is_fact", *self.ties)
-        known = F.last("fact", ignorenulls=True)
+        known = F.min("fact") if least else F.last("fact", ignorenulls=True)
         return (
             events.withColumn("fact", known.over(merged.rowsBetween(Window.unboundedPreceding, 0)))
             .where("not _is_fact")
@@ -108,7 +111,7 @@ class Timeline:
         """Evaluate a window expression that looks ``reach`` rows ahead, or back if negative."""
         return rows.withColumn(name, compute(self._ordered()))
 
-    def _events(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
+    def _events(self, probes: DataFrame, facts: DataFrame, least: bool) -> DataFrame:
         return union_all([probes, facts])
 
 
@@ -169,12 +172,18 @@ class SlicedTimeline(Timeline):
         whole = marked.where(~looks_outside).unionByName(edges.where(looks_outside))
         return whole.drop("_slice", "_place", "_closes")
 
-    def _events(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
-        """Every slice with a probe also gets, ahead of all else, the last fact before the slice."""
-        events = self._sliced(union_all([probes, self.last_per_instant(facts)]), by_ties=False)
-        last_fact = F.max_by("fact", F.when(F.col("_is_fact"), F.col(self.time)))
+    def _events(self, probes: DataFrame, facts: DataFrame, least: bool) -> DataFrame:
+        """Every slice with a probe also gets, ahead of all else, the fact that holds before it."""
+        if least:
+            facts = first_per_key(facts, [*self.keys, self.time], "fact")
+            opening = F.min(F.min("fact"))
+        else:
+            facts = self.last_per_instant(facts)
+            last_fact = F.max_by("fact", F.when(F.col("_is_fact"), F.col(self.time)))
+            opening = F.last(last_fact, ignorenulls=True)
+        events = self._sliced(union_all([probes, facts]), by_ties=False)
         openings = events.groupBy(*self.keys, "_slice").agg(
-            F.last(last_fact, ignorenulls=True).over(self._earlier_slices()).alias("fact"),
+            opening.over(self._earlier_slices()).alias("fact"),
             F.expr("bool_or(not _is_fact) as _has_probe"),
         )
         return union_all([events, openings.where("_has_probe").withColumn("_is_fact", F.lit(True))])

@@ -11,7 +11,7 @@ from pitchledger.functions.times import DAY, HOUR, elapsed, micros, micros_betwe
 from pitchledger.operators.joins import lookup, union_all
 from pitchledger.operators.timeline import Timeline
 from pitchledger.plans.archive import identified_standings, is_finished
-from pitchledger.sources.workspace import checkpoint
+from pitchledger.sources.workspace import cached, checkpoint
 from pitchledger.streaming.runner import StreamRunner
 
 _MATCH_IDENTITY = ("fixture_id", *LEAGUE_SEASON, "fixture_date", "home_team_id")
@@ -93,27 +93,11 @@ def lag_events(fixture_rows: DataFrame, standing_rows: DataFrame, horizon_days:
 def first_reflections(events: DataFrame, horizon_days: int) -> DataFrame:
     """For each match of ``lag_events``, the first standing within the horizon that reflects it.
 
-    Matches are never paired with all polls. Those of the match's own day are searched by a merge
-    backwards in time. Of each later day only the first poll per ``covers_day`` is a candidate, so a
-    block of days as long as the horizon has a few hundred candidates at most. ``events`` is read
-    more than once and should be checkpointed.
+    ``events`` is read more than once and should be stored or checkpointed.
     """
-    events = events.withColumn("day", period_number("instant", DAY))
-    block = F.floor(F.col("day") / horizon_days)
-    matches = _with_same_day_polls(events).withColumn("block", F.explode(F.array(block, block + 1)))
-    daily_firsts = (
-        events.where("fixture_id is null")
-        .groupBy(*TEAM_SEASON, "day", "covers_day")
-        .agg(F.min("instant").alias("polled_at"))
-        .withColumn("block", block)
-        .withColumnRenamed("day", "poll_day")
-    )
-    later_at = F.expr("if(poll_day > day and covers_day >= day, polled_at, null)")
     in_time = micros_between("instant", "first_at") <= micros(horizon_days * DAY)
     return (
-        matches.join(daily_firsts, [*TEAM_SEASON, "block"], "left")
-        .groupBy(*TEAM_SEASON, "fixture_id", "instant")
-        .agg(F.min(F.coalesce("same_day_at", later_at)).alias("first_at"))
+        _with_same_day_polls(events)
         .select(
             "fixture_id",
             *LEAGUE_SEASON,
@@ -126,13 +110,25 @@ def first_reflections(events: DataFrame, horizon_days: int) -> DataFrame:
 
 
 def _with_same_day_polls(events: DataFrame) -> DataFrame:
-    """The matches with ``same_day_at``: the first later poll of their day that covers the day."""
-    mirrored = events.withColumn("mirrored", F.timestamp_micros(-F.unix_micros("instant")))
-    matches = mirrored.where("fixture_id is not null").drop("covers_day")
-    polls = mirrored.where("covers_day = day").withColumnRenamed("instant", "fact")
-    backwards = Timeline([*TEAM_SEASON, "day"], "mirrored", ties=["covers_day"])
-    found = backwards.run(lambda line, *sides: line.join_as_of(*sides, "mirrored"), matches, polls)
-    return found.withColumnRenamed("fact", "same_day_at")
+    """The matches with ``first_at``: the first poll after kick-off that covers that same day.
+
+    A poll reflects just the matches before its reach, which is its own time or the end of
+    ``covers_day`` if that is earlier. One merge backwards in time thus serves all matches of a
+    team, and none is paired with polls.
+    """
+    # A match has no covers_day, and so stays at its kick-off.
+    reach = F.least(F.unix_micros("instant"), (F.col("covers_day") + 1) * micros(DAY))
+
+    def merge(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        matches = rows.where("fixture_id is not null").drop("instant", "covers_day")
+        polls = rows.where("covers_day is not null")
+        facts = polls.selectExpr(*TEAM_SEASON, "mirrored", "instant as fact")
+        return timeline.without_copies(timeline.join_as_of(matches, facts, "mirrored", least=True))
+
+    mirrored = events.withColumn("mirrored", F.timestamp_micros(-reach))
+    found = Timeline(TEAM_SEASON, "mirrored", ties=["fixture_id"]).run(merge, mirrored)
+    kickoff = F.timestamp_micros(-F.unix_micros("mirrored"))
+    return found.withColumn("instant", kickoff).withColumnRenamed("fact", "first_at")
 
 
 def standings_lag(
@@ -149,20 +145,20 @@ def standings_lag(
     lags = runner.keyed_table("lags", _MATCH_IDENTITY, _LAG_SCHEMA)
     horizon = micros(horizon_days * DAY)
 
-    def near(rows: DataFrame, time: str, team: str, spans: DataFrame, after: int) -> DataFrame:
-        own = lookup(rows, spans, dict(zip([*LEAGUE_SEASON, team], TEAM_SEASON)), "inner")
-        is_near = F.unix_micros(time).between(F.col("first") - horizon, F.col("last") + after)
-        return own.where(is_near).drop("first", "last")
+    def near(rows: DataFrame, spans: DataFrame) -> DataFrame:
+        """The matches whose lag new events can change, and the polls that can reflect them."""
+        end = F.col("last") + F.when(F.isnull("fixture_id"), horizon).otherwise(0)
+        is_near = F.unix_micros("instant").between(F.col("first") - horizon, end)
+        return lookup(rows, spans, TEAM_SEASON, "inner").where(is_near).drop("first", "last")
 
     def store(batch: DataFrame, number: int) -> None:
         new = events.append(batch.distinct(), number)
         instant = F.unix_micros("instant")
         ends = F.min(instant).alias("first"), F.max(instant).alias("last")
-        spans = checkpoint(new.groupBy(*TEAM_SEASON).agg(*ends))
-        known = events.read_matching(spans.select(*TEAM_SEASON))
-        relevant = checkpoint(near(known, "instant", "team_id", spans, after=horizon))
-        derived = first_reflections(relevant, horizon_days)
-        lags.upsert(near(derived, "fixture_date", "home_team_id", spans, after=0), number)
+        with cached(new.groupBy(*TEAM_SEASON).agg(*ends)) as spans:
+            known = events.read_matching(spans.select(*TEAM_SEASON), before=number)
+            earlier = checkpoint(near(known, spans))
+        lags.upsert(first_reflections(new.unionByName(earlier), horizon_days), number)
 
     runner.run(stream, store)
     return lags.read()

@@ -67,6 +67,18 @@ def test_as_of_join_equals_a_search_through_all_facts(spark, timeline):
     assert rows_of(joined, "id", "fact") == [(n, last_before(key, time)) for key, time, n in probes]
 
 
+def test_the_least_earlier_fact_equals_a_search_through_all_facts(spark, timeline):
+    facts, fact_rows = events(spark, seed=2, count=150)
+    probes, probe_rows = events(spark, seed=3)
+    fact_rows = fact_rows.withColumn("fact", F.col("id"))
+    joined = timeline.join_as_of(probe_rows, fact_rows, "time", least=True)
+
+    def least(key, time):
+        return min((n for owner, when, n in facts if owner == key and when < time), default=None)
+
+    assert rows_of(joined, "id", "fact") == [(n, least(key, time)) for key, time, n in probes]
+
+
 @pytest.mark.parametrize("pause_micros", [9_000_000, 1000, 0])
 def test_one_key_is_spread_over_tasks_however_its_rows_crowd(spark, pause_micros):
     time = f"timestamp_micros(id * {pause_micros}) as time"
